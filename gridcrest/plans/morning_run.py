@@ -1,0 +1,127 @@
+"""The full morning run: take in the downloads, retrain, and publish the daily outlook."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridcrest.functions.clock import DEFAULT_AS_OF
+from gridcrest.operators.classifier import OUTLOOK_SETTINGS, BoostingSettings, ModelStore, fit_classifier
+from gridcrest.operators.features import DAILY_FEATURES, daily_scoring_rows, daily_training_rows, flatten_daily_features
+from gridcrest.operators.peaks import TOP_DAYS
+from gridcrest.operators.profiles import SERIES_DAY
+from gridcrest.plans.feature_sets import parsed_forecasts
+from gridcrest.plans.ingest import recent_demand_files, recent_weather_files
+from gridcrest.plans.outlook import PREDICTION, publish, score_coming_days
+from gridcrest.session import checkpoint, in_parallel, job_folder
+from gridcrest.sources.demand_csv import parse_demand_files
+from gridcrest.sources.folders import Folder
+from gridcrest.sources.forecast_xml import forecast_entries
+from gridcrest.sources.inputs import Inputs
+from gridcrest.sources.tables import ScreenedTable, Table
+from gridcrest.sources.weather_csv import parse_weather_files
+from gridcrest.stores.archive import ForecastArchive
+from gridcrest.stores.history import DemandStore, WeatherStore
+
+
+class MorningRun:
+    """One day's run. The stores live in `folder` from day to day, and the day's own tables in `runs/<as_of>`.
+
+    A stage leaves a marker once its tables are committed and is skipped from then on. One that stopped
+    earlier runs again, which changes nothing that it had already done.
+    """
+
+    def __init__(self, data: Inputs, folder: str, as_of: dt.date, settings: BoostingSettings = OUTLOOK_SETTINGS):
+        self._data, self._as_of, self._settings = data, as_of, settings
+        self._today = Folder(data.spark, f"{folder}/runs/{as_of.isoformat()}")
+        self.demand = DemandStore(data.spark, f"{folder}/demand")
+        self.weather = WeatherStore(data.spark, f"{folder}/weather")
+        self.archive = ForecastArchive(data.spark, f"{folder}/forecast_archive")
+        self.models = ModelStore(data.spark, f"{self._today.path}/daily_model")
+
+    def run(self) -> DataFrame:
+        """Do the unfinished stages and return the published outlook."""
+        in_parallel(self._data.spark, self._once, [self.merge_demand, self.merge_weather, self.take_in_forecasts])
+        for stage in (self.label_history, self.train, self.publish_outlook):
+            self._once(stage)
+        return self.table("daily_outlook").read()
+
+    def table(self, name: str) -> Table:
+        return Table(self._data.spark, f"{self._today.path}/{name}")
+
+    def merge_demand(self) -> None:
+        self.demand.seed(self._data.demand)
+        lines = parse_demand_files(recent_demand_files(self._data, self._as_of))
+        self.demand.merge(self._screen(lines, "demand_lines"))
+
+    def merge_weather(self) -> None:
+        self.weather.seed(self._data.weather)
+        lines = parse_weather_files(recent_weather_files(self._data, self._as_of))
+        self.weather.merge(self._screen(lines, "weather_lines"))
+
+    def take_in_forecasts(self) -> None:
+        documents, responses = map(checkpoint, parsed_forecasts(self._data))
+        self.table("document_quarantine").overwrite(forecast_entries(documents).where(F.isnotnull("reason")))
+        self.table("response_quarantine").overwrite(responses.where(F.isnotnull("reason")).drop("samples"))
+        self.archive.add(documents)
+        self.table("scoring_set").overwrite(daily_scoring_rows(documents, responses, self._data.series, self._data.stations))
+
+    def label_history(self) -> None:
+        self.table("training_set").overwrite(daily_training_rows(self.demand.read(), self.weather.read(), self._data.series))
+
+    def train(self) -> None:
+        days = flatten_daily_features(self.table("training_set").read())
+        self.models.save(fit_classifier(days, DAILY_FEATURES, self._settings))
+
+    def publish_outlook(self) -> None:
+        outlook = score_coming_days(self.models.load(), self.table("scoring_set").read())
+        publish(_with_history_context(outlook, self.table("training_set").read()), f"{self._today.path}/daily_outlook")
+
+    def _once(self, stage: Callable[[], None]) -> None:
+        marker = f"finished/{stage.__name__}"
+        if not self._today.exists(marker):
+            stage()
+            self._today.create_text(marker, "")
+
+    def _screen(self, lines: DataFrame, name: str) -> DataFrame:
+        table = ScreenedTable(self._data.spark, f"{self._today.path}/{name}")
+        table.overwrite(lines)
+        return table.accepted()
+
+
+def daily_run_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    settings: BoostingSettings = OUTLOOK_SETTINGS,
+) -> DataFrame:
+    """Merge fresh history files, archive the forecasts, retrain, and publish the daily outlook.
+
+    Called again with the same `output_dir` and `as_of`, it resumes after the last finished stage.
+    """
+    folder = job_folder(spark, "daily_run_from_downloads", output_dir)
+    return MorningRun(Inputs(spark, data_dir), folder, as_of, settings).run()
+
+
+def _with_history_context(outlook: DataFrame, training: DataFrame) -> DataFrame:
+    """Add how much history each series has, and the lowest of its top days in the predicted day's year."""
+    year = F.year("delivery_date").alias("year")
+    extent = training.groupBy("series_id").agg(
+        F.count("*").alias("training_days"), F.max("delivery_date").alias("last_history_date")
+    )
+    thresholds = (
+        training.where(F.col("label") == 1)
+        .groupBy("series_id", year)
+        .agg(F.when(F.count("*") == TOP_DAYS, F.min("demand_max")).alias("peak_to_beat"))
+    )
+    return (
+        outlook.select("*", year)
+        .join(extent, "series_id", "left")
+        .join(thresholds, ["series_id", "year"], "left")
+        .fillna(0, ["training_days"])
+        .select(*SERIES_DAY, "step", "training_days", "last_history_date", "peak_to_beat", *PREDICTION)
+    )
