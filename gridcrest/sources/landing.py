@@ -28,12 +28,12 @@ _FILE_COLUMNS = ("file_name", "fetched_at", "body")
 
 def read_landed_files(spark: SparkSession, folder: str, schema: str, glob: str = "*") -> DataFrame:
     """Every file under `folder` whose name matches `glob`, as one row of a download `schema`."""
-    return _as_downloads(spark.read.options(**_WHOLE_FILES, pathGlobFilter=glob).text(folder), schema)
+    return _as_downloads(spark.read.options(**_WHOLE_FILES, pathGlobFilter=glob).load(folder, "text"), schema)
 
 
 def stream_landed_files(spark: SparkSession, folder: str, schema: str, glob: str = "*") -> DataFrame:
     """The stream of files that appear under `folder`, shaped as by `read_landed_files`."""
-    return _as_downloads(spark.readStream.options(**_WHOLE_FILES, pathGlobFilter=glob).text(folder), schema)
+    return _as_downloads(spark.readStream.options(**_WHOLE_FILES, pathGlobFilter=glob).load(folder, "text"), schema)
 
 
 def _as_downloads(files: DataFrame, schema: str) -> DataFrame:
