@@ -11,11 +11,6 @@ HOURS_ENDING = range(1, HOURS_PER_DAY + 1)
 CLOCK_HOURS = range(HOURS_PER_DAY)
 
 
-def per_slot(template: str) -> Column:
-    """The array of a SQL expression evaluated with `{slot}` running from 0 to 23."""
-    return F.expr(f"array({', '.join(template.format(slot=slot) for slot in CLOCK_HOURS)})")
-
-
 def hours_or_blank(hours: str) -> Column:
     """The array itself, or 24 nulls where an outer join found no day."""
     return F.coalesce(hours, F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY))
@@ -27,7 +22,7 @@ def known_hours(hours: str) -> Column:
 
 def last_known_slot(hours: str) -> Column:
     """The highest slot that has a value, null if none has."""
-    return F.array_max(per_slot(f"if(get({hours}, {{slot}}) IS NULL, NULL, {{slot}})"))
+    return F.array_max(F.transform(hours, lambda value, slot: F.when(value.isNotNull(), slot)))
 
 
 def hours_mean(hours: str, includes_max: bool = False) -> Column:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcrest.functions.hour_arrays import per_slot
-from gridcrest.functions.parsing import evaluated_once
+from gridcrest.functions.hour_arrays import HOURS_PER_DAY
 
 CLUSTERS = 6
 MAX_MISPLACED_SHARE = 0.005
 SEED = 26
+# Rounding alone can put equal shapes this far from their mean.
+SAME_SHAPE_DISTANCE = 1e-9
 
 Centres = list[list[float]]
 
@@ -35,41 +38,42 @@ def cluster_shapes(shapes: DataFrame, k: int = CLUSTERS) -> tuple[DataFrame, Dat
 def settle(shapes: DataFrame, seeds: Centres, k: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
     """Run Lloyd's steps from `seeds` until almost no row is nearer to another cluster's mean than to its own."""
     while True:
-        assigned = _with_nearest(shapes, seeds, "seed")
-        summary = assigned.groupBy("seed").agg(
-            F.count("*").alias("n_days"), per_slot("avg(get(shape, {slot}))").alias("centre")
-        )
-        clusters = sorted(summary.collect(), key=lambda cluster: (-cluster.n_days, cluster.centre))
-        centres = [cluster.centre for cluster in clusters]
-        numbers = F.expr(f"cast(array({', '.join(str(cluster.seed) for cluster in clusters)}) AS array<int>)")
-        rows = (
-            _with_nearest(assigned, centres, "nearest")
-            .withColumn("cluster", (F.array_position(numbers, F.col("seed")) - 1).cast("int"))
-            .withColumn("distance", F.get("distances", F.col("cluster")))
-        )
-        if len(centres) < k and len(centres) < shapes.select("shape").distinct().count():
-            seeds = [*centres, rows.agg(F.max_by("shape", F.array_min("distances"))).first()[0]]
-            continue
-        misplaced = rows.where(F.array_min("distances") < F.col("distance")).count()
-        if misplaced <= MAX_MISPLACED_SHARE * sum(cluster.n_days for cluster in clusters):
+        assigned = shapes.withColumn("seed", _nearest(_distances(seeds)))
+        mean = Summarizer.mean(array_to_vector(F.col("shape")))
+        found = assigned.groupBy("seed").agg(F.count("*").alias("n_days"), mean.alias("mean")).collect()
+        clusters = sorted(found, key=lambda cluster: (-cluster.n_days, cluster.seed))
+        centres, sizes = [c.mean.toArray().tolist() for c in clusters], [c.n_days for c in clusters]
+        number = F.array_position(F.lit([c.seed for c in clusters]).cast("array<int>"), F.col("seed")) - 1
+        rows = assigned.withColumns({"cluster": number.cast("int"), "distances": _distances(centres)})
+        misplaced, farthest, outlier = rows.agg(
+            F.count_if(F.array_min("distances") < F.get("distances", "cluster")),
+            F.max(F.array_min("distances")),
+            F.max_by("shape", F.array_min("distances")),
+        ).first()
+        if 0 < len(centres) < k and farthest > SAME_SHAPE_DISTANCE:
+            seeds = [*centres, outlier]
+        elif misplaced > MAX_MISPLACED_SHARE * sum(sizes):
+            seeds = centres
+        else:
             break
-        seeds = centres
-    sizes = [(number, cluster.n_days, cluster.centre) for number, cluster in enumerate(clusters)]
+    summary = pa.table({"cluster": list(range(len(centres))), "n_days": sizes, "centre": centres})
     return (
-        rows.select(*shapes.columns, "cluster", "distance"),
-        shapes.sparkSession.createDataFrame(sizes, "cluster int, n_days bigint, centre array<double>").coalesce(1),
+        rows.select(*shapes.columns, "cluster", F.get("distances", "cluster").alias("distance")),
+        shapes.sparkSession.createDataFrame(summary, "cluster int, n_days bigint, centre array<double>").coalesce(1),
     )
 
 
-def _with_nearest(shapes: DataFrame, centres: Centres, name: str) -> DataFrame:
-    measured = shapes.withColumn("distances", evaluated_once(_distances(centres)))
-    return measured.withColumn(name, (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _distances(centres: Centres) -> Column:
-    literals = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(
-        f"transform(cast(array({literals}) AS array<array<double>>), "
-        f"centre -> sqrt(aggregate({squares}, 0D, (total, square) -> total + square)))"
-    )
+    """The Euclidean distances from `shape` to each centre; NumPy is far faster here than nested array lambdas."""
+
+    @F.arrow_udf("array<double>")
+    def distances(shapes: pa.Array) -> pa.Array:
+        points = shapes.flatten().to_numpy().reshape(-1, 1, HOURS_PER_DAY)
+        lengths = np.linalg.norm(points - np.array(centres), axis=2)
+        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * len(centres), lengths.ravel())
+
+    return distances("shape")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours, hour_end, on_full_hour
-from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hours_statistics, per_slot
+from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hours_statistics
 
 SERIES_DAY = ("series_id", "delivery_date")
 SERIES_HOUR = (*SERIES_DAY, "hour_ending")
@@ -46,7 +46,8 @@ def pivot_hours(
     `slot` is a row's place, 0 to 23, and `aggregate` is the SQL that combines each `value` of a slot.
     Bit `slot` of `hour_mask` says whether the slot had any row, even one of nulls.
     """
-    hours = per_slot(aggregate + " FILTER (WHERE slot = {slot})")
+    slots = ", ".join(f"{aggregate} FILTER (WHERE slot = {i})" for i in range(HOURS_PER_DAY))
+    hours = F.expr(f"array({slots})")
     mask = F.expr("bit_or(shiftleft(1, slot)) AS hour_mask")
     rows = rows.withColumn("slot", slot)
     if len(measures) == 1:
@@ -63,6 +64,12 @@ def pivot_hours(
     )
 
 
+def merge_hours(days: DataFrame, keys: Sequence[str], aggregate: str) -> DataFrame:
+    """Combine the `demand_hours` of all rows with the same `keys`, slot by slot, over each known `value`."""
+    slots = days.select("*", F.posexplode("demand_hours").alias("slot", "demand")).where(F.isnotnull("demand"))
+    return pivot_hours(slots, keys, F.col("slot"), {"demand": "demand"}, aggregate).drop("hour_mask")
+
+
 def unpivot_hours(days: DataFrame, measures: Sequence[str]) -> DataFrame:
     """All 24 hours of each delivery day, with `hour_ending`, `ts` and each `<measure>_hours` as `<measure>`."""
     return (

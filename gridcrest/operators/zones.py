@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcrest.functions.hour_arrays import per_slot
-from gridcrest.operators.peaks import top_days, with_day_peak
+from gridcrest.functions.clock import hour_end
+from gridcrest.operators.peaks import top_days
+from gridcrest.operators.profiles import unpivot_hours
 from gridcrest.operators.versions import current_days, day_versions
 
 ZONE_SERIES = ("zone_id", "series_id")
@@ -17,25 +18,20 @@ def zone_series_days(demand: DataFrame) -> DataFrame:
     return current_days(day_versions(demand, ZONE_SERIES), ZONE_SERIES)
 
 
-def zone_days(series_days: DataFrame) -> DataFrame:
-    """One row per zone and day with hour arrays of its load and of the number of series in it.
-
-    Sums are formed before the shuffle, so a large zone costs no more than a small one after it.
-    """
-    return series_days.groupBy("zone_id", "delivery_date").agg(
-        per_slot("sum(get(demand_hours, {slot}))").alias("demand_hours"),
-        per_slot("count(get(demand_hours, {slot}))").alias("n_series_hours"),
+def zone_hours(series_days: DataFrame) -> DataFrame:
+    """Each zone's load per hour and the number of series in it. Sums form before the shuffle, so no zone is hot."""
+    return (
+        unpivot_hours(series_days, ["demand"])
+        .where(F.isnotnull("demand"))
+        .groupBy("zone_id", "delivery_date", "hour_ending")
+        .agg(F.sum("demand").alias("zone_demand"), F.count("*").alias("n_series"))
+        .withColumn("ts", hour_end())
     )
 
 
 def zone_peaks(series_days: DataFrame) -> DataFrame:
-    """The highest hour of each of a zone's top days per year."""
-    return top_days(with_day_peak(zone_days(series_days)), key="zone_id").select(
-        "zone_id",
-        "peak_year",
-        "peak_rank",
-        "delivery_date",
-        "peak_hour",
-        F.col("peak_demand").alias("zone_demand"),
-        F.element_at("n_series_hours", F.col("peak_hour")).alias("n_series"),
-    )
+    """The highest hour of each of a zone's top days per year; the earlier hour wins a tie."""
+    hour = F.col("hour_ending")
+    peak = F.struct(F.col("zone_demand").alias("peak_demand"), (-hour).alias("earliness"), hour.alias("peak_hour"), "n_series")
+    days = zone_hours(series_days).groupBy("zone_id", "delivery_date").agg(F.max(peak).alias("peak")).select("*", "peak.*")
+    return top_days(days, key="zone_id").withColumnRenamed("peak_demand", "zone_demand").drop("peak", "earliness")

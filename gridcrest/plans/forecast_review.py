@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcrest.functions.hour_arrays import per_slot
 from gridcrest.operators.forecasts import (
     HORIZON_HOURS,
     current_documents,
@@ -88,20 +87,19 @@ def demand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_as_of_day_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's last forecast issued before its day began, beside the actual, for backtests without hindsight."""
     data = Inputs(spark, data_dir)
-    where_known = " FILTER (WHERE get(demand_hours, {slot}) IS NOT NULL)"
-    days = (
-        _issue_days(data)
-        .where(F.col("lead_days") > 0)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            per_slot("max_by(get(demand_hours, {slot}), issue_date)" + where_known).alias("forecast_hours"),
-            per_slot("max(issue_date)" + where_known).alias("issue_date_hours"),
-        )
-        .join(_actual_days(data), list(SERIES_DAY), "left")
+    hours = (
+        unpivot_hours(_issue_days(data).where(F.col("lead_days") > 0), ["demand"])
+        .where(F.isnotnull("demand"))
+        .groupBy(*SERIES_HOUR)
+        .agg(F.max("issue_date").alias("issue_date"), F.max_by("demand", "issue_date").alias("forecast"))
+    )
+    return hours.join(_actual_days(data), list(SERIES_DAY), "left").select(
+        *SERIES_HOUR,
+        "issue_date",
+        F.datediff("delivery_date", "issue_date").alias("lead_days"),
+        "forecast",
+        F.get("actual_hours", F.col("hour_ending") - 1).alias("actual"),
     )
-    hours = unpivot_hours(days, ["forecast", "issue_date", "actual"]).where(F.isnotnull("forecast"))
-    lead_days = F.datediff("delivery_date", "issue_date").alias("lead_days")
-    return hours.select(*SERIES_HOUR, "issue_date", lead_days, "forecast", "actual")
 
 
 def peak_call_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,11 @@ FORECAST_ENTRIES = (
 
 # `from_xml` neither checks the root's name nor reads past its end. The body is therefore parsed inside an
 # envelope, where another root (`xs_any`), stray text (`_VALUE`) or an early end all become visible.
-# Every element is declared as an array so that the first of repeated elements can be taken.
+# Elements are declared as arrays where the first of several has to be taken.
 _ENVELOPE_SCHEMA = """
     Document array<struct<DocBody: array<struct<ZonalDemands: array<struct<
         DeliveryDate: array<string>,
-        ZonalDemand: array<struct<`{area}`: array<struct<Demand: array<struct<
-            DeliveryHour: array<string>, EnergyMW: array<string>
-        >>>>>>
+        ZonalDemand: array<struct<`{area}`: array<struct<Demand: array<struct<DeliveryHour: string, EnergyMW: string>>>>>>
     >>>>>>,
     xs_any array<string>, _VALUE array<string>, EndOfBody string, _corrupt_record string
 """
@@ -61,27 +59,33 @@ def parse_forecast_documents(
 
 
 def good_entries() -> Column:
-    """The `entries` of a parsed document that have a date, an hour and a value."""
-    return F.filter("entries", lambda entry: _fault(entry).isNull())
+    """The typed `entries` of a parsed document that have a date, an hour and a value."""
+    return F.filter(F.transform("entries", _typed), lambda entry: _fault(entry).isNull())
 
 
 def has_good_entries() -> Column:
-    return F.exists("entries", lambda entry: _fault(entry).isNull())
+    return F.exists("entries", lambda entry: _fault(_typed(entry)).isNull())
 
 
 def forecast_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry of the parsed documents, numbered by `entry_no` in document order.
+    """One typed row per entry of the parsed documents, numbered by `entry_no` in document order.
 
     Bad entries have a `reason`, and so has the single row that stands for an unreadable document.
     `rolled_date` is the date on which the hour ends, so the next day for hour 24.
     """
     about = [name for name in parsed.columns if name not in ("readable", "n_blocks", "entries")]
-    reason = F.when(F.col("readable"), _fault(F.col("entry"))).otherwise("unreadable")
+    reason = F.when(F.col("readable"), _fault(F.col("typed"))).otherwise("unreadable")
     return (
         parsed.select(*about, "readable", F.posexplode_outer("entries").alias("position", "entry"))
         .where(F.isnotnull("position") | ~F.col("readable"))
-        .select(*about, (F.col("position") + 1).alias("entry_no"), "entry.*", reason.alias("reason"))
-        .withColumn("raw_text", F.when(F.isnotnull("reason"), F.col("raw_text")))
+        .withColumn("typed", evaluated_once(_typed(F.col("entry"))))
+        .select(
+            *about,
+            (F.col("position") + 1).alias("entry_no"),
+            "typed.*",
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.to_json("entry")).alias("raw_text"),
+        )
         .withColumns({"ts": hour_end(), "rolled_date": F.to_date(hour_end())})
     )
 
@@ -93,16 +97,18 @@ def _first(element: Column, *path: str) -> Column:
 
 
 def _block_entries(block: Column, area: str) -> Column:
-    def typed(entry: Column) -> Column:
-        day, hour, value = _first(block, "DeliveryDate"), _first(entry, "DeliveryHour"), _first(entry, "EnergyMW")
-        return F.struct(
-            iso_date(day).alias("delivery_date"),
-            hour_of_day(hour).alias("hour_ending"),
-            whole_number(value).alias("demand"),
-            F.array_join(F.array(day, hour, value), ",", "").alias("raw_text"),
-        )
+    hours = _first(block, "ZonalDemand", area)["Demand"]
+    days = F.array_repeat(iso_date(_first(block, "DeliveryDate")), F.array_size(hours))
+    entries = F.arrays_zip(days, hours["DeliveryHour"], hours["EnergyMW"])
+    return entries.cast("array<struct<delivery_date: date, hour: string, value: string>>")
 
-    return F.transform(_first(block, "ZonalDemand", area)["Demand"], typed)
+
+def _typed(entry: Column) -> Column:
+    return F.struct(
+        entry["delivery_date"].alias("delivery_date"),
+        hour_of_day(entry["hour"]).alias("hour_ending"),
+        whole_number(entry["value"]).alias("demand"),
+    )
 
 
 def _fault(entry: Column) -> Column:

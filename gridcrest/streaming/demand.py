@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours
 from gridcrest.operators.peaks import top_days, with_day_peak
-from gridcrest.operators.profiles import SERIES_DAY, demand_readings, unpivot_hours
+from gridcrest.operators.profiles import SERIES_DAY, demand_readings
 from gridcrest.operators.versions import collapse_day_versions, collapse_demand, current_days, day_versions
-from gridcrest.operators.zones import ZONE_SERIES, zone_days
+from gridcrest.operators.zones import ZONE_SERIES, zone_hours
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
 from gridcrest.sources.inputs import Inputs
@@ -122,9 +122,7 @@ class ZoneLoad(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         months = self._versions.upsert(checkpoint(day_versions(batch, ZONE_SERIES)), collapse_day_versions)
-        days = zone_days(current_days(self._versions.read(months), ZONE_SERIES))
-        hours = unpivot_hours(days, ["demand", "n_series"]).where(F.col("n_series") > 0)
-        self._loads.replace_partitions(hours.withColumnRenamed("demand", "zone_demand"), months)
+        self._loads.replace_partitions(zone_hours(current_days(self._versions.read(months), ZONE_SERIES)), months)
 
     def result(self) -> DataFrame:
         return self._loads.read().drop("delivery_date")
