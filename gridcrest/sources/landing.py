@@ -15,38 +15,40 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gridcrest.functions.clock import utc_wall_time
 from gridcrest.sources.folders import Folder
 
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+# Files are read as bytes, since the text reader would try to decompress them by their extension.
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_COLUMNS = ("file_name", "fetched_at", "body")
 
 
 def read_landed_files(spark: SparkSession, folder: str, schema: str, glob: str = "*") -> DataFrame:
     """Every file under `folder` whose name matches `glob`, as one row of a download `schema`."""
-    return _as_downloads(spark.read.options(**_WHOLE_FILES, pathGlobFilter=glob).load(folder, "text"), schema)
+    return _as_downloads(spark.read, folder, schema, glob)
 
 
 def stream_landed_files(spark: SparkSession, folder: str, schema: str, glob: str = "*") -> DataFrame:
     """The stream of files that appear under `folder`, shaped as by `read_landed_files`."""
-    return _as_downloads(spark.readStream.options(**_WHOLE_FILES, pathGlobFilter=glob).load(folder, "text"), schema)
+    return _as_downloads(spark.readStream, folder, schema, glob)
 
 
-def _as_downloads(files: DataFrame, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    path = F.col("_metadata.file_path")
+def _as_downloads(reader: DataFrameReader | DataStreamReader, folder: str, schema: str, glob: str) -> DataFrame:
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup="true", pathGlobFilter=glob)
+    fields, path = StructType.fromDDL(schema), F.col("path")
     columns = {
         field.name: F.regexp_extract(path, rf".*/{field.name}=([^/.]+)", 1).try_cast(field.dataType)
         for field in fields
     }
     columns[fields[0].name] = F.coalesce(columns[fields[0].name], F.xxhash64(path))
-    columns["file_name"] = F.col("_metadata.file_name")
-    columns["fetched_at"] = utc_wall_time(F.col("_metadata.file_modification_time"))
-    columns["body"] = F.col("value")
+    columns["file_name"] = F.substring_index(path, "/", -1)
+    columns["fetched_at"] = utc_wall_time(F.col("modificationTime"))
+    columns["body"] = F.col("content").cast("string")
     return files.select(*(columns[name].alias(name) for name in fields.names))
 
 

@@ -1,13 +1,17 @@
-"""Running the SQL specifications and comparing tables row by row."""
+"""Helpers for comparing results: SQL specifications, tables row by row, ROC areas."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 TOLERANCE = 1e-9
 
@@ -39,7 +43,38 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.equals(theirs), f"values differ in {name}"
 
 
+def assert_matches(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """The columns of `actual` that `sql` returns have the same rows, and there are some."""
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(actual.select(*expected.column_names).toArrow(), expected)
+
+
+def assert_consistent_predictions(rows: pd.DataFrame) -> None:
+    assert len(rows) > 0 and rows.p1.between(0, 1).all()
+    assert (rows.prediction == (rows.p1 > 0.5)).all()
+    assert "p0" not in rows or (rows.p0 == 1 - rows.p1).all()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding in doubles can't change the order."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)])
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The ROC area by the rank-sum formula."""
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
