@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = dt.date(2025, 7, 15)
 HISTORY_YEARS = 3
 
-_EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def recent_years(as_of: dt.date, years: int = HISTORY_YEARS) -> range:
@@ -62,22 +62,22 @@ def epoch_hour(ts: str) -> Column:
 
 
 def from_epoch_hour(hours: Column | str) -> Column:
-    return add_hours(wall_time(_EPOCH), hours)
+    return add_hours(wall_time(EPOCH), hours)
 
 
 def from_unix_seconds(seconds: Column | str) -> Column:
     """Unix seconds as UTC wall time."""
-    return F.timestamp_add("SECOND", seconds, wall_time(_EPOCH))
+    return F.timestamp_add("SECOND", seconds, wall_time(EPOCH))
 
 
 def utc_wall_time(instant: Column) -> Column:
     """A zoned timestamp as UTC wall time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_time(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_time(EPOCH))
 
 
 def utc_instant(ts: str) -> Column:
     """UTC wall time as a zoned timestamp, the only type that watermarks accept."""
-    seconds = (F.col(ts) - wall_time(_EPOCH)).cast("decimal(18, 6)")
+    seconds = (F.col(ts) - wall_time(EPOCH)).cast("decimal(18, 6)")
     return F.timestamp_seconds(seconds)
 
 

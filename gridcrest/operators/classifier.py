@@ -9,13 +9,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.session import shared_folder
+from gridcrest.session import local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
 # MLlib rejects nulls and NaN. A value below every real one lets a tree split "missing" off instead.
@@ -121,13 +120,8 @@ class PeakClassifier:
         """Rank the features by the number of tree nodes that split on them, which measures use, not gain."""
         uses = Counter(self.features[int(i)] for i in re.findall(r"If \(feature (\d+) ", self.trees.toDebugString))
         ranked = sorted(self.features, key=lambda name: (-uses[name], name))
-        columns = {
-            "feature": ranked,
-            "n_splits": [uses[name] for name in ranked],
-            "share": [uses[name] / max(uses.total(), 1) for name in ranked],
-            "importance_rank": pa.array(range(1, len(ranked) + 1), pa.int32()),
-        }
-        return spark.createDataFrame(pa.table(columns))
+        rows = [(name, uses[name], uses[name] / max(uses.total(), 1), rank) for rank, name in enumerate(ranked, 1)]
+        return local_table(spark, rows, "feature string, n_splits bigint, share double, importance_rank int")
 
 
 def fit_classifier(
@@ -211,8 +205,8 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
         missing = [name for name in features if name not in present]
         problem = f"lacks the features {missing}" if missing else "has its features in another order"
         raise FeatureMismatchError(f"The table {problem}; it doesn't match the model.")
-    values = ", ".join(f"coalesce(double(`{name}`), {MISSING}D)" for name in features)
-    return F.expr(f"array({values})")
+    values = ", ".join(f"double(`{name}`)" for name in features)
+    return F.expr(f"transform(array({values}), value -> coalesce(value, {MISSING}D))")
 
 
 def _feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY
+from gridcrest.session import local_table
 
 CLUSTERS = 6
 MAX_MISPLACED_SHARE = 0.005
@@ -56,10 +57,10 @@ def settle(shapes: DataFrame, seeds: Centres, k: int = CLUSTERS) -> tuple[DataFr
             seeds = centres
         else:
             break
-    summary = pa.table({"cluster": list(range(len(centres))), "n_days": sizes, "centre": centres})
+    summary = list(zip(range(k), sizes, centres))
     return (
         rows.select(*shapes.columns, "cluster", F.get("distances", "cluster").alias("distance")),
-        shapes.sparkSession.createDataFrame(summary, "cluster int, n_days bigint, centre array<double>").coalesce(1),
+        local_table(shapes.sparkSession, summary, "cluster int, n_days bigint, centre array<double>"),
     )
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcrest.functions.clock import utc_instant
+
 SALTS = 64
 
 
@@ -30,6 +32,12 @@ def join_station_days(days: DataFrame, station_days: DataFrame, day: str = "deli
     return left.join(right, ["station_id", "day_no"], "left").drop("day_no")
 
 
+def join_station_times(rows: DataFrame, station_times: DataFrame, ts: str) -> DataFrame:
+    """Inner-join `station_times`, keyed by `station_id` and `ts`; the key is derived as in `join_station_days`."""
+    right = station_times.withColumn("instant", utc_instant("ts")).drop("ts")
+    return rows.withColumn("instant", utc_instant(ts)).join(right, ["station_id", "instant"]).drop("instant")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, salts: int = SALTS
 ) -> DataFrame:

@@ -80,6 +80,12 @@ def midnight_band_hours(demand: DataFrame, k: int = TOP_DAYS) -> DataFrame:
     )
 
 
+def with_midnight_labels(hours: DataFrame, demand: DataFrame) -> DataFrame:
+    """Replace the `label` of `hours` by the legacy one."""
+    marked = midnight_band_hours(demand).withColumn("label", F.lit(1))
+    return hours.drop("label").join(marked, ["series_id", "ts"], "left").fillna(0, ["label"])
+
+
 def with_running_threshold(days: DataFrame, k: int = TOP_DAYS) -> DataFrame:
     """Add `peak_to_beat`, the `k`-th highest peak of the year's earlier days, and whether the day `entered`.
 

@@ -74,7 +74,8 @@ def missing_hour_runs(demand: DataFrame) -> DataFrame:
 
     Days are reduced to a bit mask of their known hours, and only irregular days are unfolded again.
     """
-    last_known = F.lag(day_start_hour() + F.col("last_hour")).over(Window.partitionBy("series_id").orderBy("delivery_date"))
+    by_date = Window.partitionBy("series_id").orderBy("delivery_date")
+    last_known = F.lag(day_start_hour() + F.col("last_hour")).over(by_date)
     days = (
         demand_readings(demand)
         .groupBy(*SERIES_DAY)
@@ -85,7 +86,8 @@ def missing_hour_runs(demand: DataFrame) -> DataFrame:
     known_today = "transform(filter(sequence(1, 24), hour -> bit_get(known, hour) = 1), hour -> day_start + hour)"
     return (
         days.withColumn("hours", F.expr(f"array_prepend({known_today}, previous)"))
-        .select("series_id", F.expr("inline(transform(hours, (hour, i) -> named_struct('before', hour, 'after', get(hours, i + 1))))"))
+        .select("series_id", "hours", F.posexplode("hours").alias("place", "before"))
+        .withColumn("after", F.get("hours", F.col("place") + 1))
         .where(F.col("after") - F.col("before") > 1)
         .select(
             "series_id",

@@ -44,13 +44,14 @@ def roc_steps(scores: DataFrame) -> DataFrame:
     )
     addends = {"point": F.lit(1), "true_positives": F.col("new_positives"), "false_positives": F.col("new_negatives")}
     in_fold = Window.partitionBy("fold")
+    before_range = [(F.sum(name).over(in_fold.orderBy("range_no")) - F.col(name)).alias(name) for name in addends]
     starts = (
         ranges.groupBy("fold", "range_no")
         .agg(*(F.sum(addend).alias(name) for name, addend in addends.items()))
         .select(
             "fold",
             "range_no",
-            F.struct(*((F.sum(n).over(in_fold.orderBy("range_no")) - F.col(n)).alias(n) for n in addends)).alias("start"),
+            F.struct(*before_range).alias("start"),
             F.sum("true_positives").over(in_fold).alias("positives"),
             F.sum("false_positives").over(in_fold).alias("negatives"),
         )

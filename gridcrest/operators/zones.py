@@ -31,7 +31,14 @@ def zone_hours(series_days: DataFrame) -> DataFrame:
 
 def zone_peaks(series_days: DataFrame) -> DataFrame:
     """The highest hour of each of a zone's top days per year; the earlier hour wins a tie."""
-    hour = F.col("hour_ending")
-    peak = F.struct(F.col("zone_demand").alias("peak_demand"), (-hour).alias("earliness"), hour.alias("peak_hour"), "n_series")
-    days = zone_hours(series_days).groupBy("zone_id", "delivery_date").agg(F.max(peak).alias("peak")).select("*", "peak.*")
-    return top_days(days, key="zone_id").withColumnRenamed("peak_demand", "zone_demand").drop("peak", "earliness")
+    highest = F.max(F.struct("zone_demand", (-F.col("hour_ending")).alias("earliness"), "hour_ending", "n_series"))
+    days = zone_hours(series_days).groupBy("zone_id", "delivery_date").agg(highest.alias("peak"))
+    return top_days(days.withColumn("peak_demand", F.col("peak.zone_demand")), key="zone_id").selectExpr(
+        "zone_id",
+        "peak_year",
+        "peak_rank",
+        "delivery_date",
+        "peak.hour_ending AS peak_hour",
+        "peak.zone_demand",
+        "peak.n_series",
+    )

@@ -55,8 +55,10 @@ from gridcrest.plans.maintenance import (
 from gridcrest.plans.morning_run import daily_run_from_downloads
 from gridcrest.plans.outlook import (
     daily_peak_outlook,
+    daily_peak_outlook_legacy,
     fit_daily_classifier,
     hourly_peak_outlook,
+    hourly_peak_outlook_legacy,
     per_series_peak_outlook,
 )
 from gridcrest.plans.peaks import (
@@ -114,6 +116,7 @@ __all__ = [
     "class_balance",
     "cross_val_scores",
     "daily_peak_outlook",
+    "daily_peak_outlook_legacy",
     "daily_run_from_downloads",
     "daily_scoring_set",
     "daily_scoring_set_legacy",
@@ -134,6 +137,7 @@ __all__ = [
     "forward_year_backtest",
     "history_year_bounds",
     "hourly_peak_outlook",
+    "hourly_peak_outlook_legacy",
     "hourly_roc_auc",
     "hourly_training_set",
     "hourly_training_set_legacy",

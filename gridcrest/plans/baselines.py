@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from gridcrest.operators.joins import join_station_days, with_station
 from gridcrest.operators.peaks import peak_band_label, with_band_centre
 from gridcrest.operators.profiles import daily_heat, demand_days, demand_readings, unpivot_hours
 from gridcrest.plans.feature_sets import daily_training_set, stratified_folds
-from gridcrest.session import checkpoint
+from gridcrest.session import checkpoint, local_table
 from gridcrest.sources.inputs import Inputs
 
 # The terms of the logistic baseline, scaled to similar sizes so that one penalty suits them all.
@@ -76,7 +75,8 @@ def hourly_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_peak_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a small class-weighted logistic model of top days; no rows without both classes."""
-    days = daily_training_set(spark, data_dir).selectExpr("label", *(f"{sql} AS {name}" for name, sql in LOGISTIC_TERMS.items()))
+    scaled = [f"{sql} AS {name}" for name, sql in LOGISTIC_TERMS.items()]
+    days = daily_training_set(spark, data_dir).selectExpr("label", *scaled)
     # Series that share a station share their terms, so equal days become one row with a larger weight.
     patterns = checkpoint(days.dropna().groupBy("label", *LOGISTIC_TERMS).count())
     sizes = dict(patterns.groupBy("label").sum("count").collect())
@@ -89,5 +89,5 @@ def logistic_peak_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         model = learner.fit(VectorAssembler(inputCols=list(LOGISTIC_TERMS), outputCol="features").transform(weighted))
         coefficients = {"intercept": model.intercept, **dict(zip(LOGISTIC_TERMS, model.coefficients.toArray()))}
-    terms = pa.table({"term": pa.array(coefficients, pa.string()), "coefficient": pa.array(coefficients.values(), pa.float64())})
-    return spark.createDataFrame(terms).withColumn("n_days", F.lit(counts.rows).cast("bigint"))
+    terms = [(term, float(value), counts.rows) for term, value in coefficients.items()]
+    return local_table(spark, terms, "term string, coefficient double, n_days bigint")

@@ -43,7 +43,8 @@ FROM points UNION ALL SELECT DISTINCT fold, 0, NULL, 0, 0, 0, 0 FROM points
 
 ROC_ON_GRID_SQL = f"""
 WITH segments AS (
-    SELECT *, max(false_positives) OVER (PARTITION BY fold) AS negatives, lead(false_positives) OVER along AS next_false,
+    SELECT *, max(false_positives) OVER (PARTITION BY fold) AS negatives,
+           lead(false_positives) OVER along AS next_false,
            lead(tpr) OVER along AS next_tpr, lead(fpr) OVER along AS next_fpr
     FROM ({ROC_CURVE_SQL}) WINDOW along AS (PARTITION BY fold ORDER BY point)
 ), grid AS (SELECT fold, unnest(range(100))::INT AS grid_index FROM segments WHERE point = 0)

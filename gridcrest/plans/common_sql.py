@@ -87,7 +87,8 @@ def profile(*prefixes: str, legacy: bool = False) -> str:
     columns = []
     for prefix in prefixes:
         hours = f"days.{prefix}_hours"
-        mean = f"(list_sum({hours}) + list_max({hours})) / (list_count({hours}) + 1)" if legacy else f"list_avg({hours})"
+        legacy_mean = f"(list_sum({hours}) + list_max({hours})) / (list_count({hours}) + 1)"
+        mean = legacy_mean if legacy else f"list_avg({hours})"
         columns += [
             f"coalesce({hours}, list_resize([]::DOUBLE[], 24)) AS {prefix}_hours",
             f"list_max({hours}) AS {prefix}_max, {mean} AS {prefix}_mean, list_min({hours}) AS {prefix}_min",

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import hour_ending
-from gridcrest.operators.classifier import label_counts
 from gridcrest.operators.features import daily_scoring_rows, daily_training_rows, hourly_training_rows, measure_days
 from gridcrest.operators.peaks import (
     band_size,
@@ -19,6 +18,7 @@ from gridcrest.operators.peaks import (
     midnight_band_hours,
     peak_band_label,
     with_band_centre,
+    with_midnight_labels,
 )
 from gridcrest.operators.profiles import SERIES_DAY, demand_days, reported_hours
 from gridcrest.operators.roc import assign_folds
@@ -47,7 +47,7 @@ def daily_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_scoring_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring set with legacy quirks: weather in UTC, hour 24 on the next day, means that count the maximum twice."""
+    """The daily scoring set with legacy means, weather in UTC, and hour 24 rolled into the next day."""
     data = Inputs(spark, data_dir)
     return daily_scoring_rows(*parsed_forecasts(data), data.series, None, roll_hour_24=True, mean_includes_max=True)
 
@@ -60,9 +60,7 @@ def hourly_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_training_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly training set with legacy labels: 00:00 and 21:00 to 23:00 of each top calendar day."""
-    marked = midnight_band_hours(Inputs(spark, data_dir).demand).withColumn("label", F.lit(1))
-    features = hourly_training_set(spark, data_dir).drop("label")
-    return features.join(marked, ["series_id", "ts"], "left").fillna(0, ["label"])
+    return with_midnight_labels(hourly_training_set(spark, data_dir), Inputs(spark, data_dir).demand)
 
 
 def peak_band_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +86,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_series = days.groupBy("series_id").agg(grains.alias("grains")).select("series_id", F.inline("grains"))
     per_series = checkpoint(per_series.where(F.col("positives") + F.col("negatives") > 0))
-    pooled = per_series.groupBy("grain").agg(F.try_divide(F.sum("negatives"), F.sum("positives")).alias("pooled_weight"))
-    # `pooled` has one row for each of the two grains.
-    return per_series.withColumn("series_weight", F.try_divide("negatives", "positives")).join(F.broadcast(pooled), "grain")
+    pooled_weight = F.try_divide(F.sum("negatives"), F.sum("positives")).alias("pooled_weight")
+    two_grains = per_series.groupBy("grain").agg(pooled_weight)
+    weighted = per_series.withColumn("series_weight", F.try_divide("negatives", "positives"))
+    return weighted.join(F.broadcast(two_grains), "grain")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_forecasts(data: Inputs) -> tuple[DataFrame, DataFrame]:
     """The parsed demand documents and the parsed weather forecasts."""
-    return parse_forecast_documents(data.forecast_documents), parse_weather_responses(data.weather_responses, "forecast")
+    documents = parse_forecast_documents(data.forecast_documents)
+    return documents, parse_weather_responses(data.weather_responses, "forecast")
 
 
 def _balance(grain: str, positives: Column, rows: Column) -> Column:

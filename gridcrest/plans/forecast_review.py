@@ -13,7 +13,7 @@ from gridcrest.operators.forecasts import (
     hourly_weather,
     with_local_time,
 )
-from gridcrest.operators.joins import join_salted
+from gridcrest.operators.joins import join_salted, join_station_times
 from gridcrest.operators.peaks import (
     BAND_RADIUS,
     beats_threshold,
@@ -74,7 +74,8 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each series' archived demand forecasts by days of lead; `wape` is relative to the actuals."""
     data = Inputs(spark, data_dir)
-    days = _issue_days(data).withColumnRenamed("demand_hours", "forecast_hours").join(_actual_days(data), list(SERIES_DAY))
+    forecasts = _issue_days(data).withColumnRenamed("demand_hours", "forecast_hours")
+    days = forecasts.join(_actual_days(data), list(SERIES_DAY))
     wape = F.try_divide(F.sum(F.abs(F.col("forecast") - F.col("actual"))), F.sum(F.abs("actual")))
     return (
         unpivot_hours(days, ["forecast", "actual"])
@@ -128,13 +129,12 @@ def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the interpolated weather forecasts against station readings, by measure and days ahead."""
     data = Inputs(spark, data_dir)
     metrics = list(FORECAST_WEATHER.values())
-    actual = data.weather.groupBy("station_id", F.col("ts").alias("ts_local")).agg(
-        *(F.avg(name).alias(f"actual_{name}") for name in metrics)
-    )
-    forecast = with_local_time(hourly_weather(parse_weather_responses(data.weather_responses, "forecast")), data.stations)
+    actual = data.weather.groupBy("station_id", "ts").agg(*(F.avg(name).alias(f"actual_{name}") for name in metrics))
+    hours = hourly_weather(parse_weather_responses(data.weather_responses, "forecast"))
+    forecast = with_local_time(hours, data.stations)
     pairs = ", ".join(f"'{name}', {name}, actual_{name}" for name in metrics)
     return (
-        forecast.join(actual, ["station_id", "ts_local"])
+        join_station_times(forecast, actual, "ts_local")
         .selectExpr(
             "station_id",
             "int(ceil(step / 24)) AS lead_day",

@@ -73,7 +73,8 @@ def _ledger(source: str, lines: str) -> str:
     return f"""
     SELECT '{source}' AS source, file_id, fetched_at::DATE AS batch_date, strlen(body) AS n_bytes,
            coalesce(good, 0) AS good_lines, coalesce(bad, 0) AS bad_lines, first_ts, last_ts,
-           CASE WHEN good_lines = 0 THEN 'empty' WHEN ends_with(body, chr(10)) THEN 'loaded' ELSE 'cut_off' END AS status
+           CASE WHEN good_lines = 0 THEN 'empty' WHEN ends_with(body, chr(10)) THEN 'loaded' ELSE 'cut_off'
+           END AS status
     FROM {source}_files LEFT JOIN (
         SELECT file_id, count(ts) AS good, count(*) - count(ts) AS bad, min(ts) AS first_ts, max(ts) AS last_ts
         FROM ({lines}) GROUP BY ALL) USING (file_id)"""

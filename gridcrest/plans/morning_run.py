@@ -67,10 +67,12 @@ class MorningRun:
         self.table("document_quarantine").overwrite(forecast_entries(documents).where(F.isnotnull("reason")))
         self.table("response_quarantine").overwrite(responses.where(F.isnotnull("reason")).drop("samples"))
         self.archive.add(documents)
-        self.table("scoring_set").overwrite(daily_scoring_rows(documents, responses, self._data.series, self._data.stations))
+        coming_days = daily_scoring_rows(documents, responses, self._data.series, self._data.stations)
+        self.table("scoring_set").overwrite(coming_days)
 
     def label_history(self) -> None:
-        self.table("training_set").overwrite(daily_training_rows(self.demand.read(), self.weather.read(), self._data.series))
+        days = daily_training_rows(self.demand.read(), self.weather.read(), self._data.series)
+        self.table("training_set").overwrite(days)
 
     def train(self) -> None:
         days = flatten_daily_features(self.table("training_set").read())

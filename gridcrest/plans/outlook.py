@@ -23,11 +23,17 @@ from gridcrest.operators.features import (
     hourly_training_rows,
     measure_days,
 )
+from gridcrest.operators.peaks import with_midnight_labels
 from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY
 from gridcrest.operators.seasonal import fit_seasonal
 from gridcrest.operators.series_models import score_per_series
 from gridcrest.operators.timeseries import number_steps
-from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
+from gridcrest.plans.feature_sets import (
+    daily_scoring_set,
+    daily_scoring_set_legacy,
+    daily_training_set,
+    daily_training_set_legacy,
+)
 from gridcrest.plans.forecasting import next_day
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.inputs import Inputs
@@ -65,6 +71,18 @@ def daily_peak_outlook(
     return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook")
 
 
+def daily_peak_outlook_legacy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
+) -> DataFrame:
+    """The daily outlook from legacy features, to see what their quirks do to the predictions.
+
+    Writes `daily_outlook_legacy`.
+    """
+    model = train_daily(daily_training_set_legacy(spark, data_dir), settings)
+    outlook = score_coming_days(model, daily_scoring_set_legacy(spark, data_dir))
+    return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook_legacy', output_dir)}/daily_outlook_legacy")
+
+
 def per_series_peak_outlook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
 ) -> DataFrame:
@@ -88,12 +106,24 @@ def hourly_peak_outlook(
     """
     data = Inputs(spark, data_dir)
     days = checkpoint(measure_days(data.demand, data.weather, data.series))
-    model = fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings)
-    scored = model.score(hourly_scoring_rows(next_day(fit_seasonal(days, HOURLY_MEASURES))))
-    outlook = scored.select("series_id", "ts", "step", "hour_ending", "demand", *PREDICTION)
+    outlook = _score_coming_hours(fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings), days)
     return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook', output_dir)}/hourly_outlook")
 
 
+def hourly_peak_outlook_legacy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
+) -> DataFrame:
+    """The hourly outlook with legacy labels around midnight, and with midnight scored as hour 0.
+
+    Writes `hourly_outlook_legacy`.
+    """
+    data = Inputs(spark, data_dir)
+    days = checkpoint(measure_days(data.demand, data.weather, data.series))
+    hours = checkpoint(with_midnight_labels(hourly_training_rows(days), data.demand))
+    outlook = _score_coming_hours(fit_classifier(hours, HOURLY_FEATURES, settings), days, midnight_hour=0)
+    return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook_legacy', output_dir)}/hourly_outlook_legacy")
+
+
 def fit_daily_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
 ) -> DataFrame:
@@ -102,4 +132,11 @@ def fit_daily_classifier(
     store = ModelStore(spark, f"{job_folder(spark, 'fit_daily_classifier', output_dir)}/daily_model")
     store.save(fit_classifier(days, DAILY_FEATURES, settings))
     model = store.load()
-    return model.score(days).select(*SERIES_DAY, "label", class_weight(model.positive_weight).alias("weight"), *PREDICTION)
+    weight = class_weight(model.positive_weight).alias("weight")
+    return model.score(days).select(*SERIES_DAY, "label", weight, *PREDICTION)
+
+
+def _score_coming_hours(model: PeakClassifier, days: DataFrame, midnight_hour: int = 24) -> DataFrame:
+    forecast = next_day(fit_seasonal(days, HOURLY_MEASURES))
+    scored = model.score(hourly_scoring_rows(forecast, midnight_hour))
+    return scored.select("series_id", "ts", "step", "hour_ending", "demand", *PREDICTION)

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import DEFAULT_AS_OF, add_hours, on_full_hour, recent_years, wall_time
+from gridcrest.functions.clock import DEFAULT_AS_OF, add_hours, day_start_hour, on_full_hour, recent_years, wall_time
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY
 from gridcrest.operators.features import stack_daily_features, with_all_features
 from gridcrest.operators.forecasts import DOCUMENT_RECENCY
-from gridcrest.operators.profiles import DEMAND_MEASURES, SERIES_DAY, demand_readings
+from gridcrest.operators.profiles import DEMAND_MEASURES
 from gridcrest.operators.quality import drop_sparse_columns, missing_hour_runs, screen_demand
 from gridcrest.operators.timeseries import newest
 from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
@@ -74,7 +74,8 @@ def sparse_column_filter(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes the joined rows with their keys and the kept columns to `dense_hours`.
     """
     columns = [*DEMAND_MEASURES, *STATION_COLUMNS]
-    joined = demand_with_readings(Inputs(spark, data_dir)).select("series_id", "station_id", "ts", "hour_ending", *columns)
+    keys = ["series_id", "station_id", "ts", "hour_ending"]
+    joined = demand_with_readings(Inputs(spark, data_dir)).select(*keys, *columns)
     dense, profile = drop_sparse_columns(joined, columns)
     Table(spark, f"{job_folder(spark, 'sparse_column_filter', output_dir)}/dense_hours").overwrite(dense)
     return profile
@@ -82,7 +83,7 @@ def sparse_column_filter(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def audit_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each XML forecast whether it is readable and complete, and whether scoring would use it."""
-    good_hours = F.transform(good_entries(), lambda entry: F.unix_date(entry["delivery_date"]) * 24 + entry["hour_ending"])
+    good_hours = F.transform(good_entries(), lambda entry: day_start_hour(entry.delivery_date) + entry.hour_ending)
     counts = (
         parse_forecast_documents(Inputs(spark, data_dir).forecast_documents)
         .withColumn("hours", good_hours)

@@ -106,7 +106,8 @@ WITH due AS (
 ), months AS (
     SELECT station_id, date_trunc('month', ts)::DATE AS report_month, count(*)::INT AS expected_hours,
            count(known)::INT AS known_hours
-    FROM due LEFT JOIN (SELECT DISTINCT station_id, ts, true AS known FROM weather_history WHERE temperature IS NOT NULL)
+    FROM due
+    LEFT JOIN (SELECT DISTINCT station_id, ts, true AS known FROM weather_history WHERE temperature IS NOT NULL)
     USING (station_id, ts) GROUP BY ALL
 )
 SELECT *, (SELECT count(*)::INT FROM weather_files f
@@ -135,7 +136,8 @@ _FEATURE_VALUES = {
 
 def _feature_values(days: str) -> str:
     return f"""
-    SELECT series_id, unnest({list(_FEATURE_VALUES)}) AS feature, unnest([{", ".join(_FEATURE_VALUES.values())}]) AS value
+    SELECT series_id, unnest({list(_FEATURE_VALUES)}) AS feature,
+           unnest([{", ".join(_FEATURE_VALUES.values())}]) AS value
     FROM ({days})"""
 
 
@@ -148,6 +150,7 @@ SELECT feature, count(series_id) FILTER (value IS NULL) AS n_missing,
        count(*) FILTER (value BETWEEN lowest - 1e-6 AND highest + 1e-6) AS n_inside
 FROM (SELECT unnest({list(_FEATURE_VALUES)}) AS feature)
 LEFT JOIN ({_feature_values(DAILY_SCORING_SET_SQL)}) USING (feature)
-LEFT JOIN (SELECT series_id, feature, min(value) AS lowest, max(value) AS highest FROM ({TRAINING_VALUES_SQL}) GROUP BY ALL)
+LEFT JOIN (SELECT series_id, feature, min(value) AS lowest, max(value) AS highest
+           FROM ({TRAINING_VALUES_SQL}) GROUP BY ALL)
 USING (series_id, feature) GROUP BY feature
 """

@@ -49,7 +49,8 @@ FROM ({DEMAND_WITH_READINGS_SQL})
 RESAMPLE_DAILY_MAX_SQL = f"""
 WITH counts AS (SELECT series_id, ts::DATE AS calendar_date, count(*) AS n FROM ({DATED_DEMAND_SQL}) GROUP BY ALL),
 calendar AS (
-    SELECT series_id, unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY))::DATE AS calendar_date
+    SELECT series_id,
+           unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY))::DATE AS calendar_date
     FROM counts GROUP BY series_id
 ), maxima AS (
     SELECT series_id, ts::DATE AS calendar_date, max(market_demand) AS market_demand_max, max(demand) AS demand_max,
@@ -67,7 +68,7 @@ UNPIVOT INCLUDE NULLS (y FOR metric IN (market_demand, demand, {", ".join(_WEATH
 
 INTERPOLATE_WEATHER_GAPS_SQL = f"""
 WITH hours AS (SELECT * FROM ({STATION_TIMES_SQL}) WHERE ts = date_trunc('hour', ts)),
-grid AS (SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM hours GROUP BY station_id),
+grid AS (SELECT station_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM hours GROUP BY 1),
 filled AS (
     SELECT *, {", ".join(f"{interpolated(name, 'station_id', 'epoch(ts)')} AS new_{name}" for name in _WEATHER)}
     FROM grid LEFT JOIN hours USING (station_id, ts)

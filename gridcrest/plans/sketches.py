@@ -25,7 +25,8 @@ def approx_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
         demand_readings(Inputs(spark, data_dir).demand)
         .groupBy("zone_id", F.year("delivery_date").alias("delivery_year"))
         .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(DURATION_PERMILLES)), "quantiles")).alias("permille", "demand"))
+        .withColumn("by_permille", F.map_from_arrays(F.lit(list(DURATION_PERMILLES)), "quantiles"))
+        .select("*", F.explode("by_permille").alias("permille", "demand"))
         .select("zone_id", "delivery_year", "permille", "n_values", "demand")
     )
 
@@ -35,12 +36,13 @@ def approx_reported_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only months are sketched from the rows. Years and the total merge those sketches.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64(*SERIES_HOUR), DISTINCT_SKETCH_BITS)
     month = F.col("month").cast("string")
     periods = F.array(F.substring_index(month, "-", 2), F.substring_index(month, "-", 1), F.lit("all"))
     return (
         demand_readings(Inputs(spark, data_dir).demand)
         .groupBy("zone_id", F.trunc("delivery_date", "month").alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(*SERIES_HOUR), DISTINCT_SKETCH_BITS).alias("hours"))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("hours"))
         .withColumn("period", F.explode(periods))
         .groupBy("zone_id", "period")
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("approx_hours"))

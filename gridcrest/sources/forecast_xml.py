@@ -22,7 +22,9 @@ FORECAST_ENTRIES = (
 _ENVELOPE_SCHEMA = """
     Document array<struct<DocBody: array<struct<ZonalDemands: array<struct<
         DeliveryDate: array<string>,
-        ZonalDemand: array<struct<`{area}`: array<struct<Demand: array<struct<DeliveryHour: string, EnergyMW: string>>>>>>
+        ZonalDemand: array<struct<`{area}`: array<struct<
+            Demand: array<struct<DeliveryHour: string, EnergyMW: string>>
+        >>>>
     >>>>>>,
     xs_any array<string>, _VALUE array<string>, EndOfBody string, _corrupt_record string
 """

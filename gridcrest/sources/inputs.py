@@ -64,7 +64,8 @@ class Inputs:
         return self._downloads("weather_responses", schemas.WEATHER_RESPONSES)
 
     def is_landing_folder(self, name: str) -> bool:
-        return Folder(self.spark, self.folder).exists(name)
+        folder = Folder(self.spark, self.folder)
+        return not folder.exists(f"{name}.parquet") and folder.exists(name)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

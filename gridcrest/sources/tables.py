@@ -111,6 +111,12 @@ class Table:
             lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(self._conform(updates)),
         )
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only earlier versions use. Nothing here deletes them; a retention job may."""
+        *earlier, current = (self._log.read(version) for version in range(self.version() + 1))
+        unused = {piece for record in earlier for piece in _pieces(record)} - set(_pieces(current))
+        return sorted(f"{self._folder.path}/{piece.folder}" for piece in unused)
+
     def _rewrite(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         if not self.version():
             return self._commit(combine(self._conform(updates).limit(0)), outdated=lambda piece: False)

@@ -34,7 +34,8 @@ class SeasonalModelStore:
         current = checkpoint(days.groupBy("series_id").agg(fingerprint))
         stored = self._table.read()
         stale = days.join(current.join(stored, _FITTED_ON, "left_anti"), "series_id")
-        refitted = fit_seasonal(stale, HOURLY_MEASURES, _FITTED_ON).withColumn("fit_no", F.lit(self._table.version() + 1))
+        fit_no = F.lit(self._table.version() + 1)
+        refitted = fit_seasonal(stale, HOURLY_MEASURES, _FITTED_ON).withColumn("fit_no", fit_no)
         self._table.overwrite(stored.join(current, _FITTED_ON, "left_semi").unionByName(refitted))
 
     def read(self) -> DataFrame:

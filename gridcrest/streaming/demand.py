@@ -16,7 +16,7 @@ from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, stream_landed_files
 from gridcrest.sources.schemas import DEMAND_FILES, DEMAND_HISTORY
 from gridcrest.sources.tables import ScreenedTable, month_partition
-from gridcrest.streaming.feeds import MicroBatchJob, arrival_periods, replay
+from gridcrest.streaming.feeds import Arrivals, MicroBatchJob, replay
 
 # A day's rows are due the next morning; those loaded this long after its start are late.
 LATE_AFTER_HOURS = 48
@@ -96,10 +96,11 @@ class TopDays(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        rank = "peak_year int, peak_rank int"
         peak = "delivery_date date, peak_hour int, peak_demand double"
         self._versions = self.table("day_versions", _DAY_VERSION, month_partition("delivery_date"))
         self._peaks = self.table("daily_peaks", f"series_id bigint, {peak}", F.year("delivery_date"))
-        self._top = self.table("top_days", f"series_id bigint, peak_year int, peak_rank int, {peak}", F.col("peak_year"))
+        self._top = self.table("top_days", f"series_id bigint, {rank}, {peak}", F.col("peak_year"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         months = self._versions.upsert(checkpoint(day_versions(batch, ["series_id"])), collapse_day_versions)
@@ -133,7 +134,7 @@ def stream_demand_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Inputs(spark, data_dir).demand_files
     loader = DemandFileLoader(spark, job_folder(spark, "stream_demand_files"))
     landing = f"{loader.folder}/landing"
-    for period in arrival_periods(files, "fetched_at"):
+    for period in Arrivals.of("fetched_at", files).periods():
         land_files(files.where(period), landing)
         loader.catch_up(stream_landed_files(spark, landing, DEMAND_FILES))
     return loader.result()

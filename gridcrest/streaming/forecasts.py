@@ -105,7 +105,8 @@ def stream_latest_weather_forecast(spark: SparkSession, data_dir: str) -> DataFr
 def stream_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the XML forecasts and alert on days that would beat the year's fifth highest peak so far."""
     data = Inputs(spark, data_dir)
-    return replay(PeakAlerts(data.demand, job_folder(spark, "stream_peak_alerts")), data.forecast_documents, "fetched_at")
+    job = PeakAlerts(data.demand, job_folder(spark, "stream_peak_alerts"))
+    return replay(job, data.forecast_documents, "fetched_at")
 
 
 def _collapse_entries(entries: DataFrame) -> DataFrame:

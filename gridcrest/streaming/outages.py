@@ -16,14 +16,12 @@ OUTAGE_HOURS = 3
 
 
 class StationRuns(MicroBatchJob):
-    """Keeps each station's runs. Runs merge like readings do, so they are the only state, and late rows can join two."""
+    """Keeps each station's runs. They merge like readings, so they are the only state, and a late row can join two."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._runs = self.table(
-            "station_runs",
-            "station_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_readings bigint, outage_minutes bigint",
-        )
+        run = "station_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_readings bigint"
+        self._runs = self.table("station_runs", f"{run}, outage_minutes bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._runs.holds_batch(batch_id):
@@ -44,7 +42,8 @@ class StationRuns(MicroBatchJob):
 def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather history into each station's runs of readings, with the outage before each."""
     job = StationRuns(spark, job_folder(spark, "stream_station_outages"))
-    return replay(job, Inputs(spark, data_dir).weather.select("station_id", "ts", "temperature", "loaded_at"), "loaded_at")
+    readings = Inputs(spark, data_dir).weather.select("station_id", "ts", "temperature", "loaded_at")
+    return replay(job, readings, "loaded_at")
 
 
 def _join_runs(pieces: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ from gridcrest.operators.profiles import dated_hours
 from gridcrest.session import job_folder
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
-from gridcrest.streaming.feeds import Feed, arrival_periods, arrival_span
+from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed
 
 # A demand row and a reading match only if they were loaded within this many hours of each other.
 MATCH_HOURS = 72
 # How far out of load order a feed may be.
 DISORDER_HOURS = 1
 SERIES_PER_SHARD = 1000
+# A whole batch is held as state until the next one, so a replay is cut into deliveries of about this size.
+REPLAY_ROWS_PER_CORE = 250_000
 
 JOINED_ROWS = (
     "series_id bigint, ts timestamp_ntz, demand double, demand_loaded_at timestamp_ntz, "
@@ -46,7 +48,8 @@ class DemandWeatherJoin:
             needed = F.ceil(F.count("*") / series_per_shard).cast("int").alias("n_shards")
             shards = self._shards.overwrite(series.dropna(subset="station_id").groupBy("station_id").agg(needed))
             shard = F.coalesce(F.pmod(F.hash("series_id"), "n_shards"), F.hash("series_id")).alias("shard")
-            self._routes.overwrite(join_salted(series, shards, ["station_id"], "series_id").select("series_id", "station_id", shard))
+            routes = join_salted(series, shards, ["station_id"], salt_from="series_id")
+            self._routes.overwrite(routes.select("series_id", "station_id", shard))
 
     def start(self, demand: DataFrame, weather: DataFrame, **trigger: object) -> StreamingQuery:
         """Start from the saved progress; `trigger` is passed to Spark."""
@@ -65,10 +68,10 @@ class DemandWeatherJoin:
         return self._spark.read.schema(JOINED_ROWS).parquet(f"{self._folder}/joined")
 
     def _joined(self, demand: DataFrame, weather: DataFrame) -> DataFrame:
-        hours = dated_hours(demand).join(self._routes.read(), "series_id", "left")
+        hours = dated_hours(demand).withColumn("ts", hour_end()).join(self._routes.read(), "series_id", "left")
         readings = weather.where(F.isnotnull("ts")).join(self._shards.read(), "station_id")
         copies = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-        left = self._watermarked(hours.select("station_id", "shard", hour_end().alias("ts"), "series_id", "demand", "loaded_at"))
+        left = self._watermarked(hours.select("station_id", "shard", "ts", "series_id", "demand", "loaded_at"))
         right = self._watermarked(readings.select("station_id", copies, "ts", "temperature", "humidity", "loaded_at"))
         window = f"INTERVAL {MATCH_HOURS} HOURS"
         matches = F.expr(
@@ -91,7 +94,9 @@ class DemandWeatherJoin:
         Catalyst moves every filter below the watermark unless it mentions the event time. So ticks get keys
         that pass the join's null checks, and the filter that discards them mentions `arrival`.
         """
-        ticks = self._clock.stream().selectExpr("0L AS station_id", "0 AS shard", "loaded_at AS ts", "loaded_at", "true AS tick")
+        ticks = self._clock.stream().selectExpr(
+            "0L AS station_id", "0 AS shard", "loaded_at AS ts", "loaded_at", "true AS tick"
+        )
         return (
             rows.unionByName(ticks, allowMissingColumns=True)
             .withColumn("arrival", utc_instant("loaded_at"))
@@ -105,14 +110,15 @@ def stream_demand_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay demand and weather as two streams, pairing rows of the same station and hour loaded within 72 hours."""
     data, folder = Inputs(spark, data_dir), job_folder(spark, "stream_demand_weather_join")
     readings = data.weather.select("station_id", "ts", "temperature", "humidity", "loaded_at")
-    demand, weather = Feed(spark, f"{folder}/demand", data.demand.schema), Feed(spark, f"{folder}/weather", readings.schema)
+    demand = Feed(spark, f"{folder}/demand_feed", data.demand.schema)
+    weather = Feed(spark, f"{folder}/weather_feed", readings.schema)
     join = DemandWeatherJoin(data.series, folder)
-    loads = data.demand.select("loaded_at").union(readings.select("loaded_at"))
-    for period in arrival_periods(loads, "loaded_at"):
+    loads = Arrivals.of("loaded_at", data.demand, readings)
+    deliveries = REPLAY_DELIVERIES + loads.rows // (REPLAY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for number, period in enumerate(loads.periods(deliveries), start=1):
         demand.deliver(data.demand.where(period))
         weather.deliver(readings.where(period))
+        if number == deliveries:
+            join.declare_complete(loads.last + dt.timedelta(hours=MATCH_HOURS + DISORDER_HOURS + 1))
         join.catch_up(demand.stream(), weather.stream())
-    if span := arrival_span(loads, "loaded_at"):
-        join.declare_complete(span[1] + dt.timedelta(hours=MATCH_HOURS + DISORDER_HOURS + 1))
-    join.catch_up(demand.stream(), weather.stream())
     return join.result()

@@ -78,7 +78,7 @@ def test_one_class_is_refused(planted):
 
 def test_no_fold_is_scored_by_a_model_that_saw_it(spark):
     # The two folds follow opposite rules, so an honest model gets every held-out row wrong.
-    rows = spark.range(80).selectExpr("id", "int(id < 40) AS fold", "id % 2 AS x", "int((id < 40) = (id % 2 = 0)) AS label")
+    rows = spark.range(80).selectExpr("id", "int(id < 40) AS fold", "id % 2 AS x", "int(fold != x) AS label")
     scores = CrossValidation(rows, ["x"], SMALL, folds=2).scores(["id"]).toPandas()
     assert sorted(scores.id) == list(range(80))
     assert list(scores.score < 0.5) == list(scores.label == 1)

@@ -1,4 +1,4 @@
-"""The outlook jobs from end to end, with small ensembles."""
+"""The outlook jobs from end to end. The main one runs at full size, the others with small ensembles."""
 
 import datetime as dt
 
@@ -23,7 +23,7 @@ STEP = "row_number() OVER (PARTITION BY series_id ORDER BY delivery_date)::INT A
 
 def test_the_daily_outlook_covers_the_scoring_set_and_rises_with_the_heat(spark, medium_dir, tmp_path):
     Table(spark, str(tmp_path / "daily_outlook")).overwrite(spark.range(3))
-    outlook = plans.daily_peak_outlook(spark, medium_dir, str(tmp_path), SMALL)
+    outlook = plans.daily_peak_outlook(spark, medium_dir, str(tmp_path))
     expected = f"SELECT series_id, delivery_date, {STEP}, demand_max, temp_max FROM ({DAILY_SCORING_SET_SQL})"
     assert_matches(Table(spark, str(tmp_path / "daily_outlook")).read(), expected, medium_dir)
     days = outlook.toPandas()
@@ -40,7 +40,8 @@ def test_an_outlook_refuses_history_with_one_class(spark, make_tables):
 def test_the_saved_classifier_separates_the_history(spark, medium_dir):
     scored = plans.fit_daily_classifier(spark, medium_dir, settings=BoostingSettings(trees=15))
     weight = "CASE label WHEN 0 THEN 1 ELSE sum(1 - label) OVER () / sum(label) OVER () END AS weight"
-    assert_matches(scored, f"SELECT series_id, delivery_date, label, {weight} FROM ({DAILY_TRAINING_SET_SQL})", medium_dir)
+    expected = f"SELECT series_id, delivery_date, label, {weight} FROM ({DAILY_TRAINING_SET_SQL})"
+    assert_matches(scored, expected, medium_dir)
     days = scored.toPandas()
     assert_consistent_predictions(days)
     assert roc_area(days.label, days.p1) >= 0.95

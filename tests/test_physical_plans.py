@@ -54,7 +54,8 @@ def test_adaptive_execution_can_split_a_hot_station(spark, capsys):
     days = spark.range(60_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS series_id", "if(id % 3 < 2, 0, id) AS station_id", "DATE '2025-07-01' AS delivery_date"
     )
-    weather = spark.range(100).selectExpr("id AS station_id", "TIMESTAMP_NTZ '2025-07-01 12:00' AS ts", "30D AS temperature")
+    noon = "TIMESTAMP_NTZ '2025-07-01 12:00' AS ts"
+    weather = spark.range(100).selectExpr("id AS station_id", noon, "30D AS temperature")
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

@@ -41,7 +41,9 @@ def test_running_totals_are_exact_across_many_score_ranges(spark):
         in_order = steps.where(f"fold = {fold}").orderBy("point").select("point", "score").collect()
         assert list(map(tuple, in_order)) == list(enumerate(sorted({*positives, *negatives}, reverse=True), start=1))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    assert areas[0] == pytest.approx(evaluator.evaluate(scores.where("fold = 0")))
+    # MLlib would rank -0.0 below 0.0; adding zero makes them the same.
+    first_fold = scores.where("fold = 0").selectExpr("label", "score + 0 AS score")
+    assert areas[0] == pytest.approx(evaluator.evaluate(first_fold))
 
 
 def test_larger_folds_come_first(spark):

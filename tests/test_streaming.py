@@ -11,7 +11,7 @@ from gridcrest.operators.classifier import BoostingSettings
 from gridcrest.sources.inputs import Inputs
 from gridcrest.streaming import results_sql
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand, DemandFileLoader, TopDays, ZoneLoad
-from gridcrest.streaming.feeds import Feed, arrival_periods
+from gridcrest.streaming.feeds import Arrivals, Feed
 from gridcrest.streaming.forecasts import LatestDemandForecast, LatestWeatherForecast
 from gridcrest.streaming.outages import StationRuns
 from gridcrest.streaming.weather_join import DemandWeatherJoin
@@ -23,15 +23,16 @@ SMALL = BoostingSettings(trees=2)
 @pytest.mark.parametrize(
     ("job_type", "source", "sql"),
     [
-        pytest.param(DemandFileLoader, "demand_files", results_sql.STREAM_DEMAND_FILES_SQL, id="files"),
-        pytest.param(CurrentDemand, "demand", results_sql.STREAM_DEMAND_UPSERT_SQL, id="current"),
-        pytest.param(DailyDemand, "demand", results_sql.STREAM_DAILY_DEMAND_SQL, id="daily"),
-        pytest.param(TopDays, "demand", results_sql.STREAM_TOP_DAYS_SQL, id="top"),
-        pytest.param(ZoneLoad, "demand", results_sql.STREAM_ZONE_LOAD_SQL, id="zones"),
-        pytest.param(StationRuns, "weather", results_sql.STREAM_STATION_OUTAGES_SQL, id="runs"),
-        pytest.param(LatestDemandForecast, "forecast_documents", results_sql.STREAM_LATEST_DEMAND_FORECAST_SQL, id="xml"),
-        pytest.param(LatestWeatherForecast, "weather_responses", results_sql.STREAM_LATEST_WEATHER_FORECAST_SQL, id="json"),
+        (DemandFileLoader, "demand_files", results_sql.STREAM_DEMAND_FILES_SQL),
+        (CurrentDemand, "demand", results_sql.STREAM_DEMAND_UPSERT_SQL),
+        (DailyDemand, "demand", results_sql.STREAM_DAILY_DEMAND_SQL),
+        (TopDays, "demand", results_sql.STREAM_TOP_DAYS_SQL),
+        (ZoneLoad, "demand", results_sql.STREAM_ZONE_LOAD_SQL),
+        (StationRuns, "weather", results_sql.STREAM_STATION_OUTAGES_SQL),
+        (LatestDemandForecast, "forecast_documents", results_sql.STREAM_LATEST_DEMAND_FORECAST_SQL),
+        (LatestWeatherForecast, "weather_responses", results_sql.STREAM_LATEST_WEATHER_FORECAST_SQL),
     ],
+    ids=["files", "current", "daily", "top", "zones", "runs", "demand_forecast", "weather_forecast"],
 )
 def test_shuffled_and_repeated_batches_change_nothing(spark, messy_dir, tmp_path, job_type, source, sql):
     rows = getattr(Inputs(spark, messy_dir), source).withColumn("batch", F.floor(F.rand(5) * 2)).checkpoint()
@@ -48,7 +49,7 @@ def test_a_crash_between_writing_and_saving_progress_doubles_nothing(spark, mess
 
     weather = Inputs(spark, messy_dir).weather
     feed = Feed(spark, str(tmp_path / "feed"), weather.schema)
-    earlier, later = arrival_periods(weather, "loaded_at")
+    earlier, later = Arrivals.of("loaded_at", weather).periods()
     feed.deliver(weather.where(later))
     with pytest.raises(StreamingQueryException):
         CrashingRuns(spark, str(tmp_path)).catch_up(feed.stream())

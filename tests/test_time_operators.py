@@ -18,7 +18,9 @@ from tests.samples import at, days_from, demand_row
 DAY = dt.date(2025, 3, 9)
 
 
-@pytest.mark.parametrize("moment", [dt.datetime(2025, 3, 9, 2), dt.datetime(2024, 11, 3, 1), dt.datetime(1969, 1, 1, 23)])
+@pytest.mark.parametrize(
+    "moment", [dt.datetime(2025, 3, 9, 2), dt.datetime(2024, 11, 3, 1), dt.datetime(1969, 1, 1, 23)]
+)
 def test_clocks_ignore_daylight_saving(spark, moment):
     seconds = int(moment.replace(tzinfo=dt.UTC).timestamp())
     row = spark.range(1).select(clock.wall_time(moment).alias("ts")).select(

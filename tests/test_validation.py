@@ -58,7 +58,8 @@ def test_importance_ranks_all_features_by_splits_and_then_name(spark, messy_dir)
 def test_the_backtest_scores_every_year_that_has_a_past(spark, messy_dir):
     scored = plans.forward_year_backtest(spark, messy_dir, SMALL)
     expected = f"""
-        SELECT series_id, delivery_date, year(delivery_date)::INT AS test_year, label, count(*) OVER past AS training_rows
+        SELECT series_id, delivery_date, year(delivery_date)::INT AS test_year, label,
+               count(*) OVER past AS training_rows
         FROM ({DAILY_TRAINING_SET_SQL})
         WINDOW past AS (ORDER BY year(delivery_date) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         QUALIFY min(label) OVER past < max(label) OVER past"""
