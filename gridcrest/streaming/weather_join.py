@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcrest.functions.clock import hour_end, utc_instant, wall_time
 from gridcrest.operators.joins import join_salted
 from gridcrest.operators.profiles import dated_hours
-from gridcrest.session import job_folder
+from gridcrest.session import job_folder, session_settings
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
 from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed
@@ -51,10 +51,17 @@ class DemandWeatherJoin:
             routes = join_salted(series, shards, ["station_id"], salt_from="series_id")
             self._routes.overwrite(routes.select("series_id", "station_id", shard))
 
-    def start(self, demand: DataFrame, weather: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start from the saved progress; `trigger` is passed to Spark."""
+    def start(
+        self, demand: DataFrame, weather: DataFrame, state_partitions: int | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Start from the saved progress; `trigger` is passed to Spark.
+
+        The first start fixes `state_partitions`. Each writes four files per batch, so there is one per core by default.
+        """
         writer = self._joined(demand, weather).writeStream.option("checkpointLocation", f"{self._folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start(f"{self._folder}/joined", "parquet")
+        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
+        with session_settings(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return (writer.trigger(**trigger) if trigger else writer).start(f"{self._folder}/joined", "parquet")
 
     def catch_up(self, demand: DataFrame, weather: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -7,7 +7,7 @@ import pytest
 from gridcrest import plans
 from gridcrest.operators.joins import join_station_days
 from gridcrest.operators.profiles import daily_heat
-from tests.comparison import session_settings
+from gridcrest.session import session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from gridcrest.operators import roc
-from tests.comparison import session_settings
+from gridcrest.session import session_settings
 
 SCORES = "fold int, label int, score double"
 
