@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcrest.functions.clock import day_start_hour, from_epoch_hour
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY
 from gridcrest.operators.profiles import SERIES_DAY, SERIES_HOUR, demand_readings
-from gridcrest.session import checkpoint
+from gridcrest.session import broadcast_if_small, checkpoint
 
 SPARSE_THRESHOLD = 0.8
 
@@ -48,9 +48,7 @@ def screen_demand(demand: DataFrame, series: DataFrame) -> DataFrame:
         .agg(F.max(version).alias("winner"), F.count("*").alias("n_versions"))
         .where(F.col("n_versions") > 1)
     )
-    # Joining on one hour number gives the winners their own exchange, so skewed partitions can be split.
-    hour_no = day_start_hour() + F.col("hour_ending")
-    winners = contested.select("series_id", hour_no.alias("hour_no"), "winner")
+    winners = broadcast_if_small(contested.drop("n_versions"))
     listed = series.select("series_id", F.lit(True).alias("is_listed"))
     same_values = F.expr("demand = winner.demand AND market_demand <=> winner.market_demand")
     reason = (
@@ -61,9 +59,8 @@ def screen_demand(demand: DataFrame, series: DataFrame) -> DataFrame:
         .when(F.col("row_id") != F.col("winner.row_id"), F.when(same_values, "repeat").otherwise("superseded"))
     )
     return (
-        demand.withColumn("hour_no", hour_no)
-        .join(listed, "series_id", "left")
-        .join(winners, ["series_id", "hour_no"], "left")
+        demand.join(listed, "series_id", "left")
+        .join(winners, list(SERIES_HOUR), "left")
         .select(*demand.columns, reason.alias("reason"))
         .drop("row_id")
     )

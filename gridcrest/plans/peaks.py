@@ -73,7 +73,7 @@ def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' share of its zone's load in the year's five peak hours, which a timely warning lets it lower."""
-    days = zone_series_days(Inputs(spark, data_dir).demand)
+    days = checkpoint(zone_series_days(Inputs(spark, data_dir).demand))
     peaks = zone_peaks(days).groupBy("zone_id", "peak_year").agg(
         F.map_from_entries(F.collect_list(F.struct("delivery_date", "peak_hour"))).alias("peak_hours"),
         F.sum("zone_demand").alias("zone_total"),

@@ -12,12 +12,15 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_ROWS = 500_000
+
 # No result depends on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,6 +80,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Checkpoint a narrow join side and broadcast it only if it counts at most `max_rows`.
+
+    That spares the other side its shuffle. A larger side is shuffled, where adaptive execution splits hot keys.
+    """
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few summary rows as a DataFrame. Going through Arrow spares the start of Python workers."""
     fields = StructType.fromDDL(schema)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcrest.session import broadcast_if_small
 from gridcrest.sources.folders import Folder, VersionLog
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}}
@@ -105,7 +106,7 @@ class Table:
 
     def replace_groups(self, updates: DataFrame, keys: Sequence[str]) -> set[str]:
         """Swap all stored rows of each key in `updates` for the new ones; a key lies in one partition."""
-        replaced = updates.select(*keys).distinct()
+        replaced = broadcast_if_small(updates.select(*keys).distinct())
         return self._rewrite(
             updates,
             lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(self._conform(updates)),

@@ -7,7 +7,7 @@ import pytest
 from gridcrest import plans
 from gridcrest.operators.joins import join_station_days
 from gridcrest.operators.profiles import daily_heat
-from gridcrest.session import session_settings
+from gridcrest.session import broadcast_if_small, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,6 +50,11 @@ def test_each_download_is_parsed_once(spark, small_dir, capsys):
     assert (plan.count("from_xml("), plan.count("from_json(")) == (1, 1)
 
 
+def test_a_side_is_broadcast_only_up_to_its_counted_limit(spark, capsys):
+    for rows, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        assert join in plan_of(spark.range(99).join(broadcast_if_small(spark.range(rows), max_rows=10), "id"), capsys)
+
+
 def test_adaptive_execution_can_split_a_hot_station(spark, capsys):
     days = spark.range(60_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS series_id", "if(id % 3 < 2, 0, id) AS station_id", "DATE '2025-07-01' AS delivery_date"
