@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import hour_end
-from gridcrest.functions.hour_arrays import known_hours
 from gridcrest.operators.profiles import SERIES_DAY, calendar_days, demand_days, demand_readings
 
 TOP_DAYS = 5
@@ -27,7 +26,7 @@ def with_day_peak(days: DataFrame) -> DataFrame:
 def daily_peaks(demand: DataFrame) -> DataFrame:
     """One row per series and day with a demand: its peak, the peak's hour and how many hours are known."""
     days = with_day_peak(demand_days(demand_readings(demand)))
-    return days.select(*SERIES_DAY, "peak_hour", "peak_demand", known_hours("demand_hours").alias("n_hours"))
+    return days.select(*SERIES_DAY, "peak_hour", "peak_demand", F.bit_count("hour_mask").alias("n_hours"))
 
 
 def rank_days(
