@@ -18,6 +18,8 @@ from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed
 
 # A demand row and a reading match only if they were loaded within this many hours of each other.
 MATCH_HOURS = 72
+# Event-time arithmetic follows the session's daylight saving, so rows are held an hour longer than that.
+HOLD_HOURS = MATCH_HOURS + 1
 # How far out of load order a feed may be.
 DISORDER_HOURS = 1
 SERIES_PER_SHARD = 1000
@@ -80,11 +82,8 @@ class DemandWeatherJoin:
         copies = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
         left = self._watermarked(hours.select("station_id", "shard", "ts", "series_id", "demand", "loaded_at"))
         right = self._watermarked(readings.select("station_id", copies, "ts", "temperature", "humidity", "loaded_at"))
-        window = f"INTERVAL {MATCH_HOURS} HOURS"
-        matches = F.expr(
-            "d.station_id = w.station_id AND d.shard = w.shard AND d.ts = w.ts "
-            f"AND w.arrival >= d.arrival - {window} AND w.arrival <= d.arrival + {window}"
-        )
+        same_key = "d.station_id = w.station_id AND d.shard = w.shard AND d.ts = w.ts"
+        matches = F.expr(f"{same_key} AND {_within('loaded_at', MATCH_HOURS)} AND {_within('arrival', HOLD_HOURS)}")
         return left.alias("d").join(right.alias("w"), matches, "left").selectExpr(
             "series_id",
             "d.ts",
@@ -126,6 +125,10 @@ def stream_demand_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
         demand.deliver(data.demand.where(period))
         weather.deliver(readings.where(period))
         if number == deliveries:
-            join.declare_complete(loads.last + dt.timedelta(hours=MATCH_HOURS + DISORDER_HOURS + 1))
+            join.declare_complete(loads.last + dt.timedelta(hours=HOLD_HOURS + DISORDER_HOURS + 1))
         join.catch_up(demand.stream(), weather.stream())
     return join.result()
+
+
+def _within(time: str, hours: int) -> str:
+    return f"w.{time} >= d.{time} - INTERVAL {hours} HOURS AND w.{time} <= d.{time} + INTERVAL {hours} HOURS"

@@ -16,6 +16,7 @@ from gridcrest.streaming.forecasts import LatestDemandForecast, LatestWeatherFor
 from gridcrest.streaming.outages import StationRuns
 from gridcrest.streaming.weather_join import DemandWeatherJoin
 from tests.comparison import assert_consistent_predictions, assert_matches
+from tests.samples import at, demand_row
 
 SMALL = BoostingSettings(trees=2)
 
@@ -75,6 +76,20 @@ def test_the_join_waits_for_the_slower_side_shards_stations_and_ends_without_sta
     assert query.lastProgress.stateOperators[0].numRowsTotal == 0
 
 
+def test_the_join_window_is_72_hours_also_across_a_clock_change(spark, make_tables):
+    spring, autumn = dt.date(2025, 3, 7), dt.date(2024, 11, 1)
+    data_dir = make_tables(
+        demand_series=[{"series_id": 1, "zone_id": 1, "station_id": 1}],
+        demand_history=[demand_row(1, day, 1, 5.0, loaded_at=at(day, 33)) for day in (spring, autumn)],
+        weather_history=[
+            {"station_id": 1, "ts": at(day, 1), "temperature": float(lag), "loaded_at": at(day, 33 + lag)}
+            for day in (spring, autumn)
+            for lag in (72, 73)
+        ],
+    )
+    assert [row.temperature for row in streaming.stream_demand_weather_join(spark, data_dir).collect()] == [72, 72]
+
+
 def test_live_scoring_uses_the_weather_known_at_each_download(spark, messy_dir):
     outlook = streaming.stream_peak_outlook(spark, messy_dir, SMALL)
     assert_matches(outlook, results_sql.LIVE_OUTLOOK_INPUTS_SQL, messy_dir)
