@@ -11,6 +11,11 @@ HOURS_ENDING = range(1, HOURS_PER_DAY + 1)
 CLOCK_HOURS = range(HOURS_PER_DAY)
 
 
+def hour_mask(hour: str) -> Column:
+    """The aggregate that sets bit `hour`, a SQL expression, for each row: a day's distinct hours in one integer."""
+    return F.expr(f"bit_or(shiftleft(1, {hour}))")
+
+
 def hours_or_blank(hours: str) -> Column:
     """The array itself, or 24 nulls where an outer join found no day."""
     return F.coalesce(hours, F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours, hour_end, on_full_hour
-from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hours_statistics
+from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hour_mask, hours_statistics
 
 SERIES_DAY = ("series_id", "delivery_date")
 SERIES_HOUR = (*SERIES_DAY, "hour_ending")
@@ -48,7 +48,7 @@ def pivot_hours(
     """
     slots = ", ".join(f"{aggregate} FILTER (WHERE slot = {i})" for i in range(HOURS_PER_DAY))
     hours = F.expr(f"array({slots})")
-    mask = F.expr("bit_or(shiftleft(1, slot)) AS hour_mask")
+    mask = hour_mask("slot").alias("hour_mask")
     rows = rows.withColumn("slot", slot)
     if len(measures) == 1:
         [(prefix, column)] = measures.items()
@@ -144,6 +144,6 @@ def calendar_days(demand: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             *(F.max(name).alias(f"{name}_max") for name in DEMAND_MEASURES),
-            F.expr("bit_or(shiftleft(1, hour_ending % 24)) AS hour_mask"),
+            hour_mask("hour_ending % 24").alias("hour_mask"),
         )
     )

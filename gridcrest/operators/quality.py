@@ -1,4 +1,4 @@
-"""Data quality: null profiles, verdicts on demand rows, and gaps."""
+"""Data quality: null profiles, verdicts on demand rows, coverage and gaps."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import day_start_hour, from_epoch_hour
-from gridcrest.functions.hour_arrays import HOURS_PER_DAY
+from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hour_mask
 from gridcrest.operators.profiles import SERIES_DAY, SERIES_HOUR, demand_readings
 from gridcrest.session import broadcast_if_small, checkpoint
 
@@ -66,6 +66,19 @@ def screen_demand(demand: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def download_coverage(expected: DataFrame, days: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
+    """Hold each period's `expected_hours` against the known `hours` of its `days`, and count its downloaded `files`."""
+    known = days.groupBy(*keys).agg(F.sum("hours").cast("int").alias("known_hours"))
+    downloads = files.groupBy(*keys).agg(F.count("*").cast("int").alias("n_files"))
+    status = (
+        F.when(F.col("known_hours") == 0, "missing")
+        .when(F.col("known_hours") == F.col("expected_hours"), "complete")
+        .otherwise("incomplete")
+    )
+    coverage = expected.join(known, keys, "left").join(downloads, keys, "left")
+    return coverage.fillna(0, ["known_hours", "n_files"]).withColumn("status", status)
+
+
 def missing_hour_runs(demand: DataFrame) -> DataFrame:
     """Every maximal run of hours without a demand that lies between two known hours of a series.
 
@@ -76,7 +89,7 @@ def missing_hour_runs(demand: DataFrame) -> DataFrame:
     days = (
         demand_readings(demand)
         .groupBy(*SERIES_DAY)
-        .agg(F.expr("bit_or(shiftleft(1, hour_ending)) AS known"), F.max("hour_ending").alias("last_hour"))
+        .agg(hour_mask("hour_ending").alias("known"), F.max("hour_ending").alias("last_hour"))
         .withColumns({"day_start": day_start_hour(), "previous": last_known})
         .where((F.bit_count("known") < HOURS_PER_DAY) | (F.col("previous") < F.col("day_start")))
     )

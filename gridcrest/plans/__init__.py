@@ -23,6 +23,7 @@ from gridcrest.plans.feature_sets import (
 from gridcrest.plans.forecast_review import (
     demand_forecast_accuracy,
     forecast_as_of_day_before,
+    forecast_horizon_hours,
     forecast_horizon_max,
     forecast_revisions,
     peak_call_backtest,
@@ -73,6 +74,7 @@ from gridcrest.plans.peaks import (
 from gridcrest.plans.quality import (
     audit_forecast_documents,
     demand_gaps,
+    demand_year_coverage,
     history_year_bounds,
     quarantine_demand_rows,
     scoring_range_check,
@@ -101,6 +103,7 @@ from gridcrest.plans.validation import (
     daily_validation_report,
     feature_importance,
     forward_year_backtest,
+    hourly_feature_importance,
     hourly_validation_report,
     tune_daily_classifier,
 )
@@ -128,14 +131,17 @@ __all__ = [
     "demand_day_profiles",
     "demand_forecast_accuracy",
     "demand_gaps",
+    "demand_year_coverage",
     "feature_importance",
     "fit_daily_classifier",
     "forecast_as_of_day_before",
     "forecast_day_profiles",
+    "forecast_horizon_hours",
     "forecast_horizon_max",
     "forecast_revisions",
     "forward_year_backtest",
     "history_year_bounds",
+    "hourly_feature_importance",
     "hourly_peak_outlook",
     "hourly_peak_outlook_legacy",
     "hourly_roc_auc",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcrest.functions.clock import hour_end
 from gridcrest.operators.forecasts import (
     HORIZON_HOURS,
     current_documents,
@@ -57,6 +58,33 @@ def forecast_horizon_max(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_horizon_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly curves behind the five-day summary, ready to chart: one row per listed series, measure and hour."""
+    data = Inputs(spark, data_dir)
+    documents, responses = parsed_forecasts(data)
+    demand = (
+        current_documents(documents)
+        .select("series_id", F.posexplode(F.slice(good_entries(), 1, HORIZON_HOURS)).alias("position", "entry"))
+        .select("series_id", "entry.*", (F.col("position") + 1).alias("step"))
+        .select("series_id", F.lit("demand").alias("metric"), "step", hour_end().alias("ts"), "demand")
+        .withColumnRenamed("demand", "value")
+        .join(data.series, "series_id", "left_semi")
+    )
+    metrics = list(FORECAST_WEATHER.values())
+    weather = (
+        with_local_time(hourly_weather(current_responses(responses)), data.stations)
+        .groupBy("response_id")
+        .agg(
+            F.first("station_id").alias("station_id"),
+            F.collect_list(F.struct("step", F.col("ts_local").alias("ts"), *metrics)).alias("hours"),
+        )
+        .join(data.series, "station_id")
+        .select("series_id", F.inline("hours"))
+        .unpivot(["series_id", "step", "ts"], metrics, "metric", "value")
+    )
+    return demand.unionByName(weather)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's forecast peak and its hour moved from one archived issue to the next."""
     by_issue = Window.partitionBy(*SERIES_DAY).orderBy("issue_date")

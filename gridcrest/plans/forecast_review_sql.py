@@ -27,6 +27,16 @@ LEFT JOIN (
     FROM ({CURRENT_WEATHER_FORECAST_SQL}) GROUP BY ALL) USING (station_id)
 """
 
+FORECAST_HORIZON_HOURS_SQL = f"""
+SELECT series_id, 'demand' AS metric, row_number() OVER (PARTITION BY series_id ORDER BY entry_no)::INT AS step,
+       ts, demand AS value
+FROM ({CURRENT_ENTRIES_SQL}) JOIN demand_series USING (series_id) QUALIFY step <= 120
+UNION ALL
+SELECT series_id, metric, step, ts_local, value FROM demand_series JOIN (
+    FROM ({CURRENT_WEATHER_FORECAST_SQL}) UNPIVOT INCLUDE NULLS (value FOR metric IN (temperature, humidity, pressure))
+) USING (station_id)
+"""
+
 FORECAST_REVISIONS_SQL = f"""
 SELECT *, lag(issue_date) OVER issues AS previous_issue, peak_demand - lag(peak_demand) OVER issues AS peak_change,
        peak_hour - lag(peak_hour) OVER issues AS hour_shift

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import DEFAULT_AS_OF, add_hours, day_start_hour, on_full_hour, recent_years, wall_time
-from gridcrest.functions.hour_arrays import HOURS_PER_DAY
+from gridcrest.functions.clock import DEFAULT_AS_OF, add_hours, day_start_hour, on_full_hour, recent_years
+from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hour_mask
 from gridcrest.operators.features import stack_daily_features, with_all_features
 from gridcrest.operators.forecasts import DOCUMENT_RECENCY
-from gridcrest.operators.profiles import DEMAND_MEASURES
-from gridcrest.operators.quality import drop_sparse_columns, missing_hour_runs, screen_demand
+from gridcrest.operators.profiles import DEMAND_MEASURES, SERIES_DAY, demand_readings
+from gridcrest.operators.quality import download_coverage, drop_sparse_columns, missing_hour_runs, screen_demand
 from gridcrest.operators.timeseries import newest
 from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
 from gridcrest.plans.ingest import recent_service_history
@@ -132,31 +132,35 @@ def weather_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_month_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each listed station's months in the training window, to find those that need another download."""
     data = Inputs(spark, data_dir)
-    start, end = dt.datetime(recent_years(as_of)[0], 1, 1), dt.datetime.combine(as_of, dt.time())
-    station_month = ["station_id", "report_month"]
-    months = [dt.date(year, month, 1) for year in recent_years(as_of) for month in range(1, 13)]
-    days_due = F.datediff(F.least(F.add_months("report_month", 1), F.lit(as_of)), "report_month")
-    expected = data.stations.select(
-        "station_id", F.explode(F.lit([month for month in months if month < as_of])).alias("report_month")
-    ).withColumn("expected_hours", days_due * HOURS_PER_DAY)
+    starts = [dt.date(year, month, 1) for year in recent_years(as_of) for month in range(1, 13)]
+    expected = _due_hours(data.stations.select("station_id"), starts, 1, as_of)
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in (starts[0], as_of))
     known = (
-        data.weather.where((F.col("ts") >= wall_time(start)) & (F.col("ts") < wall_time(end)))
+        data.weather.where((F.col("ts") >= first) & (F.col("ts") < end))
         .where(on_full_hour("ts") & F.isnotnull("temperature"))
         .groupBy("station_id", F.to_date("ts").alias("day"))
-        .agg(F.expr("bit_count(bit_or(shiftleft(1, hour(ts)))) AS hours"))
-        .groupBy("station_id", F.trunc("day", "month").alias("report_month"))
-        .agg(F.sum("hours").cast("int").alias("known_hours"))
+        .agg(F.bit_count(hour_mask("hour(ts)")).alias("hours"))
+        .withColumn("report_month", F.trunc("day", "month"))
     )
-    files = data.weather_files.groupBy("station_id", F.trunc("report_month", "month").alias("report_month")).agg(
-        F.count("*").cast("int").alias("n_files")
-    )
-    status = (
-        F.when(F.col("known_hours") == 0, "missing")
-        .when(F.col("known_hours") == F.col("expected_hours"), "complete")
-        .otherwise("incomplete")
+    files = data.weather_files.withColumn("report_month", F.trunc("report_month", "month"))
+    months = expected.withColumnRenamed("start", "report_month")
+    return download_coverage(months, known, files, ["station_id", "report_month"])
+
+
+def demand_year_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each listed series' years in the training window, to find those that need another download."""
+    data = Inputs(spark, data_dir)
+    starts = [dt.date(year, 1, 1) for year in recent_years(as_of)]
+    expected = _due_hours(data.series.select("series_id"), starts, 12, as_of)
+    known = (
+        demand_readings(data.demand)
+        .where((F.col("delivery_date") >= starts[0]) & (F.col("delivery_date") < as_of))
+        .groupBy(*SERIES_DAY)
+        .agg(F.bit_count(hour_mask("hour_ending")).alias("hours"))
+        .withColumn("report_year", F.year("delivery_date"))
     )
-    coverage = expected.join(known, station_month, "left").join(files, station_month, "left")
-    return coverage.fillna(0, ["known_hours", "n_files"]).withColumn("status", status)
+    years = expected.select("series_id", F.year("start").alias("report_year"), "expected_hours")
+    return download_coverage(years, known, data.demand_files, ["series_id", "report_year"])
 
 
 def weather_clock_check(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -209,3 +213,10 @@ def scoring_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.count_if(finding == name).alias(name) for name in findings))
     )
     return with_all_features(counts, findings)
+
+
+def _due_hours(subjects: DataFrame, starts: list[dt.date], months: int, as_of: dt.date) -> DataFrame:
+    """Repeat `subjects` for each period of `months` that has begun, with its `start` and its hours before `as_of`."""
+    periods = subjects.withColumn("start", F.explode(F.lit([start for start in starts if start < as_of])))
+    days = F.datediff(F.least(F.add_months("start", months), F.lit(as_of)), "start")
+    return periods.withColumn("expected_hours", days * HOURS_PER_DAY)

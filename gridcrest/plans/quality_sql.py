@@ -116,6 +116,21 @@ SELECT *, (SELECT count(*)::INT FROM weather_files f
 FROM months m
 """
 
+DEMAND_YEAR_COVERAGE_SQL = f"""
+WITH due AS (
+    SELECT series_id, unnest(range(DATE '2023-01-01', DATE '2025-07-15', INTERVAL 1 DAY))::DATE AS delivery_date
+    FROM demand_series
+), years AS (
+    SELECT series_id, year(delivery_date)::INT AS report_year,
+           count(DISTINCT delivery_date)::INT * 24 AS expected_hours, count(DISTINCT ts)::INT AS known_hours
+    FROM due LEFT JOIN ({DEMAND_READINGS_SQL}) USING (series_id, delivery_date) GROUP BY ALL
+)
+SELECT *, (SELECT count(*)::INT FROM demand_files f
+           WHERE f.series_id = y.series_id AND f.report_year = y.report_year) AS n_files,
+       CASE known_hours WHEN 0 THEN 'missing' WHEN expected_hours THEN 'complete' ELSE 'incomplete' END AS status
+FROM years y
+"""
+
 WEATHER_CLOCK_CHECK_SQL = f"""
 SELECT s.station_id, shift_hours::INT AS shift_hours, count(*) AS n_pairs, avg(abs(service - temperature)) AS mae,
        coalesce(shift_hours = utc_offset_hours, false) AS is_listed_offset

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours
+from gridcrest.functions.hour_arrays import hour_mask
 from gridcrest.operators.peaks import top_days, with_day_peak
 from gridcrest.operators.profiles import SERIES_DAY, demand_readings
 from gridcrest.operators.versions import collapse_day_versions, collapse_demand, current_days, day_versions
@@ -38,7 +39,7 @@ class DemandFileLoader(MicroBatchJob):
         return self.lines.accepted().groupBy(*SERIES_DAY).agg(
             F.count("*").alias("n_lines"),
             F.count_distinct("file_id").alias("n_files"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour_ending))) AS n_hours"),
+            F.bit_count(hour_mask("hour_ending")).alias("n_hours"),
             F.sum("demand").alias("demand_sum"),
             F.max("demand").alias("demand_max"),
         )

@@ -9,7 +9,7 @@ from gridcrest.functions.clock import DEFAULT_AS_OF
 from gridcrest.operators.classifier import BoostingSettings, SingleClassError
 from gridcrest.operators.features import DAILY_FEATURES
 from gridcrest.plans.common_sql import DEMAND_HOURS_SQL
-from gridcrest.plans.feature_sets_sql import DAILY_SCORING_SET_SQL, DAILY_TRAINING_SET_SQL
+from gridcrest.plans.feature_sets_sql import DAILY_SCORING_SET_LEGACY_SQL, DAILY_SCORING_SET_SQL, DAILY_TRAINING_SET_SQL
 from gridcrest.plans.maintenance_sql import MERGE_DEMAND_DOWNLOADS_SQL
 from gridcrest.plans.morning_run import MorningRun
 from gridcrest.sources.inputs import Inputs
@@ -59,10 +59,19 @@ def test_the_per_series_outlook_reports_what_each_model_learned_from(spark, mess
     assert days[~days.has_model][["prediction", "p0", "p1"]].isna().all(axis=None)
 
 
-def test_the_hourly_outlook_covers_the_day_after_each_series_ends(spark, messy_dir):
-    outlook = plans.hourly_peak_outlook(spark, messy_dir, settings=SMALL)
+def test_the_legacy_daily_outlook_scores_the_legacy_days(spark, messy_dir):
+    outlook = plans.daily_peak_outlook_legacy(spark, messy_dir, settings=SMALL)
+    expected = f"SELECT series_id, delivery_date, {STEP}, demand_max, temp_max FROM ({DAILY_SCORING_SET_LEGACY_SQL})"
+    assert_matches(outlook, expected, messy_dir)
+    assert_consistent_predictions(outlook.toPandas())
+
+
+@pytest.mark.parametrize(("job", "midnight"), [(plans.hourly_peak_outlook, 24), (plans.hourly_peak_outlook_legacy, 0)])
+def test_the_hourly_outlook_covers_the_day_after_each_series_ends(spark, messy_dir, job, midnight):
+    outlook = job(spark, messy_dir, settings=SMALL)
     expected = f"""
-        SELECT series_id, last_ts + to_hours(step) AS ts, step, (hour(ts - INTERVAL 1 HOUR) + 1)::INT AS hour_ending
+        SELECT series_id, last_ts + to_hours(step) AS ts, step,
+               coalesce(nullif(hour(ts), 0), {midnight})::INT AS hour_ending
         FROM (SELECT series_id, max(ts) AS last_ts, unnest(range(1, 25))::INT AS step
               FROM ({DEMAND_HOURS_SQL}) WHERE market_demand IS NOT NULL GROUP BY 1)"""
     assert_matches(outlook, expected, messy_dir)

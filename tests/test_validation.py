@@ -48,10 +48,11 @@ def test_every_day_gets_a_held_out_score(spark, small_dir):
     assert_matches(scores.where("score BETWEEN 0 AND 1"), STRATIFIED_FOLDS_SQL, small_dir)
 
 
-def test_importance_ranks_all_features_by_splits_and_then_name(spark, messy_dir):
-    ranking = plans.feature_importance(spark, messy_dir, SMALL).toPandas()
+@pytest.mark.parametrize(("job", "features"), [(plans.feature_importance, 111), (plans.hourly_feature_importance, 10)])
+def test_importance_ranks_all_features_by_splits_and_then_name(spark, messy_dir, job, features):
+    ranking = job(spark, messy_dir, SMALL).toPandas()
     ranking = ranking.sort_values(["n_splits", "feature"], ascending=[False, True])
-    assert list(ranking.importance_rank) == list(range(1, 112))
+    assert list(ranking.importance_rank) == list(range(1, features + 1))
     assert list(ranking.share) == pytest.approx(list(ranking.n_splits / ranking.n_splits.sum()))
 
 
