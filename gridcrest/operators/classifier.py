@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.session import local_table, shared_folder
+from gridcrest.session import in_parallel, local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
 # MLlib rejects nulls and NaN. A value below every real one lets a tree split "missing" off instead.
@@ -25,6 +25,7 @@ DECISION_THRESHOLD = 0.5
 # small enough for their rows to stay cached. A cell is one feature of one row.
 _MIN_CELLS_PER_TASK = 1_000_000
 _MAX_CELLS_PER_TASK = 20_000_000
+_CACHED_CELLS_PER_CORE = 80_000_000
 _ROW_OVERHEAD_CELLS = 20
 
 
@@ -79,18 +80,18 @@ class ClassCounts:
             )
 
 
-def label_counts() -> list[Column]:
+def _label_counts() -> list[Column]:
     """The aggregates `positives` and `negatives` of a `label` column."""
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
 
 
 def count_classes(rows: DataFrame) -> ClassCounts:
-    return ClassCounts(*rows.agg(*label_counts()).first())
+    return ClassCounts(*rows.agg(*_label_counts()).first())
 
 
 def count_classes_by(rows: DataFrame, group: Column | str) -> dict[object, ClassCounts]:
     """Class counts for each of a few groups, such as folds or years."""
-    return {key: ClassCounts(*counts) for key, *counts in rows.groupBy(group).agg(*label_counts()).collect()}
+    return {key: ClassCounts(*counts) for key, *counts in rows.groupBy(group).agg(*_label_counts()).collect()}
 
 
 def class_weight(positive_weight: float) -> Column:
@@ -124,44 +125,41 @@ class PeakClassifier:
         return local_table(spark, rows, "feature string, n_splits bigint, share double, importance_rank int")
 
 
+@dataclass(frozen=True)
+class Training:
+    """One model to fit. Peaks are weighted by the ratio of the rows' `counts`, unless `positive_weight` is given."""
+
+    rows: DataFrame
+    counts: ClassCounts
+    settings: BoostingSettings
+    positive_weight: float | None = None
+
+
 def fit_classifier(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings = OUTLOOK_SETTINGS,
-    *,
-    counts: ClassCounts | None = None,
-    positive_weight: float | None = None,
-    concurrent_fits: int = 1,
+    rows: DataFrame, features: Sequence[str], settings: BoostingSettings = OUTLOOK_SETTINGS
 ) -> PeakClassifier:
-    """Train on every row of `rows`, which is read more than once and so should be stored or checkpointed.
-
-    Callers that know the rows' class `counts` can save a pass. `positive_weight` defaults to their ratio.
-    `concurrent_fits` says how many fits share the cluster.
-    """
-    counts = counts or count_classes(rows)
-    counts.require_both("Training data")
-    positive_weight = positive_weight or counts.positive_weight
+    """Train on every row of `rows`, which is read twice and so should be stored or checkpointed."""
+    [model] = fit_classifiers([Training(rows, count_classes(rows), settings)], features)
+    return model
+
+
+def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> list[PeakClassifier]:
+    """Fit several models, as many at a time as the executors can keep the rows of in memory."""
+    if not trainings:
+        return []
+    for training in trainings:
+        training.counts.require_both("Training data")
+    spark = trainings[0].rows.sparkSession
     # With a checkpoint folder, MLlib cuts its lineage every few trees and so recovers from lost executors.
-    shared_folder(rows.sparkSession)
-    examples = rows.select(
-        _feature_vector(rows, features).alias("features"), "label", class_weight(positive_weight).alias("weight")
-    )
-    learner = GBTClassifier(
-        lossType="logistic",
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = _task_count(counts.rows * (len(features) + _ROW_OVERHEAD_CELLS), cores)
-    # MLlib samples split candidates by position and zips cached rows with their running predictions. Placing
-    # rows by content makes fits repeatable, and keeps that zip aligned when a lost partition is recomputed.
-    placed = examples.withColumn("place", F.xxhash64("features", "label")).repartition(tasks, "place")
-    trees = learner.fit(placed.sortWithinPartitions("place"))
-    return PeakClassifier(trees, tuple(features), settings, positive_weight)
+    shared_folder(spark)
+    cores, cells_per_row = spark.sparkContext.defaultParallelism, len(features) + _ROW_OVERHEAD_CELLS
+    largest = max(training.counts.rows for training in trainings) * cells_per_row
+    at_once = min(len(trainings), max(cores * _CACHED_CELLS_PER_CORE // largest, 1))
+
+    def fit(training: Training) -> PeakClassifier:
+        return _fit(training, features, _task_count(training.counts.rows * cells_per_row, math.ceil(cores / at_once)))
+
+    return in_parallel(spark, fit, trainings, at_once)
 
 
 class ModelStore:
@@ -209,6 +207,27 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"transform(array({values}), value -> coalesce(value, {MISSING}D))")
 
 
+def _fit(training: Training, features: Sequence[str], tasks: int) -> PeakClassifier:
+    rows, settings = training.rows, training.settings
+    positive_weight = training.positive_weight or training.counts.positive_weight
+    examples = rows.select(
+        _feature_vector(rows, features).alias("features"), "label", class_weight(positive_weight).alias("weight")
+    )
+    learner = GBTClassifier(
+        lossType="logistic",
+        weightCol="weight",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
+    # MLlib samples split candidates by position and zips cached rows with their running predictions. Placing
+    # rows by content makes fits repeatable, and keeps that zip aligned when a lost partition is recomputed.
+    placed = examples.withColumn("place", F.xxhash64("features", "label")).repartition(tasks, "place")
+    return PeakClassifier(learner.fit(placed.sortWithinPartitions("place")), tuple(features), settings, positive_weight)
+
+
 def _feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     return array_to_vector(feature_array(rows, features))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import calendar_features, hour_ending
 from gridcrest.functions.hour_arrays import CLOCK_HOURS, HOURS_ENDING, hours_or_blank, hours_statistics
-from gridcrest.operators.forecasts import current_documents, current_responses, hourly_weather, with_local_time
+from gridcrest.operators.forecasts import current_documents, current_responses, hourly_weather
 from gridcrest.operators.joins import join_station_days, with_station
 from gridcrest.operators.peaks import label_top_days, peak_band_label, with_band_centre
 from gridcrest.operators.profiles import (
@@ -81,9 +81,8 @@ def daily_scoring_rows(
 
     Without `stations` the weather stays in UTC. That and the two options reproduce legacy features.
     """
-    hours = hourly_weather(current_responses(responses))
-    hours, ts = (hours, "ts_utc") if stations is None else (with_local_time(hours, stations), "ts_local")
-    station_days = weather_days(hours, ts=ts, mean_includes_max=mean_includes_max)
+    hours = hourly_weather(current_responses(responses), stations)
+    station_days = weather_days(hours, ["response_id", "station_id"], "ts_local", mean_includes_max)
     coming = series.select("series_id", "station_id").join(station_days, "station_id")
     rows = join_forecast_horizon(coming, current_documents(documents), "series_id", roll_hour_24, mean_includes_max)
     return rows.select(*SERIES_DAY, *DAILY_COLUMNS)
@@ -130,16 +129,19 @@ def with_all_features(per_feature: DataFrame, counts: list[str]) -> DataFrame:
 
 
 def measure_days(demand: DataFrame, weather: DataFrame, series: DataFrame) -> DataFrame:
-    """One row per series and delivery date with hour arrays of both demands and the weather at the hours' ends."""
-    days = with_station(demand_days(demand, DEMAND_MEASURES), series)
+    """One row per series and delivery date with hour arrays of both demands and the weather at the hours' ends.
+
+    Top days are found here, as `band_centre`, while the rows are still narrow and partitioned by series.
+    """
+    days = with_band_centre(with_station(demand_days(demand, DEMAND_MEASURES), series))
     joined = join_station_days(days, weather_by_hour_ending(weather))
     arrays = [hours_or_blank(f"{name}_hours").alias(f"{name}_hours") for name in HOURLY_MEASURES]
-    return joined.select(*SERIES_DAY, "hour_mask", *arrays)
+    return joined.select(*SERIES_DAY, "hour_mask", "band_centre", *arrays)
 
 
 def hourly_training_rows(days: DataFrame) -> DataFrame:
     """One row of hourly features per reported hour of `measure_days`, labelled 1 in a top day's peak band."""
-    hours = reported_hours(with_band_centre(days), HOURLY_MEASURES).withColumns(calendar_features("ts"))
+    hours = reported_hours(days, HOURLY_MEASURES).withColumns(calendar_features("ts"))
     return hours.select("series_id", "ts", *HOURLY_FEATURES, peak_band_label().alias("label"))
 
 

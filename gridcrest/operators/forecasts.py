@@ -28,33 +28,33 @@ def current_responses(parsed: DataFrame) -> DataFrame:
     return newest(parsed.where(F.isnull("reason")), ["station_id"], RESPONSE_RECENCY)
 
 
-def hourly_weather(parsed: DataFrame, hours: int = HORIZON_HOURS) -> DataFrame:
+def hourly_weather(parsed: DataFrame, stations: DataFrame | None = None, hours: int = HORIZON_HOURS) -> DataFrame:
     """Turn each parsed weather forecast into `hours` interpolated rows, with pressure in kPa.
 
-    `step` 1 is the time of the first listed sample. Samples off this grid are dropped, and those at the
-    same time averaged.
+    `step` 1 is the time of the first listed sample. Samples off this grid are dropped, and those at the same
+    time averaged. `ts_local` is the station's standard time at `ts_utc`, or UTC if `stations` doesn't list it.
     """
-    about = ["response_id", "station_id", "fetched_at", "start"]
+    if stations is None:
+        parsed = parsed.withColumn("utc_offset_hours", F.lit(0))
+    else:
+        parsed = parsed.join(stations.select("station_id", "utc_offset_hours"), "station_id", "left")
+    about = ["response_id", "station_id", "fetched_at", "utc_offset_hours", "start"]
     elapsed = F.col("dt") - F.col("start")
+    # One shuffle of whole responses serves both the grouping and the interpolation.
     points = (
-        parsed.withColumn("start", F.get("samples", 0)["dt"])
+        parsed.repartition("response_id")
+        .withColumn("start", F.get("samples", 0)["dt"])
         .select(*about, F.inline("samples"))
         .where(elapsed.between(0, (hours - 1) * SECONDS_PER_HOUR) & (elapsed % SECONDS_PER_HOUR == 0))
         .withColumn("pressure", F.col("pressure_hpa") / HPA_PER_KPA)
         .groupBy(*about, (elapsed / SECONDS_PER_HOUR + 1).cast("int").alias("step"))
         .agg(*(F.avg(name).alias(name) for name in FORECAST_WEATHER.values()))
     )
-    grid = interpolate_linear(points, ["response_id"], "step", list(FORECAST_WEATHER.values()), until=hours)
-    ts_utc = from_unix_seconds(F.col("start") + (F.col("step") - 1) * SECONDS_PER_HOUR)
-    return grid.withColumn("ts_utc", ts_utc).drop("start", "n_filled")
-
-
-def with_local_time(hours: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add `ts_local`, the station's standard time at `ts_utc`; unlisted stations stay in UTC."""
     return (
-        hours.join(stations.select("station_id", "utc_offset_hours"), "station_id", "left")
+        interpolate_linear(points, ["response_id"], "step", list(FORECAST_WEATHER.values()), until=hours)
+        .withColumn("ts_utc", from_unix_seconds(F.col("start") + (F.col("step") - 1) * SECONDS_PER_HOUR))
         .withColumn("ts_local", add_hours("ts_utc", F.coalesce("utc_offset_hours", F.lit(0))))
-        .drop("utc_offset_hours")
+        .drop("start", "utc_offset_hours", "n_filled")
     )
 
 

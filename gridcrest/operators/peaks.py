@@ -34,7 +34,7 @@ def rank_days(
 ) -> DataFrame:
     """Add `peak_year` and the day's `peak_rank` in it, from 1; the earlier day wins a tie."""
     by_peak = Window.partitionBy(key, "peak_year").orderBy(F.desc_nulls_last(peak), day)
-    return days.withColumn("peak_year", F.year(day)).withColumn("peak_rank", F.row_number().over(by_peak))
+    return _with_peak_year(days, day).withColumn("peak_rank", F.row_number().over(by_peak))
 
 
 def top_days(days: DataFrame, key: str = "series_id", k: int = TOP_DAYS) -> DataFrame:
@@ -96,7 +96,7 @@ def with_running_threshold(days: DataFrame, k: int = TOP_DAYS) -> DataFrame:
         .orderBy("delivery_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = days.withColumn("peak_year", F.year("delivery_date"))
+    days = _with_peak_year(days)
     offer = F.col("peak_demand")
     for _ in range(k):
         days = days.withColumn("peak_to_beat", F.max(offer).over(earlier))
@@ -123,8 +123,13 @@ def with_threshold_at_issue(forecasts: DataFrame, records: DataFrame, k: int = T
     """Add `peak_to_beat` as it stood, for the year of `delivery_date`, before each row's `issue_date`."""
     known = F.filter("records", lambda record: record["delivery_date"] < F.col("issue_date"))
     return (
-        forecasts.withColumn("peak_year", F.year("delivery_date"))
+        _with_peak_year(forecasts)
         .join(records, ["series_id", "peak_year"], "left")
         .withColumn("peak_to_beat", F.get(known, k - 1)["peak_demand"])
         .drop("peak_year", "records")
     )
+
+
+def _with_peak_year(days: DataFrame, day: str = "delivery_date") -> DataFrame:
+    """Keep an existing `peak_year`, so that Spark can reuse a partitioning by it."""
+    return days if "peak_year" in days.columns else days.withColumn("peak_year", F.year(day))

@@ -56,12 +56,9 @@ def pivot_hours(
     # Side by side, several measures make an aggregate too wide to compile. Stacked, they run twice as fast.
     stacked = rows.select("*", F.posexplode(F.array(*measures.values())).alias("measure", "value"))
     arrays = [F.expr(f"first(hours) FILTER (WHERE measure = {i}) AS {p}_hours") for i, p in enumerate(measures)]
-    return (
-        stacked.groupBy(*keys, "measure")
-        .agg(hours.alias("hours"), mask)
-        .groupBy(*keys)
-        .agg(*arrays, F.bit_or("hour_mask").alias("hour_mask"))
-    )
+    per_measure = stacked.groupBy(*keys, "measure").agg(hours.alias("hours"), mask)
+    # Reuniting the measures by the leading key lets later joins and windows on it go without a shuffle.
+    return per_measure.repartition(keys[0]).groupBy(*keys).agg(*arrays, F.bit_or("hour_mask").alias("hour_mask"))
 
 
 def merge_hours(days: DataFrame, keys: Sequence[str], aggregate: str) -> DataFrame:

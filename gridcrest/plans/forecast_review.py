@@ -12,7 +12,6 @@ from gridcrest.operators.forecasts import (
     current_responses,
     error_statistics,
     hourly_weather,
-    with_local_time,
 )
 from gridcrest.operators.joins import join_salted, join_station_times
 from gridcrest.operators.peaks import (
@@ -70,17 +69,11 @@ def forecast_horizon_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("demand", "value")
         .join(data.series, "series_id", "left_semi")
     )
-    metrics = list(FORECAST_WEATHER.values())
     weather = (
-        with_local_time(hourly_weather(current_responses(responses)), data.stations)
-        .groupBy("response_id")
-        .agg(
-            F.first("station_id").alias("station_id"),
-            F.collect_list(F.struct("step", F.col("ts_local").alias("ts"), *metrics)).alias("hours"),
-        )
+        hourly_weather(current_responses(responses), data.stations)
         .join(data.series, "station_id")
-        .select("series_id", F.inline("hours"))
-        .unpivot(["series_id", "step", "ts"], metrics, "metric", "value")
+        .withColumnRenamed("ts_local", "ts")
+        .unpivot(["series_id", "step", "ts"], list(FORECAST_WEATHER.values()), "metric", "value")
     )
     return demand.unionByName(weather)
 
@@ -158,8 +151,7 @@ def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     metrics = list(FORECAST_WEATHER.values())
     actual = data.weather.groupBy("station_id", "ts").agg(*(F.avg(name).alias(f"actual_{name}") for name in metrics))
-    hours = hourly_weather(parse_weather_responses(data.weather_responses, "forecast"))
-    forecast = with_local_time(hours, data.stations)
+    forecast = hourly_weather(parse_weather_responses(data.weather_responses, "forecast"), data.stations)
     pairs = ", ".join(f"'{name}', {name}, actual_{name}" for name in metrics)
     return (
         join_station_times(forecast, actual, "ts_local")

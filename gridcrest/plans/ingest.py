@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import DEFAULT_AS_OF, in_years, recent_years
-from gridcrest.operators.forecasts import hourly_weather, with_local_time
+from gridcrest.operators.forecasts import hourly_weather
 from gridcrest.operators.profiles import FORECAST_WEATHER
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
@@ -83,7 +83,7 @@ def hourly_weather_forecast(spark: SparkSession, data_dir: str, output_dir: str
     data, folder = Inputs(spark, data_dir), job_folder(spark, "hourly_weather_forecast", output_dir)
     parsed = checkpoint(parse_weather_responses(data.weather_responses, "forecast"))
     Table(spark, f"{folder}/response_quarantine").overwrite(parsed.where(F.isnotnull("reason")).drop("samples"))
-    hours = with_local_time(hourly_weather(parsed), data.stations)
+    hours = hourly_weather(parsed, data.stations)
     return hours.select("response_id", "step", "station_id", "ts_utc", "ts_local", *FORECAST_WEATHER.values())
 
 
@@ -108,6 +108,4 @@ def _as_landed(data: Inputs, name: str, downloads: DataFrame) -> DataFrame:
 
 
 def _load(screened: DataFrame, path: str, schema: str) -> DataFrame:
-    table = ScreenedTable(screened.sparkSession, path, schema)
-    table.overwrite(screened)
-    return table.accepted()
+    return ScreenedTable(screened.sparkSession, path, schema).overwrite(screened).accepted()

@@ -89,9 +89,7 @@ class MorningRun:
             self._today.create_text(marker, "")
 
     def _screen(self, lines: DataFrame, name: str) -> DataFrame:
-        table = ScreenedTable(self._data.spark, f"{self._today.path}/{name}")
-        table.overwrite(lines)
-        return table.accepted()
+        return ScreenedTable(self._data.spark, f"{self._today.path}/{name}").overwrite(lines).accepted()
 
 
 def daily_run_from_downloads(

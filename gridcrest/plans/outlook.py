@@ -56,7 +56,7 @@ def score_coming_days(model: PeakClassifier, scoring: DataFrame) -> DataFrame:
 
 def publish(predictions: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at `path` completely or not at all, and return it as read back."""
-    return Table(predictions.sparkSession, path, file_format="csv").overwrite(predictions)
+    return Table(predictions.sparkSession, path, file_format="csv").overwrite(predictions).read()
 
 
 def daily_peak_outlook(

@@ -39,7 +39,7 @@ def quarantine_demand_rows(spark: SparkSession, data_dir: str, output_dir: str |
     # A row's place in its file tells exact copies apart, and is the same whenever a task is retried.
     row_id = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
     table = ScreenedTable(spark, f"{job_folder(spark, 'quarantine_demand_rows', output_dir)}/screened_demand")
-    screened = table.overwrite(screen_demand(data.demand.withColumn("row_id", row_id), data.series))
+    screened = table.overwrite(screen_demand(data.demand.withColumn("row_id", row_id), data.series)).read()
     counts = screened.groupBy("series_id", F.coalesce("reason", F.lit("clean")).alias("verdict")).agg(
         F.count("*").alias("n_rows")
     )

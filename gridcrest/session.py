@@ -105,8 +105,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def in_parallel(spark: SparkSession, task: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, task: Callable[[Item], Result], items: Sequence[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit the Spark jobs of `task(item)` for a handful of items side by side; results keep their order."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]

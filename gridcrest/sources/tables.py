@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +75,10 @@ class Table:
         options = _FORMAT_OPTIONS[record["format"]]
         return self._spark.read.load(paths, record["format"], schema, recursiveFileLookup="true", **options)
 
-    def overwrite(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Make `rows` the whole table, noting which `batch` did so, and return them as read back."""
+    def overwrite(self, rows: DataFrame, batch: int | None = None) -> Self:
+        """Make `rows` the whole table, noting which `batch` did so."""
         self._commit(rows, outdated=lambda piece: True, batch=batch)
-        return self.read()
+        return self
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch. Writing a number again replaces its rows, so retries never double them."""
@@ -125,9 +125,7 @@ class Table:
         self.replace_partitions(combine(self.read(touched)), touched)
         return touched
 
-    def _commit(
-        self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None
-    ) -> set[str]:
+    def _commit(self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None) -> set[str]:
         version = self.version()
         rows = self._conform(rows)
         written = self._write(rows, batch)
@@ -187,5 +185,11 @@ def month_partition(moment: str) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
+def whole_years(months: Collection[str]) -> tuple[set[str], set[str]]:
+    """The years that some month partitions lie in, and all month partitions of those years."""
+    years = {month[:-2] for month in months}
+    return years, {f"{year}{month:02d}" for year in years for month in range(1, 13)}
+
+
 def _pieces(record: dict) -> list[_Piece]:
     return [_Piece(*piece) for piece in record.get("pieces", [])]

@@ -27,7 +27,7 @@ class SeasonalModelStore:
 
         Comparing content rather than load times also catches revised weather and a change of station.
         """
-        days = checkpoint(days)
+        days = checkpoint(days.drop("band_centre"))
         # Spark's hash skips nulls, which would hide a value that moved to another hour.
         content = [F.expr(f"transform({name}_hours, v -> coalesce(v, double('NaN')))") for name in HOURLY_MEASURES]
         fingerprint = F.bit_xor(F.xxhash64("delivery_date", "hour_mask", *content)).alias("fingerprint")

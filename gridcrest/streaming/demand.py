@@ -16,7 +16,7 @@ from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, stream_landed_files
 from gridcrest.sources.schemas import DEMAND_FILES, DEMAND_HISTORY
-from gridcrest.sources.tables import ScreenedTable, month_partition
+from gridcrest.sources.tables import ScreenedTable, month_partition, whole_years
 from gridcrest.streaming.feeds import Arrivals, MicroBatchJob, replay
 
 # A day's rows are due the next morning; those loaded this long after its start are late.
@@ -100,14 +100,14 @@ class TopDays(MicroBatchJob):
         rank = "peak_year int, peak_rank int"
         peak = "delivery_date date, peak_hour int, peak_demand double"
         self._versions = self.table("day_versions", _DAY_VERSION, month_partition("delivery_date"))
-        self._peaks = self.table("daily_peaks", f"series_id bigint, {peak}", F.year("delivery_date"))
+        self._peaks = self.table("daily_peaks", f"series_id bigint, {peak}", month_partition("delivery_date"))
         self._top = self.table("top_days", f"series_id bigint, {rank}, {peak}", F.col("peak_year"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         months = self._versions.upsert(checkpoint(day_versions(batch, ["series_id"])), collapse_day_versions)
-        peaks = with_day_peak(current_days(self._versions.read(months), ["series_id"])).drop("demand_hours")
-        years = self._peaks.replace_groups(checkpoint(peaks), SERIES_DAY)
-        self._top.replace_partitions(top_days(self._peaks.read(years)), years)
+        self._peaks.replace_partitions(with_day_peak(current_days(self._versions.read(months), ["series_id"])), months)
+        years, all_their_months = whole_years(months)
+        self._top.replace_partitions(top_days(self._peaks.read(all_their_months)), years)
 
     def result(self) -> DataFrame:
         return self._top.read()

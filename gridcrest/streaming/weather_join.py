@@ -47,11 +47,7 @@ class DemandWeatherJoin:
         self._shards = Table(self._spark, f"{folder}/station_shards")
         self._routes = Table(self._spark, f"{folder}/series_routes")
         if not self._routes.version():
-            needed = F.ceil(F.count("*") / series_per_shard).cast("int").alias("n_shards")
-            shards = self._shards.overwrite(series.dropna(subset="station_id").groupBy("station_id").agg(needed))
-            shard = F.coalesce(F.pmod(F.hash("series_id"), "n_shards"), F.hash("series_id")).alias("shard")
-            routes = join_salted(series, shards, ["station_id"], salt_from="series_id")
-            self._routes.overwrite(routes.select("series_id", "station_id", shard))
+            self._assign_shards(series, series_per_shard)
 
     def start(
         self, demand: DataFrame, weather: DataFrame, state_partitions: int | None = None, **trigger: object
@@ -76,6 +72,14 @@ class DemandWeatherJoin:
     def result(self) -> DataFrame:
         return self._spark.read.schema(JOINED_ROWS).parquet(f"{self._folder}/joined")
 
+    def _assign_shards(self, series: DataFrame, series_per_shard: int) -> None:
+        """Series without a station can't match, so each gets a shard of its own."""
+        needed = F.ceil(F.count("*") / series_per_shard).cast("int").alias("n_shards")
+        self._shards.overwrite(series.dropna(subset="station_id").groupBy("station_id").agg(needed))
+        routes = join_salted(series, self._shards.read(), ["station_id"], salt_from="series_id")
+        shard = F.coalesce(F.pmod(F.hash("series_id"), "n_shards"), F.hash("series_id"))
+        self._routes.overwrite(routes.select("series_id", "station_id", shard.alias("shard")))
+
     def _joined(self, demand: DataFrame, weather: DataFrame) -> DataFrame:
         hours = dated_hours(demand).withColumn("ts", hour_end()).join(self._routes.read(), "series_id", "left")
         readings = weather.where(F.isnotnull("ts")).join(self._shards.read(), "station_id")

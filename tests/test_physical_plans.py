@@ -36,6 +36,39 @@ def test_core_jobs_stay_distributed_and_in_the_jvm(spark, small_dir, capsys, job
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InArrow|InPandas", plan)
 
 
+def children(node) -> list:
+    return [node.children().apply(i) for i in range(node.children().size())]
+
+
+def station_joins(node):
+    if node.nodeName() == "SortMergeJoin" and "station_id" in node.leftKeys().toString():
+        yield node
+    for child in children(node):
+        yield from station_joins(child)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.daily_training_set,
+        plans.daily_scoring_set,
+        plans.hourly_training_set,
+        plans.join_hourly_weather,
+        plans.forecast_horizon_hours,
+        plans.weather_forecast_accuracy,
+    ],
+)
+def test_both_sides_of_a_station_join_have_the_exchange_that_splitting_needs(spark, small_dir, job):
+    with session_settings(spark, NO_BROADCASTS):
+        joins = list(station_joins(job(spark, small_dir)._jdf.queryExecution().executedPlan().initialPlan()))
+    assert joins
+    for join in joins:
+        left, right = (children(sort)[0] for sort in children(join))
+        # Each station's newest response meets one row of the station list, so that join has no hot key.
+        one_to_one = "recency" in left.simpleString(99) and "utc_offset_hours" in right.output().toString()
+        assert one_to_one or left.nodeName() == right.nodeName() == "Exchange"
+
+
 def test_top_days_prune_push_down_and_shuffle_only_days(spark, small_dir, capsys):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(plans.top_days_per_year(spark, small_dir), capsys)
