@@ -1,6 +1,6 @@
 """A separate boosted-tree classifier for every series.
 
-MLlib fits one model per series of Spark jobs, which is hopeless for millions of models. Here Spark groups
+MLlib needs hundreds of Spark jobs for one model, which rules out millions of models. Here Spark groups
 the days by series and each task boosts its own small tables, which have one row per calendar day at most.
 """
 
