@@ -30,6 +30,7 @@ from gridcrest.sources.tables import accepted
 
 
 def profile_columns(*prefixes: str) -> list[str]:
+    """The hour array and the three statistics of each measure."""
     return [f"{prefix}_{part}" for prefix in prefixes for part in ("hours", "max", "mean", "min")]
 
 

@@ -64,9 +64,13 @@ def forecast_horizon_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = (
         current_documents(documents)
         .select("series_id", F.posexplode(F.slice(good_entries(), 1, HORIZON_HOURS)).alias("position", "entry"))
-        .select("series_id", "entry.*", (F.col("position") + 1).alias("step"))
-        .select("series_id", F.lit("demand").alias("metric"), "step", hour_end().alias("ts"), "demand")
-        .withColumnRenamed("demand", "value")
+        .select(
+            "series_id",
+            F.lit("demand").alias("metric"),
+            (F.col("position") + 1).alias("step"),
+            hour_end("entry.delivery_date", "entry.hour_ending").alias("ts"),
+            F.col("entry.demand").alias("value"),
+        )
         .join(data.series, "series_id", "left_semi")
     )
     weather = (

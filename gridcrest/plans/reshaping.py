@@ -92,7 +92,10 @@ def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's history on an unbroken hourly grid, with missing readings filled linearly."""
+    """Each station's history on an unbroken hourly grid, with missing readings filled linearly.
+
+    Repeats are averaged first, so a station's window holds one row per hour at most.
+    """
     hours = (
         Inputs(spark, data_dir)
         .weather.where(on_full_hour("ts"))
