@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.llm.decontamination import Decontaminator
+from gridcrest.llm.jaccard_join import JaccardJoin
+from gridcrest.llm.language_id import LanguageProfiles
 from gridcrest.llm.license_notices import BASE_NOTICES
 from gridcrest.llm.license_scan import LicenseScanner
 from gridcrest.llm.line_dedup import LineDeduplicator
+from gridcrest.llm.packing import HarmonicPacker, list_pieces
 from gridcrest.llm.quality_rules import BASE_POLICY, QualityLedger
+from gridcrest.llm.token_files import read_token_files, write_token_files
+from gridcrest.llm.tokenization import TOKEN_ID, default_tokenizer_file
+from gridcrest.llm.toxicity import ToxicityTrainer
 from gridcrest.llm.url_filter import PathTemplateTree, UrlRule, filter_urls, label_by_content
 from gridcrest.session import job_folder
 
@@ -38,6 +44,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned from all but a `held_out` quarter of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    identified = LanguageProfiles.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict, by `SITE_RULES` or else by path templates that are learned from the pages' content."""
     pages = read_table(spark, data_dir, "pages")
@@ -80,3 +93,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    sequences = HarmonicPacker(default_tokenizer_file()).pack(read_table(spark, data_dir, "documents"))
+    return list_pieces(sequences).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a `held_out` fifth of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = ToxicityTrainer().fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links at a similarity of 0.8 over five-word n-grams."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, then read each one's place, length and checksum back from them."""
+    folder = f"{job_folder(spark, 'tokens', output_dir)}/token_files"
+    write_token_files(read_table(spark, data_dir, "documents"), folder, default_tokenizer_file(), end_id=2)
+    return read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
