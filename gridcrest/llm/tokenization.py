@@ -63,7 +63,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them. Null is empty."""
         data, bounds = flat_bytes(texts)
-        is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data, bounds) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -95,7 +95,7 @@ class TextEncoder:
         return answers
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark places in UTF-8 bytes at which the byte-level pattern starts a new match, whatever lies further away.
 
     Those are before the last space of a run of white space, around a line break that ends such a run, and between an
@@ -103,6 +103,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """
     # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3, and a special token with "<".
     is_solid = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2) & (data != ord("<"))
+    # The start of a text says nothing about the end of the one before it.
+    is_solid[bounds[bounds < len(data)]] = False
     last_break = (data[:-1] == ord("\n")) & is_solid[1:]
     last_space = (data[:-1] == ord(" ")) & is_solid[1:]
     is_punctuation = data[1:] - ord("!") <= ord("/") - ord("!")
