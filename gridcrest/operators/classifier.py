@@ -14,20 +14,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcrest.functions.parsing import evaluated_once
+from gridcrest.operators.binning import Edges, bin_numbers, find_edges
 from gridcrest.session import in_parallel, local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
-# MLlib rejects nulls and NaN. A value below every real one lets a tree split "missing" off instead.
-MISSING = -1e300
 DECISION_THRESHOLD = 0.5
 
 # Boosting runs one Spark job per tree level. Tasks should be large enough to be worth scheduling, and
 # small enough for their rows to stay cached. A cell is one feature of one row.
 _MIN_CELLS_PER_TASK = 1_000_000
 _MAX_CELLS_PER_TASK = 20_000_000
+_TASKS_BEFORE_GROWING = 8
 _CACHED_CELLS_PER_CORE = 80_000_000
 _ROW_OVERHEAD_CELLS = 20
 
+# MLlib looks for split candidates in the square of this many rows, so it sees every bin that the features use.
+_SPLIT_CANDIDATES = 46_000
+
 
 class SingleClassError(ValueError):
     """Raised for data that lacks either peaks or ordinary rows."""
@@ -109,20 +113,26 @@ class PeakClassifier:
 
     trees: GBTClassificationModel
     features: tuple[str, ...]
+    edges: Edges
     settings: BoostingSettings
     positive_weight: float
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p1`, `prediction` and `p0`. `rows` must hold the model's features, in the same order."""
-        scored = self.trees.transform(rows.withColumn("features", _feature_vector(rows, self.features)))
+        bins = bin_numbers(feature_array(rows, self.features), self.edges)
+        scored = self.trees.transform(rows.withColumn("features", evaluated_once(array_to_vector(bins))))
         return with_decision(scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("p1")))
 
-    def split_counts(self, spark: SparkSession) -> DataFrame:
-        """Rank the features by the number of tree nodes that split on them, which measures use, not gain."""
-        uses = Counter(self.features[int(i)] for i in re.findall(r"If \(feature (\d+) ", self.trees.toDebugString))
-        ranked = sorted(self.features, key=lambda name: (-uses[name], name))
-        rows = [(name, uses[name], uses[name] / max(uses.total(), 1), rank) for rank, name in enumerate(ranked, 1)]
-        return local_table(spark, rows, "feature string, n_splits bigint, share double, importance_rank int")
+    def splits(self) -> Counter[str]:
+        """The number of tree nodes that split on each feature, which measures use, not gain."""
+        return Counter(self.features[int(i)] for i in re.findall(r"If \(feature (\d+) ", self.trees.toDebugString))
+
+
+def rank_features(spark: SparkSession, features: Sequence[str], splits: Counter[str]) -> DataFrame:
+    """Rank `features` by their `splits`, and equal ones by name."""
+    ranked = sorted(features, key=lambda name: (-splits[name], name))
+    rows = [(name, splits[name], splits[name] / max(splits.total(), 1), rank) for rank, name in enumerate(ranked, 1)]
+    return local_table(spark, rows, "feature string, n_splits bigint, share double, importance_rank int")
 
 
 @dataclass(frozen=True)
@@ -138,13 +148,16 @@ class Training:
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings = OUTLOOK_SETTINGS
 ) -> PeakClassifier:
-    """Train on every row of `rows`, which is read twice and so should be stored or checkpointed."""
+    """Train on every row of `rows`, which is read three times and so should be stored or checkpointed."""
     [model] = fit_classifiers([Training(rows, count_classes(rows), settings)], features)
     return model
 
 
 def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> list[PeakClassifier]:
-    """Fit several models, as many at a time as the executors can keep the rows of in memory."""
+    """Fit several models, as many at a time as the executors can keep the rows of in memory.
+
+    That is all that the cluster decides: each model depends on its rows and settings alone.
+    """
     if not trainings:
         return []
     for training in trainings:
@@ -152,14 +165,9 @@ def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> l
     spark = trainings[0].rows.sparkSession
     # With a checkpoint folder, MLlib cuts its lineage every few trees and so recovers from lost executors.
     shared_folder(spark)
-    cores, cells_per_row = spark.sparkContext.defaultParallelism, len(features) + _ROW_OVERHEAD_CELLS
-    largest = max(training.counts.rows for training in trainings) * cells_per_row
-    at_once = min(len(trainings), max(cores * _CACHED_CELLS_PER_CORE // largest, 1))
-
-    def fit(training: Training) -> PeakClassifier:
-        return _fit(training, features, _task_count(training.counts.rows * cells_per_row, math.ceil(cores / at_once)))
-
-    return in_parallel(spark, fit, trainings, at_once)
+    largest = max(_cells(training, features) for training in trainings)
+    at_once = min(len(trainings), max(spark.sparkContext.defaultParallelism * _CACHED_CELLS_PER_CORE // largest, 1))
+    return in_parallel(spark, lambda training: _fit(training, features), trainings, at_once)
 
 
 class ModelStore:
@@ -179,6 +187,7 @@ class ModelStore:
         record = {
             "trees": location,
             "features": model.features,
+            "edges": model.edges,
             "settings": asdict(model.settings),
             "positive_weight": model.positive_weight,
         }
@@ -191,46 +200,51 @@ class ModelStore:
         return PeakClassifier(
             GBTClassificationModel.load(f"{self._folder.path}/{record['trees']}"),
             tuple(record["features"]),
+            record["edges"],
             BoostingSettings(**record["settings"]),
             record["positive_weight"],
         )
 
 
 def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The `features` of `rows` as one array without nulls, after checking their names and order."""
+    """The `features` of `rows` as one array of doubles, after checking their names and order."""
     present = [name for name in rows.columns if name in features]
     if present != list(features):
         missing = [name for name in features if name not in present]
         problem = f"lacks the features {missing}" if missing else "has its features in another order"
         raise FeatureMismatchError(f"The table {problem}; it doesn't match the model.")
     values = ", ".join(f"double(`{name}`)" for name in features)
-    return F.expr(f"transform(array({values}), value -> coalesce(value, {MISSING}D))")
+    return F.expr(f"array({values})")
 
 
-def _fit(training: Training, features: Sequence[str], tasks: int) -> PeakClassifier:
-    rows, settings = training.rows, training.settings
-    positive_weight = training.positive_weight or training.counts.positive_weight
-    examples = rows.select(
-        _feature_vector(rows, features).alias("features"), "label", class_weight(positive_weight).alias("weight")
-    )
+def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
+    counts, settings = training.counts, training.settings
+    positive_weight = training.positive_weight or counts.positive_weight
+    rows = training.rows.select(feature_array(training.rows, features).alias("values"), "label")
+    edges = find_edges(rows, [counts.negatives, counts.positives], settings.bins)
     learner = GBTClassifier(
         lossType="logistic",
         weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        maxBins=settings.bins,
+        maxBins=_SPLIT_CANDIDATES,
         seed=settings.seed,
     )
-    # MLlib samples split candidates by position and zips cached rows with their running predictions. Placing
+    # Rounding follows the order of the rows, and MLlib zips cached rows with their running predictions. Placing
     # rows by content makes fits repeatable, and keeps that zip aligned when a lost partition is recomputed.
-    placed = examples.withColumn("place", F.xxhash64("features", "label")).repartition(tasks, "place")
-    return PeakClassifier(learner.fit(placed.sortWithinPartitions("place")), tuple(features), settings, positive_weight)
+    examples = (
+        rows.select(bin_numbers(F.col("values"), edges).cast("array<smallint>").alias("bins"), "label")
+        .repartition(_task_count(_cells(training, features)), "bins", "label")
+        .sortWithinPartitions(F.xxhash64("bins", "label"))
+        .select(array_to_vector(F.col("bins")).alias("features"), "label", class_weight(positive_weight).alias("weight"))
+    )
+    return PeakClassifier(learner.fit(examples), tuple(features), edges, settings, positive_weight)
 
 
-def _feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    return array_to_vector(feature_array(rows, features))
+def _cells(training: Training, features: Sequence[str]) -> int:
+    return training.counts.rows * (len(features) + _ROW_OVERHEAD_CELLS)
 
 
-def _task_count(cells: int, cores: int) -> int:
-    return max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK)))
+def _task_count(cells: int) -> int:
+    return max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(_TASKS_BEFORE_GROWING, math.ceil(cells / _MIN_CELLS_PER_TASK)))

@@ -21,6 +21,9 @@ LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 
+# A value below every real one lets a tree split "missing" off.
+MISSING = -1e300
+
 _SCORES = "series_id bigint, delivery_date date, positives bigint, negatives bigint, p1 double"
 
 
@@ -42,7 +45,7 @@ def score_per_series(
         result = days.filter(is_coming).select(SERIES_DAY)
         chances = pa.nulls(len(result), pa.float64())
         if positives and negatives and len(result):
-            values = days["features"].combine_chunks().flatten().to_numpy().reshape(len(days), -1)
+            values = days["features"].combine_chunks().flatten().fill_null(MISSING).to_numpy().reshape(len(days), -1)
             weights = np.select([labels == 1, labels == 0], [negatives / positives, 1.0], default=0.0)
             chances = pa.array(_boost(values, labels == 1, weights, settings)[is_coming])
         for name, count in (("positives", positives), ("negatives", negatives)):

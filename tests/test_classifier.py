@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from gridcrest.operators.classifier import (
@@ -10,7 +11,11 @@ from gridcrest.operators.classifier import (
     FeatureMismatchError,
     ModelStore,
     SingleClassError,
+    Training,
+    count_classes,
     fit_classifier,
+    fit_classifiers,
+    rank_features,
 )
 from gridcrest.operators.holdout import CrossValidation, score_forward_by_year
 from gridcrest.operators.series_models import score_per_series
@@ -41,13 +46,29 @@ def test_planted_peaks_are_found_and_missing_differs_from_any_value(model, plant
     assert model.positive_weight == (scored.label == 0).sum() / scored.label.sum()
 
 
-def test_a_fit_does_not_depend_on_partitioning(model, planted):
-    again = fit_classifier(planted.repartition(5), FEATURES, SMALL)
-    assert_same_rows(again.score(planted).toArrow(), model.score(planted).toArrow())
+def test_a_fit_of_several_tasks_depends_on_neither_partitions_nor_cores_nor_other_fits(spark, monkeypatch):
+    names = [f"x{number}" for number in range(5)]
+    rows = spark.range(120_000, numPartitions=3).select("id", *(F.hash("id", F.lit(name)).alias(name) for name in names))
+    rows = rows.withColumn("label", F.expr("int(x0 / 3 + x1 / 3 + hash(id) / 3 > 1e9)"))
+
+    def scores(cores, partitions, side_by_side):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = Training(rows.repartition(partitions), count_classes(rows), BoostingSettings(trees=3))
+        model = fit_classifiers([training] * side_by_side, names)[0]
+        return model.score(rows.where("id < 3000")).select("id", "p1").orderBy("id").collect()
+
+    assert scores(cores=1, partitions=1, side_by_side=2) == scores(cores=64, partitions=7, side_by_side=1)
+
+
+def test_a_rarely_missing_feature_stays_apart_from_its_lowest_values(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 1000 = 7, NULL, id / 7) AS gauge")
+    model = fit_classifier(rows.withColumn("label", F.expr("int(gauge IS NULL OR gauge > 5000)")), ["gauge"], SMALL)
+    probes = spark.createDataFrame([(None,), (-9.0,), (0.0,), (50.0,)], "gauge double")
+    assert [row.prediction for row in model.score(probes).collect()] == [1, 0, 0, 0]
 
 
 def test_split_counts_cover_every_inner_node(spark, model):
-    counts = model.split_counts(spark).toPandas().set_index("feature")
+    counts = rank_features(spark, FEATURES, model.splits()).toPandas().set_index("feature")
     assert counts.n_splits.sum() == (model.trees.totalNumNodes - SMALL.trees) / 2
     assert counts.share.sum() == pytest.approx(1)
     assert (counts.n_splits["constant"], counts.importance_rank["constant"]) == (0, 3)
