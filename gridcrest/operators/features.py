@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gridcrest.functions.clock import calendar_features, hour_ending
 from gridcrest.functions.hour_arrays import CLOCK_HOURS, HOURS_ENDING, hours_or_blank, hours_statistics
 from gridcrest.operators.forecasts import current_documents, current_responses, hourly_weather
-from gridcrest.operators.joins import join_station_days, with_station
-from gridcrest.operators.peaks import label_top_days, peak_band_label, with_band_centre
+from gridcrest.operators.joins import join_salted, join_station_days, with_station
+from gridcrest.operators.peaks import TOP_DAYS, label_top_days, peak_band_label, with_band_centre
 from gridcrest.operators.profiles import (
     DEMAND_MEASURES,
     FORECAST_WEATHER,
@@ -61,12 +61,20 @@ HOURLY_FEATURES = ("hour_ending", *DEMAND_MEASURES, "month", "day_of_month", *WE
 
 
 def daily_training_rows(
-    demand: DataFrame, weather: DataFrame, series: DataFrame, mean_includes_max: bool = False
+    demand: DataFrame, weather: DataFrame, series: DataFrame, mean_includes_max: bool = False, peaks: int = TOP_DAYS
 ) -> DataFrame:
     """One labelled row of daily features per series and day with a demand; missing weather stays null."""
-    days = demand_days(demand_readings(demand)).withColumns(hours_statistics("demand", mean_includes_max))
-    labelled = label_top_days(with_station(days, series), peak="demand_max")
-    joined = join_station_days(labelled, weather_days(weather, mean_includes_max=mean_includes_max))
+    station_days = weather_days(weather, mean_includes_max=mean_includes_max)
+    return label_day_profiles(demand_days(demand_readings(demand)), station_days, series, mean_includes_max, peaks)
+
+
+def label_day_profiles(
+    days: DataFrame, station_days: DataFrame, series: DataFrame, mean_includes_max: bool = False, peaks: int = TOP_DAYS
+) -> DataFrame:
+    """`daily_training_rows` from demand and weather that are already folded into days."""
+    days = days.withColumns(hours_statistics("demand", mean_includes_max))
+    labelled = label_top_days(with_station(days, series), peak="demand_max", k=peaks)
+    joined = join_station_days(labelled, station_days)
     return _complete_daily_features(joined).select(*SERIES_DAY, *DAILY_COLUMNS, "label")
 
 
@@ -84,7 +92,7 @@ def daily_scoring_rows(
     """
     hours = hourly_weather(current_responses(responses), stations)
     station_days = weather_days(hours, ["response_id", "station_id"], "ts_local", mean_includes_max)
-    coming = series.select("series_id", "station_id").join(station_days, "station_id")
+    coming = join_salted(series.select("series_id", "station_id"), station_days, ["station_id"], salt_from="series_id")
     rows = join_forecast_horizon(coming, current_documents(documents), "series_id", roll_hour_24, mean_includes_max)
     return rows.select(*SERIES_DAY, *DAILY_COLUMNS)
 
@@ -92,16 +100,23 @@ def daily_scoring_rows(
 def join_forecast_horizon(
     coming: DataFrame, documents: DataFrame, key: str, roll_hour_24: bool = False, mean_includes_max: bool = False
 ) -> DataFrame:
-    """Complete weather days with the demand that the parsed document of the same `key` forecasts.
-
-    Weather reaches less far than demand, so the days that have a pressure forecast are the horizon.
-    """
+    """Complete weather days with the demand that the parsed document of the same `key` forecasts."""
     entries = accepted(forecast_entries(documents))
     if roll_hour_24:
         entries = entries.withColumn("delivery_date", F.col("rolled_date"))
-    demand = forecast_days(entries, [key], "entry_no").withColumns(hours_statistics("demand", mean_includes_max))
+    return join_forecast_days(coming, forecast_days(entries, [key], "entry_no"), [key], mean_includes_max)
+
+
+def join_forecast_days(
+    coming: DataFrame, demand: DataFrame, keys: Sequence[str], mean_includes_max: bool = False
+) -> DataFrame:
+    """Complete weather days with the forecast `demand` days of the same `keys`.
+
+    Weather reaches less far than demand, so the days that have a pressure forecast are the horizon.
+    """
+    demand = demand.withColumns(hours_statistics("demand", mean_includes_max))
     horizon = coming.where(F.isnotnull("press_max")).withColumnRenamed("reading_date", "delivery_date")
-    return _complete_daily_features(horizon.join(demand, [key, "delivery_date"], "left"))
+    return _complete_daily_features(horizon.join(demand, [*keys, "delivery_date"], "left"))
 
 
 def _complete_daily_features(days: DataFrame) -> DataFrame:
@@ -129,12 +144,12 @@ def with_all_features(per_feature: DataFrame, counts: list[str]) -> DataFrame:
     return features.join(per_feature, "feature_no", "left").drop("feature_no").fillna(0, counts)
 
 
-def measure_days(demand: DataFrame, weather: DataFrame, series: DataFrame) -> DataFrame:
+def measure_days(demand: DataFrame, weather: DataFrame, series: DataFrame, peaks: int = TOP_DAYS) -> DataFrame:
     """One row per series and delivery date with hour arrays of both demands and the weather at the hours' ends.
 
     Top days are found here, as `band_centre`, while the rows are still narrow and partitioned by series.
     """
-    days = with_band_centre(with_station(demand_days(demand, DEMAND_MEASURES), series))
+    days = with_band_centre(with_station(demand_days(demand, DEMAND_MEASURES), series), peaks)
     joined = join_station_days(days, weather_by_hour_ending(weather))
     arrays = [hours_or_blank(f"{name}_hours").alias(f"{name}_hours") for name in HOURLY_MEASURES]
     return joined.select(*SERIES_DAY, "hour_mask", "band_centre", *arrays)
@@ -149,4 +164,5 @@ def hourly_training_rows(days: DataFrame) -> DataFrame:
 def hourly_scoring_rows(forecast: DataFrame, midnight_hour: int = 24) -> DataFrame:
     """Hourly features for a forecast of the six measures; legacy scoring calls midnight hour 0."""
     calendar = {"hour_ending": hour_ending("ts", midnight_hour), **calendar_features("ts")}
-    return forecast.withColumns(calendar).select("series_id", "ts", "step", *HOURLY_FEATURES)
+    others = [name for name in forecast.columns if name not in HOURLY_FEATURES]
+    return forecast.withColumns(calendar).select(*others, *HOURLY_FEATURES)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import utc_instant
+from gridcrest.session import checkpoint
 
-SALTS = 64
+ROWS_PER_SALT = 1000
 
 
 def with_station(rows: DataFrame, series: DataFrame) -> DataFrame:
@@ -39,12 +40,21 @@ def join_station_times(rows: DataFrame, station_times: DataFrame, ts: str) -> Da
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, salts: int = SALTS
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], salt_from: str, how: str = "inner"
 ) -> DataFrame:
-    """Left-join a narrow `lookup` with one row per key, spreading each key of `rows` over `salts` tasks."""
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_from), F.lit(salts)).cast("int"))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+    """Join narrow `rows` with the `details` of their `keys`, spreading a key by one salt per `ROWS_PER_SALT` rows.
+
+    Adaptive execution sizes tasks by their input, so it overlooks a key whose few bytes fan out to many wide rows.
+    Only the details of such keys are copied, and the number of tasks is fixed so that none are merged again.
+    """
+    salts = checkpoint(rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")))
+    # Rows without a key match nothing, so they may go anywhere.
+    salt = F.coalesce(F.pmod(F.xxhash64(salt_from), "n_salts"), F.xxhash64(salt_from))
+    salted = rows.join(salts, list(keys), "left").withColumn("salt", salt)
+    copies = details.join(salts, list(keys)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("n_salts").repartition(tasks, *keys, "salt") for side in (salted, copies))
+    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def join_readings(hours: DataFrame, weather: DataFrame, series: DataFrame) -> DataFrame:

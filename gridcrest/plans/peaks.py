@@ -9,7 +9,7 @@ from gridcrest.functions.clock import calendar_features
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY, known_hours
 from gridcrest.operators.clustering import cluster_shapes
 from gridcrest.operators.joins import join_salted, join_station_days, with_station
-from gridcrest.operators.peaks import daily_peaks, label_top_days, top_days, with_day_peak, with_running_threshold
+from gridcrest.operators.peaks import TOP_DAYS, daily_peaks, label_top_days, top_days, with_day_peak, with_running_threshold
 from gridcrest.operators.profiles import SERIES_DAY, daily_heat, demand_days, demand_readings
 from gridcrest.operators.zones import zone_peaks, zone_series_days
 from gridcrest.session import checkpoint, job_folder
@@ -19,9 +19,9 @@ from gridcrest.sources.tables import Table
 TEMPERATURE_BIN_DEGREES = 2
 
 
-def top_days_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_days_per_year(spark: SparkSession, data_dir: str, peaks: int = TOP_DAYS) -> DataFrame:
     """Each series' five highest-demand days of every year, with the hour of each peak."""
-    return top_days(daily_peaks(Inputs(spark, data_dir).demand)).select(
+    return top_days(daily_peaks(Inputs(spark, data_dir).demand), k=peaks).select(
         "series_id", "peak_year", "peak_rank", "delivery_date", "peak_hour", "peak_demand", "n_hours"
     )
 
@@ -79,8 +79,9 @@ def series_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("zone_demand").alias("zone_total"),
     )
     at_peak = F.get("demand_hours", F.try_element_at("peak_hours", F.col("delivery_date")) - 1)
+    days = days.withColumn("peak_year", F.year("delivery_date"))
     return (
-        join_salted(days.withColumn("peak_year", F.year("delivery_date")), peaks, ["zone_id", "peak_year"], "series_id")
+        join_salted(days, peaks, ["zone_id", "peak_year"], salt_from="series_id", how="left")
         .groupBy("zone_id", "peak_year", "series_id", "zone_total")
         .agg(
             F.count(at_peak).cast("int").alias("n_peak_hours"),
