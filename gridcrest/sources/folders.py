@@ -35,14 +35,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"Another writer has created {self.path}/{new_name}.")
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
@@ -57,11 +62,12 @@ class VersionLog:
 
     def version(self) -> int:
         """The number of the newest record, 0 before the first."""
-        version = self._seen
-        while self._folder.exists(self._name(version + 1)):
-            version += 1
-        self._seen = version
-        return version
+        while self._folder.exists(self._name(self._seen + 1)):
+            leap = 1
+            while self._folder.exists(self._name(self._seen + 2 * leap)):
+                leap *= 2
+            self._seen += leap
+        return self._seen
 
     def read(self, version: int) -> dict:
         """The record with that number; version 0 is empty."""

@@ -8,6 +8,7 @@ small record then lists the folders that make up the table. A table has one writ
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple, Self
 
@@ -21,6 +22,11 @@ from gridcrest.sources.folders import Folder, VersionLog
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}}
 _PARTITION = "part"
 
+# So many appended pieces of a partition that have been merged equally often are merged into one.
+MERGE_WIDTH = 16
+
+Collapse = Callable[[DataFrame], DataFrame]
+
 
 class _Piece(NamedTuple):
     """A folder of data files: one partition of one write."""
@@ -28,6 +34,7 @@ class _Piece(NamedTuple):
     folder: str
     partition: str | None
     batch: int | None
+    merges: int = 0
 
 
 class Table:
@@ -44,13 +51,14 @@ class Table:
         schema: str | None = None,
         partition_by: Column | None = None,
         file_format: str = "parquet",
+        order_by: str = _PARTITION,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._log = VersionLog(self._folder)
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition = None if partition_by is None else partition_by.cast("string")
-        self._format = file_format
+        self._format, self._order = file_format, order_by
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table was never written."""
@@ -64,30 +72,22 @@ class Table:
         record = self._log.read(self.version())
         if not record and self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.path}.")
-        schema = self._schema or StructType.fromJson(record["schema"])
-        paths = [
-            f"{self._folder.path}/{piece.folder}"
-            for piece in _pieces(record)
-            if (partitions is None or piece.partition in partitions) and batch in (None, piece.batch)
-        ]
-        if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
-        options = _FORMAT_OPTIONS[record["format"]]
-        return self._spark.read.load(paths, record["format"], schema, recursiveFileLookup="true", **options)
+        pieces = [piece for piece in _pieces(record) if batch in (None, piece.batch)]
+        return self._load(record, [piece for piece in pieces if partitions is None or piece.partition in partitions])
 
-    def overwrite(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Make `rows` the whole table, noting which `batch` did so."""
-        self._commit(rows, outdated=lambda piece: True, batch=batch)
+    def overwrite(self, rows: DataFrame) -> Self:
+        """Make `rows` the whole table."""
+        self._commit(rows, outdated=lambda piece: True)
         return self
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a numbered batch. Writing a number again replaces its rows, so retries never double them."""
-        self._commit(rows, outdated=lambda piece: piece.batch == batch, batch=batch)
+    def append(self, rows: DataFrame, batch: int | None, collapse: Collapse = lambda rows: rows) -> None:
+        """Add a numbered batch. Writing the newest number again replaces its rows, so retries never double them.
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Swap the given partitions for `rows`; those that get no rows disappear."""
-        if partitions:
-            self._commit(rows, outdated=lambda piece: piece.partition in partitions)
+        Earlier batches are merged through `collapse`, so the pieces grow only with the logarithm of the appends.
+        """
+        self._commit(rows, outdated=lambda piece: batch is not None and piece.batch == batch, batch=batch)
+        while due := _due_for_merging(record := self._log.read(self.version()), batch):
+            self._commit(collapse(self._load(record, due)), outdated=due.__contains__, merges=due[0].merges + 1)
 
     def keep_partitions(self, partitions: Collection[str]) -> None:
         """Take all other partitions out of the table."""
@@ -97,19 +97,19 @@ class Table:
         if kept != _pieces(record):
             self._log.commit({**record, "pieces": kept}, after=version)
 
-    def upsert(self, updates: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def upsert(self, updates: DataFrame, collapse: Collapse) -> set[str]:
         """Merge `updates` in, rewriting and returning only the partitions they touch.
 
-        `collapse` gets the stored and new rows together and reduces them to one row per key.
+        `collapse` reduces the stored and new rows to one row per key. `updates` is read twice, so store it first.
         """
-        return self._rewrite(updates, lambda stored: collapse(stored.unionByName(self._conform(updates))))
+        return self._rewrite(updates, lambda stored: collapse(stored.unionByName(self.conform(updates))))
 
     def replace_groups(self, updates: DataFrame, keys: Sequence[str]) -> set[str]:
         """Swap all stored rows of each key in `updates` for the new ones; a key lies in one partition."""
         replaced = broadcast_if_small(updates.select(*keys).distinct())
         return self._rewrite(
             updates,
-            lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(self._conform(updates)),
+            lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(self.conform(updates)),
         )
 
     def obsolete_folders(self) -> list[str]:
@@ -118,40 +118,51 @@ class Table:
         unused = {piece for record in earlier for piece in _pieces(record)} - set(_pieces(current))
         return sorted(f"{self._folder.path}/{piece.folder}" for piece in unused)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the table's declared columns and types."""
+        return rows.to(self._schema) if self._schema else rows
+
+    def _load(self, record: dict, pieces: Sequence[_Piece]) -> DataFrame:
+        schema = self._schema or StructType.fromJson(record["schema"])
+        if not pieces:
+            return self._spark.createDataFrame([], schema).limit(0)
+        paths, options = [f"{self._folder.path}/{piece.folder}" for piece in pieces], _FORMAT_OPTIONS[record["format"]]
+        return self._spark.read.load(paths, record["format"], schema, recursiveFileLookup="true", **options)
+
     def _rewrite(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         if not self.version():
-            return self._commit(combine(self._conform(updates).limit(0)), outdated=lambda piece: False)
+            return self._commit(combine(self.conform(updates).limit(0)), outdated=lambda piece: False)
         touched = {value for (value,) in updates.select(self._partition).distinct().collect()}
-        self.replace_partitions(combine(self.read(touched)), touched)
+        if touched:
+            self._commit(combine(self.read(touched)), outdated=lambda piece: piece.partition in touched)
         return touched
 
-    def _commit(self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None) -> set[str]:
+    def _commit(
+        self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None, merges: int = 0
+    ) -> set[str]:
         version = self.version()
-        rows = self._conform(rows)
-        written = self._write(rows, batch)
+        rows = self.conform(rows)
+        written = [_Piece(folder, partition, batch, merges) for folder, partition in self._write(rows)]
         kept = [piece for piece in _pieces(self._log.read(version)) if not outdated(piece)]
         record = {"format": self._format, "schema": rows.schema.jsonValue(), "pieces": kept + written}
         self._log.commit(record, after=version)
         return {piece.partition for piece in written}
 
-    def _write(self, rows: DataFrame, batch: int | None) -> list[_Piece]:
+    def _write(self, rows: DataFrame) -> list[tuple[str, str | None]]:
         folder = f"data/{uuid.uuid4().hex}"
         path, options = f"{self._folder.path}/{folder}", _FORMAT_OPTIONS[self._format]
         if self._partition is None:
             rows.write.options(**options).save(path, self._format)
-            return [_Piece(folder, None, batch)]
+            return [(folder, None)]
         arranged = self._arrange(rows.withColumn(_PARTITION, self._partition))
         arranged.write.options(**options).save(path, self._format, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.list(folder) if name.startswith(prefix)]
-        return [_Piece(f"{folder}/{name}", name.removeprefix(prefix), batch) for name in names]
+        return [(f"{folder}/{name}", name.removeprefix(prefix)) for name in names]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into evenly sized files; large partitions are split over many tasks."""
-        return rows.hint("rebalance", _PARTITION)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._schema) if self._schema else rows
+        return rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, self._order)
 
 
 class ScreenedTable(Table):
@@ -185,10 +196,11 @@ def month_partition(moment: str) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
-def whole_years(months: Collection[str]) -> tuple[set[str], set[str]]:
-    """The years that some month partitions lie in, and all month partitions of those years."""
-    years = {month[:-2] for month in months}
-    return years, {f"{year}{month:02d}" for year in years for month in range(1, 13)}
+def _due_for_merging(record: dict, newest_batch: int | None) -> list[_Piece]:
+    settled = [piece for piece in _pieces(record) if piece.batch is None or piece.batch != newest_batch]
+    sizes = Counter((piece.partition, piece.merges) for piece in settled)
+    due = [piece for piece in settled if sizes[piece.partition, piece.merges] >= MERGE_WIDTH]
+    return [piece for piece in due if piece.merges == due[0].merges]
 
 
 def _pieces(record: dict) -> list[_Piece]:

@@ -9,7 +9,7 @@ from gridcrest.functions.clock import in_years
 from gridcrest.operators.peaks import daily_peaks, label_top_days
 from gridcrest.operators.profiles import SERIES_DAY, demand_readings
 from gridcrest.session import checkpoint
-from gridcrest.sources.tables import Table
+from gridcrest.stores.incremental import RevisedTable, Touched
 
 _SERIES_YEAR = ["series_id", "year"]
 
@@ -19,31 +19,32 @@ class PeakLabelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "series_id bigint, year int, delivery_date date, peak_demand double, label int"
-        self._table = Table(spark, path, schema, F.col("year"))
+        self._table = RevisedTable(spark, path, schema, SERIES_DAY)
 
     def seed(self, history: DataFrame) -> None:
         """Label `history`, unless the store exists."""
-        if not self._table.version():
-            self._table.overwrite(label_top_days(_yearly_peaks(history)))
+        if self._table.is_new():
+            self._table.add(label_top_days(_yearly_peaks(history)))
 
     def update(self, history: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Redo from `history` the series-years that `arrivals`, its newest rows, touch.
 
-        Returns the days that are new or whose peak or label changed.
+        Writes and returns only the days that are new or whose peak or label changed.
         """
-        touched = demand_readings(arrivals).select("series_id", F.year("delivery_date").alias("year"))
-        touched = checkpoint(touched.distinct())
-        years = sorted(year for (year,) in touched.select("year").distinct().collect())
+        touched = Touched.by(demand_readings(arrivals), SERIES_DAY).whole_years(*_SERIES_YEAR)
+        years = sorted({day.year for day in touched.days})
         relevant = in_years(F.col("delivery_date"), range(years[0], years[-1] + 1)) if years else F.lit(False)
-        days = _yearly_peaks(history.where(relevant)).join(touched, _SERIES_YEAR, "left_semi")
-        before, after = self._table.read({str(year) for year in years}), checkpoint(label_top_days(days))
-        self._table.replace_groups(after, _SERIES_YEAR)
-        return (
-            _as_state(after, "new")
-            .join(_as_state(before, "old"), list(SERIES_DAY), "left")
+        hours = touched.select(history.where(relevant).withColumn("year", F.year("delivery_date")))
+        changes = checkpoint(
+            _as_state(label_top_days(_yearly_peaks(hours)), "new")
+            .join(_as_state(self._table.read(touched), "old"), list(SERIES_DAY), "left")
             .where("NOT (old_peak <=> new_peak AND old_label <=> new_label)")
             .select(*SERIES_DAY, "old_peak", "new_peak", "old_label", "new_label")
         )
+        if not changes.isEmpty():
+            current = changes.withColumnsRenamed({"new_peak": "peak_demand", "new_label": "label"})
+            self._table.add(current.withColumn("year", F.year("delivery_date")))
+        return changes
 
     def read(self) -> DataFrame:
         return self._table.read().drop("year")

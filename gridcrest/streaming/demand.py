@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import add_hours
+from gridcrest.functions.clock import add_hours, wall_time
 from gridcrest.functions.hour_arrays import hour_mask
 from gridcrest.operators.peaks import top_days, with_day_peak
 from gridcrest.operators.profiles import SERIES_DAY, demand_readings
@@ -16,12 +18,14 @@ from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, stream_landed_files
 from gridcrest.sources.schemas import DEMAND_FILES, DEMAND_HISTORY
-from gridcrest.sources.tables import ScreenedTable, month_partition, whole_years
+from gridcrest.sources.tables import ScreenedTable
+from gridcrest.stores.incremental import IncrementalTable, RevisedTable, Touched
 from gridcrest.streaming.feeds import Arrivals, MicroBatchJob, replay
 
 # A day's rows are due the next morning; those loaded this long after its start are late.
 LATE_AFTER_HOURS = 48
 
+_SERIES_YEAR = ("series_id", "peak_year")
 _DAY_VERSION = "series_id bigint, delivery_date date, loaded_at timestamp_ntz, demand_hours array<double>"
 
 
@@ -54,11 +58,11 @@ class CurrentDemand(MicroBatchJob):
             "series_id bigint, delivery_date date, hour_ending int, market_demand double, demand double, "
             "loaded_at timestamp_ntz, first_loaded_at timestamp_ntz"
         )
-        self._hours = self.table("current_demand", schema, month_partition("delivery_date"))
+        collapse = partial(collapse_demand, time="loaded_at", lowest=["first_loaded_at"])
+        self._hours = IncrementalTable(spark, f"{folder}/current_demand", schema, collapse)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = demand_readings(batch).withColumn("first_loaded_at", F.col("loaded_at"))
-        self._hours.upsert(versions, lambda rows: collapse_demand(rows, "loaded_at", lowest=["first_loaded_at"]))
+        self._hours.add(demand_readings(batch).withColumn("first_loaded_at", F.col("loaded_at")), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -73,20 +77,21 @@ class DailyDemand(MicroBatchJob):
             "series_id bigint, delivery_date date, n_readings bigint, n_late bigint, "
             "demand_max double, demand_mean double, demand_min double"
         )
-        self._readings = self.table("readings", DEMAND_HISTORY, month_partition("delivery_date"))
-        self._days = self.table("daily_demand", schema, month_partition("delivery_date"))
+        self._readings = IncrementalTable(spark, f"{folder}/readings", DEMAND_HISTORY, lambda rows: rows.distinct())
+        self._days = RevisedTable(spark, f"{folder}/daily_demand", schema, SERIES_DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._readings.upsert(demand_readings(batch), lambda rows: rows.distinct())
+        readings = demand_readings(batch)
+        self._readings.add(readings, batch_id)
         deadline = add_hours(F.col("delivery_date").cast("timestamp_ntz"), F.lit(LATE_AFTER_HOURS))
-        days = self._readings.read(months).groupBy(*SERIES_DAY).agg(
+        days = self._readings.read(Touched.by(readings, SERIES_DAY)).groupBy(*SERIES_DAY).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("loaded_at") >= deadline).alias("n_late"),
             F.max("demand").alias("demand_max"),
             F.avg("demand").alias("demand_mean"),
             F.min("demand").alias("demand_min"),
         )
-        self._days.replace_partitions(days, months)
+        self._days.add(days, batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -97,17 +102,18 @@ class TopDays(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        rank = "peak_year int, peak_rank int"
-        peak = "delivery_date date, peak_hour int, peak_demand double"
-        self._versions = self.table("day_versions", _DAY_VERSION, month_partition("delivery_date"))
-        self._peaks = self.table("daily_peaks", f"series_id bigint, {peak}", month_partition("delivery_date"))
-        self._top = self.table("top_days", f"series_id bigint, {rank}, {peak}", F.col("peak_year"))
+        year, peak = "series_id bigint, peak_year int", "delivery_date date, peak_hour int, peak_demand double"
+        self._versions = IncrementalTable(spark, f"{folder}/day_versions", _DAY_VERSION, collapse_day_versions)
+        self._peaks = RevisedTable(spark, f"{folder}/daily_peaks", f"{year}, {peak}", SERIES_DAY)
+        self._top = RevisedTable(spark, f"{folder}/top_days", f"{year}, peak_rank int, {peak}", _SERIES_YEAR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._versions.upsert(checkpoint(day_versions(batch, ["series_id"])), collapse_day_versions)
-        self._peaks.replace_partitions(with_day_peak(current_days(self._versions.read(months), ["series_id"])), months)
-        years, all_their_months = whole_years(months)
-        self._top.replace_partitions(top_days(self._peaks.read(all_their_months)), years)
+        versions = checkpoint(day_versions(batch, ["series_id"]))
+        self._versions.add(versions, batch_id)
+        touched = Touched.by(versions, SERIES_DAY)
+        peaks = with_day_peak(current_days(self._versions.read(touched), ["series_id"]))
+        self._peaks.add(peaks.withColumn("peak_year", F.year("delivery_date")), batch_id)
+        self._top.add(top_days(self._peaks.read(touched.whole_years(*_SERIES_YEAR))), batch_id)
 
     def result(self) -> DataFrame:
         return self._top.read()
@@ -119,12 +125,16 @@ class ZoneLoad(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "zone_id bigint, delivery_date date, ts timestamp_ntz, zone_demand double, n_series bigint"
-        self._versions = self.table("day_versions", f"zone_id bigint, {_DAY_VERSION}", month_partition("delivery_date"))
-        self._loads = self.table("zone_load", schema, month_partition("delivery_date"))
+        version = f"zone_id bigint, {_DAY_VERSION}"
+        self._versions = IncrementalTable(spark, f"{folder}/day_versions", version, collapse_day_versions)
+        self._loads = RevisedTable(spark, f"{folder}/zone_load", schema, ["zone_id", "ts"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._versions.upsert(checkpoint(day_versions(batch, ZONE_SERIES)), collapse_day_versions)
-        self._loads.replace_partitions(zone_hours(current_days(self._versions.read(months), ZONE_SERIES)), months)
+        versions = checkpoint(day_versions(batch, ZONE_SERIES))
+        self._versions.add(versions, batch_id)
+        days = current_days(self._versions.read(Touched.by(versions, ["zone_id", "delivery_date"])), ZONE_SERIES)
+        hours = Touched.by(demand_readings(batch), ["zone_id", "delivery_date", "hour_ending"])
+        self._loads.add(hours.select(zone_hours(days)), batch_id)
 
     def result(self) -> DataFrame:
         return self._loads.read().drop("delivery_date")
@@ -135,7 +145,8 @@ def stream_demand_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Inputs(spark, data_dir).demand_files
     loader = DemandFileLoader(spark, job_folder(spark, "stream_demand_files"))
     landing = f"{loader.folder}/landing"
-    for period in Arrivals.of("fetched_at", files).periods():
+    is_early = F.col("fetched_at") < wall_time(Arrivals.of("fetched_at", files).starts(2)[1])
+    for period in (is_early, ~is_early):
         land_files(files.where(period), landing)
         loader.catch_up(stream_landed_files(spark, landing, DEMAND_FILES))
     return loader.result()

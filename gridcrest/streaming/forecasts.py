@@ -11,12 +11,15 @@ from gridcrest.operators.profiles import FORECAST_WEATHER, SERIES_HOUR, forecast
 from gridcrest.session import checkpoint, job_folder, spread
 from gridcrest.sources.forecast_xml import forecast_entries, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
-from gridcrest.sources.tables import accepted, month_partition
+from gridcrest.sources.tables import accepted
 from gridcrest.sources.weather_json import parse_weather_responses
+from gridcrest.stores.incremental import IncrementalTable, RevisedTable, Touched
 from gridcrest.streaming.feeds import MicroBatchJob, replay
 
 ALERT_DAYS = 6
 
+_STATION_HOUR = ("station_id", "day", "ts_utc")
+
 
 class LatestDemandForecast(MicroBatchJob):
     """Keeps the newest forecast of every hour; where a newer document lacks an hour, the older value stays."""
@@ -27,13 +30,13 @@ class LatestDemandForecast(MicroBatchJob):
             "series_id bigint, delivery_date date, hour_ending int, demand double, "
             "issue_date date, document_id bigint, fetched_at timestamp_ntz, entry_no int"
         )
-        self._hours = self.table("latest_demand_forecast", schema, month_partition("delivery_date"))
+        self._hours = IncrementalTable(spark, f"{folder}/latest_demand_forecast", schema, _collapse_entries)
         self.quarantine = self.table("quarantine", "document_id bigint, entry_no int, reason string, raw_text string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entries = forecast_entries(checkpoint(parse_forecast_documents(spread(batch, "document_id"))))
         self.quarantine.append(entries.where(F.isnotnull("reason")), batch_id)
-        self._hours.upsert(accepted(entries), _collapse_entries)
+        self._hours.add(accepted(entries), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read().drop("fetched_at", "entry_no")
@@ -49,22 +52,28 @@ class LatestWeatherForecast(MicroBatchJob):
         super().__init__(spark, folder)
         hour = (
             "station_id bigint, ts_utc timestamp_ntz, response_id bigint, step int, "
-            "temperature double, humidity double, pressure double"
+            "temperature double, humidity double, pressure double, day date"
+        )
+        self._all = IncrementalTable(
+            spark, f"{folder}/response_hours", f"{hour}, fetched_at timestamp_ntz", _without_repeated_hours, "day"
+        )
+        self._latest = RevisedTable(
+            spark, f"{folder}/latest_weather_forecast", f"{hour}, n_responses bigint", _STATION_HOUR, "day"
         )
-        self._all = self.table("response_hours", f"{hour}, fetched_at timestamp_ntz", month_partition("ts_utc"))
-        self._latest = self.table("latest_weather_forecast", f"{hour}, n_responses bigint", month_partition("ts_utc"))
         self.quarantine = self.table("quarantine", "response_id bigint, station_id bigint, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = checkpoint(parse_weather_responses(batch, "forecast"))
         self.quarantine.append(parsed.where(F.isnotnull("reason")), batch_id)
-        months = self._all.upsert(hourly_weather(parsed), lambda rows: rows.dropDuplicates(["response_id", "step"]))
+        arrived = checkpoint(hourly_weather(parsed).withColumn("day", F.to_date("ts_utc")))
+        self._all.add(arrived, batch_id)
         winner = F.max(F.struct(*RESPONSE_RECENCY, "step", *FORECAST_WEATHER.values())).alias("winner")
-        hours = self._all.read(months).groupBy("station_id", "ts_utc").agg(winner, F.count("*").alias("n_responses"))
-        self._latest.replace_partitions(hours.select("*", "winner.*"), months)
+        rivals = self._all.read(Touched.by(arrived, _STATION_HOUR, "day"))
+        hours = rivals.groupBy(*_STATION_HOUR).agg(winner, F.count("*").alias("n_responses"))
+        self._latest.add(hours.select("*", "winner.*"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._latest.read()
+        return self._latest.read().drop("day")
 
 
 class PeakAlerts(MicroBatchJob):
@@ -112,3 +121,7 @@ def stream_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _collapse_entries(entries: DataFrame) -> DataFrame:
     precedence = F.struct(*DOCUMENT_RECENCY, (-F.col("entry_no")).alias("earliness"), "entry_no", "demand")
     return entries.groupBy(*SERIES_HOUR).agg(F.max(precedence).alias("winner")).select(*SERIES_HOUR, "winner.*")
+
+
+def _without_repeated_hours(hours: DataFrame) -> DataFrame:
+    return hours.dropDuplicates(["response_id", "step"])

@@ -16,27 +16,24 @@ OUTAGE_HOURS = 3
 
 
 class StationRuns(MicroBatchJob):
-    """Keeps each station's runs. They merge like readings, so they are the only state, and a late row can join two."""
+    """Keeps each station's runs. They merge like readings, so each batch adds its own, and a late row can join two."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         run = "station_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_readings bigint"
-        self._runs = self.table("station_runs", f"{run}, outage_minutes bigint")
+        self._runs = self.table("station_runs", run)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._runs.holds_batch(batch_id):
-            return
         # Readings in the same three-hour slot always share a run, which leaves eight rows a day to sort.
         slots = (
             batch.dropna(subset=["ts", "temperature"])
             .groupBy("station_id", F.to_date("ts"), F.floor(F.hour("ts") / OUTAGE_HOURS))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_readings"))
         )
-        known = self._runs.read().drop("outage_minutes")
-        self._runs.overwrite(_join_runs(known.union(slots.select(*known.columns))), batch_id)
+        self._runs.append(_join_runs(slots), batch_id, _join_runs)
 
     def result(self) -> DataFrame:
-        return self._runs.read()
+        return _join_runs(self._runs.read())
 
 
 def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from gridcrest.operators.profiles import dated_hours
 from gridcrest.session import job_folder, session_settings
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
-from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed
+from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed, StagedFeed
 
 # A demand row and a reading match only if they were loaded within this many hours of each other.
 MATCH_HOURS = 72
@@ -23,8 +23,11 @@ HOLD_HOURS = MATCH_HOURS + 1
 # How far out of load order a feed may be.
 DISORDER_HOURS = 1
 SERIES_PER_SHARD = 1000
+# Each state partition writes four files per batch, and holds a few days of this many series.
+SERIES_PER_STATE_PARTITION = 1000
+MIN_STATE_PARTITIONS = 8
 # A whole batch is held as state until the next one, so a replay is cut into deliveries of about this size.
-REPLAY_ROWS_PER_CORE = 250_000
+REPLAY_ROWS_PER_STATE_PARTITION = 250_000
 
 JOINED_ROWS = (
     "series_id bigint, ts timestamp_ntz, demand double, demand_loaded_at timestamp_ntz, "
@@ -48,16 +51,17 @@ class DemandWeatherJoin:
         self._routes = Table(self._spark, f"{folder}/series_routes")
         if not self._routes.version():
             self._assign_shards(series, series_per_shard)
+        self.state_partitions = max(MIN_STATE_PARTITIONS, self._routes.read().count() // SERIES_PER_STATE_PARTITION)
 
     def start(
         self, demand: DataFrame, weather: DataFrame, state_partitions: int | None = None, **trigger: object
     ) -> StreamingQuery:
         """Start from the saved progress; `trigger` is passed to Spark.
 
-        The first start fixes `state_partitions`. Each writes four files per batch, so there is one per core by default.
+        The first start fixes `state_partitions`, by default from the number of series; pass more to allow for growth.
         """
         writer = self._joined(demand, weather).writeStream.option("checkpointLocation", f"{self._folder}/progress")
-        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
+        partitions = state_partitions or self.state_partitions
         with session_settings(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start(f"{self._folder}/joined", "parquet")
 
@@ -76,7 +80,7 @@ class DemandWeatherJoin:
         """Series without a station can't match, so each gets a shard of its own."""
         needed = F.ceil(F.count("*") / series_per_shard).cast("int").alias("n_shards")
         self._shards.overwrite(series.dropna(subset="station_id").groupBy("station_id").agg(needed))
-        routes = join_salted(series, self._shards.read(), ["station_id"], salt_from="series_id")
+        routes = join_salted(series, self._shards.read(), ["station_id"], salt_from="series_id", how="left")
         shard = F.coalesce(F.pmod(F.hash("series_id"), "n_shards"), F.hash("series_id"))
         self._routes.overwrite(routes.select("series_id", "station_id", shard.alias("shard")))
 
@@ -120,15 +124,15 @@ def stream_demand_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay demand and weather as two streams, pairing rows of the same station and hour loaded within 72 hours."""
     data, folder = Inputs(spark, data_dir), job_folder(spark, "stream_demand_weather_join")
     readings = data.weather.select("station_id", "ts", "temperature", "humidity", "loaded_at")
-    demand = Feed(spark, f"{folder}/demand_feed", data.demand.schema)
-    weather = Feed(spark, f"{folder}/weather_feed", readings.schema)
-    join = DemandWeatherJoin(data.series, folder)
-    loads = Arrivals.of("loaded_at", data.demand, readings)
-    deliveries = REPLAY_DELIVERIES + loads.rows // (REPLAY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
-    for number, period in enumerate(loads.periods(deliveries), start=1):
-        demand.deliver(data.demand.where(period))
-        weather.deliver(readings.where(period))
-        if number == deliveries:
+    join, loads = DemandWeatherJoin(data.series, folder), Arrivals.of("loaded_at", data.demand, readings)
+    deliveries = REPLAY_DELIVERIES + loads.rows // (REPLAY_ROWS_PER_STATE_PARTITION * join.state_partitions)
+    instants = loads.starts(deliveries)[1:]
+    demand = StagedFeed(data.demand, "loaded_at", instants, f"{folder}/demand")
+    weather = StagedFeed(readings, "loaded_at", instants, f"{folder}/weather")
+    for period in range(deliveries):
+        demand.release(period)
+        weather.release(period)
+        if period == len(instants):
             join.declare_complete(loads.last + dt.timedelta(hours=HOLD_HOURS + DISORDER_HOURS + 1))
         join.catch_up(demand.stream(), weather.stream())
     return join.result()

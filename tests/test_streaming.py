@@ -1,7 +1,9 @@
 """Streams reach the same result whatever the order of their rows, and survive failures."""
 
 import datetime as dt
+import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,16 +11,46 @@ from pyspark.sql import functions as F
 from gridcrest import streaming
 from gridcrest.operators.classifier import BoostingSettings
 from gridcrest.sources.inputs import Inputs
+from gridcrest.stores.labels import PeakLabelStore
 from gridcrest.streaming import results_sql
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand, DemandFileLoader, TopDays, ZoneLoad
-from gridcrest.streaming.feeds import Arrivals, Feed
+from gridcrest.streaming.feeds import Feed, StagedFeed
 from gridcrest.streaming.forecasts import LatestDemandForecast, LatestWeatherForecast
 from gridcrest.streaming.outages import StationRuns
 from gridcrest.streaming.weather_join import DemandWeatherJoin
-from tests.comparison import assert_consistent_predictions, assert_matches
-from tests.samples import at, demand_row
+from tests.comparison import assert_consistent_predictions, assert_matches, run_sql
+from tests.samples import MORNING, at, demand_row, forecast_block, forecast_body, weather_sample
 
 SMALL = BoostingSettings(trees=2)
+# Top days are rewritten five at a time, and a weather forecast is 120 hours in each of two tables.
+ROWS_WRITTEN_FOR_ONE = {
+    DemandFileLoader: 1,
+    CurrentDemand: 1,
+    DailyDemand: 2,
+    TopDays: 7,
+    ZoneLoad: 2,
+    StationRuns: 1,
+    LatestDemandForecast: 1,
+    LatestWeatherForecast: 240,
+}
+
+
+@pytest.fixture
+def one_row(spark, make_tables):
+    day, about = dt.date(2025, 7, 2), {"series_id": 1, "station_id": 1, "fetched_at": MORNING}
+    document, response = forecast_body([forecast_block(day, [(1, 5)])]), json.dumps({"list": [weather_sample(MORNING)]})
+    data_dir = make_tables(
+        demand_history=[demand_row(1, day, 17, 9999.0)],
+        weather_history=[{**about, "ts": MORNING, "temperature": 1.0, "loaded_at": MORNING}],
+        demand_files=[{**about, "file_id": 99, "report_year": 2025, "file_name": "a", "body": f"\n\n\n\n{day},1,2,3"}],
+        forecast_documents=[{**about, "document_id": 99, "issue_date": day, "body": document}],
+        weather_responses=[{**about, "response_id": 99, "kind": "forecast", "body": response}],
+    )
+    return Inputs(spark, data_dir)
+
+
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
 @pytest.mark.parametrize(
@@ -35,12 +67,45 @@ SMALL = BoostingSettings(trees=2)
     ],
     ids=["files", "current", "daily", "top", "zones", "runs", "demand_forecast", "weather_forecast"],
 )
-def test_shuffled_and_repeated_batches_change_nothing(spark, messy_dir, tmp_path, job_type, source, sql):
-    rows = getattr(Inputs(spark, messy_dir), source).withColumn("batch", F.floor(F.rand(5) * 2)).checkpoint()
-    for batch_id in (0, 1, 1):
-        job_type(spark, str(tmp_path)).process(rows.where(F.col("batch") == batch_id).drop("batch"), batch_id)
+def test_shuffled_repeated_and_merged_batches_change_nothing_and_one_row_costs_few(
+    spark, messy_dir, one_row, tmp_path, monkeypatch, job_type, source, sql
+):
+    rows = getattr(Inputs(spark, messy_dir), source).withColumn("batch", F.floor(F.rand(5) * 3)).checkpoint()
+    with monkeypatch.context() as patch:
+        patch.setattr("gridcrest.sources.tables.MERGE_WIDTH", 2)
+        for batch_id in (0, 1, 2, 2):
+            job_type(spark, str(tmp_path)).process(rows.where(F.col("batch") == batch_id).drop("batch"), batch_id)
     assert_matches(job_type(spark, str(tmp_path)).result(), sql, messy_dir)
 
+    before = rows_written(tmp_path)
+    job_type(spark, str(tmp_path)).process(getattr(one_row, source), 3)
+    assert rows_written(tmp_path) - before == ROWS_WRITTEN_FOR_ONE[job_type]
+
+
+def test_one_new_peak_rewrites_its_own_day_and_the_one_it_displaces(spark, messy_dir, one_row, tmp_path):
+    history, store = Inputs(spark, messy_dir).demand, PeakLabelStore(spark, str(tmp_path))
+    store.seed(history)
+    before = rows_written(tmp_path)
+    assert store.update(history.union(one_row.demand), one_row.demand).count() == 2
+    assert rows_written(tmp_path) - before == 2
+
+
+def test_a_replay_reads_its_table_once_however_many_periods_it_has(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(60).selectExpr("id", "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-03-08') AS loaded_at")
+    instants = [at(dt.date(2025, 3, 8), hours) for hours in range(10, 60, 10)]
+    feed = StagedFeed(rows.mapInArrow(counted, rows.schema), "loaded_at", instants, str(tmp_path))
+    assert [feed.release(period) for period in range(7)] == [True] * 6 + [False]
+    released = [sorted(pq.read_table(tmp_path / "feed" / str(period))["id"].to_pylist()) for period in range(6)]
+    assert released == [list(range(first, first + 10)) for first in range(0, 60, 10)]
+    assert scanned.value == 60
+
 
 def test_a_crash_between_writing_and_saving_progress_doubles_nothing(spark, messy_dir, tmp_path):
     class CrashingRuns(StationRuns):
@@ -50,7 +115,7 @@ def test_a_crash_between_writing_and_saving_progress_doubles_nothing(spark, mess
 
     weather = Inputs(spark, messy_dir).weather
     feed = Feed(spark, str(tmp_path / "feed"), weather.schema)
-    earlier, later = Arrivals.of("loaded_at", weather).periods()
+    earlier, later = "loaded_at < '2025-01-03'", "loaded_at >= '2025-01-03'"
     feed.deliver(weather.where(later))
     with pytest.raises(StreamingQueryException):
         CrashingRuns(spark, str(tmp_path)).catch_up(feed.stream())
@@ -96,7 +161,7 @@ def test_live_scoring_uses_the_weather_known_at_each_download(spark, messy_dir):
     assert_consistent_predictions(outlook.toPandas())
 
 
-def test_live_scoring_switches_to_each_retrained_model(spark, medium_dir):
+def test_a_running_job_meets_new_weather_and_the_newest_model_of_each_download(spark, medium_dir):
     outlook = streaming.stream_retrain_outlook(spark, medium_dir, SMALL)
     assert_matches(outlook, results_sql.LIVE_OUTLOOK_INPUTS_SQL, medium_dir)
     predictions = outlook.toPandas()
@@ -104,3 +169,10 @@ def test_live_scoring_switches_to_each_retrained_model(spark, medium_dir):
     learned_from = predictions.groupby("model_version").training_rows.max()
     assert list(learned_from.index) == [1, 2] and learned_from[1] < learned_from[2]
     assert predictions.groupby("document_id").model_version.nunique().max() == 1
+
+    fetches = run_sql("SELECT document_id, fetched_at FROM forecast_documents", medium_dir).to_pandas()
+    loads = run_sql("SELECT loaded_at FROM demand_history UNION SELECT loaded_at FROM weather_history", medium_dir)
+    loads, first, last = loads.to_pandas().loaded_at, fetches.fetched_at.min(), fetches.fetched_at.max()
+    for row in predictions.merge(fetches).itertuples():
+        retrained_at = max(moment for moment in (first, first + (last - first) / 2) if moment <= row.fetched_at)
+        assert row.loaded_until == loads[loads < retrained_at].max()
