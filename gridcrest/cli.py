@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from gridcrest import plans, streaming
 from gridcrest.session import build_session
@@ -17,6 +18,16 @@ _JOB_OPTIONS = {
     "as_of": (dt.date.fromisoformat, "the day to run for, as yyyy-mm-dd"),
     "since": (dt.datetime.fromisoformat, "UTC time of the previous update"),
     "coverage": (float, "share of outcomes that the bounds should hold"),
+    "area": (str, "the XML element that holds the demand forecast of the whole region"),
+    "peaks": (int, "how many days of a year count as its peaks"),
+    "training_years": (int, "how many calendar years to learn from, the current one included"),
+    "run_days": (int, "for how many days up to --as-of to run"),
+}
+# Fields of the parameter `settings`.
+_MODEL_OPTIONS = {
+    "trees": (int, "number of boosted trees"),
+    "depth": (int, "depth of each tree"),
+    "learning_rate": (float, "weight of each tree after the first"),
 }
 
 
@@ -33,17 +44,22 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--data", required=True, help="folder with the input tables")
             command.add_argument("--save", help="write the whole result as a table here instead of previewing it")
             command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-            for parameter in inspect.signature(job).parameters.values():
-                if parameter.name in _JOB_OPTIONS:
-                    convert, text = _JOB_OPTIONS[parameter.name]
-                    option = "--" + parameter.name.replace("_", "-")
-                    command.add_argument(option, type=convert, default=parameter.default, help=text)
+            defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+            if "settings" in defaults:
+                command.set_defaults(settings=defaults["settings"])
+                defaults |= vars(defaults["settings"])
+            for option, (convert, text) in (_JOB_OPTIONS | _MODEL_OPTIONS).items():
+                if option in defaults:
+                    flag = "--" + option.replace("_", "-")
+                    command.add_argument(flag, type=convert, default=defaults[option], help=text)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    if "settings" in arguments:
+        options["settings"] = replace(arguments.settings, **{name: getattr(arguments, name) for name in _MODEL_OPTIONS})
     spark = build_session(arguments.master)
     result = arguments.job(spark, arguments.data, **options)
     if arguments.save:

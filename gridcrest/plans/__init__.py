@@ -1,5 +1,6 @@
 """Batch jobs. Each takes `(spark, data_dir)` and returns a DataFrame; those that write also take `output_dir`."""
 
+from gridcrest.plans.backtests import hourly_outlook_backtest, outlook_forecast_backtest
 from gridcrest.plans.baselines import (
     auc_summary,
     hourly_roc_auc,
@@ -9,6 +10,12 @@ from gridcrest.plans.baselines import (
     roc_curve,
     roc_on_grid,
 )
+from gridcrest.plans.download_runs import (
+    daily_run_from_downloads,
+    first_run_from_downloads,
+    hourly_run_from_downloads,
+    validation_from_downloads,
+)
 from gridcrest.plans.feature_sets import (
     class_balance,
     daily_scoring_set,
@@ -21,6 +28,7 @@ from gridcrest.plans.feature_sets import (
     stratified_folds,
 )
 from gridcrest.plans.forecast_review import (
+    area_forecast_peaks,
     demand_forecast_accuracy,
     forecast_as_of_day_before,
     forecast_horizon_hours,
@@ -47,13 +55,13 @@ from gridcrest.plans.ingest import (
 )
 from gridcrest.plans.maintenance import (
     archive_forecast_issues,
+    load_new_files,
     merge_demand_downloads,
     merge_weather_downloads,
     refresh_demand_history,
     resume_file_load,
     update_peak_labels,
 )
-from gridcrest.plans.morning_run import daily_run_from_downloads
 from gridcrest.plans.outlook import (
     daily_peak_outlook,
     daily_peak_outlook_legacy,
@@ -114,6 +122,7 @@ __all__ = [
     "approx_load_duration",
     "approx_reported_hours",
     "archive_forecast_issues",
+    "area_forecast_peaks",
     "auc_summary",
     "audit_forecast_documents",
     "class_balance",
@@ -133,6 +142,7 @@ __all__ = [
     "demand_gaps",
     "demand_year_coverage",
     "feature_importance",
+    "first_run_from_downloads",
     "fit_daily_classifier",
     "forecast_as_of_day_before",
     "forecast_day_profiles",
@@ -142,9 +152,11 @@ __all__ = [
     "forward_year_backtest",
     "history_year_bounds",
     "hourly_feature_importance",
+    "hourly_outlook_backtest",
     "hourly_peak_outlook",
     "hourly_peak_outlook_legacy",
     "hourly_roc_auc",
+    "hourly_run_from_downloads",
     "hourly_training_set",
     "hourly_training_set_legacy",
     "hourly_validation_report",
@@ -155,6 +167,7 @@ __all__ = [
     "linear_trends",
     "load_demand_files",
     "load_demand_forecast",
+    "load_new_files",
     "load_service_history",
     "load_shape_clusters",
     "load_weather_files",
@@ -162,6 +175,7 @@ __all__ = [
     "mean_roc_band",
     "merge_demand_downloads",
     "merge_weather_downloads",
+    "outlook_forecast_backtest",
     "peak_band_anchors",
     "peak_call_backtest",
     "peak_timing",
@@ -186,6 +200,7 @@ __all__ = [
     "tune_daily_classifier",
     "unpivot_series",
     "update_peak_labels",
+    "validation_from_downloads",
     "weather_clock_check",
     "weather_day_profiles",
     "weather_file_headers",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridcrest.functions.clock import hour_ending
 from gridcrest.operators.features import daily_scoring_rows, daily_training_rows, hourly_training_rows, measure_days
 from gridcrest.operators.peaks import (
+    TOP_DAYS,
     band_size,
     daily_peaks,
     label_top_days,
@@ -23,15 +24,15 @@ from gridcrest.operators.peaks import (
 from gridcrest.operators.profiles import SERIES_DAY, demand_days, reported_hours
 from gridcrest.operators.roc import assign_folds
 from gridcrest.session import checkpoint
-from gridcrest.sources.forecast_xml import parse_forecast_documents
+from gridcrest.sources.forecast_xml import WHOLE_AREA, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.weather_json import parse_weather_responses
 
 
-def daily_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_training_set(spark: SparkSession, data_dir: str, peaks: int = TOP_DAYS) -> DataFrame:
     """111 demand, calendar and weather features per series and day, labelled 1 on each year's five top days."""
     data = Inputs(spark, data_dir)
-    return daily_training_rows(data.demand, data.weather, data.series)
+    return daily_training_rows(data.demand, data.weather, data.series, peaks=peaks)
 
 
 def daily_training_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,10 @@ def daily_training_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_training_rows(data.demand, data.weather, data.series, mean_includes_max=True)
 
 
-def daily_scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_scoring_set(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """The 111 daily features of each series' coming days, from the newest demand and weather forecasts."""
     data = Inputs(spark, data_dir)
-    return daily_scoring_rows(*parsed_forecasts(data), data.series, data.stations)
+    return daily_scoring_rows(*parsed_forecasts(data, area), data.series, data.stations)
 
 
 def daily_scoring_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,10 @@ def daily_scoring_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_scoring_rows(*parsed_forecasts(data), data.series, None, roll_hour_24=True, mean_includes_max=True)
 
 
-def hourly_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_training_set(spark: SparkSession, data_dir: str, peaks: int = TOP_DAYS) -> DataFrame:
     """Ten features per series and hour, labelled 1 within three hours of each top day's peak."""
     data = Inputs(spark, data_dir)
-    return hourly_training_rows(measure_days(data.demand, data.weather, data.series))
+    return hourly_training_rows(measure_days(data.demand, data.weather, data.series, peaks))
 
 
 def hourly_training_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(days, "delivery_date").select(*SERIES_DAY, "label", "fold")
 
 
-def parsed_forecasts(data: Inputs) -> tuple[DataFrame, DataFrame]:
+def parsed_forecasts(data: Inputs, area: str = WHOLE_AREA) -> tuple[DataFrame, DataFrame]:
     """The parsed demand documents and the parsed weather forecasts."""
-    documents = parse_forecast_documents(data.forecast_documents)
+    documents = parse_forecast_documents(data.forecast_documents, area)
     return documents, parse_weather_responses(data.weather_responses, "forecast")
 
 

@@ -33,9 +33,10 @@ from gridcrest.operators.profiles import (
     unpivot_hours,
 )
 from gridcrest.plans.feature_sets import parsed_forecasts
-from gridcrest.session import checkpoint
-from gridcrest.sources.forecast_xml import good_entries
+from gridcrest.session import checkpoint, job_folder
+from gridcrest.sources.forecast_xml import WHOLE_AREA, forecast_entries, good_entries, parse_forecast_areas
 from gridcrest.sources.inputs import Inputs
+from gridcrest.sources.tables import ScreenedTable
 from gridcrest.sources.weather_json import parse_weather_responses
 
 
@@ -51,7 +52,7 @@ def forecast_horizon_max(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("station_id", "response_id")
         .agg(*(F.max(name).alias(f"{prefix}_max") for prefix, name in FORECAST_WEATHER.items()))
     )
-    with_weather = join_salted(data.series, weather, ["station_id"], salt_from="series_id")
+    with_weather = join_salted(data.series, weather, ["station_id"], salt_from="series_id", how="left")
     return with_weather.join(demand, "series_id", "left").select(
         "series_id", "document_id", "response_id", "demand_max", *(f"{prefix}_max" for prefix in FORECAST_WEATHER)
     )
@@ -73,15 +74,42 @@ def forecast_horizon_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(data.series, "series_id", "left_semi")
     )
+    station_hours = hourly_weather(current_responses(responses), data.stations)
     weather = (
-        hourly_weather(current_responses(responses), data.stations)
-        .join(data.series, "station_id")
+        join_salted(data.series, station_hours, ["station_id"], salt_from="series_id")
         .withColumnRenamed("ts_local", "ts")
         .unpivot(["series_id", "step", "ts"], list(FORECAST_WEATHER.values()), "metric", "value")
     )
     return demand.unionByName(weather)
 
 
+def area_forecast_peaks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, area: str = WHOLE_AREA
+) -> DataFrame:
+    """Each area's forecast peak per document and day, and its load in the hour in which the main `area` peaks.
+
+    Writes `area_entries`, which also holds the bad entries and unreadable documents with a reason.
+    """
+    folder = job_folder(spark, "area_forecast_peaks", output_dir)
+    parsed = forecast_entries(parse_forecast_areas(Inputs(spark, data_dir).forecast_documents))
+    entries = ScreenedTable(spark, f"{folder}/area_entries").overwrite(parsed).accepted()
+    in_order = "shiftleft(bigint(block_no), 32) + entry_no"
+    days = with_day_peak(forecast_days(entries, ["document_id", "area", "series_id", "issue_date"], in_order))
+    same_day = Window.partitionBy("document_id", "delivery_date")
+    main_hour = F.max(F.when(F.col("area") == area, F.col("peak_hour"))).over(same_day)
+    return days.select(
+        "document_id",
+        "area",
+        "delivery_date",
+        "series_id",
+        "issue_date",
+        F.bit_count("hour_mask").alias("n_hours"),
+        "peak_demand",
+        "peak_hour",
+        F.get("demand_hours", main_hour - 1).alias("demand_at_main_peak"),
+    )
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's forecast peak and its hour moved from one archived issue to the next."""
     by_issue = Window.partitionBy(*SERIES_DAY).orderBy("issue_date")

@@ -12,7 +12,7 @@ from gridcrest.operators.forecasts import hourly_weather
 from gridcrest.operators.profiles import FORECAST_WEATHER
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
-from gridcrest.sources.forecast_xml import FORECAST_ENTRIES, forecast_entries, parse_forecast_documents
+from gridcrest.sources.forecast_xml import FORECAST_ENTRIES, WHOLE_AREA, forecast_entries, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, read_landed_files
 from gridcrest.sources.tables import ScreenedTable, Table
@@ -23,14 +23,6 @@ from gridcrest.stores.archive import archive_name
 SERVICE_HISTORY_YEARS = 4
 
 
-def recent_demand_files(data: Inputs, as_of: dt.date) -> DataFrame:
-    return data.demand_files.where(F.col("report_year").isin(*recent_years(as_of)))
-
-
-def recent_weather_files(data: Inputs, as_of: dt.date) -> DataFrame:
-    return data.weather_files.where(in_years(F.col("report_month"), recent_years(as_of)))
-
-
 def recent_service_history(data: Inputs, as_of: dt.date) -> DataFrame:
     """The weather service's past readings of the last four years, and a row for each unreadable reply."""
     samples = weather_samples(parse_weather_responses(data.weather_responses, "history"))
@@ -45,8 +37,8 @@ def load_demand_files(
 
     Writes `demand_lines`, which also holds the bad lines with file, line number and reason.
     """
-    data, folder = Inputs(spark, data_dir), job_folder(spark, "load_demand_files", output_dir)
-    files = _as_landed(data, "demand_files", recent_demand_files(data, as_of))
+    data, folder = Inputs(spark, data_dir, recent_years(as_of)), job_folder(spark, "load_demand_files", output_dir)
+    files = _as_landed(data, "demand_files", data.demand_files)
     return _load(parse_demand_files(files), f"{folder}/demand_lines", DEMAND_LINES)
 
 
@@ -57,18 +49,20 @@ def load_weather_files(
 
     Writes `weather_lines`, which also holds the bad lines with file, line number and reason.
     """
-    data, folder = Inputs(spark, data_dir), job_folder(spark, "load_weather_files", output_dir)
-    files = _as_landed(data, "weather_files", recent_weather_files(data, as_of))
+    data, folder = Inputs(spark, data_dir, recent_years(as_of)), job_folder(spark, "load_weather_files", output_dir)
+    files = _as_landed(data, "weather_files", data.weather_files)
     return _load(parse_weather_files(files), f"{folder}/weather_lines", WEATHER_LINES)
 
 
-def load_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, area: str = WHOLE_AREA
+) -> DataFrame:
     """Flatten the 35-day XML demand forecasts, one row per good entry.
 
     Writes `forecast_entries` with its quarantine, and every document's dates, hours and MW to `forecast_csv`.
     """
     folder = job_folder(spark, "load_demand_forecast", output_dir)
-    parsed = parse_forecast_documents(Inputs(spark, data_dir).forecast_documents)
+    parsed = parse_forecast_documents(Inputs(spark, data_dir).forecast_documents, area)
     entries = _load(forecast_entries(parsed), f"{folder}/forecast_entries", FORECAST_ENTRIES)
     copy = entries.select("document_id", "series_id", "issue_date", "delivery_date", "hour_ending", "demand")
     Table(spark, f"{folder}/forecast_csv", partition_by=archive_name(), file_format="csv").overwrite(copy)

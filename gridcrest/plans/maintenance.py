@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import DEFAULT_AS_OF, recent_years, wall_time
-from gridcrest.plans.ingest import recent_demand_files, recent_weather_files
-from gridcrest.session import job_folder
+from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.demand_csv import parse_demand_files
-from gridcrest.sources.forecast_xml import parse_forecast_documents
+from gridcrest.sources.forecast_xml import WHOLE_AREA, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import accepted
 from gridcrest.sources.weather_csv import parse_weather_files
@@ -52,10 +51,10 @@ def merge_demand_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Upsert downloaded demand lines into the stored history; the latest version of an hour wins."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, recent_years(as_of))
     store = DemandStore(spark, f"{job_folder(spark, 'merge_demand_downloads', output_dir)}/demand")
     store.seed(data.demand)
-    store.merge(accepted(parse_demand_files(recent_demand_files(data, as_of))))
+    store.merge(checkpoint(accepted(parse_demand_files(data.demand_files))))
     return store.read()
 
 
@@ -63,19 +62,21 @@ def merge_weather_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Upsert downloaded station months into the stored weather; a known value never becomes null."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, recent_years(as_of))
     store = WeatherStore(spark, f"{job_folder(spark, 'merge_weather_downloads', output_dir)}/weather")
     store.seed(data.weather)
-    store.merge(accepted(parse_weather_files(recent_weather_files(data, as_of))))
+    store.merge(checkpoint(accepted(parse_weather_files(data.weather_files))))
     return store.read()
 
 
-def archive_forecast_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_forecast_issues(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, area: str = WHOLE_AREA
+) -> DataFrame:
     """Add new demand forecasts to the CSV archive, replace those published anew, and summarise each issue."""
     data = Inputs(spark, data_dir)
     archive = ForecastArchive(spark, f"{job_folder(spark, 'archive_forecast_issues', output_dir)}/forecast_archive")
     archive.seed(data.demand_forecasts)
-    archive.add(parse_forecast_documents(data.forecast_documents))
+    archive.add(parse_forecast_documents(data.forecast_documents, area))
     return archive.read().groupBy(*ISSUE).agg(
         archive_name().alias("archive_name"),
         F.max("document_id").alias("document_id"),
@@ -86,27 +87,24 @@ def archive_forecast_issues(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def resume_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recovery_drill: bool = True
-) -> DataFrame:
-    """Load all history files batch by batch, resumably, and return the ledger with one row per file.
+def load_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the history files that the ledger lacks, batch by batch, and return the ledger with one row per file."""
+    load = _file_load(Inputs(spark, data_dir), job_folder(spark, "load_new_files", output_dir))
+    load.run()
+    return load.ledger.read()
 
-    The `recovery_drill` proves on the real storage that the load survives its worst moment to stop: it
-    abandons the first batch after writing its lines, and afterwards checks that nothing is left to load.
-    """
-    data, folder = Inputs(spark, data_dir), job_folder(spark, "resume_file_load", output_dir)
 
-    def start() -> FileLoad:
-        return FileLoad(data.demand_files, data.weather_files, f"{folder}/file_load")
+def resume_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A recovery drill for `load_new_files`, to prove on the real storage that it survives its worst moment to stop.
 
-    if recovery_drill:
-        abandoned = start()
-        for day in abandoned.pending_dates()[:1]:
-            abandoned.write_lines(day)
-        start().run()
-    load = start()
-    load.run()
-    return load.ledger.read()
+    The first batch is abandoned after its lines are written. The load is then started twice, the second time in vain.
+    """
+    folder = job_folder(spark, "resume_file_load", output_dir)
+    abandoned = _file_load(Inputs(spark, data_dir), folder)
+    for day in abandoned.pending_dates()[:1]:
+        abandoned.write_lines(day)
+    load_new_files(spark, data_dir, folder)
+    return load_new_files(spark, data_dir, folder)
 
 
 def update_peak_labels(
@@ -118,3 +116,7 @@ def update_peak_labels(
     store = PeakLabelStore(spark, f"{job_folder(spark, 'update_peak_labels', output_dir)}/peak_labels")
     store.seed(history.where(~is_new))
     return store.update(history, history.where(is_new))
+
+
+def _file_load(data: Inputs, folder: str) -> FileLoad:
+    return FileLoad(data.demand_files, data.weather_files, f"{folder}/file_load")

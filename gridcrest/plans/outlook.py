@@ -1,6 +1,6 @@
 """The outlooks: how likely is each coming day or hour to be one of the year's five demand peaks?
 
-Predictions are published as keyed CSV tables. A rerun into the same `output_dir` replaces them in one step.
+Predictions are published as keyed CSV, which any tool finds under `<output_dir>/<name>/current`. A rerun replaces them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from gridcrest.operators.features import (
     hourly_training_rows,
     measure_days,
 )
-from gridcrest.operators.peaks import with_midnight_labels
+from gridcrest.operators.peaks import TOP_DAYS, with_midnight_labels
 from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY
 from gridcrest.operators.seasonal import fit_seasonal
 from gridcrest.operators.series_models import score_per_series
@@ -36,6 +36,8 @@ from gridcrest.plans.feature_sets import (
 )
 from gridcrest.plans.forecasting import next_day
 from gridcrest.session import checkpoint, job_folder
+from gridcrest.sources.folders import Folder
+from gridcrest.sources.forecast_xml import WHOLE_AREA
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
 
@@ -54,20 +56,42 @@ def score_coming_days(model: PeakClassifier, scoring: DataFrame) -> DataFrame:
     return steps.select(*SERIES_DAY, "step", "demand_max", "temp_max", *PREDICTION)
 
 
+def score_coming_hours(model: PeakClassifier, forecast: DataFrame, midnight_hour: int = 24) -> DataFrame:
+    """Score a forecast of the six measures."""
+    scored = model.score(hourly_scoring_rows(forecast, midnight_hour))
+    return scored.select("series_id", "ts", "step", "hour_ending", "demand", *PREDICTION)
+
+
 def publish(predictions: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV table at `path` completely or not at all, and return it as read back."""
-    return Table(predictions.sparkSession, path, file_format="csv").overwrite(predictions).read()
+    """Replace the CSV table at `path` completely or not at all, and return it as read back.
+
+    The folder `current` in it holds this run alone, for readers that know nothing of table versions. It is written
+    under another name and then takes the place of the earlier run's, which is kept under `earlier`.
+    """
+    spark = predictions.sparkSession
+    table, folder = Table(spark, path, file_format="csv").overwrite(predictions), Folder(spark, path)
+    draft = f"drafts/{table.version()}"
+    table.read().write.csv(f"{folder.path}/{draft}", header=True)
+    if folder.exists("current"):
+        folder.move("current", f"earlier/before-{table.version()}")
+    folder.move(draft, "current")
+    return table.read()
 
 
 def daily_peak_outlook(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = OUTLOOK_SETTINGS,
+    area: str = WHOLE_AREA,
+    peaks: int = TOP_DAYS,
 ) -> DataFrame:
     """Each series' chance of a top-five peak on each coming day, from the newest published forecasts.
 
     One classifier learns from the history of all series. Writes `daily_outlook`.
     """
-    model = train_daily(daily_training_set(spark, data_dir), settings)
-    outlook = score_coming_days(model, daily_scoring_set(spark, data_dir))
+    model = train_daily(daily_training_set(spark, data_dir, peaks), settings)
+    outlook = score_coming_days(model, daily_scoring_set(spark, data_dir, area))
     return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook")
 
 
@@ -98,15 +122,20 @@ def per_series_peak_outlook(
 
 
 def hourly_peak_outlook(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = OUTLOOK_SETTINGS,
+    peaks: int = TOP_DAYS,
 ) -> DataFrame:
     """Each series' chance of lying in a yearly peak band in each of its next 24 hours, from history alone.
 
     The hours are forecast by trend-and-season models and then classified. Writes `hourly_outlook`.
     """
     data = Inputs(spark, data_dir)
-    days = checkpoint(measure_days(data.demand, data.weather, data.series))
-    outlook = _score_coming_hours(fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings), days)
+    days = checkpoint(measure_days(data.demand, data.weather, data.series, peaks))
+    model = fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings)
+    outlook = score_coming_hours(model, next_day(fit_seasonal(days, HOURLY_MEASURES)))
     return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook', output_dir)}/hourly_outlook")
 
 
@@ -120,7 +149,8 @@ def hourly_peak_outlook_legacy(
     data = Inputs(spark, data_dir)
     days = checkpoint(measure_days(data.demand, data.weather, data.series))
     hours = checkpoint(with_midnight_labels(hourly_training_rows(days), data.demand))
-    outlook = _score_coming_hours(fit_classifier(hours, HOURLY_FEATURES, settings), days, midnight_hour=0)
+    model = fit_classifier(hours, HOURLY_FEATURES, settings)
+    outlook = score_coming_hours(model, next_day(fit_seasonal(days, HOURLY_MEASURES)), midnight_hour=0)
     return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook_legacy', output_dir)}/hourly_outlook_legacy")
 
 
@@ -134,9 +164,3 @@ def fit_daily_classifier(
     model = store.load()
     weight = class_weight(model.positive_weight).alias("weight")
     return model.score(days).select(*SERIES_DAY, "label", weight, *PREDICTION)
-
-
-def _score_coming_hours(model: PeakClassifier, days: DataFrame, midnight_hour: int = 24) -> DataFrame:
-    forecast = next_day(fit_seasonal(days, HOURLY_MEASURES))
-    scored = model.score(hourly_scoring_rows(forecast, midnight_hour))
-    return scored.select("series_id", "ts", "step", "hour_ending", "demand", *PREDICTION)

@@ -29,8 +29,19 @@ _ENVELOPE_SCHEMA = """
     xs_any array<string>, _VALUE array<string>, EndOfBody string, _corrupt_record string
 """
 _XML_OPTIONS = {"ignoreNamespace": "true", "excludeAttribute": "true", "mode": "PERMISSIVE"}
-# What may stand only at the very start of a file: byte order mark, XML declaration and document type.
-_PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE\s[^>\[]*(?:\[[^\]]*\]\s*)?>)?"
+# What may stand only at the start of a file: byte order mark, XML declaration, and a document type after any comments.
+_PROLOG = (
+    r"(?s)\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
+    r"(?:(?>\s+|<!--.*?-->|<\?(?!xml\s).*?\?>)*+<!DOCTYPE\s[^>\[]*(?:\[.*?\]\s*)?>)?"
+)
+# Only short entities of plain text are expanded, so that a small document can't unfold into a huge one.
+_PLAIN_ENTITY = r"""<!ENTITY\s+([\w.-]+)\s+(["'])([^"'<&%]{0,200})\2\s*>"""
+
+# Areas may have any name, which no schema can declare. So each tag becomes `<e name="...">`, nested seven deep.
+_NAME = r"[\w.\-\x{80}-\x{10FFFF}]++"
+_START_TAG = rf"""<(?:{_NAME}:)?({_NAME})(?:\s+[^\s=<>]+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+\s*(/?)(?<!--)>"""
+_END_TAG = rf"</(?:{_NAME}:)?{_NAME}\s*(?<!--)>"
+_OUTLINE_SCHEMA = "struct<_name: string, _VALUE: string, e: array<" * 7 + "string" + ">>" * 7
 
 
 def parse_forecast_documents(
@@ -42,8 +53,7 @@ def parse_forecast_documents(
     `ZonalDemand`. A document that isn't well-formed XML with the root `Document` has none.
     Nothing is shuffled, so `documents` may be a stream.
     """
-    content = F.regexp_replace("body", _PROLOG, "")
-    envelope = F.concat(F.lit("<Envelope>"), content, F.lit("<EndOfBody>yes</EndOfBody></Envelope>"))
+    envelope = F.concat(F.lit("<Envelope>"), _content("body"), F.lit("<EndOfBody>yes</EndOfBody></Envelope>"))
     xml = F.from_xml(envelope, _ENVELOPE_SCHEMA.format(area=area), _XML_OPTIONS)
     readable = F.expr(
         "array_size(xml.Document) <=> 1 AND xml.EndOfBody IS NOT NULL "
@@ -60,6 +70,32 @@ def parse_forecast_documents(
     )
 
 
+def parse_forecast_areas(documents: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """As `parse_forecast_documents`, but with a row for each block and `area`, in order of `block_no`.
+
+    Every child of a block's first `ZonalDemand` is an area; of several with one name, the first counts.
+    An unreadable document keeps one row without an area.
+    """
+    tags = F.regexp_replace(F.regexp_replace(_content("text"), _END_TAG, "</e>"), _START_TAG, '<e name="$1"$2>')
+    outline = F.when(F.col("readable"), F.from_xml(tags, _OUTLINE_SCHEMA))
+    blocks = F.slice(_children(_child(F.col("outline"), "DocBody"), "ZonalDemands"), 1, days)
+    zonal = _child(F.col("block"), "ZonalDemand")
+
+    def entry(demand: Column) -> Column:
+        hour, value = (_child(demand, name)["_VALUE"] for name in ("DeliveryHour", "EnergyMW"))
+        return F.struct(F.col("day").alias("delivery_date"), hour.alias("hour"), value.alias("value"))
+
+    return (
+        parse_forecast_documents(documents.withColumn("text", F.col("body")), days=0)
+        .withColumn("outline", evaluated_once(outline))
+        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .withColumn("day", iso_date(_child(F.col("block"), "DeliveryDate")["_VALUE"]))
+        .withColumn("area", F.explode_outer(F.array_distinct(zonal["e"]["_name"])))
+        .withColumn("entries", F.transform(_children(_child(zonal, F.col("area")), "Demand"), entry))
+        .drop("text", "outline", "block", "day")
+    )
+
+
 def good_entries() -> Column:
     """The typed `entries` of a parsed document that have a date, an hour and a value."""
     return F.filter(F.transform("entries", _typed), lambda entry: _fault(entry).isNull())
@@ -92,6 +128,25 @@ def forecast_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _content(body: str) -> Column:
+    """The body without its prolog, and with the plain entities that the prolog declares written out."""
+
+    def expand(text: Column, declaration: Column) -> Column:
+        name, value = (F.regexp_extract(declaration, _PLAIN_ENTITY, group) for group in (1, 3))
+        return F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), value)
+
+    declarations = F.regexp_extract_all(F.regexp_extract(body, _PROLOG, 0), F.lit(_PLAIN_ENTITY), 0)
+    return F.aggregate(declarations, F.regexp_replace(body, _PROLOG, ""), expand)
+
+
+def _children(element: Column, name: Column | str) -> Column:
+    return F.filter(element["e"], lambda child: child["_name"] == name)
+
+
+def _child(element: Column, name: Column | str) -> Column:
+    return F.get(_children(element, name), 0)
+
+
 def _first(element: Column, *path: str) -> Column:
     for name in path:
         element = F.get(element[name], 0)

@@ -1,12 +1,15 @@
-"""The ten inputs that jobs read from a data folder."""
+"""The inputs that jobs read from a data folder."""
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridcrest.functions.clock import in_years
 from gridcrest.session import spread
 from gridcrest.sources import schemas
 from gridcrest.sources.folders import Folder
@@ -17,11 +20,14 @@ from gridcrest.sources.landing import read_landed_files
 class Inputs:
     """Lazy access to `<folder>/<name>.parquet`; a job needs only the inputs it touches.
 
-    Each of the four kinds of download may instead be a landing folder `<folder>/<name>/` of raw files.
+    Each kind of download may instead be a landing folder `<folder>/<name>/` of raw files. `file_years` keeps only
+    the history files that report on those years, and `fetched_by` only the downloads up to the end of that UTC day.
     """
 
     spark: SparkSession
     folder: str
+    file_years: range | None = None
+    fetched_by: dt.date | None = None
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -49,11 +55,13 @@ class Inputs:
 
     @cached_property
     def demand_files(self) -> DataFrame:
-        return self._downloads("demand_files", schemas.DEMAND_FILES)
+        files = self._downloads("demand_files", schemas.DEMAND_FILES)
+        return files.where(F.col("report_year").isin(*self.file_years)) if self.file_years else files
 
     @cached_property
     def weather_files(self) -> DataFrame:
-        return self._downloads("weather_files", schemas.WEATHER_FILES)
+        files = self._downloads("weather_files", schemas.WEATHER_FILES)
+        return files.where(in_years(F.col("report_month"), self.file_years)) if self.file_years else files
 
     @cached_property
     def forecast_documents(self) -> DataFrame:
@@ -63,15 +71,23 @@ class Inputs:
     def weather_responses(self) -> DataFrame:
         return self._downloads("weather_responses", schemas.WEATHER_RESPONSES)
 
+    @cached_property
+    def archived_responses(self) -> DataFrame:
+        return self._downloads("archived_weather_responses", schemas.WEATHER_RESPONSES)
+
+    def has_table(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def is_landing_folder(self, name: str) -> bool:
-        folder = Folder(self.spark, self.folder)
-        return not folder.exists(f"{name}.parquet") and folder.exists(name)
+        return not self.has_table(name) and Folder(self.spark, self.folder).exists(name)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _downloads(self, name: str, schema: str) -> DataFrame:
         if self.is_landing_folder(name):
-            return read_landed_files(self.spark, f"{self.folder}/{name}", schema)
-        table = self._table(name, schema)
-        return spread(table, key=table.columns[0])
+            rows = read_landed_files(self.spark, f"{self.folder}/{name}", schema, years=self.file_years)
+        else:
+            table = self._table(name, schema)
+            rows = spread(table, key=table.columns[0])
+        return rows.where(F.to_date("fetched_at") <= self.fetched_by) if self.fetched_by else rows

@@ -15,10 +15,8 @@ WEATHER_SAMPLES = (
     "temperature double, humidity double, pressure_hpa double, reason string"
 )
 
-# `from_json` stops after the first value, so the body is parsed inside an envelope whose last field is
-# reached only if nothing else follows. Values stay variants: one of the wrong type spoils only itself.
-_ENVELOPE_SCHEMA = "reply struct<list: array<variant>>, end_of_body boolean"
-_SAMPLE_SCHEMA = "struct<dt: variant, main: struct<temp: variant, humidity: variant, pressure: variant>>"
+# Only these fields are read. Their values stay variants, so one of the wrong type spoils only itself.
+_SAMPLE_SCHEMA = "dt variant, main struct<temp: variant, humidity: variant, pressure: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,17 +25,24 @@ def parse_weather_responses(responses: DataFrame, kind: str) -> DataFrame:
 
     A response without any such sample has a `reason`. Nothing is shuffled, so `responses` may be a stream.
     """
-    envelope = F.concat(F.lit('{"reply":'), "body", F.lit(',"end_of_body":true}'))
-    listed = F.when(F.col("json.end_of_body"), F.col("json.reply.list")).try_cast(f"array<{_SAMPLE_SCHEMA}>")
-    timed = F.filter(F.transform(listed, _typed), lambda sample: sample["dt"].between(0, LATEST_UNIX_SECOND))
+    # `from_json` stops after the first value. The body is therefore parsed as the first of exactly two elements.
+    # The second is the body's own digest, which no body can supply.
+    seal = F.md5("body")
+    # Without quotes inside them, strings can't pass for the objects that they spell.
+    body = F.regexp_replace("body", r'\\(?:["\\]|u0022)', r"\\/")
+    envelope = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    is_valid = F.slice("json", 2, 2).eqNullSafe(F.array(seal))
+    listed = F.from_json(F.when(is_valid, F.get("json", 0)), "list array<string>")["list"]
+    samples = F.transform(F.transform(listed, lambda sample: F.from_json(sample, _SAMPLE_SCHEMA)), _typed)
+    timed = F.filter(samples, lambda sample: sample["dt"].between(0, LATEST_UNIX_SECOND))
     reason = (
-        F.when(F.isnull("json.end_of_body"), "invalid_json")
+        F.when(~is_valid, "invalid_json")
         .when(F.isnull("samples"), "no_list")
         .when(F.array_size("samples") == 0, "no_samples")
     )
     return (
         responses.where(F.col("kind") == kind)
-        .withColumn("json", evaluated_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)))
+        .withColumn("json", evaluated_once(envelope))
         .withColumn("samples", evaluated_once(timed))
         .withColumn("reason", reason)
         .drop("kind", "body", "json")

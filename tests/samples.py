@@ -22,6 +22,7 @@ TABLES = (
     "weather_files",
     "forecast_documents",
     "weather_responses",
+    "archived_weather_responses",
 )
 ERROR_PAGE = "<html>\n<body><h1>Busy</h1></body>\n</html>\n"
 MORNING = dt.datetime(2025, 7, 15, 9)
@@ -109,6 +110,7 @@ def messy_rows() -> dict[str, list[dict]]:
         "weather_files": _messy_weather_files(rng, days),
         "forecast_documents": _messy_documents(rng, days),
         "weather_responses": _messy_responses(rng, days),
+        "archived_weather_responses": _messy_responses(rng, days),
     }
 
 

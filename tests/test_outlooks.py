@@ -5,16 +5,15 @@ import datetime as dt
 import pytest
 
 from gridcrest import plans
-from gridcrest.functions.clock import DEFAULT_AS_OF
 from gridcrest.operators.classifier import BoostingSettings, SingleClassError
 from gridcrest.operators.features import DAILY_FEATURES
 from gridcrest.plans.common_sql import DEMAND_HOURS_SQL
+from gridcrest.plans.download_runs import MorningRun, RunScope
 from gridcrest.plans.feature_sets_sql import DAILY_SCORING_SET_LEGACY_SQL, DAILY_SCORING_SET_SQL, DAILY_TRAINING_SET_SQL
 from gridcrest.plans.maintenance_sql import MERGE_DEMAND_DOWNLOADS_SQL
-from gridcrest.plans.morning_run import MorningRun
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
-from tests.comparison import assert_consistent_predictions, assert_matches, roc_area
+from tests.comparison import assert_consistent_predictions, assert_matches, assert_same_rows, roc_area
 from tests.samples import demand_row
 
 SMALL = BoostingSettings(trees=4)
@@ -76,6 +75,8 @@ def test_the_hourly_outlook_covers_the_day_after_each_series_ends(spark, messy_d
               FROM ({DEMAND_HOURS_SQL}) WHERE market_demand IS NOT NULL GROUP BY 1)"""
     assert_matches(outlook, expected, messy_dir)
     assert_consistent_predictions(outlook.toPandas())
+    forecast = plans.day_ahead_forecast(spark, messy_dir)
+    assert_same_rows(*(rows.select("series_id", "ts", "demand").toArrow() for rows in (outlook, forecast)))
 
 
 def test_a_stopped_morning_run_resumes_without_redoing_stages(spark, messy_dir, tmp_path):
@@ -84,7 +85,7 @@ def test_a_stopped_morning_run_resumes_without_redoing_stages(spark, messy_dir,
             raise InterruptedError
 
     data = Inputs(spark, messy_dir)
-    stopped = StoppedRun(data, str(tmp_path), DEFAULT_AS_OF, SMALL)
+    stopped = StoppedRun(data, str(tmp_path), RunScope(), SMALL)
     with pytest.raises(InterruptedError):
         stopped.run()
     assert stopped.table("daily_outlook").version() == 0

@@ -1,13 +1,16 @@
 """The properties of the physical plans that scaling depends on."""
 
+import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcrest import plans
 from gridcrest.operators.joins import join_station_days
 from gridcrest.operators.profiles import daily_heat
 from gridcrest.session import broadcast_if_small, session_settings
+from tests.samples import MORNING, weather_sample
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,7 +83,8 @@ def test_top_days_prune_push_down_and_shuffle_only_days(spark, small_dir, capsys
 
 def test_each_download_is_parsed_once(spark, small_dir, capsys):
     plan = plan_of(plans.daily_scoring_set(spark, small_dir), capsys)
-    assert (plan.count("from_xml("), plan.count("from_json(")) == (1, 1)
+    # A JSON body is taken apart in three steps: its envelope, its list and each sample.
+    assert (plan.count("from_xml("), plan.count("from_json(")) == (1, 3)
 
 
 def test_a_side_is_broadcast_only_up_to_its_counted_limit(spark, capsys):
@@ -102,3 +106,15 @@ def test_adaptive_execution_can_split_a_hot_station(spark, capsys):
         joined = join_station_days(days.checkpoint(), daily_heat(weather.checkpoint()))
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_a_station_that_serves_most_series_is_spread_with_default_skew_limits(spark, make_tables):
+    body = json.dumps({"list": [weather_sample(MORNING)]})
+    data_dir = make_tables(
+        demand_series=[{"series_id": n, "zone_id": 1, "station_id": max(1, n - 19_900)} for n in range(20_000)],
+        weather_responses=[{"response_id": 1, "station_id": 1, "kind": "forecast", "fetched_at": MORNING, "body": body}],
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        hours = plans.forecast_horizon_hours(spark, data_dir)
+        per_task = [row["count"] for row in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 19_902 * 360 and max(per_task) < sum(per_task) / 3

@@ -8,7 +8,7 @@ from gridcrest.plans import maintenance_sql
 from gridcrest.plans.common_sql import RANKED_DAYS_SQL
 from gridcrest.sources.demand_csv import parse_demand_files
 from gridcrest.sources.inputs import Inputs
-from gridcrest.sources.tables import ScreenedTable, accepted
+from gridcrest.sources.tables import ScreenedTable, Table, accepted
 from gridcrest.sources.weather_csv import parse_weather_files
 from gridcrest.stores.file_ledger import FileLoad
 from gridcrest.stores.history import DemandStore, WeatherStore
@@ -77,3 +77,17 @@ def test_clean_and_quarantined_demand_together_are_the_history(spark, messy_dir,
     assert clean.groupBy("series_id", "delivery_date", "hour_ending").count().where("count > 1").isEmpty()
     together = clean.unionByName(table.quarantined().drop("reason"))
     assert_same_rows(together.toArrow(), Inputs(spark, messy_dir).demand.toArrow())
+
+
+def test_the_dense_table_holds_every_joined_row_with_the_kept_columns(spark, messy_dir, tmp_path):
+    profile = plans.sparse_column_filter(spark, messy_dir, str(tmp_path)).collect()
+    dense = Table(spark, str(tmp_path / "dense_hours")).read()
+    assert set(dense.columns[4:]) == {row[0] for row in profile if row.kept} != {row[0] for row in profile}
+    assert dense.count() == plans.join_hourly_weather(spark, messy_dir).count()
+
+
+def test_every_forecast_response_gives_hours_or_is_quarantined(spark, messy_dir, tmp_path):
+    served = plans.hourly_weather_forecast(spark, messy_dir, str(tmp_path)).select("response_id").distinct()
+    quarantined = Table(spark, str(tmp_path / "response_quarantine")).read().where("reason IS NOT NULL")
+    expected = run_sql("SELECT response_id FROM weather_responses WHERE kind = 'forecast'", messy_dir)
+    assert_same_rows(served.union(quarantined.select("response_id")).toArrow(), expected)
