@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridcrest.llm.batches import binary_array, bounded_ranges, flat_bytes, offsets_of
 
@@ -21,6 +21,7 @@ TOKEN_ID = np.dtype("<u4")
 
 ENCODE_BYTES = 4 << 20
 LIBRARY_CALL_BYTES = 16 << 10
+PIECES_PER_TEXT = 64
 MAX_MEMO_BYTES = 48 << 20
 
 
@@ -58,12 +59,17 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_by_byte_level_pattern(json.loads(definition))
+        # Each character of a byte-level token stands for one byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them. Null is empty."""
         data, bounds = flat_bytes(texts)
-        is_cut = _safe_cuts(data, bounds) if self._may_cut else np.zeros(len(data) + 1, bool)
+        if not self._may_cut:
+            return self._ask_library(data, bounds)
+        is_cut = _safe_cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
@@ -82,17 +88,25 @@ class TextEncoder:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._pieces) + np.arange(len(new))
         pieces = distinct.take(new)
-        ids = pa.concat_arrays([self._ids, *self._ask_library(pieces)])
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces)])
         self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), ids
         return ids.take(entries)
 
-    def _ask_library(self, pieces: pa.Array) -> list[pa.Array]:
-        answers = []
-        for first, stop in bounded_ranges(flat_bytes(pieces)[1], LIBRARY_CALL_BYTES):
-            texts = pieces[first:stop].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            answers.append(binary_array(np.fromiter(chain(*ids), TOKEN_ID), offsets_of(list(map(len, ids)))))
-        return answers
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Each text costs the library about as much as a word, so pieces that start with a space are sent together."""
+        data, bounds = flat_bytes(pieces)
+        starts = bounds[:-1]
+        opens_text = (data[starts] != ord(" ")) | ~_safe_cuts(data, bounds)[starts]
+        opens_text[::PIECES_PER_TEXT] = True
+        ids, _ = self._ask_library(data, np.append(starts[opens_text], len(data)))
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    def _ask_library(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids = binary_array(data, bounds).cast(pa.large_string()), []
+        for first, stop in bounded_ranges(bounds, LIBRARY_CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
+            ids += [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+        return np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets_of(list(map(len, ids)))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -115,10 +129,10 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _splits_by_byte_level_pattern(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
     def is_safe(token: dict) -> bool:
-        is_never_cut = re.fullmatch(r"<[\w|]+>", token["content"])
+        is_never_cut = re.fullmatch(r"<[\w|]+>", token["content"], re.ASCII)
         return bool(is_never_cut) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
 
     return (
@@ -126,6 +140,7 @@ def _splits_by_byte_level_pattern(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(map(is_safe, definition.get("added_tokens", ())))
     )
