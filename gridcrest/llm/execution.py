@@ -12,6 +12,7 @@ from gridcrest.session import job_folder
 
 MAX_BROADCAST_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 24
+BITMAP_ROWS = 1 << 20
 
 
 class Scratch:
@@ -60,6 +61,18 @@ def broadcast_if_light(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if weight <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
+def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join shuffles them, drop the `rows` whose `key` a bitmap proves to be none of those `wanted`.
+
+    The bitmap has at most `BITMAP_ROWS` rows of 64 bits, which bounds its broadcast. More keys only let more rows by.
+    """
+    code = F.xxhash64(key)
+    row, bit = F.pmod(F.shiftright(code, 6), F.lit(BITMAP_ROWS)), F.pmod(code, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(row.alias("bitmap_row")).agg(F.bit_or(flag).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (row == F.col("bitmap_row")) & (F.getbit("bits", bit) == 1), "left_semi")
+
+
 def running_totals(rows: DataFrame, order: Sequence[str], scratch: Scratch, **amounts: Column) -> DataFrame:
     """Add the sum of each amount over the row and all rows before it in `order`, which must be total.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcrest.llm.batches import text_slices
 from gridcrest.llm.components import connected_components
 from gridcrest.llm.corpus import unique_documents, unique_texts, without_documents
-from gridcrest.llm.execution import Scratch
+from gridcrest.llm.execution import Scratch, prune
 from gridcrest.llm.shingles import Banding, ngram_sets, overlaps
 from gridcrest.session import checkpoint
 
@@ -82,18 +82,24 @@ class JaccardJoin:
     def _candidates(self, texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, GroupedData]:
         sign = partial(self._sign, Banding.for_recall(self.threshold, self.recall, self.max_hashes))
         signatures = scratch.store(texts.mapInArrow(sign, SIGNATURES))
-        sets = signatures.groupBy("set_id").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n_copies"))
+        sets = signatures.groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n_copies"),
+            *(F.any_value(name).alias(name) for name in ("n_ngrams", "buckets")),
+        )
         sets = scratch.store(sets)
-        members = signatures.select("doc_id", "set_id").join(sets, "set_id")
+        representatives = sets.select("set_id", F.col("doc_id").alias("representative"), "n_copies")
+        members = signatures.select("doc_id", "set_id").join(representatives, "set_id")
 
-        representatives = signatures.join(sets.select(F.col("representative").alias("doc_id"), "n_copies"), "doc_id")
-        entries = representatives.where("n_ngrams > 0").select("doc_id", F.explode("buckets").alias("bucket"))
+        entries = sets.where("n_ngrams > 0").select("doc_id", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        shared = scratch.store(buckets.where("size > 1"))
         followers = (
-            entries.join(scratch.store(buckets.where("size > 1")), "bucket")
+            prune(entries, shared, "bucket")
+            .join(shared.hint("merge"), "bucket")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-            .join(representatives.select("doc_id", "n_ngrams", "n_copies"), "doc_id")
+            .join(sets.select("doc_id", "n_ngrams", "n_copies"), "doc_id")
         )
         return members, self._tiles(scratch.store(followers), texts, scratch)
 
@@ -106,9 +112,9 @@ class JaccardJoin:
         )
         block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
         dealt = (
-            followers.join(texts, "doc_id")
-            .select("*", F.posexplode("leaders").alias("place", "leader"))
+            followers.select("*", F.posexplode("leaders").alias("place", "leader"))
             .join(scratch.store(blocks), "leader")
+            .join(prune(texts, followers, "doc_id").hint("merge"), "doc_id")
             .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .select(
                 "leader",

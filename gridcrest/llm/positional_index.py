@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcrest.llm.corpus import unique_texts
-from gridcrest.llm.execution import Scratch, broadcast_if_light
+from gridcrest.llm.execution import Scratch, broadcast_if_light, prune
 from gridcrest.llm.words import words
 from gridcrest.session import checkpoint
 
@@ -16,9 +16,6 @@ MATCH = ["phrase_id", "doc_id", "start"]
 # No word is empty, so this term marks the position after a document's last word.
 END_OF_TEXT = ""
 
-# Rows of 64 bits in the bitmap of candidate documents; that bounds its broadcast.
-BITMAP_ROWS = 1 << 20
-
 
 class PositionalIndex:
     """Postings (`term`, `doc_id`, `position`) of every word of a corpus, stored as Parquet.
@@ -80,18 +77,9 @@ class PositionalIndex:
         expected = candidates.join(broadcast_if_light(terms), "phrase_id").select(
             *MATCH, "term", (F.col("start") + F.col("offset")).alias("position")
         )
-        postings = _prune_to_documents(self._lists_of(terms, scratch), candidates)
+        postings = prune(self._lists_of(terms, scratch), candidates, "doc_id")
         if slop:
             reach = F.sequence(F.col("position") - slop, F.col("position") + slop)
             postings = postings.withColumn("position", F.explode(reach))
         refuted = expected.join(postings.hint("merge"), ["doc_id", "position", "term"], "left_anti")
         return candidates.join(refuted.select(*MATCH).hint("merge"), MATCH, "left_anti")
-
-
-def _prune_to_documents(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Before the shuffle, drop postings that a fixed-size bitmap proves to be of no `wanted` document."""
-    code = F.xxhash64("doc_id")
-    row, bit = F.pmod(F.shiftright(code, 6), F.lit(BITMAP_ROWS)), F.pmod(code, F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(row.alias("bitmap_row")).agg(F.bit_or(flag).alias("bits"))
-    return postings.join(F.broadcast(bitmap), (row == F.col("bitmap_row")) & (F.getbit("bits", bit) == 1), "left_semi")
