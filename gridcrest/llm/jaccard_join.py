@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridcrest.llm.batches import text_slices
@@ -20,6 +20,9 @@ from gridcrest.llm.shingles import Banding, ngram_sets, overlaps
 from gridcrest.session import checkpoint
 
 SIGNATURES = "doc_id long, set_id binary, n_ngrams long, buckets array<long>"
+SUMMARIES = "node long, root long, n_near long"
+LINKS = "left_id long, right_id long, similarity double"
+CLASSES = ("doc_id", "class_id")
 
 
 @dataclass(frozen=True)
@@ -52,34 +55,50 @@ class JaccardJoin:
 
         Tiles return counts and a spanning forest, so the links themselves never become rows.
         """
+        texts = unique_texts(docs)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-            members, tiles = self._candidates(unique_texts(docs), scratch)
-            summaries = tiles.applyInArrow(lambda tile: self._summarize(tile), "node long, root long, n_near long")
-            summaries = scratch.store(summaries)
-            degrees = summaries.groupBy("node").agg(F.sum("n_near").alias("n_near"))
+            members, seats = self._candidates(texts, scratch)
+            summaries = self._summaries(seats, texts, scratch)
+            degrees = summaries.groupBy(F.col("node").alias("representative")).agg(F.sum("n_near").alias("n_near"))
             roots = connected_components(summaries.select("node", "root"), scratch)
-            linked = scratch.store(degrees.join(roots, "node", "left").withColumnRenamed("node", "representative"))
-            return checkpoint(
-                members.join(linked, "representative", "left").select(
-                    "doc_id",
-                    F.coalesce("root", "representative").alias("class_id"),
-                    (F.col("n_copies") - 1 + F.zeroifnull("n_near")).alias("n_links"),
-                )
-            )
+            counted = members.join(scratch.store(degrees), "representative", "left")
+            n_links = (F.col("n_copies") - 1 + F.zeroifnull("n_near")).alias("n_links")
+            counted = scratch.store(counted.select("doc_id", "representative", n_links))
+            return checkpoint(_with_root(counted, "representative", roots, "class_id").select(*CLASSES, "n_links"))
+
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """The `class_id` of `classes` without the link counts, for which every candidate pair must be compared.
+
+        Documents are first compared with their leaders alone. Only those that this leaves outside their leader's
+        class then meet its other followers, so a huge group of near copies costs little more than its size.
+        """
+        texts = unique_texts(docs)
+        with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+            members, seats = self._candidates(texts, scratch)
+            leaders_probe = {"probes": F.expr("doc_id = leader"), "smaller_leaders": F.array().cast("array<long>")}
+            to_leaders = self._summaries(seats.withColumns(leaders_probe), texts, scratch)
+            roots = connected_components(to_leaders.select("node", "root"), scratch)
+            placed = _with_root(_with_root(seats, "doc_id", roots, "own_class"), "leader", roots, "leader_class")
+            outsiders_probe = scratch.store(placed.withColumn("probes", F.expr("own_class != leader_class")))
+            to_others = self._summaries(outsiders_probe, texts, scratch)
+            roots = connected_components(roots.union(to_others.select("node", "root")), scratch)
+            return checkpoint(_with_root(members, "representative", roots, "class_id").select(*CLASSES))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links (`left_id` < `right_id`, `similarity`) between representatives, and each document's own."""
+        texts = unique_texts(docs)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-            members, tiles = self._candidates(unique_texts(docs), scratch)
-            links = tiles.applyInArrow(lambda tile: self._list(tile), "left_id long, right_id long, similarity double")
+            members, seats = self._candidates(texts, scratch)
+            links = self._tiles(seats, texts, scratch).applyInArrow(lambda tile: self._list(tile), LINKS)
             return checkpoint(links), checkpoint(members.select("doc_id", "representative"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each class, with all its columns."""
         docs = unique_documents(docs)
-        return without_documents(docs, self.classes(docs).where("doc_id != class_id"))
+        return without_documents(docs, self.groups(docs).where("doc_id != class_id"))
 
-    def _candidates(self, texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, GroupedData]:
+    def _candidates(self, texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Each document's representative, and a seat for each representative under each of its leaders."""
         sign = partial(self._sign, Banding.for_recall(self.threshold, self.recall, self.max_hashes))
         signatures = scratch.store(texts.mapInArrow(sign, SIGNATURES))
         sets = signatures.groupBy("set_id").agg(
@@ -101,27 +120,36 @@ class JaccardJoin:
             .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
             .join(sets.select("doc_id", "n_ngrams", "n_copies"), "doc_id")
         )
-        return members, self._tiles(scratch.store(followers), texts, scratch)
-
-    def _tiles(self, followers: DataFrame, texts: DataFrame, scratch: Scratch) -> GroupedData:
-        load = F.greatest(F.count("*") / self.block_docs, F.sum("n_ngrams") / self.block_ngrams)
-        blocks = (
-            followers.select(F.explode("leaders").alias("leader"), "n_ngrams")
-            .groupBy("leader")
-            .agg(F.ceil(load).alias("n_blocks"))
+        seats = followers.select("*", F.posexplode("leaders").alias("place", "leader")).withColumns(
+            {"smaller_leaders": F.slice("leaders", 1, F.col("place")), "probes": F.lit(True)}
         )
-        block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+        return members, scratch.store(seats.drop("leaders", "place"))
+
+    def _summaries(self, seats: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        tiles = self._tiles(seats, texts, scratch)
+        return scratch.store(tiles.applyInArrow(lambda tile: self._summarize(tile), SUMMARIES))
+
+    def _tiles(self, seats: DataFrame, texts: DataFrame, scratch: Scratch) -> GroupedData:
+        """Tiles in which each seat that `probes` meets all seats of its leader; the others don't meet each other."""
+        probes, lot = F.col("probes"), F.xxhash64("doc_id")
+
+        def blocks_for(chosen: Column) -> Column:
+            n_ngrams = F.sum(F.when(chosen, F.col("n_ngrams")))
+            return F.ceil(F.greatest(F.count_if(chosen) / self.block_docs, n_ngrams / self.block_ngrams))
+
+        blocks = seats.groupBy("leader").agg(blocks_for(probes).alias("probing"), blocks_for(~probes).alias("passive"))
+        seats = scratch.store(seats.join(scratch.store(blocks.where("probing > 0")), "leader"))
+        block = F.when(probes, F.pmod(lot, "probing")).otherwise(F.col("probing") + F.pmod(lot, "passive"))
+        n_partners = F.col("probing") + F.when(probes, F.col("passive")).otherwise(0)
         dealt = (
-            followers.select("*", F.posexplode("leaders").alias("place", "leader"))
-            .join(scratch.store(blocks), "leader")
-            .join(prune(texts, followers, "doc_id").hint("merge"), "doc_id")
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            seats.join(prune(texts, seats, "doc_id").hint("merge"), "doc_id")
+            .withColumn("other_block", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .select(
                 "leader",
                 F.least(block, "other_block").alias("left_block"),
                 F.greatest(block, "other_block").alias("right_block"),
                 block.alias("block"),
-                F.slice("leaders", 1, F.col("place")).alias("smaller_leaders"),
+                "smaller_leaders",
                 "doc_id",
                 "n_copies",
                 "text",
@@ -172,6 +200,10 @@ class JaccardJoin:
         return pa.table({"node": ids, "root": roots, "n_near": n_near.astype(np.int64)}).filter(n_near > 0)
 
 
+def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
+    return rows.join(roots.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+
+
 def _smallest_reached(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     roots = np.arange(n_nodes)
     while len(ones):

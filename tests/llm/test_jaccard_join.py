@@ -42,7 +42,8 @@ def rows():
     texts = [" ".join(words) for words in edited] + [" ".join(chain[first : first + 100]) for first in range(0, 200, 8)]
     # 80 of 100 n-grams is exactly the threshold, and 79 just under it.
     texts += [" ".join(prose(32, 104).split()[:length]) for length in (104, 84, 83)]
-    texts += ["Two words", "two, WORDS!", "two words more", "?", LONG_TEXT[:-3000], LONG_TEXT[:200_000] + prose(33, 30_000)]
+    texts += ["Two words", "two, WORDS!", "two words more", "?"]
+    texts += [LONG_TEXT[:-3000], LONG_TEXT[:200_000] + prose(33, 30_000)]
     return [*zip(draw.sample(range(500), len(texts)), texts), *ODD_ROWS]
 
 
@@ -52,6 +53,26 @@ def test_classes_and_link_counts_equal_brute_force_across_many_tiles(spark, rows
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force_classes(texts, brute_force_links(texts))
 
 
+def test_comparing_with_leaders_first_gives_the_same_classes(spark, rows):
+    texts = texts_by_id(rows)
+    expected = {doc_id: row[1] for doc_id, row in brute_force_classes(texts, brute_force_links(texts)).items()}
+    assert dict(JaccardJoin(block_docs=16).groups(corpus(spark, rows)).collect()) == expected
+
+
+def test_a_huge_group_of_near_copies_is_grouped_without_meeting_in_pairs(spark):
+    tile_rows = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _verify(self, tile):
+            tile_rows.add(len(tile))
+            return super()._verify(tile)
+
+    copies = [(number, f"{prose(34, 100)} variant{number}") for number in range(3000)]
+    assert {row.class_id for row in CountingJoin(block_docs=30).groups(corpus(spark, copies)).collect()} == {0}
+    # All pairs of the 100 blocks would take 100 rows per document and leader.
+    assert tile_rows.value < 4 * len(copies)
+
+
 def test_pairs_and_membership_lose_no_link(spark, rows):
     links, members = JaccardJoin().pairs(corpus(spark, rows))
     representative = dict(members.collect())
