@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.session import broadcast_if_small, checkpoint
@@ -25,9 +25,18 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return rows.join(repeated, "doc_id", "left_anti").unionByName(checkpoint(chosen)).select("row.*")
 
 
+def plain_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id` as a long and its `text`, in which bytes that aren't UTF-8 have become U+FFFD."""
+    return docs.select(F.col("doc_id").cast("long"), valid_text())
+
+
+def valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def unique_texts(docs: DataFrame) -> DataFrame:
-    """The `doc_id` (long) and `text` of `unique_documents`."""
-    return unique_documents(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    """The `plain_texts` of `unique_documents`."""
+    return unique_documents(plain_texts(docs))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.llm.batches import expand, text_slices
+from gridcrest.llm.corpus import plain_texts, valid_text
 from gridcrest.session import checkpoint
 
 UNDETERMINED = "und"
@@ -40,7 +41,7 @@ class LanguageProfiles:
 
         Rows with a null `lang` or without letters teach nothing, and repeated rows count as often as they occur.
         """
-        examples = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+        examples = docs.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string"), valid_text())
         counts = examples.mapInArrow(_count_by_language, "lang string, ngram long, n long")
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
         top = (
@@ -67,8 +68,7 @@ class LanguageProfiles:
         names, languages = np.unique(np.array(profiles["lang"].to_pylist(), object), return_inverse=True)
         model = names, profiles["ngram"].to_numpy(), languages, profiles["rank"].to_numpy()
         nearest = partial(_nearest_languages, docs.sparkSession.sparkContext.broadcast(model), self.size, document_size)
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        return texts.mapInArrow(nearest, "doc_id long, lang_pred string, distance double, score double")
+        return plain_texts(docs).mapInArrow(nearest, "doc_id long, lang_pred string, distance double, score double")
 
 
 class NgramCounter:

@@ -11,17 +11,14 @@ A token folder holds `shards/*.pfor` and a Parquet `manifest` that lists them in
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcrest.llm.batches import binary_array, bounded_ranges, offsets_of, text_slices
@@ -30,6 +27,7 @@ from gridcrest.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from gridcrest.llm.tokenization import ENCODE_BYTES, TOKEN_ID, SharedEncoder
 from gridcrest.session import local_table
 from gridcrest.sources.folders import Folder
+from gridcrest.sources.landing import open_location
 
 MAGIC = b"GCPFOR01"
 FOOTER = "<qq8s"
@@ -121,10 +119,6 @@ class ShardReader:
         return decode_blocks(data, blocks[:-1] - blocks[0])[start % BLOCK :][: stop - start]
 
 
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", f"{folder}/{name}"), safe=":/@"))
-
-
 def _write_shard(
     folder: str, encoder: SharedEncoder, end_id: int, percentile: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -133,7 +127,7 @@ def _write_shard(
     if first is None:
         return
     name = f"{first['doc_id'][0].as_py():020d}-{uuid.uuid4().hex}.pfor"
-    files, path = _locate(folder, name)
+    files, path = open_location(f"{folder}/{name}")
     with files.open_output_stream(path) as stream:
         writer = ShardWriter(stream, percentile)
         for batch in chain([first], slices):
@@ -144,7 +138,7 @@ def _write_shard(
 
 def _read_shards(folder: str, manifest: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
-        files, path = _locate(folder, entry["file"])
+        files, path = open_location(f"{folder}/{entry['file']}")
         with files.open_input_file(path) as file:
             shard = ShardReader(file)
             for first, stop in bounded_ranges(shard.offsets, CODING_TOKENS):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.llm.batches import text_slices
-from gridcrest.llm.corpus import unique_texts
+from gridcrest.llm.corpus import plain_texts, unique_texts
 from gridcrest.llm.execution import Scratch, running_totals
 from gridcrest.llm.ftrl import Ftrl, HashedFeatures, probability
 from gridcrest.session import checkpoint
@@ -39,8 +39,7 @@ class ToxicityModel:
         null or repeated. No other column is read, and no documents give no rows.
         """
         weights = docs.sparkSession.sparkContext.broadcast((self.buckets, self.weights))
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        scored = texts.mapInArrow(partial(_score, self.features, weights), "doc_id long, score double")
+        scored = plain_texts(docs).mapInArrow(partial(_score, self.features, weights), "doc_id long, score double")
         return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
 
 

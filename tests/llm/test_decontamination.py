@@ -43,7 +43,7 @@ def test_hits_equal_brute_force(spark, monkeypatch, broadcast_bytes):
         row, (n_words, hit, found) = report[doc_id], brute_force(text, items, 13)
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), found)
         assert [place for span in row.spans for place in range(*span)] == sorted(hit)
-    assert [report[doc_id].contaminated for doc_id in (50, 51, 52, 53, 902, -3)] == [True, False, False, True, False, False]
+    assert [doc_id for doc_id in (50, 51, 52, 53, 902, -3) if report[doc_id].contaminated] == [50, 53]
 
 
 def test_proximity_search_tolerates_moved_words(spark, tmp_path):

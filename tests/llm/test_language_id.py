@@ -50,7 +50,8 @@ def test_the_distance_is_out_of_place(spark):
 
 def test_odd_rows(spark):
     examples = [*SENTENCES.items(), ("zz", SENTENCES["en"]), (None, "no language"), ("xx", None), ("yy", "123")]
-    rows = [(1, "the children"), (2, SENTENCES["en"] * 20 + SENTENCES["ru"] * 9000), (3, "12 + 3"), (4, "世界"), *ODD_ROWS]
+    rows = [(1, "the children"), (2, SENTENCES["en"] * 20 + SENTENCES["ru"] * 9000), (3, "12 + 3"), (4, "世界")]
+    rows += ODD_ROWS
     # One sentence has fewer distinct n-grams than a document's profile usually holds.
     profiles = LanguageProfiles.fit(corpus(spark, examples, EXAMPLES))
     result = profiles.identify(corpus(spark, rows), document_size=100).collect()

@@ -39,11 +39,14 @@ def test_suffix_order_and_common_prefixes_equal_brute_force(spark):
     # Two sequences per document, with a gap between their slots.
     places = [(number // 2, number % 2 * 100) for number in range(len(sequences))]
     suffixes = sorted(
-        (symbols[at:], doc_id, first + at) for (doc_id, first), symbols in zip(places, sequences) for at in range(len(symbols))
+        (symbols[at:], doc_id, first + at)
+        for (doc_id, first), symbols in zip(places, sequences)
+        for at in range(len(symbols))
     )
     rows = [(doc_id, slot, suffix[0]) for suffix, doc_id, slot in suffixes]
     with session_settings(spark, MANY_RANGES), Scratch(spark, "test") as scratch:
-        found = suffix_array(local_table(spark, rows, "doc_id long, slot int, symbol long"), scratch).orderBy("index").collect()
+        table = local_table(spark, rows, "doc_id long, slot int, symbol long")
+        found = suffix_array(table, scratch).orderBy("index").collect()
 
     expected, before = [], []
     for index, (suffix, doc_id, slot) in enumerate(suffixes, 1):
@@ -62,7 +65,8 @@ def test_remaining_lines_equal_brute_force(spark, small_dir, min_lines, min_char
     texts = texts_by_id(rows)
 
     report = by_id(LineDeduplicator(min_lines, min_chars).report(corpus(spark, rows)))
-    assert {doc_id: nonblank_lines(row.text) for doc_id, row in report.items()} == brute_force(texts, min_lines, min_chars)
+    remaining = {doc_id: nonblank_lines(row.text) for doc_id, row in report.items()}
+    assert remaining == brute_force(texts, min_lines, min_chars)
     for doc_id, row in report.items():
         assert row.n_removed_lines == len(nonblank_lines(texts[doc_id])) - len(nonblank_lines(row.text))
         assert row.n_removed_lines or row.text == texts[doc_id]

@@ -7,6 +7,7 @@ import corpus_pipeline
 from gridcrest.llm.execution import Scratch, running_totals
 from gridcrest.session import session_settings, shared_folder
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, by_id, prose, text_table, write_folder
+from tests.test_lost_executors import lose_executor_data
 
 FIELDS = {"text": pa.string(), "doc_id": pa.int64(), "lang": pa.string(), "n_chars": pa.int64()}
 FIELDS |= dict.fromkeys(CLASHING_COLUMNS, pa.string())
@@ -20,7 +21,13 @@ def run(spark, path, rows):
     return [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]], pieces
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else_while_executors_are_lost(spark, tmp_path, monkeypatch):
+    def store_and_lose(scratch, rows, store=Scratch.store):
+        stored = store(scratch, rows)
+        lose_executor_data(rows.sparkSession)
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_lose)
     footer, article = prose(51, 12), prose(52, 200, 200)
     rows = [
         (1, f"{prose(53, 80)}\n{footer}"),

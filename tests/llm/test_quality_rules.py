@@ -42,7 +42,8 @@ def ledger(spark, tmp_path_factory):
 
 
 def test_measurements_equal_brute_force(spark, small_dir, tmp_path):
-    draw, tokens = random.Random(4), ["a", "b", "B", "é🙂", "#|", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\x85", "\xa0"]
+    draw = random.Random(4)
+    tokens = ["a", "b", "B", "é🙂", "#|", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\x85", "\xa0"]
     rows = [(1000 + number, "".join(draw.choices(tokens, k=draw.randint(0, 400)))) for number in range(200)]
     rows += [(2000, "a a a"), (2001, "a a a a"), (2002, "spam " * 50_000), *ODD_ROWS]
     rows += given_rows(small_dir, "documents", "doc_id", "text")

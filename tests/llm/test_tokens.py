@@ -17,7 +17,8 @@ from gridcrest.llm.tokenization import TOKEN_ID, TextEncoder, default_tokenizer_
 from gridcrest.session import session_settings
 from tests.llm.corpora import ODD_ROWS, corpus, given_rows, texts_by_id
 
-FRAGMENTS = [*"aZ7 \n\t\r.,'!<|-é世🙂\x00\x1c\x7f\x85\xa0\u1680\u2003\u3000", " ", "\n", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7 \n\t\r.,'!<|-é世🙂\x00\x1c\x7f\x85\xa0\u1680\u2003\u3000"]
+FRAGMENTS += [" ", "\n", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +147,11 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     write_token_files(corpus(spark, []), str(tmp_path), default_tokenizer_file(), end_id=2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
     assert HarmonicPacker(default_tokenizer_file()).pack(corpus(spark, [])).count() == 0
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tokenizer):
+    # A made-up text, corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    [sequence] = HarmonicPacker(default_tokenizer_file()).pack(docs).collect()
+    ids = np.frombuffer(sequence.ids, TOKEN_ID)[: sequence.n_tokens - 1]
+    assert tokenizer.decode(ids) == "a\N{REPLACEMENT CHARACTER}b"

@@ -35,7 +35,8 @@ def brute_force(url):
     _, found, rest = (url or "").partition("://")
     host, path = re.match(r"([^/?#]*)([^?#]*)", rest if found else "").groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [rule for rule in queries.SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    for_host = [rule for rule in queries.SITE_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in for_host if path.startswith(rule.path)]
     return host, path, max((rule.host + rule.path for rule in fitting), key=len, default=None)
 
 
@@ -45,7 +46,7 @@ def test_hosts_paths_and_rules_equal_brute_force(spark, medium_dir, tmp_path):
     rows += [rows[0], (None, "http://example.org/", "")]
     folder = write_folder(tmp_path, pages=(rows, {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}))
     result = queries.url_verdicts(spark, folder).collect()
-    assert Counter(tuple(row[:4]) for row in result) == Counter((page_id, *brute_force(url)) for page_id, url, _ in rows)
+    assert Counter(tuple(row[:4]) for row in result) == Counter((key, *brute_force(url)) for key, url, _ in rows)
     verdicts = {rule.name: rule.verdict for rule in queries.SITE_RULES}
     for row in result:
         assert row.verdict == verdicts.get(row.rule, "block" if (row.purity or 0) > 0.6 else "allow")
@@ -54,7 +55,8 @@ def test_hosts_paths_and_rules_equal_brute_force(spark, medium_dir, tmp_path):
 @pytest.mark.parametrize("broadcast_bytes", [2**24, 0])
 def test_templates_generalise_to_unseen_urls(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("gridcrest.llm.execution.MAX_BROADCAST_BYTES", broadcast_bytes)
-    labelled = [("http://once.test/a", True), ("http://once.test/b", None), (None, True)] + [("http://copy.test/", True)] * 50
+    labelled = [("http://once.test/a", True), ("http://once.test/b", None), (None, True)]
+    labelled += [("http://copy.test/", True)] * 50
     for number in range(30):
         labelled.append((f"http://spam.test/{prose(number, 1)}", True))
         for language in ("en", "de", "fr"):
@@ -74,7 +76,8 @@ def test_templates_generalise_to_unseen_urls(spark, monkeypatch, broadcast_bytes
         "http://unknown.test/en/tag/1": (None, "allow"),
     }
     tree = PathTemplateTree.fit(corpus(spark, labelled, LABELLED))
-    judged = by_id(filter_urls(corpus(spark, enumerate(expected), PAGES), tree, [UrlRule("allow", "test", "/de/")]), "page_id")
+    pages = corpus(spark, enumerate(expected), PAGES)
+    judged = by_id(filter_urls(pages, tree, [UrlRule("allow", "test", "/de/")]), "page_id")
     assert {url: (judged[number].template, judged[number].verdict) for number, url in enumerate(expected)} == expected
 
 
