@@ -237,7 +237,7 @@ def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
         rows.select(bin_numbers(F.col("values"), edges).cast("array<smallint>").alias("bins"), "label")
         .repartition(_task_count(_cells(training, features)), "bins", "label")
         .sortWithinPartitions(F.xxhash64("bins", "label"))
-        .select(array_to_vector(F.col("bins")).alias("features"), "label", class_weight(positive_weight).alias("weight"))
+        .withColumns({"features": array_to_vector(F.col("bins")), "weight": class_weight(positive_weight)})
     )
     return PeakClassifier(learner.fit(examples), tuple(features), edges, settings, positive_weight)
 
@@ -247,4 +247,5 @@ def _cells(training: Training, features: Sequence[str]) -> int:
 
 
 def _task_count(cells: int) -> int:
-    return max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(_TASKS_BEFORE_GROWING, math.ceil(cells / _MIN_CELLS_PER_TASK)))
+    worth_scheduling = min(_TASKS_BEFORE_GROWING, math.ceil(cells / _MIN_CELLS_PER_TASK))
+    return max(worth_scheduling, math.ceil(cells / _MAX_CELLS_PER_TASK))

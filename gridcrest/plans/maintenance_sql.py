@@ -80,7 +80,8 @@ def _ledger(source: str, lines: str) -> str:
         FROM ({lines}) GROUP BY ALL) USING (file_id)"""
 
 
-LOAD_NEW_FILES_SQL = RESUME_FILE_LOAD_SQL = f"{_ledger('demand', DEMAND_LINES_SQL)} UNION ALL {_ledger('weather', WEATHER_LINES_SQL)}"
+RESUME_FILE_LOAD_SQL = f"{_ledger('demand', DEMAND_LINES_SQL)} UNION ALL {_ledger('weather', WEATHER_LINES_SQL)}"
+LOAD_NEW_FILES_SQL = RESUME_FILE_LOAD_SQL
 
 _EARLIER_DAYS = RANKED_DAYS_SQL.replace("demand_history", "(FROM demand_history WHERE loaded_at < '2025-06-15')")
 

@@ -9,7 +9,14 @@ from gridcrest.functions.clock import calendar_features
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY, known_hours
 from gridcrest.operators.clustering import cluster_shapes
 from gridcrest.operators.joins import join_salted, join_station_days, with_station
-from gridcrest.operators.peaks import TOP_DAYS, daily_peaks, label_top_days, top_days, with_day_peak, with_running_threshold
+from gridcrest.operators.peaks import (
+    TOP_DAYS,
+    daily_peaks,
+    label_top_days,
+    top_days,
+    with_day_peak,
+    with_running_threshold,
+)
 from gridcrest.operators.profiles import SERIES_DAY, daily_heat, demand_days, demand_readings
 from gridcrest.operators.zones import zone_peaks, zone_series_days
 from gridcrest.session import checkpoint, job_folder

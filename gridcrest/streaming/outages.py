@@ -57,4 +57,5 @@ def _join_runs(pieces: DataFrame) -> DataFrame:
             F.sum("n_readings").alias("n_readings"),
             F.expr("bigint(max(outage)) div 60 AS outage_minutes"),
         )
+        .drop("run_no")
     )

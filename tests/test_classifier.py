@@ -48,7 +48,7 @@ def test_planted_peaks_are_found_and_missing_differs_from_any_value(model, plant
 
 def test_a_fit_of_several_tasks_depends_on_neither_partitions_nor_cores_nor_other_fits(spark, monkeypatch):
     names = [f"x{number}" for number in range(5)]
-    rows = spark.range(120_000, numPartitions=3).select("id", *(F.hash("id", F.lit(name)).alias(name) for name in names))
+    rows = spark.range(120_000, numPartitions=3).withColumns({name: F.hash("id", F.lit(name)) for name in names})
     rows = rows.withColumn("label", F.expr("int(x0 / 3 + x1 / 3 + hash(id) / 3 > 1e9)"))
 
     def scores(cores, partitions, side_by_side):

@@ -109,10 +109,10 @@ def test_adaptive_execution_can_split_a_hot_station(spark, capsys):
 
 
 def test_a_station_that_serves_most_series_is_spread_with_default_skew_limits(spark, make_tables):
-    body = json.dumps({"list": [weather_sample(MORNING)]})
+    reply = {"kind": "forecast", "fetched_at": MORNING, "body": json.dumps({"list": [weather_sample(MORNING)]})}
     data_dir = make_tables(
         demand_series=[{"series_id": n, "zone_id": 1, "station_id": max(1, n - 19_900)} for n in range(20_000)],
-        weather_responses=[{"response_id": 1, "station_id": 1, "kind": "forecast", "fetched_at": MORNING, "body": body}],
+        weather_responses=[{"response_id": 1, "station_id": 1, **reply}],
     )
     with session_settings(spark, NO_BROADCASTS):
         hours = plans.forecast_horizon_hours(spark, data_dir)

@@ -1,5 +1,7 @@
 """The validation jobs and the logistic baseline, checked against independent calculations."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -7,8 +9,9 @@ from gridcrest import plans
 from gridcrest.operators.classifier import BoostingSettings, ModelStore, SingleClassError
 from gridcrest.operators.features import DAILY_FEATURES, HOURLY_FEATURES
 from gridcrest.plans.feature_sets_sql import DAILY_TRAINING_SET_SQL, HOURLY_TRAINING_SET_SQL, STRATIFIED_FOLDS_SQL
+from gridcrest.session import in_parallel
 from gridcrest.sources.tables import Table
-from tests.comparison import assert_consistent_predictions, assert_matches, roc_area, run_sql
+from tests.comparison import assert_consistent_predictions, assert_matches, assert_same_rows, roc_area, run_sql
 from tests.samples import days_from, demand_row
 
 SMALL = BoostingSettings(trees=3, depth=3)
@@ -41,11 +44,23 @@ def test_a_report_agrees_with_its_written_scores(spark, medium_dir, tmp_path, jo
     assert report.mean_curve_auc[0] >= 0.75
     assert written("fold_curves").where("tpr = 1 AND fpr = 1").count() == 10
     assert sorted(written("split_counts").toPandas().feature) == sorted(features)
+    importance = plans.feature_importance if features == DAILY_FEATURES else plans.hourly_feature_importance
+    assert_same_rows(importance(spark, medium_dir, SMALL).toArrow(), written("split_counts").toArrow())
+
+
+def test_every_day_gets_a_held_out_score_and_the_full_size_models_rank_peaks_well(spark, medium_dir):
+    scores = plans.cross_val_scores(spark, medium_dir).checkpoint()
+    assert_matches(scores.where("score BETWEEN 0 AND 1"), STRATIFIED_FOLDS_SQL, medium_dir)
+    assert np.mean([roc_area(rows.label, rows.score) for _, rows in scores.toPandas().groupby("fold")]) >= 0.75
 
 
-def test_every_day_gets_a_held_out_score(spark, small_dir):
-    scores = plans.cross_val_scores(spark, small_dir, BoostingSettings(trees=1, depth=1))
-    assert_matches(scores.where("score BETWEEN 0 AND 1"), STRATIFIED_FOLDS_SQL, small_dir)
+def test_full_size_models_of_earlier_years_rank_the_latest_years_peaks_well(spark, medium_dir):
+    jobs = [plans.forward_year_backtest, plans.tune_daily_classifier]
+    scored, tuned = in_parallel(spark, lambda job: job(spark, medium_dir).toPandas(), jobs)
+    latest = scored[scored.test_year == scored.test_year.max()]
+    assert roc_area(latest.label, latest.p1) >= 0.8
+    assert sorted(zip(tuned.max_depth, tuned.rate_percent, tuned.n_trees)) == list(product((4, 6), (21, 30), (40, 75)))
+    assert list(tuned.auc[tuned.is_best]) == [tuned.auc.max()] and tuned.auc.max() >= 0.8
 
 
 @pytest.mark.parametrize(("job", "features"), [(plans.feature_importance, 111), (plans.hourly_feature_importance, 10)])
