@@ -28,6 +28,7 @@ _MODEL_OPTIONS = {
     "trees": (int, "number of boosted trees"),
     "depth": (int, "depth of each tree"),
     "learning_rate": (float, "weight of each tree after the first"),
+    "max_rows": (int, "learn from a sample of about this many rows instead of all"),
 }
 
 

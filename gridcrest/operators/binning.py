@@ -7,7 +7,6 @@ marker for "missing" share a bin with the lowest real values.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,17 +19,22 @@ SAMPLE_ROWS_PER_CLASS = 5000
 Edges = Sequence[Sequence[float]]
 
 
+def thin_out(examples: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Keep about `shares[label]` of the rows of each label, chosen by a hash of their `values`."""
+    return examples.where(F.pmod(F.xxhash64("values"), F.lit(2**52)) < 2**52 * F.get(F.lit(list(shares)), "label"))
+
+
 def find_edges(examples: DataFrame, class_sizes: Sequence[int], bins: int) -> Edges:
     """For each slot of the array `values`, the cuts between at most `bins` bins of its known values.
 
     The cuts are quantiles in which both values of `label` weigh the same, so that peaks, which lie in the far tail of
-    a feature, get their share of the bins. They come from the rows that a hash of their content selects.
+    a feature, get their share of the bins. They come from a sample of bounded size.
     """
-    steps = F.lit([math.ceil(size / SAMPLE_ROWS_PER_CLASS) for size in class_sizes])
-    lot = F.xxhash64("values")
-    sample = examples.where(F.pmod(lot, F.get(steps, "label")) == 0).groupBy("values", "label").count().toArrow()
+    shares = [SAMPLE_ROWS_PER_CLASS / size for size in class_sizes]
+    sample = thin_out(examples, shares).groupBy("values", "label").count().toArrow()
     if not len(sample):
-        sample = examples.groupBy("values", "label").count().orderBy(lot).limit(SAMPLE_ROWS_PER_CLASS).toArrow()
+        # The rows are copies of a few, all of which the hash passed over.
+        sample = examples.groupBy("values", "label").count().orderBy("values").limit(SAMPLE_ROWS_PER_CLASS).toArrow()
     values = sample["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1)
     labels, counts = sample["label"].to_numpy(), sample["count"].to_numpy()
     of_other_class = np.maximum(np.bincount(1 - labels, counts, minlength=2), 1)[labels]

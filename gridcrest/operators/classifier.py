@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.parsing import evaluated_once
-from gridcrest.operators.binning import Edges, bin_numbers, find_edges
+from gridcrest.operators.binning import Edges, bin_numbers, find_edges, thin_out
 from gridcrest.session import in_parallel, local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
@@ -43,13 +43,18 @@ class FeatureMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a boosted ensemble. Peaks lie in the far tail of a feature, hence more bins than usual."""
+    """The size of a boosted ensemble. Peaks lie in the far tail of a feature, hence more bins than usual.
+
+    Each tree level is one pass over the rows. With `max_rows`, the pooled classifier learns from about that many at
+    most, half of them of each class; by default it learns from all.
+    """
 
     trees: int = 75
     depth: int = 4
     learning_rate: float = 0.3
     seed: int = 26
     bins: int = 64
+    max_rows: int | None = None
 
 
 OUTLOOK_SETTINGS = BoostingSettings()
@@ -221,7 +226,11 @@ def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
     counts, settings = training.counts, training.settings
     positive_weight = training.positive_weight or counts.positive_weight
     rows = training.rows.select(feature_array(training.rows, features).alias("values"), "label")
-    edges = find_edges(rows, [counts.negatives, counts.positives], settings.bins)
+    class_sizes = counts.negatives, counts.positives
+    edges = find_edges(rows, class_sizes, settings.bins)
+    if settings.max_rows:
+        shares = [min(settings.max_rows / 2 / size, 1.0) for size in class_sizes]
+        rows, positive_weight = thin_out(rows, shares), positive_weight * shares[0] / shares[1]
     learner = GBTClassifier(
         lossType="logistic",
         weightCol="weight",
@@ -243,7 +252,8 @@ def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
 
 
 def _cells(training: Training, features: Sequence[str]) -> int:
-    return training.counts.rows * (len(features) + _ROW_OVERHEAD_CELLS)
+    rows = min(training.counts.rows, training.settings.max_rows or training.counts.rows)
+    return rows * (len(features) + _ROW_OVERHEAD_CELLS)
 
 
 def _task_count(cells: int) -> int:

@@ -40,10 +40,10 @@ from gridcrest.sources.tables import ScreenedTable
 from gridcrest.sources.weather_json import parse_weather_responses
 
 
-def forecast_horizon_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_horizon_max(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """Each listed series' highest forecast demand and weather in the next five days, and the downloads used."""
     data = Inputs(spark, data_dir)
-    documents, responses = parsed_forecasts(data)
+    documents, responses = parsed_forecasts(data, area)
     demand = current_documents(documents).select(
         "series_id", "document_id", F.array_max(F.slice(good_entries(), 1, HORIZON_HOURS)["demand"]).alias("demand_max")
     )
@@ -58,10 +58,10 @@ def forecast_horizon_max(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_horizon_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_horizon_hours(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """The hourly curves behind the five-day summary, ready to chart: one row per listed series, measure and hour."""
     data = Inputs(spark, data_dir)
-    documents, responses = parsed_forecasts(data)
+    documents, responses = parsed_forecasts(data, area)
     demand = (
         current_documents(documents)
         .select("series_id", F.posexplode(F.slice(good_entries(), 1, HORIZON_HOURS)).alias("position", "entry"))

@@ -108,14 +108,19 @@ def daily_peak_outlook_legacy(
 
 
 def per_series_peak_outlook(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = OUTLOOK_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = OUTLOOK_SETTINGS,
+    area: str = WHOLE_AREA,
+    peaks: int = TOP_DAYS,
 ) -> DataFrame:
     """The daily outlook from a separate classifier per series, which no other series can influence.
 
     Writes `per_series_outlook`.
     """
-    training = flatten_daily_features(daily_training_set(spark, data_dir))
-    scoring = flatten_daily_features(daily_scoring_set(spark, data_dir))
+    training = flatten_daily_features(daily_training_set(spark, data_dir, peaks))
+    scoring = flatten_daily_features(daily_scoring_set(spark, data_dir, area))
     scored = score_per_series(training, scoring, DAILY_FEATURES, settings)
     outlook = scored.select(*SERIES_DAY, "positives", "negatives", "has_model", *PREDICTION)
     return publish(outlook, f"{job_folder(spark, 'per_series_peak_outlook', output_dir)}/per_series_outlook")

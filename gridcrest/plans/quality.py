@@ -18,7 +18,7 @@ from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
 from gridcrest.plans.ingest import recent_service_history
 from gridcrest.plans.reshaping import demand_with_readings
 from gridcrest.session import checkpoint, job_folder
-from gridcrest.sources.forecast_xml import FORECAST_DAYS, good_entries, parse_forecast_documents
+from gridcrest.sources.forecast_xml import FORECAST_DAYS, WHOLE_AREA, good_entries, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.schemas import STATION_COLUMNS
 from gridcrest.sources.tables import ScreenedTable, Table
@@ -81,11 +81,11 @@ def sparse_column_filter(spark: SparkSession, data_dir: str, output_dir: str | N
     return profile
 
 
-def audit_forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_forecast_documents(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """Say of each XML forecast whether it is readable and complete, and whether scoring would use it."""
     good_hours = F.transform(good_entries(), lambda entry: day_start_hour(entry.delivery_date) + entry.hour_ending)
     counts = (
-        parse_forecast_documents(Inputs(spark, data_dir).forecast_documents)
+        parse_forecast_documents(Inputs(spark, data_dir).forecast_documents, area)
         .withColumn("hours", good_hours)
         .withColumn("good_entries", F.array_size("hours"))
         .withColumn("bad_entries", F.array_size("entries") - F.col("good_entries"))

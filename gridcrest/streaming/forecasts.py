@@ -9,7 +9,7 @@ from gridcrest.operators.forecasts import DOCUMENT_RECENCY, RESPONSE_RECENCY, ho
 from gridcrest.operators.peaks import beats_threshold, daily_peaks, peak_records, with_day_peak, with_threshold_at_issue
 from gridcrest.operators.profiles import FORECAST_WEATHER, SERIES_HOUR, forecast_days
 from gridcrest.session import checkpoint, job_folder, spread
-from gridcrest.sources.forecast_xml import forecast_entries, parse_forecast_documents
+from gridcrest.sources.forecast_xml import WHOLE_AREA, forecast_entries, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import accepted
 from gridcrest.sources.weather_json import parse_weather_responses
@@ -24,8 +24,9 @@ _STATION_HOUR = ("station_id", "day", "ts_utc")
 class LatestDemandForecast(MicroBatchJob):
     """Keeps the newest forecast of every hour; where a newer document lacks an hour, the older value stays."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, area: str = WHOLE_AREA):
         super().__init__(spark, folder)
+        self._area = area
         schema = (
             "series_id bigint, delivery_date date, hour_ending int, demand double, "
             "issue_date date, document_id bigint, fetched_at timestamp_ntz, entry_no int"
@@ -34,7 +35,7 @@ class LatestDemandForecast(MicroBatchJob):
         self.quarantine = self.table("quarantine", "document_id bigint, entry_no int, reason string, raw_text string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = forecast_entries(checkpoint(parse_forecast_documents(spread(batch, "document_id"))))
+        entries = forecast_entries(checkpoint(parse_forecast_documents(spread(batch, "document_id"), self._area)))
         self.quarantine.append(entries.where(F.isnotnull("reason")), batch_id)
         self._hours.add(accepted(entries), batch_id)
 
@@ -79,8 +80,9 @@ class LatestWeatherForecast(MicroBatchJob):
 class PeakAlerts(MicroBatchJob):
     """Appends an alert for each of a forecast's first six days that would enter the year's top five."""
 
-    def __init__(self, history: DataFrame, folder: str):
+    def __init__(self, history: DataFrame, folder: str, area: str = WHOLE_AREA):
         super().__init__(history.sparkSession, folder)
+        self._area = area
         self._records = checkpoint(peak_records(daily_peaks(history)))
         self._alerts = self.table(
             "peak_alerts",
@@ -89,7 +91,7 @@ class PeakAlerts(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = accepted(forecast_entries(parse_forecast_documents(spread(batch, "document_id"))))
+        entries = accepted(forecast_entries(parse_forecast_documents(spread(batch, "document_id"), self._area)))
         soon = entries.where(F.datediff("delivery_date", "issue_date").between(0, ALERT_DAYS - 1))
         days = with_day_peak(forecast_days(soon, ["document_id", "series_id", "issue_date"], "entry_no"))
         alerts = with_threshold_at_issue(days, self._records).where(beats_threshold("peak_demand"))
@@ -99,9 +101,9 @@ class PeakAlerts(MicroBatchJob):
         return self._alerts.read()
 
 
-def stream_latest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_demand_forecast(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """Replay the XML forecasts into a table of the newest forecast for every hour."""
-    job = LatestDemandForecast(spark, job_folder(spark, "stream_latest_demand_forecast"))
+    job = LatestDemandForecast(spark, job_folder(spark, "stream_latest_demand_forecast"), area)
     return replay(job, Inputs(spark, data_dir).forecast_documents, "fetched_at")
 
 
@@ -111,10 +113,10 @@ def stream_latest_weather_forecast(spark: SparkSession, data_dir: str) -> DataFr
     return replay(job, Inputs(spark, data_dir).weather_responses, "fetched_at")
 
 
-def stream_peak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_alerts(spark: SparkSession, data_dir: str, area: str = WHOLE_AREA) -> DataFrame:
     """Replay the XML forecasts and alert on days that would beat the year's fifth highest peak so far."""
     data = Inputs(spark, data_dir)
-    job = PeakAlerts(data.demand, job_folder(spark, "stream_peak_alerts"))
+    job = PeakAlerts(data.demand, job_folder(spark, "stream_peak_alerts"), area)
     return replay(job, data.forecast_documents, "fetched_at")
 
 

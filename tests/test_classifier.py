@@ -67,6 +67,14 @@ def test_a_rarely_missing_feature_stays_apart_from_its_lowest_values(spark):
     assert [row.prediction for row in model.score(probes).collect()] == [1, 0, 0, 0]
 
 
+def test_a_bounded_fit_thins_the_larger_class_and_stays_balanced(spark):
+    rows = spark.range(10_000).selectExpr("id AS heat", "int(id >= 9900) AS label")
+    model = fit_classifier(rows, ["heat"], BoostingSettings(trees=3, depth=2, max_rows=1000))
+    assert model.positive_weight == pytest.approx(500 / 100)
+    # The sample holds every twentieth ordinary row, so it can't place the border exactly.
+    assert model.score(rows).where("prediction != label AND heat NOT BETWEEN 9800 AND 9899").isEmpty()
+
+
 def test_split_counts_cover_every_inner_node(spark, model):
     counts = rank_features(spark, FEATURES, model.splits()).toPandas().set_index("feature")
     assert counts.n_splits.sum() == (model.trees.totalNumNodes - SMALL.trees) / 2
