@@ -11,7 +11,7 @@ from gridcrest.llm.execution import Scratch
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each `node` of a two-column edge list the smallest node of its component, its `root`; roots are left out.
 
-    The number of rounds grows with the logarithm of the longest path. Neighbours are only ever reduced to their
+    The number of passes grows with the logarithm of the longest path. Neighbours are only ever reduced to their
     minimum and joined, so a node may have any number of them.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))

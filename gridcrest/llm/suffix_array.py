@@ -58,7 +58,7 @@ def _with_common_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """Compare each suffix with the one before it.
 
     Their ranks show the longest power of two that they share. Both skip that far and compare again, which
-    settles one bit of the answer in each round; most pairs need only the first.
+    settles one bit of the answer in each pass; most pairs need only the first.
     """
     previous = suffixes.select((F.col("index") + 1).alias("index"), F.struct("*").alias("other"))
     pairs = suffixes.join(previous, "index", "left").select(

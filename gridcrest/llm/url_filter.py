@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcrest.llm.execution import Scratch, broadcast_if_light
-from gridcrest.llm.words import bind, lower_ascii
+from gridcrest.llm.words import bind, lower_ascii, words
 from gridcrest.session import checkpoint
 
 # Parts of a path that vary from page to page, and the wildcards that stand for them.
@@ -20,6 +20,9 @@ VARIABLE_PARTS = (
 MERGED = "*"
 DEEPER = "**"
 
+# Words that mark gambling, drug and adult spam.
+SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "lottery", "pills", "porn", "viagra")
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -62,7 +65,7 @@ class PathTemplateTree:
 
         Rows without a label or a host teach nothing. Each distinct URL counts once, with its mean label.
         """
-        urls = labelled.where(F.isnotnull("bad")).groupBy("url").agg(F.avg(F.col("bad").cast("int")).alias("n_bad"))
+        urls = labelled.groupBy("url").agg(F.avg(F.col("bad").cast("int")).alias("n_bad")).dropna()
         shapes = urls.select(_host().alias("host"), _segments(max_depth).alias("segments"), "n_bad")
         shapes = shapes.where(F.col("host") != "").withColumns({"n": F.lit(1), "template": F.lit("")})
         counts = F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
@@ -130,16 +133,20 @@ def filter_urls(
     return tree.match(pages).withColumns({"rule": winner["name"], "verdict": F.coalesce(winner["verdict"], learned)})
 
 
-def label_by_content(pages: DataFrame, min_chars: int = 200, max_noise_percent: int = 3) -> DataFrame:
-    """Label fetched pages (`url`, `html`) as `bad` if their visible text is thin or full of symbols and `!`.
+def label_by_content(
+    pages: DataFrame, min_chars: int = 200, max_noise_percent: int = 3, spam_words: Sequence[str] = SPAM_WORDS
+) -> DataFrame:
+    """Label fetched pages (`url`, `html`) as `bad` if their visible text is thin, noisy or holds a spam word.
 
+    These labels are often wrong for a single page; a template is blocked only where most of them agree.
     A page without HTML gets a null label.
     """
     markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 
     def is_bad(text: Column) -> Column:
         noise = F.regexp_count(text, F.lit("[#*$%&|<>!]"))
-        return (F.length(text) < min_chars) | (100 * noise.cast("long") > max_noise_percent * F.length(text))
+        is_spam = F.arrays_overlap(words(text), F.lit(list(spam_words)))
+        return (F.length(text) < min_chars) | (100 * noise.cast("long") > max_noise_percent * F.length(text)) | is_spam
 
     return pages.select("url", bind(F.regexp_replace("html", markup, ""), is_bad).alias("bad"))
 

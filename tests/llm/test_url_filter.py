@@ -84,13 +84,14 @@ def test_templates_generalise_to_unseen_urls(spark, monkeypatch, broadcast_bytes
 def test_content_labels_look_at_visible_text_only(spark):
     text = prose(1, 80)
     pages = [
-        ("good", f"<script>{'$!' * 99}'</p>'</script><!-- {'#' * 99} --><p>{text}&amp;&amp;</p>"),
+        ("good", f"<script>{'$!' * 99}'</p>'</script><!-- {'#' * 99} --><p id=casino>{text}&amp;&amp;</p>"),
         ("noisy", f"<p>{text.replace(' ', '!! ')}</p>"),
         ("thin", f"<p>Hello</p><style>{text}"),
+        ("spam", f"<p>{text} Casino.</p>"),
         ("missing", None),
     ]
     labels = dict(label_by_content(corpus(spark, pages, "url string, html string")).collect())
-    assert labels == {"good": False, "noisy": True, "thin": True, "missing": None}
+    assert labels == {"good": False, "noisy": True, "thin": True, "spam": True, "missing": None}
 
 
 def test_empty_tables(spark):
