@@ -8,6 +8,8 @@ empty, nulls elsewhere pass through, texts are read whole, and no documents give
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from gridcrest.llm.quality_rules import keep_good_documents
 from gridcrest.llm.queries import read_table
 from gridcrest.llm.tokenization import default_tokenizer_file
 from gridcrest.session import job_folder
+from gridcrest.sources.folders import Folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each writes Parquet under its name, which the next one reads."""
-    folder = job_folder(spark, "corpus_pipeline", output_dir)
+    """Apply the stages to the folder's `documents`. Each writes Parquet under its name, which the next one reads.
+
+    A result gets that name only once it is complete. Given the same `output_dir`, a run resumes after the last one.
+    """
+    folder = Folder(spark, job_folder(spark, "corpus_pipeline", output_dir))
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
-        rows = spark.read.parquet(f"{folder}/{name}")
+        if not folder.exists(name):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            stage(spark, rows, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.move(draft, name)
+        rows = spark.read.parquet(f"{folder.path}/{name}")
     return rows
