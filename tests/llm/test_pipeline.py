@@ -50,9 +50,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else_while_executors_are_l
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == clean
 
 
-def test_no_documents_give_no_rows(spark, tmp_path):
+def test_no_documents_give_no_rows_and_finished_stages_are_not_redone(spark, tmp_path):
     stages, pieces = run(spark, tmp_path, [])
     assert [stage.count() for stage in [*stages, pieces]] == [0] * 5
+    files = sorted(tmp_path.rglob("*"))
+    run(spark, tmp_path, [])
+    assert sorted(tmp_path.rglob("*")) == files
 
 
 def test_running_totals_cross_ranges_and_scratch_tables_go_even_after_an_error(spark):
