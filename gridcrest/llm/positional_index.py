@@ -53,33 +53,35 @@ class PositionalIndex:
         """
         with Scratch(phrases.sparkSession, "phrase-search") as scratch:
             terms = scratch.store(self._rank_by_rarity(phrases, scratch))
-            rarest = broadcast_if_light(terms.where("rarity = 1"))
-            matches = self.postings.join(rarest, "term").select(
+            short_lists = scratch.store(_lists_of(terms.where("rarity <= 2"), self.postings, scratch))
+            proposals = short_lists.join(broadcast_if_light(terms.where("rarity = 1")), "term").select(
                 "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start")
             )
-            for step in ("rarity = 2", "rarity > 2"):
-                matches = self._intersect(scratch.store(matches), terms.where(step), slop, scratch)
+            candidates = _intersect(scratch.store(proposals), terms.where("rarity = 2"), short_lists, slop, scratch)
+            matches = _intersect(scratch.store(candidates), terms.where("rarity > 2"), self.postings, slop, scratch)
             return checkpoint(matches)
 
-    def _lists_of(self, terms: DataFrame, scratch: Scratch) -> DataFrame:
-        return self.postings.join(scratch.lookup(terms.select("term").distinct()), "term", "left_semi")
-
     def _rank_by_rarity(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
         terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        frequencies = scratch.store(self._lists_of(terms, scratch).groupBy("term").count())
+        frequencies = scratch.store(_lists_of(terms, self.postings, scratch).groupBy("term").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return terms.join(frequencies, "term", "left").select(
             "phrase_id", "offset", "term", F.row_number().over(rarest_first).alias("rarity")
         )
 
-    def _intersect(self, candidates: DataFrame, terms: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
-        """Keep the candidates for which each of their phrase's `terms` has a posting in its place."""
-        expected = candidates.join(broadcast_if_light(terms), "phrase_id").select(
-            *MATCH, "term", (F.col("start") + F.col("offset")).alias("position")
-        )
-        postings = prune(self._lists_of(terms, scratch), candidates, "doc_id")
-        if slop:
-            reach = F.sequence(F.col("position") - slop, F.col("position") + slop)
-            postings = postings.withColumn("position", F.explode(reach))
-        refuted = expected.join(postings.hint("merge"), ["doc_id", "position", "term"], "left_anti")
-        return candidates.join(refuted.select(*MATCH).hint("merge"), MATCH, "left_anti")
+
+def _lists_of(terms: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+    return postings.join(scratch.lookup(terms.select("term").distinct()), "term", "left_semi")
+
+
+def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
+    """Keep the candidates for which each of their phrase's `terms` has a posting in its place."""
+    expected = candidates.join(broadcast_if_light(terms), "phrase_id").select(
+        *MATCH, "term", (F.col("start") + F.col("offset")).alias("position")
+    )
+    postings = _lists_of(terms, prune(postings, candidates, "doc_id"), scratch)
+    if slop:
+        reach = F.sequence(F.col("position") - slop, F.col("position") + slop)
+        postings = postings.withColumn("position", F.explode(reach))
+    refuted = expected.join(postings.hint("merge"), ["doc_id", "position", "term"], "left_anti")
+    return candidates.join(refuted.select(*MATCH).hint("merge"), MATCH, "left_anti")
