@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridcrest.llm.batches import text_slices
@@ -49,16 +49,20 @@ class JaccardJoin:
     max_hashes: int = 256
     block_docs: int = 1024
     block_ngrams: int = 400_000
+    crowd_docs: int = 64
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per document: `class_id`, the smallest id that links lead to, and `n_links`, its copies included.
 
-        Tiles return counts and a spanning forest, so the links themselves never become rows.
+        Tiles return counts and a spanning forest, so the links themselves never become rows. Links within a clique
+        (see `_with_cliques`) are counted from its size, so a crowd of close copies costs no more than its size.
         """
         texts = unique_texts(docs)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             members, seats = self._candidates(texts, scratch)
-            summaries = self._summaries(seats, texts, scratch)
+            seats = self._with_cliques(seats, texts, scratch)
+            across_cliques = self._summaries(_rest_largest_cliques(seats, scratch), texts, scratch)
+            summaries = across_cliques.unionByName(_clique_summaries(seats, scratch))
             degrees = summaries.groupBy(F.col("node").alias("representative")).agg(F.sum("n_near").alias("n_near"))
             roots = connected_components(summaries.select("node", "root"), scratch)
             counted = members.join(scratch.store(degrees), "representative", "left")
@@ -75,8 +79,7 @@ class JaccardJoin:
         texts = unique_texts(docs)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             members, seats = self._candidates(texts, scratch)
-            leaders_probe = {"probes": F.expr("doc_id = leader"), "smaller_leaders": F.array().cast("array<long>")}
-            to_leaders = self._summaries(seats.withColumns(leaders_probe), texts, scratch)
+            to_leaders = self._summaries(_only_leaders_probe(seats), texts, scratch)
             roots = connected_components(to_leaders.select("node", "root"), scratch)
             placed = _with_root(_with_root(seats, "doc_id", roots, "own_class"), "leader", roots, "leader_class")
             outsiders_probe = scratch.store(placed.withColumn("probes", F.expr("own_class != leader_class")))
@@ -89,7 +92,7 @@ class JaccardJoin:
         texts = unique_texts(docs)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             members, seats = self._candidates(texts, scratch)
-            links = self._tiles(seats, texts, scratch).applyInArrow(lambda tile: self._list(tile), LINKS)
+            links = self._links(seats, texts, scratch)
             return checkpoint(links), checkpoint(members.select("doc_id", "representative"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -121,10 +124,29 @@ class JaccardJoin:
             .join(sets.select("doc_id", "n_ngrams", "n_copies"), "doc_id")
         )
         seats = followers.select("*", F.posexplode("leaders").alias("place", "leader")).withColumns(
-            {"smaller_leaders": F.slice("leaders", 1, F.col("place")), "probes": F.lit(True)}
+            {"smaller_leaders": F.slice("leaders", 1, F.col("place")), "probes": F.lit(True), "clique": F.col("doc_id")}
         )
         return members, scratch.store(seats.drop("leaders", "place"))
 
+    def _with_cliques(self, seats: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Put documents into the `clique` of a leader if they are less than half the allowed distance from it.
+
+        The Jaccard distance obeys the triangle inequality, so any two members of a clique are linked. A document tries
+        its smallest leader of more than `crowd_docs` seats; smaller groups are cheaper to compare pair by pair.
+        """
+        crowded = scratch.lookup(seats.groupBy("leader").count().where(F.col("count") > self.crowd_docs))
+        crowds = (
+            seats.join(crowded, "leader", "left_semi")
+            .withColumn("tried", F.min("leader").over(Window.partitionBy("doc_id")))
+            .where("leader IN (tried, doc_id)")
+        )
+        links = self._links(scratch.store(_only_leaders_probe(crowds)), texts, scratch)
+        close = links.where(F.col("similarity") > (1 + self.threshold) / 2).select("right_id", "left_id")
+        return scratch.store(_with_root(seats.drop("clique"), "doc_id", scratch.store(close), "clique"))
+
+    def _links(self, seats: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        return self._tiles(seats, texts, scratch).applyInArrow(lambda tile: self._list(tile), LINKS)
+
     def _summaries(self, seats: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         tiles = self._tiles(seats, texts, scratch)
         return scratch.store(tiles.applyInArrow(lambda tile: self._summarize(tile), SUMMARIES))
@@ -150,6 +172,7 @@ class JaccardJoin:
                 F.greatest(block, "other_block").alias("right_block"),
                 block.alias("block"),
                 "smaller_leaders",
+                "clique",
                 "doc_id",
                 "n_copies",
                 "text",
@@ -170,9 +193,10 @@ class JaccardJoin:
 
     def _verify(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row numbers of both ends of each link that this tile answers for, and its similarity."""
-        block = tile["block"].to_numpy()
+        block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
         left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("left_block", "right_block"))
         owned = overlaps(list(tile["smaller_leaders"].to_numpy()), left, right) == 0
+        owned &= clique[left, None] != clique[right]
         if tile["left_block"][0] == tile["right_block"][0]:
             owned = np.triu(owned, 1)
         rows, columns = np.nonzero(owned)
@@ -200,6 +224,26 @@ class JaccardJoin:
         return pa.table({"node": ids, "root": roots, "n_near": n_near.astype(np.int64)}).filter(n_near > 0)
 
 
+def _only_leaders_probe(seats: DataFrame) -> DataFrame:
+    return seats.withColumns({"probes": F.expr("doc_id = leader"), "smaller_leaders": F.array().cast("array<long>")})
+
+
+def _rest_largest_cliques(seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """Under each leader, the members of the largest clique don't probe, since they needn't meet each other."""
+    sizes = seats.groupBy("leader", "clique").count().where("count > 1")
+    largest = sizes.groupBy("leader").agg(F.max_by("clique", F.struct("count", "clique")).alias("largest"))
+    placed = seats.join(scratch.lookup(largest), "leader", "left")
+    return placed.withColumn("probes", ~F.col("clique").eqNullSafe(F.col("largest"))).drop("largest")
+
+
+def _clique_summaries(seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """What tiles would report about the links within cliques."""
+    nodes = seats.where(F.size("smaller_leaders") == 0)
+    sizes = nodes.groupBy("clique").agg(F.sum("n_copies").alias("n_docs"), F.count("*").alias("n_sets"))
+    sized = nodes.join(scratch.lookup(sizes.where("n_sets > 1")), "clique")
+    return sized.selectExpr("doc_id AS node", "clique AS root", "n_docs - n_copies AS n_near")
+
+
 def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
     return rows.join(roots.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 

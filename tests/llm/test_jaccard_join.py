@@ -59,7 +59,8 @@ def test_comparing_with_leaders_first_gives_the_same_classes(spark, rows):
     assert dict(JaccardJoin(block_docs=16).groups(corpus(spark, rows)).collect()) == expected
 
 
-def test_a_huge_group_of_near_copies_is_grouped_without_meeting_in_pairs(spark):
+def counting_join(spark, **settings):
+    """A join, and the number of rows that have reached its tiles."""
     tile_rows = spark.sparkContext.accumulator(0)
 
     class CountingJoin(JaccardJoin):
@@ -67,12 +68,32 @@ def test_a_huge_group_of_near_copies_is_grouped_without_meeting_in_pairs(spark):
             tile_rows.add(len(tile))
             return super()._verify(tile)
 
+    return CountingJoin(**settings), tile_rows
+
+
+def test_a_huge_group_of_near_copies_is_grouped_without_meeting_in_pairs(spark):
+    join, tile_rows = counting_join(spark, block_docs=30)
     copies = [(number, f"{prose(34, 100)} variant{number}") for number in range(3000)]
-    assert {row.class_id for row in CountingJoin(block_docs=30).groups(corpus(spark, copies)).collect()} == {0}
+    assert {row.class_id for row in join.groups(corpus(spark, copies)).collect()} == {0}
     # All pairs of the 100 blocks would take 100 rows per document and leader.
     assert tile_rows.value < 4 * len(copies)
 
 
+def test_the_links_of_a_huge_group_of_close_copies_are_counted_without_meeting_in_pairs(spark):
+    join, tile_rows = counting_join(spark, block_docs=30)
+    copies = [(number, f"{prose(34, 100)} variant{number % 2500}") for number in range(3000)]
+    assert {(row.class_id, row.n_links) for row in join.classes(corpus(spark, copies)).collect()} == {(0, 2999)}
+    assert tile_rows.value < 2 * len(copies)
+
+
+def test_overlapping_cliques_and_their_outsiders_equal_brute_force(spark):
+    draw, words = random.Random(5), prose(35, 320).split()
+    firsts = [*range(120), *draw.choices(range(120), k=40)]
+    texts = dict(zip(draw.sample(range(500), len(firsts)), (" ".join(words[first : first + 200]) for first in firsts)))
+    found = by_id(JaccardJoin(block_docs=16, crowd_docs=2).classes(corpus(spark, texts.items())))
+    assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force_classes(texts, brute_force_links(texts))
+
+
 def test_pairs_and_membership_lose_no_link(spark, rows):
     links, members = JaccardJoin().pairs(corpus(spark, rows))
     representative = dict(members.collect())
