@@ -26,6 +26,7 @@ GAP = ord(" ")
 
 COUNTING_CHARS = 1 << 18
 MAX_PROFILE_ROWS = 2_000_000
+RANKING_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -43,14 +44,11 @@ class LanguageProfiles:
         """
         examples = docs.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string"), valid_text())
         counts = examples.mapInArrow(_count_by_language, "lang string, ngram long, n long")
-        by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
-        top = (
-            counts.groupBy("lang", "ngram")
-            .agg(F.sum("n").alias("n"))
-            .select("lang", "ngram", F.row_number().over(by_frequency).alias("rank"))
-            .where(F.col("rank") <= size)
-        )
-        return cls(checkpoint(top), size)
+        totals = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
+        # Spark prunes before the shuffle only for up to 1000 ranks. Salting bounds what one task gets of a language.
+        salted = totals.withColumn("salt", F.pmod(F.xxhash64("ngram"), F.lit(RANKING_SALTS)))
+        top = _most_frequent(_most_frequent(salted, size, "lang", "salt"), size, "lang")
+        return cls(checkpoint(top.select("lang", "ngram", "rank")), size)
 
     def identify(self, docs: DataFrame, document_size: int = 300) -> DataFrame:
         """Per row: `doc_id`, the nearest language `lang_pred`, its `distance` and a confidence `score`, both 0 to 1.
@@ -105,6 +103,11 @@ class NgramCounter:
         return np.unique(np.concatenate([singles[singles != GAP], pairs[:COUNTING_CHARS], triples]), return_counts=True)
 
 
+def _most_frequent(counts: DataFrame, size: int, *groups: str) -> DataFrame:
+    by_frequency = Window.partitionBy(*groups).orderBy(F.desc("n"), "ngram")
+    return counts.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= size)
+
+
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counter = NgramCounter()
     for batch in text_slices(batches, 4 << 20):

@@ -38,6 +38,14 @@ def test_counts_equal_brute_force_across_blocks(text):
     assert dict(zip(ngrams.tolist(), counts.tolist())) == brute_force_counts(text)
 
 
+def test_profiles_equal_brute_force_when_each_salt_drops_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "RANKING_SALTS", 3)
+    profiles = LanguageProfiles.fit(corpus(spark, SENTENCES.items(), EXAMPLES), size=20)
+    ranks = {language: brute_force_ranks(text, 20) for language, text in SENTENCES.items()}
+    expected = [(language, ngram, rank + 1) for language in ranks for ngram, rank in ranks[language].items()]
+    assert sorted(map(tuple, profiles.table.collect())) == sorted(expected)
+
+
 def test_the_distance_is_out_of_place(spark):
     texts = ["the garden is nice", "die kinder im garten", "дети в саду"]
     profiles = LanguageProfiles.fit(corpus(spark, SENTENCES.items(), EXAMPLES), size=60)
