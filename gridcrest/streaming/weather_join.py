@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcrest.functions.clock import hour_end, utc_instant, wall_time
 from gridcrest.operators.joins import join_salted
 from gridcrest.operators.profiles import dated_hours
-from gridcrest.session import job_folder, session_settings
+from gridcrest.session import MAX_BROADCAST_ROWS, job_folder, session_settings
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
 from gridcrest.streaming.feeds import REPLAY_DELIVERIES, Arrivals, Feed, StagedFeed
@@ -23,6 +23,7 @@ HOLD_HOURS = MATCH_HOURS + 1
 # How far out of load order a feed may be.
 DISORDER_HOURS = 1
 SERIES_PER_SHARD = 1000
+ROUTE_SALTS = 32
 # Each state partition writes four files per batch, and holds a few days of this many series.
 SERIES_PER_STATE_PARTITION = 1000
 MIN_STATE_PARTITIONS = 8
@@ -85,7 +86,7 @@ class DemandWeatherJoin:
         self._routes.overwrite(routes.select("series_id", "station_id", shard.alias("shard")))
 
     def _joined(self, demand: DataFrame, weather: DataFrame) -> DataFrame:
-        hours = dated_hours(demand).withColumn("ts", hour_end()).join(self._routes.read(), "series_id", "left")
+        hours = with_routes(dated_hours(demand).withColumn("ts", hour_end()), self._routes.read())
         readings = weather.where(F.isnotnull("ts")).join(self._shards.read(), "station_id")
         copies = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
         left = self._watermarked(hours.select("station_id", "shard", "ts", "series_id", "demand", "loaded_at"))
@@ -120,6 +121,19 @@ class DemandWeatherJoin:
         )
 
 
+def with_routes(hours: DataFrame, routes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add the route of each row's series, or nulls, without sending a busy series to one task.
+
+    Adaptive execution can't split keys in a stateful stream. So the routes are broadcast if they count at most
+    `max_broadcast_rows`, and otherwise each series is spread over `ROUTE_SALTS` copies of its route.
+    """
+    if routes.count() <= max_broadcast_rows:
+        return hours.join(F.broadcast(routes), "series_id", "left")
+    salted = hours.withColumn("salt", F.pmod(F.hash("ts", "loaded_at", "demand"), F.lit(ROUTE_SALTS)))
+    copies = routes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ROUTE_SALTS - 1))))
+    return salted.join(copies.hint("merge"), ["series_id", "salt"], "left").drop("salt")
+
+
 def stream_demand_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay demand and weather as two streams, pairing rows of the same station and hour loaded within 72 hours."""
     data, folder = Inputs(spark, data_dir), job_folder(spark, "stream_demand_weather_join")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcrest import streaming
 from gridcrest.operators.classifier import BoostingSettings
+from gridcrest.session import session_settings
 from gridcrest.sources.inputs import Inputs
 from gridcrest.stores.labels import PeakLabelStore
 from gridcrest.streaming import results_sql
@@ -17,7 +19,7 @@ from gridcrest.streaming.demand import CurrentDemand, DailyDemand, DemandFileLoa
 from gridcrest.streaming.feeds import Feed, StagedFeed
 from gridcrest.streaming.forecasts import LatestDemandForecast, LatestWeatherForecast
 from gridcrest.streaming.outages import StationRuns
-from gridcrest.streaming.weather_join import DemandWeatherJoin
+from gridcrest.streaming.weather_join import DemandWeatherJoin, with_routes
 from tests.comparison import assert_consistent_predictions, assert_matches, run_sql
 from tests.samples import MORNING, at, demand_row, forecast_block, forecast_body, weather_sample
 
@@ -141,6 +143,19 @@ def test_the_join_waits_for_the_slower_side_shards_stations_and_ends_without_sta
     assert query.lastProgress.stateOperators[0].numRowsTotal == 0
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [10, 9])
+def test_a_busy_series_finds_its_route_in_many_tasks(spark, max_broadcast_rows):
+    hours = spark.range(9000, numPartitions=8).selectExpr(
+        "if(id % 3 < 2, 0, id % 20) AS series_id", "timestamp_seconds(id) AS ts", "ts AS loaded_at", "1D AS demand"
+    )
+    routes = spark.range(10).selectExpr("id AS series_id", "id + 100 AS station_id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        routed = with_routes(hours, routes, max_broadcast_rows)
+        rows = routed.select("series_id", "station_id", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 9000 and max(Counter(row.task for row in rows).values()) < 3000
+    assert all(row.station_id == (row.series_id + 100 if row.series_id < 10 else None) for row in rows)
+
+
 def test_the_join_window_is_72_hours_also_across_a_clock_change(spark, make_tables):
     spring, autumn = dt.date(2025, 3, 7), dt.date(2024, 11, 1)
     data_dir = make_tables(
