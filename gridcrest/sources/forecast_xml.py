@@ -34,6 +34,7 @@ _PROLOG = (
     r"(?s)\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
     r"(?:(?>\s+|<!--.*?-->|<\?(?!xml\s).*?\?>)*+<!DOCTYPE\s[^>\[]*(?:\[.*?\]\s*)?>)?"
 )
+_ENTITY_NAME = r"<!ENTITY\s+([\w.-]+)"
 # Only short entities of plain text are expanded, so that a small document can't unfold into a huge one.
 _PLAIN_ENTITY = r"""<!ENTITY\s+([\w.-]+)\s+(["'])([^"'<&%]{0,200})\2\s*>"""
 
@@ -47,10 +48,11 @@ _OUTLINE_SCHEMA = "struct<_name: string, _VALUE: string, e: array<" * 7 + "strin
 def parse_forecast_documents(
     documents: DataFrame, area: str = WHOLE_AREA, days: int = FORECAST_DAYS
 ) -> DataFrame:
-    """Replace each document's `body` by `readable`, `n_blocks` and the array of its `entries`.
+    """Replace each document's `body` by `readable`, `refused_entity`, `n_blocks` and the array of its `entries`.
 
     Entries come from the first `days` blocks, and in each from the first `area` element of the first
-    `ZonalDemand`. A document that isn't well-formed XML with the root `Document` has none.
+    `ZonalDemand`. A document that isn't well-formed XML with the root `Document` has none. Neither has one that uses
+    a nested, external or long entity; `refused_entity` tells it from a damaged one.
     Nothing is shuffled, so `documents` may be a stream.
     """
     envelope = F.concat(F.lit("<Envelope>"), _content("body"), F.lit("<EndOfBody>yes</EndOfBody></Envelope>"))
@@ -64,6 +66,7 @@ def parse_forecast_documents(
     return (
         documents.withColumn("xml", evaluated_once(xml))
         .withColumns({"readable": readable, "blocks": F.coalesce(blocks, F.array())})
+        .withColumn("refused_entity", ~F.col("readable") & _uses_refused_entity("body"))
         .withColumn("n_blocks", F.array_size("blocks"))
         .withColumn("entries", evaluated_once(F.flatten(F.array_compact(entries))))
         .drop("body", "xml", "blocks")
@@ -111,10 +114,11 @@ def forecast_entries(parsed: DataFrame) -> DataFrame:
     Bad entries have a `reason`, and so has the single row that stands for an unreadable document.
     `rolled_date` is the date on which the hour ends, so the next day for hour 24.
     """
-    about = [name for name in parsed.columns if name not in ("readable", "n_blocks", "entries")]
-    reason = F.when(F.col("readable"), _fault(F.col("typed"))).otherwise("unreadable")
+    about = [name for name in parsed.columns if name not in ("readable", "refused_entity", "n_blocks", "entries")]
+    failure = F.when(F.col("refused_entity"), "refused_entity").otherwise("unreadable")
+    reason = F.when(F.col("readable"), _fault(F.col("typed"))).otherwise(failure)
     return (
-        parsed.select(*about, "readable", F.posexplode_outer("entries").alias("position", "entry"))
+        parsed.select(*about, "readable", "refused_entity", F.posexplode_outer("entries").alias("position", "entry"))
         .where(F.isnotnull("position") | ~F.col("readable"))
         .withColumn("typed", evaluated_once(_typed(F.col("entry"))))
         .select(
@@ -139,6 +143,13 @@ def _content(body: str) -> Column:
     return F.aggregate(declarations, F.regexp_replace(body, _PROLOG, ""), expand)
 
 
+def _uses_refused_entity(body: str) -> Column:
+    """Whether the body refers to an entity that its prolog declares but `_content` doesn't write out."""
+    refused = F.regexp_replace(F.regexp_extract(body, _PROLOG, 0), _PLAIN_ENTITY, "")
+    names = F.regexp_extract_all(refused, F.lit(_ENTITY_NAME), 1)
+    return F.exists(names, lambda name: F.contains(body, F.concat(F.lit("&"), name, F.lit(";"))))
+
+
 def _children(element: Column, name: Column | str) -> Column:
     return F.filter(element["e"], lambda child: child["_name"] == name)
 
