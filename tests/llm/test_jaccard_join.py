@@ -106,6 +106,11 @@ def test_pairs_and_membership_lose_no_link(spark, rows):
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 
 
+def test_an_empty_corpus_has_no_classes(spark):
+    classes = JaccardJoin().classes(corpus(spark, []))
+    assert (classes.columns, classes.count()) == (["doc_id", "class_id", "n_links"], 0)
+
+
 def test_the_query_equals_brute_force(spark, medium_dir):
     texts = texts_by_id(given_rows(medium_dir, "documents", "doc_id", "text"))
     found = by_id(queries.near_duplicate_classes(spark, medium_dir))
