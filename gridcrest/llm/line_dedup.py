@@ -21,17 +21,18 @@ LINE_START = r"\n(?=[^\S\n]*\S)"
 
 @dataclass(frozen=True)
 class LineDeduplicator:
-    """Deletes each run of at least `min_lines` lines, or `min_chars` characters, that also starts earlier.
+    """Deletes each run of lines that also starts earlier, however short or rare it is.
 
     Earlier means in a document with a smaller id, or further up in the same one. The first occurrence of every
-    line therefore stays, and so do short lines that repeat by chance. Lines are compared without the white space
-    around them. Blank lines don't count and don't interrupt a run; they stay or go with the line above.
+    line therefore stays. Lines are compared without the white space around them. Blank lines don't count and don't
+    interrupt a run; they stay or go with the line above. To spare short repeats, such as the braces of source code,
+    raise `min_lines`: a run of fewer lines then stays unless it has `min_chars` characters.
 
     Null, empty and blank texts pass unchanged, and texts of any length are read whole. For null and repeated ids
     see `unique_documents`. Other columns are never read, and an empty corpus gives no rows.
     """
 
-    min_lines: int = 3
+    min_lines: int = 1
     min_chars: int = 50
 
     def report(self, docs: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@ from itertools import takewhile
 
 import pytest
 
+import corpus_pipeline
+from gridcrest.llm import queries
 from gridcrest.llm.execution import Scratch
 from gridcrest.llm.line_dedup import LineDeduplicator
 from gridcrest.llm.suffix_array import suffix_array
 from gridcrest.session import local_table, session_settings
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, corpus, given_rows, prose, texts_by_id
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, corpus, given_rows, prose, text_table, texts_by_id, write_folder
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -81,3 +83,14 @@ def test_cleaning_keeps_the_columns_and_drops_emptied_documents(spark):
     assert cleaned.columns == docs.columns
     texts = {doc_id: row.text for doc_id, row in by_id(cleaned).items()}
     assert texts == {1: passage, 2: "intro\n\noutro\n", 4: None, 5: ""}
+
+
+def test_short_lines_stay_only_once_whether_hundreds_of_documents_share_them_or_two(spark, tmp_path):
+    footer, bodies = "Subscribe to our weekly letter", [prose(100 + number, 8) for number in range(300)]
+    rows = [(number, f"{body}\n{footer}") for number, body in enumerate(bodies)]
+    rows += [(300, "one\nHi"), (301, "Hi\ntwo")]
+    expected = dict(enumerate(bodies)) | {0: rows[0][1], 300: "one\nHi", 301: "two"}
+    folder = write_folder(tmp_path, documents=text_table(rows))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, corpus(spark, rows), folder)
+    for result in (queries.deduplicated_lines(spark, folder), cleaned):
+        assert {doc_id: row.text for doc_id, row in by_id(result).items()} == expected
