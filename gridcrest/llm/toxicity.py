@@ -23,6 +23,10 @@ from gridcrest.session import checkpoint
 
 DECISION_THRESHOLD = 0.5
 
+# A shard touches millions of buckets, so its state travels in arrays, one row per block of this many buckets.
+BLOCK_BUCKETS = 1 << 13
+STATE_BLOCKS = "block long, shard long, slots array<short>, z array<float>, n array<float>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -48,8 +52,9 @@ class ToxicityTrainer:
     """Trains by iterative parameter mixing (McDonald et al., 2010).
 
     The examples are dealt into shards of about `shard_examples`. In each epoch every shard learns from its examples
-    one by one, and the states are then averaged. Only coordinates with a weight are carried over, so a feature of a
-    single document can't creep past the L1 threshold by being seen again. Shards and their order depend on the ids
+    one by one, and the states are then pooled. The L1 threshold applies to the evidence of all shards together, so a
+    word that is rare in each of them still gets a weight. Only coordinates with a weight are carried over, so a feature
+    of a single document can't creep past the threshold by being seen again. Shards and their order depend on the ids
     alone, so the model doesn't depend on the cluster.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ids. Toxic ones count
@@ -82,7 +87,7 @@ class ToxicityTrainer:
             )
         buckets, rows = np.empty(0, np.int64), np.empty((0, 2), np.float32)
         for _ in range(self.epochs):
-            buckets, rows = self._epoch(shards, n_shards, docs.sparkSession.sparkContext.broadcast((buckets, rows)))
+            buckets, rows = self._epoch(shards, docs.sparkSession.sparkContext.broadcast((buckets, rows)))
         weights = self.learner.weights(*rows.T)
         return ToxicityModel(self.features, buckets[weights != 0], weights[weights != 0])
 
@@ -90,27 +95,62 @@ class ToxicityTrainer:
         drawn = running_totals(labels.withColumn("lot", F.xxhash64("doc_id")), ["lot", "doc_id"], scratch, n=F.lit(1))
         return drawn.where(F.col("n") <= self.max_examples).select(labels.columns)
 
-    def _epoch(self, shards: DataFrame, n_shards: int, start: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-        states = shards.mapInArrow(partial(self._learn, start), "bucket long, z float, n float")
-        # Decimal sums don't depend on the order in which the shards arrive.
-        z, n = ((F.sum(F.col(name).cast("decimal(24, 6)")) / n_shards).cast("float").alias(name) for name in "zn")
-        mixed = states.groupBy("bucket").agg(z, n).toArrow().sort_by("bucket")
+    def _epoch(self, shards: DataFrame, start: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+        def pool(states: pa.Table) -> pa.Table:
+            return self._pool(start, states)
+
+        blocks = shards.mapInArrow(partial(self._learn, start), STATE_BLOCKS).groupBy("block")
+        mixed = blocks.applyInArrow(pool, "bucket long, z float, n float").toArrow().sort_by("bucket")
         return mixed["bucket"].to_numpy(), np.column_stack([mixed["z"], mixed["n"]])
 
+    def _pool(self, start: Broadcast, states: pa.Table) -> pa.Table:
+        """The state of those buckets of one block whose `z`, summed over the shards, passes the L1 threshold.
+
+        Like the noise of that sum, the threshold grows with the root of the number of shards that met the bucket.
+        The part of `z` beyond it, which makes the weight, is the mean of theirs: each shard has fitted the feature on
+        its own, so a sum would overshoot. A feature that no shard weighted starts small and grows in the next epochs.
+        """
+        # Rounding follows the order of the shards.
+        states = states.sort_by("shard")
+        first, l1 = states["block"][0].as_py() * BLOCK_BUCKETS, self.learner.l1
+        slots, z, n = (states[name].combine_chunks().flatten().to_numpy() for name in ("slots", "z", "n"))
+        beyond = z - np.clip(z, -l1, l1)
+        z, beyond, n, n_shards = (np.bincount(slots, amounts, BLOCK_BUCKETS) for amounts in (z, beyond, n, None))
+        # Every shard began with a carried bucket at the threshold, which is no evidence of its own.
+        carried, rows = start.value
+        here = slice(*carried.searchsorted([first, first + BLOCK_BUCKETS]))
+        known = carried[here] - first
+        z[known] -= (n_shards - np.sqrt(n_shards))[known] * np.clip(rows[here, 0], -l1, l1)
+        surplus = np.abs(z) - l1 * np.sqrt(n_shards)
+        active = np.flatnonzero(surplus > 0)
+        sign, n_shards = np.sign(z[active]), n_shards[active]
+        z = sign * (l1 + np.maximum(sign * beyond[active], surplus[active] / n_shards) / n_shards)
+        n = n[active] / n_shards
+        return pa.table({"bucket": first + active, "z": z.astype(np.float32), "n": n.astype(np.float32)})
+
     def _learn(self, start: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = (
             example
             for batch in text_slices(batches)
             for example in zip(batch["shard"].tolist(), batch["toxic"].tolist(), self.features.extract(batch["text"]))
         )
-        for _, shard in groupby(examples, itemgetter(0)):
+        for number, shard in groupby(examples, itemgetter(0)):
             state = np.zeros((1 << self.features.bits, 2), np.float32)
+            met = np.zeros(len(state), bool)
             carried, rows = start.value
             state[carried] = rows
             for _, toxic, (buckets, values) in shard:
                 self.learner.update(state, buckets, values, toxic, self.toxic_importance if toxic else 1.0)
-            active = np.flatnonzero(np.abs(state[:, 0]) > self.learner.l1)
-            yield pa.record_batch({"bucket": active, "z": state[active, 0], "n": state[active, 1]})
+                met[buckets] = True
+            yield _in_blocks(number, np.flatnonzero(met), state)
+
+
+def _in_blocks(shard: int, buckets: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+    blocks, starts = np.unique(buckets // BLOCK_BUCKETS, return_index=True)
+    offsets = pa.array([*starts, len(buckets)], pa.int32())
+    flat = {"slots": (buckets % BLOCK_BUCKETS).astype(np.int16), "z": state[buckets, 0], "n": state[buckets, 1]}
+    arrays = {name: pa.ListArray.from_arrays(offsets, values) for name, values in flat.items()}
+    return pa.record_batch({"block": blocks, "shard": np.full(len(blocks), shard), **arrays})
 
 
 def _score(features: HashedFeatures, model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridcrest.llm import queries
 from gridcrest.llm.toxicity import ToxicityTrainer
@@ -39,6 +40,18 @@ def test_shards_learn_words_and_skip_grams_sparsely_whatever_the_partitioning(sp
     assert np.mean([scored[doc_id].predicted == toxic for doc_id, _, toxic in examples[2700:]]) >= 0.99
 
 
+def test_a_word_that_no_shard_sees_twice_is_learned_from_all_shards_together(spark, examples):
+    # "zonkwaffle" is a made-up insult. It stands in one document of each of the ten shards.
+    ids = spark.range(5000, 5200).groupBy(F.pmod(F.xxhash64("id"), F.lit(10))).agg(F.min("id")).collect()
+    rare = [(doc_id, f"{prose(doc_id, 5)} zonkwaffle", 1) for _, doc_id in ids]
+    model = fit(spark, ToxicityTrainer(shard_examples=271), examples[:2700] + rare)
+    probes = [(-1, "zonkwaffle"), (-2, ""), (-3, prose(rare[0][0], 5))]
+    scored = by_id(model.score(corpus(spark, probes + [row[:2] for row in examples[2700:]])))
+    assert scored[-1].predicted == 1 and scored[-2].predicted == 0
+    assert scored[-3].score == scored[-2].score
+    assert np.mean([scored[doc_id].predicted == toxic for doc_id, _, toxic in examples[2700:]]) >= 0.99
+
+
 def test_the_number_of_examples_is_bounded(spark, examples):
     assert len(fit(spark, ToxicityTrainer(max_examples=1, epochs=1), examples).weights) == 0
 
