@@ -9,12 +9,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcrest.session import checkpoint
+
 MISSING_BIN = 1
-SAMPLE_ROWS_PER_CLASS = 5000
 
 Edges = Sequence[Sequence[float]]
 
@@ -28,17 +28,28 @@ def find_edges(examples: DataFrame, class_sizes: Sequence[int], bins: int) -> Ed
     """For each slot of the array `values`, the cuts between at most `bins` bins of its known values.
 
     The cuts are quantiles in which both values of `label` weigh the same, so that peaks, which lie in the far tail of
-    a feature, get their share of the bins. They come from a sample of bounded size.
+    a feature, get their share of the bins. They are exact: every row counts.
     """
-    shares = [SAMPLE_ROWS_PER_CLASS / size for size in class_sizes]
-    sample = thin_out(examples, shares).groupBy("values", "label").count().toArrow()
-    if not len(sample):
-        # The rows are copies of a few, all of which the hash passed over.
-        sample = examples.groupBy("values", "label").count().orderBy("values").limit(SAMPLE_ROWS_PER_CLASS).toArrow()
-    values = sample["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1)
-    labels, counts = sample["label"].to_numpy(), sample["count"].to_numpy()
-    of_other_class = np.maximum(np.bincount(1 - labels, counts, minlength=2), 1)[labels]
-    return [_cuts(column, counts * of_other_class, bins) for column in values.T]
+    # Missing values keep one row per slot, so that a feature that is never known still gets its empty list of cuts.
+    cells = examples.select("label", F.posexplode("values").alias("slot", "value"))
+    cells = cells.withColumn("value", F.nanvl("value", F.lit(None)))
+    of_other_class = F.get(F.lit(list(class_sizes)), 1 - F.col("label")).cast("decimal(20, 0)")
+    weights = cells.groupBy("slot", "value").agg(F.sum(of_other_class).alias("weight"))
+    ranged = checkpoint(weights.repartitionByRange("slot", "value").withColumn("range_no", F.spark_partition_id()))
+
+    def quantiles_within(weight: str) -> Column:
+        return F.expr(f"({weight}) * {bins} div total")
+
+    holds_quantile = quantiles_within("so_far") > quantiles_within("so_far - weight")
+    # No cut can follow the highest value, so a quantile that falls on it cuts just before it.
+    before_last_quantile = (F.col("next") == F.col("highest")) & (quantiles_within("so_far") < bins - 1)
+    is_cut = (F.col("n_values") <= bins) | holds_quantile | before_last_quantile
+    cuts = (
+        _with_running_weights(ranged.where(F.isnotnull("value")))
+        .select("slot", F.when(is_cut, (F.col("value") + F.col("next")) / 2).alias("cut"))
+        .unionByName(ranged.where(F.isnull("value")).select("slot"), allowMissingColumns=True)
+    )
+    return [sorted(found) for _, found in sorted(cuts.groupBy("slot").agg(F.collect_list("cut")).collect())]
 
 
 def bin_numbers(values: Column, edges: Edges) -> Column:
@@ -55,12 +66,33 @@ def bin_numbers(values: Column, edges: Edges) -> Column:
     return F.transform(values, number)
 
 
-def _cuts(column: np.ndarray, weights: np.ndarray, bins: int) -> list[float]:
-    known = ~np.isnan(column)
-    distinct, numbers = np.unique(column[known], return_inverse=True)
-    between = (distinct[:-1] + distinct[1:]) / 2
-    if len(distinct) <= bins:
-        return between.tolist()
-    below = np.cumsum(np.bincount(numbers, weights[known]))
-    places = np.searchsorted(below, below[-1] * np.arange(1, bins) / bins)
-    return between[np.unique(np.minimum(places, len(between) - 1))].tolist()
+def _with_running_weights(ranged: DataFrame) -> DataFrame:
+    """Add to each value the `next` one, the weight `so_far`, and its slot's `total`, `n_values` and `highest`.
+
+    Each range is summed on its own and shifted by the ranges before it. Their summaries have about one row per slot
+    plus one per shuffle partition, which bounds their broadcast.
+    """
+    slot = Window.partitionBy("slot")
+    by_range = slot.orderBy("range_no")
+    ranges = ranged.groupBy("slot", "range_no").agg(
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("top"),
+    )
+    summaries = ranges.select(
+        "slot",
+        "range_no",
+        (F.sum("weight").over(by_range) - F.col("weight")).alias("shift"),
+        F.lead("low").over(by_range).alias("next"),
+        F.sum("weight").over(slot).alias("total"),
+        F.sum("n").over(slot).alias("n_values"),
+        F.max("top").over(slot).alias("highest"),
+    )
+    by_value = Window.partitionBy("slot", "range_no").orderBy("value")
+    return ranged.join(F.broadcast(summaries), ["slot", "range_no"]).withColumns(
+        {
+            "so_far": F.col("shift") + F.sum("weight").over(by_value),
+            "next": F.coalesce(F.lead("value").over(by_value), "next"),
+        }
+    )

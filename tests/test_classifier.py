@@ -6,6 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from gridcrest.operators.binning import find_edges
 from gridcrest.operators.classifier import (
     BoostingSettings,
     FeatureMismatchError,
@@ -19,6 +20,7 @@ from gridcrest.operators.classifier import (
 )
 from gridcrest.operators.holdout import CrossValidation, score_forward_by_year
 from gridcrest.operators.series_models import score_per_series
+from gridcrest.session import session_settings
 from tests.comparison import assert_same_rows
 
 FEATURES = ("heat", "gauge", "constant")
@@ -67,6 +69,15 @@ def test_a_rarely_missing_feature_stays_apart_from_its_lowest_values(spark):
     assert [row.prediction for row in model.score(probes).collect()] == [1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("few_ranges", ["true", "false"])
+def test_cuts_are_the_exact_class_weighted_quantiles_of_all_rows(spark, few_ranges):
+    features = "double(id), double(id = 777), NULL, least(id, 10000), if(id < 3, id, double('nan')), 5, NULL"
+    rows = spark.range(40_100).selectExpr(f"array({features}) AS values", "int(id >= 40000) AS label")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": few_ranges}):
+        edges = find_edges(rows, (40_000, 100), bins=4)
+    assert edges == [[19_999.5, 39_999.5, 40_049.5], [0.5], [], [9_999.5], [0.5, 1.5], [], []]
+
+
 def test_a_bounded_fit_thins_the_larger_class_and_stays_balanced(spark):
     rows = spark.range(10_000).selectExpr("id AS heat", "int(id >= 9900) AS label")
     model = fit_classifier(rows, ["heat"], BoostingSettings(trees=3, depth=2, max_rows=1000))
