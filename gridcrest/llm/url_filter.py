@@ -18,7 +18,9 @@ VARIABLE_PARTS = (
     (r"\d+", "{n}"),
 )
 MERGED = "*"
-DEEPER = "**"
+
+# Matching takes two joins per level. Its rows are checkpointed after this many levels, so that plans stay small.
+LEVELS_PER_PLAN = 8
 
 # Words that mark gambling, drug and adult spam.
 SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "lottery", "pills", "porn", "viagra")
@@ -45,13 +47,11 @@ class PathTemplateTree:
     """
 
     levels: Sequence[DataFrame]
-    max_depth: int
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
-        max_depth: int = 6,
         min_support: int = 5,
         min_z: float = 3.0,
         prior_weight: float = 5.0,
@@ -61,12 +61,13 @@ class PathTemplateTree:
         A branch keeps its segment if it has `min_support` labelled URLs and its share of bad ones lies `min_z`
         standard errors from that of its siblings. All other siblings merge into `*`, and so do their subtrees.
         A node's purity is drawn towards that of its siblings, and a host's towards that of all hosts, with the
-        weight of `prior_weight` URLs. Segments beyond `max_depth` fall into one last `**`.
+        weight of `prior_weight` URLs. The trees grow as long as any node with `min_support` URLs has a child;
+        below smaller nodes no branch can keep its segment.
 
         Rows without a label or a host teach nothing. Each distinct URL counts once, with its mean label.
         """
         urls = labelled.groupBy("url").agg(F.avg(F.col("bad").cast("int")).alias("n_bad")).dropna()
-        shapes = urls.select(_host().alias("host"), _segments(max_depth).alias("segments"), "n_bad")
+        shapes = urls.select(_host().alias("host"), _segments().alias("segments"), "n_bad")
         shapes = shapes.where(F.col("host") != "").withColumns({"n": F.lit(1), "template": F.lit("")})
         counts = F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
 
@@ -93,20 +94,23 @@ class PathTemplateTree:
                     .groupBy("host", child.alias("template"))
                     .agg(*counts, F.any_value("parent").alias("parent"))
                 )
-                levels.append(scratch.store(with_purity(nodes, of_siblings).drop("parent")))
+                nodes = scratch.store(with_purity(nodes, of_siblings))
+                if nodes.where(F.col("parent.n") >= min_support).isEmpty():
+                    break
+                levels.append(nodes.drop("parent"))
                 shapes = scratch.store(_descend(shapes, levels[-1], depth).select(shapes.columns))
-            return cls([checkpoint(nodes.select("host", "template", "purity")) for nodes in levels], max_depth)
+            return cls([checkpoint(nodes.select("host", "template", "purity")) for nodes in levels])
 
     def match(self, pages: DataFrame) -> DataFrame:
         """Per row: `page_id`, `host`, `path`, and the `template` and `purity` of the deepest node that fits its `url`.
 
         The last two are null for a host without labelled pages.
         """
-        rows = pages.select(
-            "page_id", _host().alias("host"), _path().alias("path"), _segments(self.max_depth).alias("segments")
-        )
+        rows = pages.select("page_id", _host().alias("host"), _path().alias("path"), _segments().alias("segments"))
         rows = rows.join(broadcast_if_light(self.levels[0]), "host", "left")
         for depth, nodes in enumerate(self.levels[1:]):
+            if depth and depth % LEVELS_PER_PLAN == 0:
+                rows = checkpoint(rows)
             rows = _descend(rows, nodes, depth).withColumn("purity", F.coalesce("reached", "purity")).drop("reached")
         return rows.select("page_id", "host", "path", "template", "purity")
 
@@ -159,17 +163,11 @@ def _path() -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
-def _segments(max_depth: int) -> Column:
+def _segments() -> Column:
     shape = _path()
     for pattern, wildcard in VARIABLE_PARTS:
         shape = F.regexp_replace(shape, pattern, wildcard)
-
-    def limited(segments: Column) -> Column:
-        return F.when(F.size(segments) <= max_depth, segments).otherwise(
-            F.array_append(F.slice(segments, 1, max_depth), DEEPER)
-        )
-
-    return bind(F.array_remove(F.split(shape, "/"), ""), limited)
+    return F.array_remove(F.split(shape, "/"), "")
 
 
 def _child(segment: Column) -> Column:

@@ -81,6 +81,19 @@ def test_templates_generalise_to_unseen_urls(spark, monkeypatch, broadcast_bytes
     assert {url: (judged[number].template, judged[number].verdict) for number, url in enumerate(expected)} == expected
 
 
+def test_urls_that_differ_only_deep_in_their_paths_get_their_own_verdicts(spark):
+    # Made-up addresses.
+    host, stem = "http://deep.test", "/a/b/c/d/e/f/g/h"
+    labelled = [(f"{host}{stem}/{kind}/{number}", kind == "ads") for kind in ("ads", "story") for number in range(20)]
+    tree = PathTemplateTree.fit(corpus(spark, labelled, LABELLED))
+    pages = corpus(spark, [(1, f"{host}{stem}/ads/99"), (2, f"{host}{stem}/story/99"), (3, f"{host}/a")], PAGES)
+    assert {row.page_id: (row.template, row.verdict) for row in filter_urls(pages, tree).collect()} == {
+        1: (stem + "/ads/{n}", "block"),
+        2: (stem + "/story/{n}", "allow"),
+        3: ("/a", "allow"),
+    }
+
+
 def test_content_labels_look_at_visible_text_only(spark):
     text = prose(1, 80)
     pages = [
