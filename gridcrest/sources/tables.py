@@ -22,7 +22,7 @@ from gridcrest.sources.folders import Folder, VersionLog
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}}
 _PARTITION = "part"
 
-# So many appended pieces of a partition that have been merged equally often are merged into one.
+# A partition is compacted into one piece once it has this many, not counting the newest batch.
 MERGE_WIDTH = 16
 
 Collapse = Callable[[DataFrame], DataFrame]
@@ -34,7 +34,6 @@ class _Piece(NamedTuple):
     folder: str
     partition: str | None
     batch: int | None
-    merges: int = 0
 
 
 class Table:
@@ -83,11 +82,11 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None, collapse: Collapse = lambda rows: rows) -> None:
         """Add a numbered batch. Writing the newest number again replaces its rows, so retries never double them.
 
-        Earlier batches are merged through `collapse`, so the pieces grow only with the logarithm of the appends.
+        One job compacts the earlier batches of crowded partitions through `collapse`, which keeps the record short.
         """
         self._commit(rows, outdated=lambda piece: batch is not None and piece.batch == batch, batch=batch)
-        while due := _due_for_merging(record := self._log.read(self.version()), batch):
-            self._commit(collapse(self._load(record, due)), outdated=due.__contains__, merges=due[0].merges + 1)
+        if due := _due_for_merging(record := self._log.read(self.version()), batch):
+            self._commit(collapse(self._load(record, due)), outdated=due.__contains__)
 
     def keep_partitions(self, partitions: Collection[str]) -> None:
         """Take all other partitions out of the table."""
@@ -137,12 +136,10 @@ class Table:
             self._commit(combine(self.read(touched)), outdated=lambda piece: piece.partition in touched)
         return touched
 
-    def _commit(
-        self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None, merges: int = 0
-    ) -> set[str]:
+    def _commit(self, rows: DataFrame, outdated: Callable[[_Piece], bool], batch: int | None = None) -> set[str]:
         version = self.version()
         rows = self.conform(rows)
-        written = [_Piece(folder, partition, batch, merges) for folder, partition in self._write(rows)]
+        written = [_Piece(folder, partition, batch) for folder, partition in self._write(rows)]
         kept = [piece for piece in _pieces(self._log.read(version)) if not outdated(piece)]
         record = {"format": self._format, "schema": rows.schema.jsonValue(), "pieces": kept + written}
         self._log.commit(record, after=version)
@@ -198,10 +195,9 @@ def month_partition(moment: str) -> Column:
 
 def _due_for_merging(record: dict, newest_batch: int | None) -> list[_Piece]:
     settled = [piece for piece in _pieces(record) if piece.batch is None or piece.batch != newest_batch]
-    sizes = Counter((piece.partition, piece.merges) for piece in settled)
-    due = [piece for piece in settled if sizes[piece.partition, piece.merges] >= MERGE_WIDTH]
-    return [piece for piece in due if piece.merges == due[0].merges]
+    sizes = Counter(piece.partition for piece in settled)
+    return [piece for piece in settled if sizes[piece.partition] >= MERGE_WIDTH]
 
 
 def _pieces(record: dict) -> list[_Piece]:
-    return [_Piece(*piece) for piece in record.get("pieces", [])]
+    return [_Piece(folder, partition, batch) for folder, partition, batch, *_ in record.get("pieces", [])]
