@@ -5,5 +5,6 @@ operator says so, whatever their names.
 
 Operators that judge one row at a time (language, licences, quality, toxicity, URLs) give one result row for
 each input row, also for null or repeated ids. Operators that relate documents to each other (decontamination,
-line dedup, the Jaccard join, packing, token files) need an identity and apply `corpus.unique_documents` first.
+line dedup, the Jaccard join, packing, token files, alignment, sanitisation) need an identity and apply
+`corpus.unique_documents` first. The divergence audit reads no ids and counts every row.
 """

@@ -1,7 +1,9 @@
-"""Each operator with its production settings on the tables of a data folder, one row per document, page or piece."""
+"""Each operator with its production settings on the tables of a data folder."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,11 @@ from gridcrest.llm.license_notices import BASE_NOTICES
 from gridcrest.llm.license_scan import LicenseScanner
 from gridcrest.llm.line_dedup import LineDeduplicator
 from gridcrest.llm.packing import HarmonicPacker, list_pieces
+from gridcrest.llm.personal_data import STANDARD_KINDS
 from gridcrest.llm.quality_rules import BASE_POLICY, QualityLedger
+from gridcrest.llm.sanitisation import TERM_KIND, Sanitiser
+from gridcrest.llm.source_divergence import DivergenceAudit
+from gridcrest.llm.token_alignment import TokenAligner, rate_links
 from gridcrest.llm.token_files import read_token_files, write_token_files
 from gridcrest.llm.tokenization import TOKEN_ID, default_tokenizer_file
 from gridcrest.llm.toxicity import ToxicityTrainer
@@ -125,5 +131,38 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligner = TokenAligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligner.align(read_table(spark, data_dir, "documents")).withColumn("groups_sha256", digest)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return rate_links(aligned.drop("groups")).select("doc_id", *counts, "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that give some away."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [kind.name for kind in STANDARD_KINDS]
+    return Sanitiser().report(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in base),
+        F.sha2(written(of_kinds(*base)), 256).alias("base_sha256"),
+        written(of_kinds(*base, TERM_KIND)).alias("spans"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the 200 terms that set it apart most."""
+    return DivergenceAudit().report(read_table(spark, data_dir, "documents"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

@@ -30,3 +30,34 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM worded LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1)::HUGEINT // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_no) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, count(doc_no) AS n,
+        1 + 1000000000 * (n + 1)::HUGEINT // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q
+), sums AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // other.p) AS value
+    FROM shares own JOIN shares other USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
