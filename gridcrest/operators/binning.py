@@ -2,21 +2,53 @@
 
 Left to itself, MLlib picks split candidates from a sample that changes with the partitioning, and lets a rare
 marker for "missing" share a bin with the lowest real values.
+
+The cuts between bins are exact, yet no pass sorts or shuffles the values. The first counts them in coarse ranges, and
+each further one splits only the ranges that hold a cut, until each of those is a single value. A double has 64 bits,
+so that takes at most seven passes and usually three. The counts are kept per group of rows, such as a fold or a year,
+and those of a training split follow by subtraction, so the same passes serve any number of splits.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridcrest.session import checkpoint
 
 MISSING_BIN = 1
 
+# A coarse range holds the values that agree in sign, exponent and six further bits, and so is about 1% wide.
+COARSE_BITS = 18
+# A range that holds a cut is split into at most 2 to this power parts.
+REFINING_BITS = 8
+
 Edges = Sequence[Sequence[float]]
+# For some slots, the lowest and the highest key of each range that has to be split, in ascending order.
+OpenRanges = Mapping[int, tuple[np.ndarray, np.ndarray]]
+
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_RANGE = ["slot", "start", "group"]
+_COUNTS = "slot bigint, start bigint, group int, n_rows bigint, positives bigint, low bigint, high bigint"
+_DECISION = "slot bigint, edges array<array<double>>, lows array<bigint>, highs array<bigint>"
+
+
+@dataclass(frozen=True)
+class Split:
+    """All rows but those of the `left_out` groups. `class_sizes` counts them by label."""
+
+    left_out: Collection[int]
+    class_sizes: Sequence[int]
 
 
 def thin_out(examples: DataFrame, shares: Sequence[float]) -> DataFrame:
@@ -28,28 +60,43 @@ def find_edges(examples: DataFrame, class_sizes: Sequence[int], bins: int) -> Ed
     """For each slot of the array `values`, the cuts between at most `bins` bins of its known values.
 
     The cuts are quantiles in which both values of `label` weigh the same, so that peaks, which lie in the far tail of
-    a feature, get their share of the bins. They are exact: every row counts.
+    a feature, get their share of the bins. Each lies halfway between two neighbouring values. Every row counts.
     """
-    # Missing values keep one row per slot, so that a feature that is never known still gets its empty list of cuts.
-    cells = examples.select("label", F.posexplode("values").alias("slot", "value"))
-    cells = cells.withColumn("value", F.nanvl("value", F.lit(None)))
-    of_other_class = F.get(F.lit(list(class_sizes)), 1 - F.col("label")).cast("decimal(20, 0)")
-    weights = cells.groupBy("slot", "value").agg(F.sum(of_other_class).alias("weight"))
-    ranged = checkpoint(weights.repartitionByRange("slot", "value").withColumn("range_no", F.spark_partition_id()))
-
-    def quantiles_within(weight: str) -> Column:
-        return F.expr(f"({weight}) * {bins} div total")
-
-    holds_quantile = quantiles_within("so_far") > quantiles_within("so_far - weight")
-    # No cut can follow the highest value, so a quantile that falls on it cuts just before it.
-    before_last_quantile = (F.col("next") == F.col("highest")) & (quantiles_within("so_far") < bins - 1)
-    is_cut = (F.col("n_values") <= bins) | holds_quantile | before_last_quantile
-    cuts = (
-        _with_running_weights(ranged.where(F.isnotnull("value")))
-        .select("slot", F.when(is_cut, (F.col("value") + F.col("next")) / 2).alias("cut"))
-        .unionByName(ranged.where(F.isnull("value")).select("slot"), allowMissingColumns=True)
-    )
-    return [sorted(found) for _, found in sorted(cuts.groupBy("slot").agg(F.collect_list("cut")).collect())]
+    [edges] = find_split_edges(examples.withColumn("group", F.lit(0)), [Split((), class_sizes)], bins)
+    return edges
+
+
+def find_split_edges(examples: DataFrame, splits: Sequence[Split], bins: int) -> list[Edges]:
+    """What `find_edges` gives for each of the `splits` of `examples` by their integer `group`."""
+    schema = to_arrow_schema(StructType.fromDDL(_DECISION))
+
+    def decide(counts: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_decide(counts, splits, bins)], schema)
+
+    edges, pass_no = {}, 0
+    counts = checkpoint(count_ranges(examples)).withColumn("pass_no", F.lit(pass_no))
+    while True:
+        # One row per slot, with at most `bins` cuts or open ranges for each split.
+        slots = counts.groupBy("slot").applyInArrow(decide, _DECISION).collect()
+        edges |= {row.slot: row.edges for row in slots}
+        open_ranges = {row.slot: (np.array(row.lows), np.array(row.highs)) for row in slots if row.lows}
+        if not open_ranges:
+            return [[edges[slot][number] for slot in sorted(edges)] for number in range(len(splits))]
+        pass_no += 1
+        finer = checkpoint(count_ranges(examples, open_ranges)).withColumn("pass_no", F.lit(pass_no))
+        counts = counts.where(F.col("slot").isin(*open_ranges)).union(finer)
+
+
+def count_ranges(examples: DataFrame, open_ranges: OpenRanges | None = None) -> DataFrame:
+    """One pass: per slot, range and group, the rows, the positives, and the keys of the lowest and highest value.
+
+    The ranges are the coarse ones, or else the parts of the `open_ranges`.
+    """
+    values = F.expr(f"array({', '.join(f'`values`[{slot}]' for slot in open_ranges)})" if open_ranges else "`values`")
+    rows = examples.select(values.cast("array<double>").alias("values"), "label", F.col("group").cast("int"))
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "positives"))
+    per_batch = rows.mapInArrow(partial(_count_batches, open_ranges), _COUNTS)
+    return per_batch.groupBy(_RANGE).agg(*sums, F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def bin_numbers(values: Column, edges: Edges) -> Column:
@@ -66,33 +113,78 @@ def bin_numbers(values: Column, edges: Edges) -> Column:
     return F.transform(values, number)
 
 
-def _with_running_weights(ranged: DataFrame) -> DataFrame:
-    """Add to each value the `next` one, the weight `so_far`, and its slot's `total`, `n_values` and `highest`.
+def _flip(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of doubles into keys, integers that sort as the doubles do, or keys back into bits."""
+    return bits ^ (bits >> 63 & _HIGHEST)
 
-    Each range is summed on its own and shifted by the ranges before it. Their summaries have about one row per slot
-    plus one per shuffle partition, which bounds their broadcast.
-    """
-    slot = Window.partitionBy("slot")
-    by_range = slot.orderBy("range_no")
-    ranges = ranged.groupBy("slot", "range_no").agg(
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("n"),
-        F.min("value").alias("low"),
-        F.max("value").alias("top"),
-    )
-    summaries = ranges.select(
-        "slot",
-        "range_no",
-        (F.sum("weight").over(by_range) - F.col("weight")).alias("shift"),
-        F.lead("low").over(by_range).alias("next"),
-        F.sum("weight").over(slot).alias("total"),
-        F.sum("n").over(slot).alias("n_values"),
-        F.max("top").over(slot).alias("highest"),
-    )
-    by_value = Window.partitionBy("slot", "range_no").orderBy("value")
-    return ranged.join(F.broadcast(summaries), ["slot", "range_no"]).withColumns(
-        {
-            "so_far": F.col("shift") + F.sum("weight").over(by_value),
-            "next": F.coalesce(F.lead("value").over(by_value), "next"),
-        }
+
+def _count_batches(open_ranges: OpenRanges | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        labels, groups = batch["label"].to_numpy(), batch["group"].to_numpy()
+        # Adding 0 makes one value of the two zeros. Missing values get a key, so that every slot has a range.
+        values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) + 0.0
+        columns = np.where(np.isnan(values), _LOWEST, _flip(values.view(np.int64))).T.copy()
+        for slot, keys in zip(open_ranges or range(len(columns)), columns):
+            rows, starts = _parts(keys, *open_ranges[slot]) if open_ranges else _coarse_ranges(keys)
+            cells = pa.table({"start": starts, "group": groups[rows], "label": labels[rows], "key": keys[rows]})
+            wanted = [("label", "count"), ("label", "sum"), ("key", "min"), ("key", "max")]
+            counts = cells.group_by(["start", "group"], use_threads=False).aggregate(wanted)
+            counts = counts.add_column(0, "slot", pa.array(np.full(len(counts), slot)))
+            yield from counts.rename_columns([*_RANGE, "n_rows", "positives", "low", "high"]).to_batches()
+
+
+def _coarse_ranges(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(keys)), keys >> 64 - COARSE_BITS << 64 - COARSE_BITS
+
+
+def _parts(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the `keys` lie in an open range, and where the part of that range starts that each falls into."""
+    ranges = np.searchsorted(lows, keys, "right") - 1
+    rows = np.flatnonzero((ranges >= 0) & (keys <= highs[ranges]))
+    lows, widths = lows[ranges[rows]], ((highs - lows >> REFINING_BITS) + 1)[ranges[rows]]
+    return rows, keys[rows] - (keys[rows] - lows) % widths
+
+
+def _decide(counts: pa.Table, splits: Sequence[Split], bins: int) -> dict:
+    """One slot's cuts for each split, which hold once none of its ranges is open any more."""
+    counts = counts.sort_by([("low", "ascending"), ("group", "ascending"), ("pass_no", "descending")])
+    low, group = counts["low"].to_numpy(), counts["group"].to_numpy()
+    # Where a range was split, a group's lowest value in it is also that of one of its parts, which supersedes it.
+    is_finest = np.append(True, (low[1:] != low[:-1]) | (group[1:] != group[:-1])) & (low != _LOWEST)
+    start, group, n_rows, positives, low, high = (
+        counts[name].to_numpy()[is_finest] for name in ("start", "group", "n_rows", "positives", "low", "high")
     )
+    _, firsts = np.unique(start, return_index=True)
+    by_label = np.column_stack([n_rows - positives, positives])
+    totals, is_open, edges = np.add.reduceat(by_label, firsts), np.zeros(len(firsts), bool), []
+    for split in splits:
+        is_left_out = np.isin(group, list(split.left_out))
+        sizes = totals - np.add.reduceat(by_label * is_left_out[:, None], firsts)
+        used = np.flatnonzero(sizes.any(axis=1))
+        lows = np.minimum.reduceat(np.where(is_left_out, _HIGHEST, low), firsts)[used]
+        highs = np.maximum.reduceat(np.where(is_left_out, _LOWEST, high), firsts)[used]
+        holders = _ranges_with_cuts(sizes[used], np.count_nonzero(lows < highs), split.class_sizes, bins)
+        is_open[used[holders]] |= lows[holders] < highs[holders]
+        # No cut can follow the highest value, so a quantile that falls on it cuts just before it.
+        before = np.setdiff1d(np.minimum(holders, len(used) - 2), [-1])
+        edges.append(((_flip(highs[before]).view(float) + _flip(lows[before + 1]).view(float)) / 2).tolist())
+    lows, highs = np.minimum.reduceat(low, firsts)[is_open], np.maximum.reduceat(high, firsts)[is_open]
+    return {"slot": counts["slot"][0].as_py(), "edges": edges, "lows": lows, "highs": highs}
+
+
+def _ranges_with_cuts(sizes: np.ndarray, n_wide: int, class_sizes: Sequence[int], bins: int) -> np.ndarray:
+    """The ranges on which a quantile falls; all, as long as there may be a bin for every value.
+
+    `sizes` counts each range's rows by label, and `n_wide` ranges hold more than one value.
+    """
+    if len(sizes) + n_wide <= bins:
+        return np.arange(len(sizes))
+    so_far = sizes.cumsum(axis=0)
+
+    # A row weighs as much as the other class has rows. Python's integers keep that exact for any table.
+    def weight(number: int) -> int:
+        negatives, positives = so_far[number].tolist()
+        return negatives * class_sizes[1] + positives * class_sizes[0]
+
+    quantiles = (-(-step * weight(-1) // bins) for step in range(1, bins))
+    return np.unique([bisect_left(range(len(sizes)), quantile, key=weight) for quantile in quantiles]).astype(int)

@@ -6,7 +6,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.parsing import evaluated_once
-from gridcrest.operators.binning import Edges, bin_numbers, find_edges, thin_out
+from gridcrest.operators.binning import Edges, Split, bin_numbers, find_edges, find_split_edges, thin_out
 from gridcrest.session import in_parallel, local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
@@ -142,18 +142,52 @@ def rank_features(spark: SparkSession, features: Sequence[str], splits: Counter[
 
 @dataclass(frozen=True)
 class Training:
-    """One model to fit. Peaks are weighted by the ratio of the rows' `counts`, unless `positive_weight` is given."""
+    """One model to fit. Peaks are weighted by the ratio of the rows' `counts`, unless `positive_weight` is given.
+
+    The cuts between bins are found from the rows, unless they are given as `edges`.
+    """
 
     rows: DataFrame
     counts: ClassCounts
     settings: BoostingSettings
     positive_weight: float | None = None
+    edges: Edges | None = None
+
+
+@dataclass(frozen=True)
+class GroupedRows:
+    """Stored rows in a few groups, such as folds or years, from which several training splits are drawn."""
+
+    rows: DataFrame
+    group: str
+    counts: Mapping[int, ClassCounts]
+
+    @classmethod
+    def by(cls, rows: DataFrame, group: str) -> GroupedRows:
+        return cls(rows, group, count_classes_by(rows, group))
+
+    def counts_without(self, left_out: Collection[int] = ()) -> ClassCounts:
+        return sum((counts for group, counts in self.counts.items() if group not in left_out), ClassCounts())
+
+    def trainings(
+        self, splits: Sequence[Collection[int]], features: Sequence[str], settings: BoostingSettings
+    ) -> list[Training]:
+        """One training for each of `splits`, which list the groups they leave out. All are binned together."""
+        if not splits:
+            return []
+        sizes, group = [self.counts_without(left_out) for left_out in splits], F.col(self.group)
+        examples = self.rows.select(feature_array(self.rows, features).alias("values"), "label", group.alias("group"))
+        binned = [Split(left_out, (counts.negatives, counts.positives)) for left_out, counts in zip(splits, sizes)]
+        return [
+            Training(self.rows.where(~group.isin(list(left_out))), counts, settings, edges=edges)
+            for left_out, counts, edges in zip(splits, sizes, find_split_edges(examples, binned, settings.bins))
+        ]
 
 
 def fit_classifier(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings = OUTLOOK_SETTINGS
 ) -> PeakClassifier:
-    """Train on every row of `rows`, which is read three times and so should be stored or checkpointed."""
+    """Train on every row of `rows`, which is read several times and so should be stored or checkpointed."""
     [model] = fit_classifiers([Training(rows, count_classes(rows), settings)], features)
     return model
 
@@ -227,7 +261,7 @@ def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
     positive_weight = training.positive_weight or counts.positive_weight
     rows = training.rows.select(feature_array(training.rows, features).alias("values"), "label")
     class_sizes = counts.negatives, counts.positives
-    edges = find_edges(rows, class_sizes, settings.bins)
+    edges = training.edges or find_edges(rows, class_sizes, settings.bins)
     if settings.max_rows:
         shares = [min(settings.max_rows / 2 / size, 1.0) for size in class_sizes]
         rows, positive_weight = thin_out(rows, shares), positive_weight * shares[0] / shares[1]

@@ -23,8 +23,8 @@ def run_sql(sql: str, data_dir: str, **extra_tables: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows in any order; doubles may differ by `TOLERANCE`."""
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = TOLERANCE) -> None:
+    """Same columns, types and rows in any order; doubles may differ by `tolerance`."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
@@ -36,7 +36,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert ours.type == theirs.type, f"{name} is {ours.type} instead of {theirs.type}"
         assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {name}"
         if pa.types.is_floating(ours.type):
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=0, atol=TOLERANCE, err_msg=name)
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=0, atol=tolerance, err_msg=name)
         else:
             assert ours.equals(theirs), f"values differ in {name}"
 
