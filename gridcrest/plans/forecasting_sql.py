@@ -1,6 +1,6 @@
 """What the model-free forecasting jobs return, in DuckDB SQL."""
 
-from gridcrest.plans.common_sql import DEMAND_HOURS_SQL
+from gridcrest.plans.common_sql import DEMAND_HOURS_SQL, SERIES_HOURS_SQL
 from gridcrest.plans.reshaping_sql import UNPIVOT_SERIES_SQL
 
 LAST_DAY_REPEAT_FORECAST_SQL = f"""
@@ -24,3 +24,13 @@ FROM (SELECT *, (epoch(ds) - epoch(max(ds) OVER (PARTITION BY series_id, metric)
       FROM ({UNPIVOT_SERIES_SQL}) WHERE y IS NOT NULL)
 GROUP BY 1, 2
 """
+
+SEASONAL_PARTIAL_SUMS_SQL = f"""
+SELECT series_id, metric, year(delivery_date)::INT AS year, count(DISTINCT delivery_date)::INT AS n_days,
+       count(*) AS n_hours, avg(y) AS mean_value, max(abs(y)) AS largest,
+       avg(y * sin(2 * pi() * hour_ending / 24)) AS daily_sine,
+       avg(y * cos(2 * pi() * hour_ending / 24)) AS daily_cosine
+FROM (UNPIVOT ({SERIES_HOURS_SQL}) ON market_demand, demand, temperature, dew_point, humidity, pressure
+      INTO NAME metric VALUE y)
+GROUP BY 1, 2, 3
+"""

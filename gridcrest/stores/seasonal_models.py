@@ -1,42 +1,135 @@
-"""Stored coefficients of the trend-and-season models."""
+"""Stored trend-and-season models, and the partial sums that keep them current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.operators.profiles import HOURLY_MEASURES
-from gridcrest.operators.seasonal import MODEL_FIELDS, fit_seasonal
-from gridcrest.session import checkpoint
+from gridcrest.functions.clock import add_hours, wall_time
+from gridcrest.operators.features import measure_days
+from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY, dated_hours
+from gridcrest.operators.seasonal import (
+    MODEL_FIELDS,
+    PARTIAL_SUMS,
+    SUM_KEY,
+    revise_sums,
+    solve_sums,
+    stack_measures,
+    sum_days,
+)
+from gridcrest.session import broadcast_if_small, checkpoint
 from gridcrest.sources.tables import Table
+from gridcrest.stores.incremental import Touched
+from gridcrest.stores.provenance import Stage
+
+_MODEL_KEY = ["series_id", "metric"]
+
+
+@dataclass(frozen=True)
+class _Extent:
+    """How many rows a history table has, and when the latest were loaded."""
+
+    n_rows: int
+    loaded_until: str
 
-_FITTED_ON = ["series_id", "fingerprint"]
+    @classmethod
+    def of(cls, history: DataFrame) -> _Extent:
+        n_rows, latest = history.agg(F.count("*"), F.max("loaded_at")).first()
+        return cls(n_rows, (latest or dt.datetime.min).isoformat())
+
+    def holds_row(self) -> Column:
+        return F.col("loaded_at") <= wall_time(dt.datetime.fromisoformat(self.loaded_until))
+
+    def is_start_of(self, history: DataFrame) -> bool:
+        return history.where(self.holds_row()).count() == self.n_rows
 
 
 class SeasonalModelStore:
-    """The models of all series and measures, each with a fingerprint of the history it was fitted on."""
+    """The models of all series and measures, beside their partial sums by year.
+
+    Sums and models carry a fingerprint of the days behind them, so only those whose days changed are made again.
+    `fit_no` tells which update made a model.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, f"series_id bigint, {MODEL_FIELDS}, fingerprint bigint, fit_no int")
+        self.sums = Table(spark, f"{path}/sums", PARTIAL_SUMS, F.col("year"))
+        fields = f"series_id bigint, {MODEL_FIELDS}, fingerprint bigint, fit_no int"
+        self._models = Table(spark, f"{path}/models", fields)
+        self._stations = Table(spark, f"{path}/stations", "series_id bigint, station_id bigint")
+        self._stage = Stage(spark, path, "update", [self.sums, self._models, self._stations])
 
     def is_new(self) -> bool:
-        return not self._table.version()
+        return not self._models.version()
 
-    def refresh(self, days: DataFrame) -> None:
-        """Refit the series whose `measure_days` changed; `fit_no` tells which refresh made a model.
+    def update(self, demand: DataFrame, weather: DataFrame, series: DataFrame) -> None:
+        """Take in the history rows loaded since the last update, reading the values of the days they touch alone.
 
-        Comparing content rather than load times also catches revised weather and a change of station.
+        The whole history is compared instead if the store is new, if the last update stopped halfway, or if the tables
+        have gained or lost rows with earlier load times.
         """
-        days = checkpoint(days.drop("band_centre"))
-        # Spark's hash skips nulls, which would hide a value that moved to another hour.
-        content = [F.expr(f"transform({name}_hours, v -> coalesce(v, double('NaN')))") for name in HOURLY_MEASURES]
-        fingerprint = F.bit_xor(F.xxhash64("delivery_date", "hour_mask", *content)).alias("fingerprint")
-        current = checkpoint(days.groupBy("series_id").agg(fingerprint))
-        stored = self._table.read()
-        stale = days.join(current.join(stored, _FITTED_ON, "left_anti"), "series_id")
-        fit_no = F.lit(self._table.version() + 1)
-        refitted = fit_seasonal(stale, HOURLY_MEASURES, _FITTED_ON).withColumn("fit_no", fit_no)
-        self._table.overwrite(stored.join(current, _FITTED_ON, "left_semi").unionByName(refitted))
+        tables, stations = {"demand": demand, "weather": weather}, self._stations.conform(series)
+        extents = {name: asdict(_Extent.of(table)) for name, table in tables.items()}
+        recorded = self._stage.record().get("made_from")
+
+        def work() -> None:
+            known = {name: _Extent(**recorded[name]) for name in tables} if recorded else {}
+            if known and all(known[name].is_start_of(table) for name, table in tables.items()):
+                self._take_in(demand, weather, stations, known["demand"].holds_row(), known["weather"].holds_row())
+            else:
+                self.refresh(measure_days(demand, weather, stations))
+            self._stations.overwrite(stations)
+
+        digest = stations.agg(F.bit_xor(F.xxhash64("series_id", "station_id"))).first()[0]
+        self._stage.ensure({**extents, "stations": digest}, work)
+
+    def revise(self, before: DataFrame, after: DataFrame) -> None:
+        """Swap some `measure_days`, as they were `before` and are `after` a change. No other day is needed."""
+        changes = revise_sums(self.sums.read(), *(stack_measures(days, HOURLY_MEASURES) for days in (before, after)))
+        self.sums.replace_groups(checkpoint(changes), SUM_KEY)
+        self._solve()
+
+    def refresh(self, days: DataFrame) -> None:
+        """Make the store hold exactly the `measure_days` given, by comparing their content with what it holds."""
+        days, stored = checkpoint(stack_measures(days, HOURLY_MEASURES)), self.sums.read()
+        current = checkpoint(_fingerprints(days, SUM_KEY))
+        stale = days.join(current.join(stored, current.columns, "left_anti"), SUM_KEY, "left_semi")
+        self.sums.overwrite(stored.join(current, current.columns, "left_semi").unionByName(sum_days(stale)))
+        self._solve()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("fingerprint")
+        return self._models.read().drop("fingerprint")
+
+    def _take_in(
+        self, demand: DataFrame, weather: DataFrame, stations: DataFrame, had_demand: Column, had_weather: Column
+    ) -> None:
+        # The reading at midnight belongs to the day that it ends.
+        reading_day = F.to_date(add_hours("ts", F.lit(-1)))
+        readings = weather.where(~had_weather).select("station_id", reading_day.alias("delivery_date")).distinct()
+        changed = dated_hours(demand.where(~had_demand)).select(*SERIES_DAY)
+        changed = changed.union(stations.join(readings.dropna(), "station_id").select(*SERIES_DAY))
+        earlier_stations = self._stations.read()
+        moved = broadcast_if_small(stations.subtract(earlier_stations).union(earlier_stations.subtract(stations)))
+        if not moved.isEmpty():
+            changed = changed.union(dated_hours(demand).join(moved, "series_id", "left_semi").select(*SERIES_DAY))
+
+        touched = Touched.by(changed, SERIES_DAY)
+        if touched.days:
+            first = wall_time(dt.datetime.combine(min(touched.days), dt.time()))
+            hours = checkpoint(touched.select(demand.where(F.col("delivery_date").isin(touched.days))))
+            readings = weather.where((F.col("ts") > first) & reading_day.isin(touched.days))
+            before = measure_days(hours.where(had_demand), readings.where(had_weather), earlier_stations)
+            self.revise(before, measure_days(hours, readings, stations))
+
+    def _solve(self) -> None:
+        sums, stored = self.sums.read(), self._models.read()
+        current = checkpoint(_fingerprints(sums, _MODEL_KEY))
+        stale = sums.join(current.join(stored, current.columns, "left_anti"), _MODEL_KEY, "left_semi")
+        solved = solve_sums(stale).join(current, _MODEL_KEY).withColumn("fit_no", F.lit(self._models.version() + 1))
+        self._models.overwrite(stored.join(current, current.columns, "left_semi").unionByName(solved))
+
+
+def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(F.bit_xor("fingerprint").alias("fingerprint"))
