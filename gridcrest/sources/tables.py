@@ -24,6 +24,7 @@ _PARTITION = "part"
 
 # A partition is compacted into one piece once it has this many, not counting the newest batch.
 MERGE_WIDTH = 16
+_MERGED = -1
 
 Collapse = Callable[[DataFrame], DataFrame]
 
@@ -40,7 +41,8 @@ class Table:
     """A Parquet or CSV table that is replaced, appended to or upserted one partition at a time.
 
     `partition_by` must give few, plain, non-null values, such as months. Without a declared `schema`
-    the table takes that of the rows written, and `Table(spark, path).read()` opens any table.
+    the table takes that of the rows written, and `Table(spark, path).read()` opens any table. If it `merges_once`,
+    compaction spares what it has merged before, so that no appended row is written more than twice.
     """
 
     def __init__(
@@ -51,13 +53,14 @@ class Table:
         partition_by: Column | None = None,
         file_format: str = "parquet",
         order_by: str = _PARTITION,
+        merges_once: bool = False,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._log = VersionLog(self._folder)
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition = None if partition_by is None else partition_by.cast("string")
-        self._format, self._order = file_format, order_by
+        self._format, self._order, self._merges_once = file_format, order_by, merges_once
 
     def version(self) -> int:
         """The number of changes so far; 0 if the table was never written."""
@@ -85,8 +88,9 @@ class Table:
         One job compacts the earlier batches of crowded partitions through `collapse`, which keeps the record short.
         """
         self._commit(rows, outdated=lambda piece: batch is not None and piece.batch == batch, batch=batch)
-        if due := _due_for_merging(record := self._log.read(self.version()), batch):
-            self._commit(collapse(self._load(record, due)), outdated=due.__contains__)
+        spared = {batch, _MERGED} if self._merges_once else {batch}
+        if due := _due_for_merging(record := self._log.read(self.version()), spared):
+            self._commit(collapse(self._load(record, due)), outdated=due.__contains__, batch=_MERGED)
 
     def keep_partitions(self, partitions: Collection[str]) -> None:
         """Take all other partitions out of the table."""
@@ -111,6 +115,9 @@ class Table:
             lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(self.conform(updates)),
         )
 
+    def current_folders(self) -> list[str]:
+        return [f"{self._folder.path}/{piece.folder}" for piece in _pieces(self._log.read(self.version()))]
+
     def obsolete_folders(self) -> list[str]:
         """The folders that only earlier versions use. Nothing here deletes them; a retention job may."""
         *earlier, current = (self._log.read(version) for version in range(self.version() + 1))
@@ -170,7 +177,7 @@ class ScreenedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
-        super().__init__(spark, path, schema, partition_by=outcome)
+        super().__init__(spark, path, schema, partition_by=outcome, merges_once=True)
 
     def accepted(self) -> DataFrame:
         return self.read(["accepted"]).drop("reason", "raw_text")
@@ -193,8 +200,8 @@ def month_partition(moment: str) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
-def _due_for_merging(record: dict, newest_batch: int | None) -> list[_Piece]:
-    settled = [piece for piece in _pieces(record) if piece.batch is None or piece.batch != newest_batch]
+def _due_for_merging(record: dict, spared: Collection[int | None]) -> list[_Piece]:
+    settled = [piece for piece in _pieces(record) if piece.batch is None or piece.batch not in spared]
     sizes = Counter(piece.partition for piece in settled)
     return [piece for piece in settled if sizes[piece.partition] >= MERGE_WIDTH]
 

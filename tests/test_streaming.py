@@ -13,6 +13,7 @@ from gridcrest import streaming
 from gridcrest.operators.classifier import BoostingSettings
 from gridcrest.session import session_settings
 from gridcrest.sources.inputs import Inputs
+from gridcrest.stores.incremental import IncrementalTable
 from gridcrest.stores.labels import PeakLabelStore
 from gridcrest.streaming import results_sql
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand, DemandFileLoader, TopDays, ZoneLoad
@@ -55,6 +56,15 @@ def rows_written(folder) -> int:
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
+def test_a_hundred_small_batches_write_no_row_more_than_twice(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint, delivery_date date", collapse=lambda rows: rows)
+    for batch in range(100):
+        row = spark.range(batch, batch + 1, numPartitions=1)
+        table.add(row.withColumn("delivery_date", F.lit(MORNING.date())), batch)
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))
+    assert rows_written(tmp_path) <= 200 and len(table.read().inputFiles()) <= 10
+
+
 @pytest.mark.parametrize(
     ("job_type", "source", "sql"),
     [
