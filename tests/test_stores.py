@@ -7,9 +7,11 @@ from gridcrest import plans
 from gridcrest.plans import maintenance_sql
 from gridcrest.plans.common_sql import RANKED_DAYS_SQL
 from gridcrest.sources.demand_csv import parse_demand_files
+from gridcrest.sources.forecast_xml import parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import ScreenedTable, Table, accepted
 from gridcrest.sources.weather_csv import parse_weather_files
+from gridcrest.stores.archive import ForecastArchive
 from gridcrest.stores.file_ledger import FileLoad
 from gridcrest.stores.history import DemandStore, WeatherStore
 from gridcrest.stores.labels import PeakLabelStore
@@ -41,6 +43,17 @@ def test_a_rerun_changes_nothing(spark, messy_dir, tmp_path, job):
     assert_same_rows(job(spark, messy_dir, str(tmp_path)).toArrow(), first)
 
 
+def test_the_archive_is_the_same_if_documents_come_newest_first_and_before_older_lines(spark, messy_dir, tmp_path):
+    documents = parse_forecast_documents(Inputs(spark, messy_dir).forecast_documents).checkpoint()
+    archive = ForecastArchive(spark, str(tmp_path / "forecast_archive"))
+    archive.add(documents)
+    issues = plans.archive_forecast_issues(spark, messy_dir, str(tmp_path))
+    assert_same_rows(issues.toArrow(), run_sql(maintenance_sql.ARCHIVE_FORECAST_ISSUES_SQL, messy_dir))
+    filed = archive.read()
+    archive.add(documents.join(filed, "document_id", "left_anti"))
+    assert_same_rows(archive.read().toArrow(), filed.toArrow())
+
+
 def test_updated_labels_equal_fresh_ones_and_a_repeat_finds_no_change(spark, messy_dir, tmp_path):
     assert plans.update_peak_labels(spark, messy_dir, str(tmp_path)).count() > 0
     assert plans.update_peak_labels(spark, messy_dir, str(tmp_path)).count() == 0
