@@ -1,4 +1,4 @@
-"""Landing folders: downloads as loose files, nested to any depth and with any name.
+"""Landing folders: downloads as loose files, nested to any depth and with any name and age.
 
 What a download is about is written into its path as `column=value`, for example
 `report_year=2025/series_id=17/fetched_at=2025-07-15T09_00_00/demand.csv`. Without a `fetched_at`, the file's
@@ -7,72 +7,52 @@ modification time stands in, which copying may change. Without an id, one is der
 
 from __future__ import annotations
 
-import fnmatch
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcrest.functions.clock import utc_wall_time
-from gridcrest.session import checkpoint, local_table
+from gridcrest.sources.file_scan import scan_files, stream_files
 from gridcrest.sources.folders import Folder
 
-# Files are read as bytes, since the text reader would try to decompress them by their extension.
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRY = "path string, is_file boolean, micros bigint"
 _FILE_COLUMNS = ("file_name", "fetched_at", "body")
 
-# The only files that aren't downloads: Hadoop's checksums, and what `land_files` hasn't finished.
-_HOUSEKEEPING = r"\..*\.(crc|draft)"
-_YEAR_IN_NAME = r"report_(?:year|month)=(\d{4})"
-
-# The bodies of a task may all be in its memory at once.
-_FILES_PER_TASK = 500
-
 
 def read_landed_files(
     spark: SparkSession, folder: str, schema: str, glob: str = "*", years: range | None = None
 ) -> DataFrame:
     """Every file under `folder` whose name matches `glob`, as one row of a download `schema`.
 
-    Spark's own listing runs through one process and hides empty files and names such as `_a` or `a._COPYING_`. So
-    tasks list the folders, one depth at a time, and don't enter those of other report `years`. A body is fetched
-    only for rows that pass the filters on the other columns, and only if it is used.
+    Files under a folder of other report `years` are left out. A field `path` gets the path within `folder`. Filters on
+    any column but `body` are applied to the listing, so the files that they reject are never opened.
     """
-    root = Folder(spark, folder).path
-    cores, list_folders = spark.sparkContext.defaultParallelism, partial(_list, root, glob, years)
-    folders, levels = local_table(spark, [("",)], "path string"), []
-    while n_folders := folders.count():
-        levels.append(checkpoint(folders.repartition(min(n_folders, cores), "path").mapInArrow(list_folders, _ENTRY)))
-        folders = levels[-1].where(~F.col("is_file")).select("path")
-    files = reduce(DataFrame.union, levels).where("is_file")
-    files = files.repartition(max(cores, files.count() // _FILES_PER_TASK), "path")
-    return _as_downloads(files, schema, F.timestamp_micros("micros"), _content(root))
+    files = scan_files(spark, folder, glob)
+    if years:
+        files = files.where(~F.col("path").rlike(rf"/report_(year|month)=(?!{'|'.join(map(str, years))})\d{{4}}"))
+    return _as_downloads(files, schema)
 
 
 def stream_landed_files(spark: SparkSession, folder: str, schema: str, glob: str = "*") -> DataFrame:
-    """The stream of files that appear under `folder`, shaped as by `read_landed_files`.
-
-    Spark's file stream skips names that start with `_` or `.` or end in `._COPYING_`; `land_files` gives none such.
-    """
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup="true", pathGlobFilter=glob)
-    return _as_downloads(files, schema, F.col("modificationTime"), F.col("content"))
+    """The `stream_files` of `folder`, shaped as by `read_landed_files`."""
+    return _as_downloads(stream_files(spark, folder, glob), schema)
 
 
 def land_files(downloads: DataFrame, folder: str) -> None:
-    """Unpack stored downloads into a landing folder, byte for byte, named by id and fetch time.
+    """Unpack stored downloads into a landing folder, each under its `landing_path`."""
+    write_files(downloads.select(landing_path(downloads).alias("path"), "body"), folder)
 
-    Tasks write the files themselves, because Spark's text writer would end every body with a line feed
-    and so hide that a download was cut off. A retried task writes the same files again.
-    """
+
+def landing_path(downloads: DataFrame) -> Column:
+    """A path that states all that is known about a download, and that Spark doesn't hide."""
     identifier, *subjects = (name for name in downloads.columns if name not in _FILE_COLUMNS)
 
     def labelled(*names: str) -> list[Column]:
@@ -81,11 +61,18 @@ def land_files(downloads: DataFrame, folder: str) -> None:
     given_name = F.col("file_name") if "file_name" in downloads.columns else F.lit("")
     extension = F.regexp_extract(given_name, r"\.[A-Za-z0-9]{1,8}\z", 0)
     name = F.concat(F.concat_ws(",", *labelled(identifier, "fetched_at")), extension)
-    root = Folder(downloads.sparkSession, folder)
+    return F.concat_ws("/", *labelled(*reversed(subjects)), name)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each `body`, byte for byte, to its `path` within `folder`.
+
+    Tasks write the files themselves, because Spark's text writer would end every body with a line feed
+    and so hide that a download was cut off. A retried task writes the same files again.
+    """
+    root = Folder(files.sparkSession, folder)
     root.create()
-    files = downloads.select(F.concat_ws("/", *labelled(*reversed(subjects)), name).alias("path"), "body")
-    written = files.mapInArrow(partial(_write_files, root.path), "path string")
-    written.write.format("noop").mode("append").save()
+    files.mapInArrow(partial(_write_files, root.path), "path string").write.format("noop").mode("append").save()
 
 
 def open_location(location: str) -> tuple[FileSystem, str]:
@@ -93,49 +80,19 @@ def open_location(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", location), safe=":/@"))
 
 
-def _as_downloads(files: DataFrame, schema: str, modified: Column, content: Column) -> DataFrame:
+def _as_downloads(files: DataFrame, schema: str) -> DataFrame:
     fields, path = StructType.fromDDL(schema), F.col("path")
-    stated = {name: F.regexp_extract(path, rf"(?s).*[/,]{name}=([^/.,]+)", 1) for name in fields.names}
+    labels = {name: F.regexp_extract_all(path, F.lit(f"[/,]{name}=([^/.,]+)"), 1) for name in fields.names}
+    stated = {name: F.try_element_at(values, F.lit(-1)) for name, values in labels.items()}
     clock = F.regexp_replace(stated["fetched_at"], r"T(\d\d)_(\d\d)_(\d\d)", "T$1:$2:$3")
     stated["fetched_at"] = F.translate(clock, "_", ".")
     columns = {field.name: stated[field.name].try_cast(field.dataType) for field in fields}
-    columns["fetched_at"] = F.coalesce(columns["fetched_at"], utc_wall_time(modified))
+    columns["fetched_at"] = F.coalesce(columns["fetched_at"], utc_wall_time(F.col("modified")))
     columns[fields[0].name] = F.coalesce(columns[fields[0].name], F.xxhash64(path, columns["fetched_at"]))
-    columns["file_name"] = F.substring_index(path, "/", -1)
-    columns["body"] = content.cast("string")
+    columns |= {"path": path, "file_name": F.substring_index(path, "/", -1), "body": F.col("content").cast("string")}
     return files.select(*(columns[name].alias(name) for name in fields.names))
 
 
-def _list(root: str, glob: str, years: range | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = open_location(root)
-
-    def is_wanted(info: FileInfo) -> bool:
-        name = info.base_name
-        is_download = fnmatch.fnmatchcase(name, glob) and not re.fullmatch(_HOUSEKEEPING, name)
-        year = re.match(_YEAR_IN_NAME, name)
-        return (is_download or not info.is_file) and not (years and year and int(year[1]) not in years)
-
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            entries = [
-                {"path": f"{folder}/{info.base_name}", "is_file": info.is_file, "micros": (info.mtime_ns or 0) // 1000}
-                for info in filter(is_wanted, files.get_file_info(FileSelector(base + folder)))
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
-
-
-def _content(root: str) -> Column:
-    def fetch(paths: pa.Array) -> pa.Array:
-        (files, base), contents = open_location(root), []
-        for path in paths.to_pylist():
-            with files.open_input_stream(base + path, compression=None) as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
-
-    return F.arrow_udf(fetch, "binary")("path")
-
-
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = open_location(root)
     for batch in batches:

@@ -18,9 +18,11 @@ from gridcrest.streaming.forecasts import (
 )
 from gridcrest.streaming.outages import stream_station_outages
 from gridcrest.streaming.outlook import stream_peak_outlook, stream_retrain_outlook
+from gridcrest.streaming.watched_folder import reconcile_demand_files
 from gridcrest.streaming.weather_join import stream_demand_weather_join
 
 __all__ = [
+    "reconcile_demand_files",
     "stream_daily_demand",
     "stream_demand_files",
     "stream_demand_upsert",
