@@ -41,7 +41,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         _with_header_line(files)
         .select(*about, "header_line", F.posexplode("lines").alias("position", "line"))
         .where((F.col("position") >= F.col("header_line")) & (F.trim("line") != ""))
-        .withColumn("fields", evaluated_once(F.regexp_extract_all("line", F.lit(_FIELD), 1)))
+        .withColumn("fields", evaluated_once(quoted_fields(F.col("line"))))
         .withColumn("ts", iso_minute(_field("ts")))
     )
     return lines.select(
@@ -66,6 +66,15 @@ def parse_weather_preambles(files: DataFrame) -> DataFrame:
     )
 
 
+def quoted_fields(line: Column) -> Column:
+    """What stands between the quotes of each field, empty where a field isn't properly quoted."""
+    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+
+
+def unescape(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
+
+
 def _with_header_line(files: DataFrame) -> DataFrame:
     position = F.array_position(F.transform("lines", lambda line: line.startswith(HEADER_START)), True)
     return (
@@ -83,14 +92,10 @@ def _typed_field(name: str) -> Column:
     text = _field(name)
     if name in STATION_MEASURES:
         return plain_decimal(text)
-    return F.when(~text.isin(*MISSING_VALUES), _unescape(text))
+    return F.when(~text.isin(*MISSING_VALUES), unescape(text))
 
 
 def _labelled(label: str) -> Column:
     pattern = rf'\A"{label}",{_QUOTED}\z'
     line = F.get(F.filter("preamble", lambda candidate: candidate.rlike(pattern)), 0)
-    return F.nullif(_unescape(F.regexp_extract(line, pattern, 1)), F.lit(""))
-
-
-def _unescape(text: Column) -> Column:
-    return F.replace(text, F.lit('""'), F.lit('"'))
+    return F.nullif(unescape(F.regexp_extract(line, pattern, 1)), F.lit(""))
