@@ -1,6 +1,7 @@
 """The outlooks: how likely is each coming day or hour to be one of the year's five demand peaks?
 
-Predictions are published as keyed CSV, which any tool finds under `<output_dir>/<name>/current`. A rerun replaces them.
+Predictions are published as keyed CSV under `<output_dir>/<name>`, and in Spark's catalog as `catalog_table` if that is
+given. A rerun replaces them in one step.
 """
 
 from __future__ import annotations
@@ -36,10 +37,9 @@ from gridcrest.plans.feature_sets import (
 )
 from gridcrest.plans.forecasting import next_day
 from gridcrest.session import checkpoint, job_folder
-from gridcrest.sources.folders import Folder
 from gridcrest.sources.forecast_xml import WHOLE_AREA
 from gridcrest.sources.inputs import Inputs
-from gridcrest.sources.tables import Table
+from gridcrest.stores.publication import publish
 
 PREDICTION = ("prediction", "p0", "p1")
 
@@ -62,20 +62,10 @@ def score_coming_hours(model: PeakClassifier, forecast: DataFrame, midnight_hour
     return scored.select("series_id", "ts", "step", "hour_ending", "demand", *PREDICTION)
 
 
-def publish(predictions: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV table at `path` completely or not at all, and return it as read back.
-
-    The folder `current` in it holds this run alone, for readers that know nothing of table versions. It is written
-    under another name and then takes the place of the earlier run's, which is kept under `earlier`.
-    """
-    spark = predictions.sparkSession
-    table, folder = Table(spark, path, file_format="csv").overwrite(predictions), Folder(spark, path)
-    draft = f"drafts/{table.version()}"
-    table.read().write.csv(f"{folder.path}/{draft}", header=True)
-    if folder.exists("current"):
-        folder.move("current", f"earlier/before-{table.version()}")
-    folder.move(draft, "current")
-    return table.read()
+def score_each_series(training: DataFrame, scoring: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """Score a daily scoring set with one classifier per series, and say what each learned from."""
+    scored = score_per_series(*map(flatten_daily_features, (training, scoring)), DAILY_FEATURES, settings)
+    return scored.select(*SERIES_DAY, "positives", "negatives", "has_model", *PREDICTION)
 
 
 def daily_peak_outlook(
@@ -85,6 +75,7 @@ def daily_peak_outlook(
     settings: BoostingSettings = OUTLOOK_SETTINGS,
     area: str = WHOLE_AREA,
     peaks: int = TOP_DAYS,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """Each series' chance of a top-five peak on each coming day, from the newest published forecasts.
 
@@ -92,7 +83,7 @@ def daily_peak_outlook(
     """
     model = train_daily(daily_training_set(spark, data_dir, peaks), settings)
     outlook = score_coming_days(model, daily_scoring_set(spark, data_dir, area))
-    return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook")
+    return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook", catalog_table)
 
 
 def daily_peak_outlook_legacy(
@@ -114,16 +105,15 @@ def per_series_peak_outlook(
     settings: BoostingSettings = OUTLOOK_SETTINGS,
     area: str = WHOLE_AREA,
     peaks: int = TOP_DAYS,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """The daily outlook from a separate classifier per series, which no other series can influence.
 
     Writes `per_series_outlook`.
     """
-    training = flatten_daily_features(daily_training_set(spark, data_dir, peaks))
-    scoring = flatten_daily_features(daily_scoring_set(spark, data_dir, area))
-    scored = score_per_series(training, scoring, DAILY_FEATURES, settings)
-    outlook = scored.select(*SERIES_DAY, "positives", "negatives", "has_model", *PREDICTION)
-    return publish(outlook, f"{job_folder(spark, 'per_series_peak_outlook', output_dir)}/per_series_outlook")
+    training, scoring = daily_training_set(spark, data_dir, peaks), daily_scoring_set(spark, data_dir, area)
+    folder = job_folder(spark, "per_series_peak_outlook", output_dir)
+    return publish(score_each_series(training, scoring, settings), f"{folder}/per_series_outlook", catalog_table)
 
 
 def hourly_peak_outlook(
@@ -132,6 +122,7 @@ def hourly_peak_outlook(
     output_dir: str | None = None,
     settings: BoostingSettings = OUTLOOK_SETTINGS,
     peaks: int = TOP_DAYS,
+    catalog_table: str | None = None,
 ) -> DataFrame:
     """Each series' chance of lying in a yearly peak band in each of its next 24 hours, from history alone.
 
@@ -141,7 +132,7 @@ def hourly_peak_outlook(
     days = checkpoint(measure_days(data.demand, data.weather, data.series, peaks))
     model = fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings)
     outlook = score_coming_hours(model, next_day(fit_seasonal(days, HOURLY_MEASURES)))
-    return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook', output_dir)}/hourly_outlook")
+    return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook', output_dir)}/hourly_outlook", catalog_table)
 
 
 def hourly_peak_outlook_legacy(
