@@ -12,6 +12,15 @@ from gridcrest import plans, streaming
 from gridcrest.session import build_session
 from gridcrest.sources.tables import Table
 
+
+def _yes_or_no(text: str) -> bool:
+    return bool(("no", "yes").index(text))
+
+
+def _whole_numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
+
+
 # Job parameters that become options of the jobs that have them.
 _JOB_OPTIONS = {
     "output_dir": (str, "folder for the job's tables; use the same one again to resume or update them"),
@@ -22,6 +31,13 @@ _JOB_OPTIONS = {
     "peaks": (int, "how many days of a year count as its peaks"),
     "training_years": (int, "how many calendar years to learn from, the current one included"),
     "run_days": (int, "for how many days up to --as-of to run"),
+    "first_run_at": (dt.time.fromisoformat, "the UTC time of the day's first run, as hh:mm"),
+    "use_history_tables": (_yes_or_no, "whether to start from the history tables: yes or no"),
+    "series_id": (int, "the series of the landed files whose path names none"),
+    "station_id": (int, "the station of the landed files whose path names none"),
+    "demand_header": (str, "the header name of the column with the area's own demand"),
+    "catalog_table": (str, "the name under which Spark's catalog shows the latest outlook"),
+    "target_percents": (_whole_numbers, "the shares of the real peaks to catch, such as 60,80,100"),
 }
 # Fields of the parameter `settings`.
 _MODEL_OPTIONS = {

@@ -28,6 +28,15 @@ def current_responses(parsed: DataFrame) -> DataFrame:
     return newest(parsed.where(F.isnull("reason")), ["station_id"], RESPONSE_RECENCY)
 
 
+def chosen_downloads(documents: DataFrame, responses: DataFrame, series: DataFrame) -> DataFrame:
+    """Each listed series with the `document_id` and `response_id` of its current forecasts, null where it has none."""
+    return (
+        series.join(current_documents(documents).select("series_id", "document_id"), "series_id", "left")
+        .join(current_responses(responses).select("station_id", "response_id"), "station_id", "left")
+        .select("series_id", "document_id", "response_id")
+    )
+
+
 def hourly_weather(parsed: DataFrame, stations: DataFrame | None = None, hours: int = HORIZON_HOURS) -> DataFrame:
     """Turn each parsed weather forecast into `hours` interpolated rows, with pressure in kPa.
 

@@ -10,10 +10,12 @@ from gridcrest.plans.baselines import (
     roc_curve,
     roc_on_grid,
 )
+from gridcrest.plans.decisions import calibrate_peak_chances, explain_peak_outlook, peak_alert_thresholds
 from gridcrest.plans.download_runs import (
     daily_run_from_downloads,
     first_run_from_downloads,
     hourly_run_from_downloads,
+    same_day_rerun,
     validation_from_downloads,
 )
 from gridcrest.plans.feature_sets import (
@@ -45,11 +47,14 @@ from gridcrest.plans.forecasting import (
     seasonal_components,
     seasonal_forecast_backtest,
     seasonal_model_store,
+    seasonal_partial_sums,
 )
 from gridcrest.plans.ingest import (
+    account_history_files,
     hourly_weather_forecast,
     load_demand_files,
     load_demand_forecast,
+    load_files_by_header,
     load_service_history,
     load_weather_files,
 )
@@ -91,6 +96,7 @@ from gridcrest.plans.quality import (
     weather_file_headers,
     weather_month_coverage,
 )
+from gridcrest.plans.regions import flat_folder_run
 from gridcrest.plans.reshaping import (
     demand_day_profiles,
     forecast_day_profiles,
@@ -111,12 +117,14 @@ from gridcrest.plans.validation import (
     daily_validation_report,
     feature_importance,
     forward_year_backtest,
+    hourly_bin_cuts,
     hourly_feature_importance,
     hourly_validation_report,
     tune_daily_classifier,
 )
 
 __all__ = [
+    "account_history_files",
     "approx_feature_profile",
     "approx_hourly_roc",
     "approx_load_duration",
@@ -125,6 +133,7 @@ __all__ = [
     "area_forecast_peaks",
     "auc_summary",
     "audit_forecast_documents",
+    "calibrate_peak_chances",
     "class_balance",
     "cross_val_scores",
     "daily_peak_outlook",
@@ -141,9 +150,11 @@ __all__ = [
     "demand_forecast_accuracy",
     "demand_gaps",
     "demand_year_coverage",
+    "explain_peak_outlook",
     "feature_importance",
     "first_run_from_downloads",
     "fit_daily_classifier",
+    "flat_folder_run",
     "forecast_as_of_day_before",
     "forecast_day_profiles",
     "forecast_horizon_hours",
@@ -151,6 +162,7 @@ __all__ = [
     "forecast_revisions",
     "forward_year_backtest",
     "history_year_bounds",
+    "hourly_bin_cuts",
     "hourly_feature_importance",
     "hourly_outlook_backtest",
     "hourly_peak_outlook",
@@ -167,6 +179,7 @@ __all__ = [
     "linear_trends",
     "load_demand_files",
     "load_demand_forecast",
+    "load_files_by_header",
     "load_new_files",
     "load_service_history",
     "load_shape_clusters",
@@ -176,6 +189,7 @@ __all__ = [
     "merge_demand_downloads",
     "merge_weather_downloads",
     "outlook_forecast_backtest",
+    "peak_alert_thresholds",
     "peak_band_anchors",
     "peak_call_backtest",
     "peak_timing",
@@ -188,10 +202,12 @@ __all__ = [
     "roc_curve",
     "roc_on_grid",
     "running_peak_threshold",
+    "same_day_rerun",
     "scoring_range_check",
     "seasonal_components",
     "seasonal_forecast_backtest",
     "seasonal_model_store",
+    "seasonal_partial_sums",
     "series_peak_shares",
     "sparse_column_filter",
     "stratified_folds",

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from gridcrest.functions.clock import DEFAULT_AS_OF, in_years, recent_years
 from gridcrest.operators.forecasts import hourly_weather
 from gridcrest.operators.profiles import FORECAST_WEATHER
-from gridcrest.session import checkpoint, job_folder
-from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
+from gridcrest.session import checkpoint, in_parallel, job_folder
+from gridcrest.sources.accounting import DEMAND, WEATHER, HistorySource, load_files
+from gridcrest.sources.by_header import AREA_DEMAND, Dialect, demand_dialect, stack_by_header, weather_dialect
 from gridcrest.sources.forecast_xml import FORECAST_ENTRIES, WHOLE_AREA, forecast_entries, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, read_landed_files
 from gridcrest.sources.tables import ScreenedTable, Table
-from gridcrest.sources.weather_csv import WEATHER_LINES, parse_weather_files
 from gridcrest.sources.weather_json import WEATHER_SAMPLES, parse_weather_responses, weather_samples
 from gridcrest.stores.archive import archive_name
 
@@ -31,27 +31,84 @@ def recent_service_history(data: Inputs, as_of: dt.date) -> DataFrame:
 
 
 def load_demand_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    series_id: int | None = None,
 ) -> DataFrame:
     """Load the yearly demand CSV files of the last three calendar years, one row per good line.
 
-    Writes `demand_lines`, which also holds the bad lines with file, line number and reason.
+    Writes `demand_lines`, which also holds the bad lines with file, line number and reason, and `demand_account`, which
+    says what became of each file. Files whose path names no series belong to `series_id`, or else are quarantined.
     """
-    data, folder = Inputs(spark, data_dir, recent_years(as_of)), job_folder(spark, "load_demand_files", output_dir)
-    files = _as_landed(data, "demand_files", data.demand_files)
-    return _load(parse_demand_files(files), f"{folder}/demand_lines", DEMAND_LINES)
+    data, folder = Inputs(spark, data_dir, series_id=series_id), job_folder(spark, "load_demand_files", output_dir)
+    return load_files(DEMAND, _as_landed(data, DEMAND), recent_years(as_of), folder).lines.drop("fetched_at")
 
 
 def load_weather_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    station_id: int | None = None,
 ) -> DataFrame:
     """Load the monthly station CSV files of the last three calendar years, one row per good line.
 
-    Writes `weather_lines`, which also holds the bad lines with file, line number and reason.
+    Writes `weather_lines`, which also holds the bad lines with file, line number and reason, and `weather_account`,
+    which says what became of each file. Files whose path names no station belong to `station_id`, or are quarantined.
+    """
+    data, folder = Inputs(spark, data_dir, station_id=station_id), job_folder(spark, "load_weather_files", output_dir)
+    return load_files(WEATHER, _as_landed(data, WEATHER), recent_years(as_of), folder).lines.drop("fetched_at")
+
+
+def account_history_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    series_id: int | None = None,
+    station_id: int | None = None,
+) -> DataFrame:
+    """Load all demand and weather files, and say of each whether it was loaded, outside the years or quarantined."""
+    data = Inputs(spark, data_dir, series_id=series_id, station_id=station_id)
+    folder = job_folder(spark, "account_history_files", output_dir)
+
+    def account(source: HistorySource) -> DataFrame:
+        return _of_source(source, load_files(source, source.files(data), recent_years(as_of), folder).account)
+
+    demand, weather = in_parallel(spark, account, [DEMAND, WEATHER])
+    return demand.union(weather)
+
+
+def load_files_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    demand_header: str = AREA_DEMAND,
+    series_id: int | None = None,
+    station_id: int | None = None,
+) -> DataFrame:
+    """Stack demand and weather CSV files whose columns are reordered, added or absent, by their header names."""
+    data = Inputs(spark, data_dir, series_id=series_id, station_id=station_id)
+    folder = job_folder(spark, "load_files_by_header", output_dir)
+    return stack_files(data.demand_files, data.weather_files, folder, demand_header)
+
+
+def stack_files(demand: DataFrame, weather: DataFrame, folder: str, demand_header: str = AREA_DEMAND) -> DataFrame:
+    """Write `demand_by_header` and `weather_by_header`, each with every column of its files and with its quarantine.
+
+    Returns the good rows of both as one table, with their `source` and the series or station as `owner_id`.
     """
-    data, folder = Inputs(spark, data_dir, recent_years(as_of)), job_folder(spark, "load_weather_files", output_dir)
-    files = _as_landed(data, "weather_files", data.weather_files)
-    return _load(parse_weather_files(files), f"{folder}/weather_lines", WEATHER_LINES)
+    stacks = [(DEMAND, demand, demand_dialect(demand_header)), (WEATHER, weather, weather_dialect())]
+
+    def load(stack: tuple[HistorySource, DataFrame, Dialect]) -> DataFrame:
+        source, files, dialect = stack
+        rows = stack_by_header(_of_source(source, files.select(*source.identity, "body")), dialect)
+        return ScreenedTable(rows.sparkSession, f"{folder}/{source.name}_by_header").overwrite(rows).accepted()
+
+    demand_rows, weather_rows = in_parallel(demand.sparkSession, load, stacks)
+    return demand_rows.unionByName(weather_rows, allowMissingColumns=True)
 
 
 def load_demand_forecast(
@@ -92,13 +149,17 @@ def load_service_history(
     return _load(recent_service_history(Inputs(spark, data_dir), as_of), f"{folder}/service_history", WEATHER_SAMPLES)
 
 
-def _as_landed(data: Inputs, name: str, downloads: DataFrame) -> DataFrame:
-    """The downloads as read from a landing folder; those kept in a table are unpacked into one first."""
-    if data.is_landing_folder(name):
-        return downloads
-    landing = job_folder(data.spark, name)
-    land_files(downloads, landing)
-    return read_landed_files(data.spark, landing, downloads.schema.toDDL())
+def _as_landed(data: Inputs, source: HistorySource) -> DataFrame:
+    """The files as read from a landing folder; those kept in a table are unpacked into one first."""
+    if data.is_landing_folder(f"{source.name}_files"):
+        return source.files(data)
+    landing = job_folder(data.spark, f"{source.name}_files")
+    land_files(source.files(data), landing)
+    return read_landed_files(data.spark, landing, source.file_schema)
+
+
+def _of_source(source: HistorySource, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(source.name).alias("source"), "*").withColumnRenamed(source.owner, "owner_id")
 
 
 def _load(screened: DataFrame, path: str, schema: str) -> DataFrame:

@@ -163,3 +163,22 @@ CURRENT_WEATHER_FORECAST_SQL = f"""
 SELECT h.* FROM ({HOURLY_WEATHER_FORECAST_SQL}) h JOIN weather_responses USING (response_id)
 QUALIFY rank() OVER (PARTITION BY h.station_id ORDER BY fetched_at DESC, response_id DESC) = 1
 """
+
+
+def _file_account(source: str, owner: str, report_year: str, lines: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, file_id, {owner} AS owner_id, fetched_at, stated_year::INT AS report_year, file_name,
+           CASE WHEN NOT is_wanted THEN 'outside' WHEN good > 0 THEN 'loaded' ELSE 'quarantined' END AS status,
+           CASE WHEN NOT is_wanted THEN 'other_report_year' WHEN good > 0 THEN NULL
+                WHEN bad > 0 THEN 'no_good_lines' ELSE 'no_data_lines' END AS reason,
+           coalesce(good, 0) * is_wanted::INT AS kept_lines, 0::BIGINT AS outside_lines,
+           coalesce(bad, 0) * is_wanted::INT AS bad_lines
+    FROM (SELECT *, {report_year} AS stated_year, stated_year BETWEEN 2023 AND 2025 AS is_wanted FROM {source}_files)
+    LEFT JOIN (SELECT file_id, count(ts) AS good, count(*) - count(ts) AS bad FROM ({lines}) GROUP BY ALL)
+    USING (file_id)"""
+
+
+ACCOUNT_HISTORY_FILES_SQL = f"""
+{_file_account("demand", "series_id", "report_year", DEMAND_LINES_SQL)}
+UNION ALL {_file_account("weather", "station_id", "year(report_month)", WEATHER_LINES_SQL)}
+"""

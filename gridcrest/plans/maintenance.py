@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import DEFAULT_AS_OF, recent_years, wall_time
-from gridcrest.session import checkpoint, job_folder
-from gridcrest.sources.demand_csv import parse_demand_files
+from gridcrest.session import job_folder
 from gridcrest.sources.forecast_xml import WHOLE_AREA, parse_forecast_documents
 from gridcrest.sources.inputs import Inputs
-from gridcrest.sources.tables import accepted
-from gridcrest.sources.weather_csv import parse_weather_files
+from gridcrest.sources.tables import Table
 from gridcrest.stores.archive import ISSUE, ForecastArchive, archive_name
+from gridcrest.stores.downloaded_history import DownloadedHistory
 from gridcrest.stores.file_ledger import FileLoad
-from gridcrest.stores.history import DemandStore, WeatherStore, YearlyDemandStore
+from gridcrest.stores.history import YearlyDemandStore
 from gridcrest.stores.labels import PeakLabelStore
 
 # When derived tables were last brought up to date, unless a job is told otherwise.
@@ -32,12 +31,16 @@ def refresh_demand_history(
 ) -> DataFrame:
     """Replace whole series-years of stored demand by fresh files and keep the last three years.
 
-    Returns a summary of each stored series-year; `file_id` is null where the old rows were kept.
+    Returns a summary of each stored series-year; `file_id` is null where the old rows were kept. Files that don't say
+    which series-year they replace are written to `unassigned_files` with a reason.
     """
-    data = Inputs(spark, data_dir, recent_years(as_of))
-    store = YearlyDemandStore(spark, f"{job_folder(spark, 'refresh_demand_history', output_dir)}/yearly_demand")
+    data, folder = Inputs(spark, data_dir), job_folder(spark, "refresh_demand_history", output_dir)
+    reason = F.when(F.isnull("series_id"), "unknown_series").when(F.isnull("report_year"), "unknown_year")
+    unassigned = data.demand_files.drop("body").withColumn("reason", reason).where(F.isnotnull("reason"))
+    Table(spark, f"{folder}/unassigned_files").overwrite(unassigned)
+    store = YearlyDemandStore(spark, f"{folder}/yearly_demand")
     store.seed(data.demand)
-    store.refresh(data.demand_files, recent_years(as_of))
+    store.refresh(data.demand_files.where(reason.isNull()), recent_years(as_of))
     return store.read().groupBy("series_id", "delivery_year").agg(
         F.max("file_id").alias("file_id"),
         F.count("*").alias("n_rows"),
@@ -51,22 +54,18 @@ def merge_demand_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Upsert downloaded demand lines into the stored history; the latest version of an hour wins."""
-    data = Inputs(spark, data_dir, recent_years(as_of))
-    store = DemandStore(spark, f"{job_folder(spark, 'merge_demand_downloads', output_dir)}/demand")
-    store.seed(data.demand)
-    store.merge(checkpoint(accepted(parse_demand_files(data.demand_files))))
-    return store.read()
+    history = DownloadedHistory(spark, job_folder(spark, "merge_demand_downloads", output_dir))
+    history.update_demand(Inputs(spark, data_dir), recent_years(as_of))
+    return history.demand.read()
 
 
 def merge_weather_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Upsert downloaded station months into the stored weather; a known value never becomes null."""
-    data = Inputs(spark, data_dir, recent_years(as_of))
-    store = WeatherStore(spark, f"{job_folder(spark, 'merge_weather_downloads', output_dir)}/weather")
-    store.seed(data.weather)
-    store.merge(checkpoint(accepted(parse_weather_files(data.weather_files))))
-    return store.read()
+    history = DownloadedHistory(spark, job_folder(spark, "merge_weather_downloads", output_dir))
+    history.update_weather(Inputs(spark, data_dir), recent_years(as_of))
+    return history.weather.read()
 
 
 def archive_forecast_issues(

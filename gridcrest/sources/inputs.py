@@ -9,9 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import in_years
-from gridcrest.session import spread
+from gridcrest.functions.clock import wall_time
+from gridcrest.session import in_parallel, local_table, spread
 from gridcrest.sources import schemas
+from gridcrest.sources.file_scan import fingerprint_files
 from gridcrest.sources.folders import Folder
 from gridcrest.sources.landing import read_landed_files
 
@@ -20,48 +21,51 @@ from gridcrest.sources.landing import read_landed_files
 class Inputs:
     """Lazy access to `<folder>/<name>.parquet`; a job needs only the inputs it touches.
 
-    Each kind of download may instead be a landing folder `<folder>/<name>/` of raw files. `file_years` keeps only
-    the history files that report on those years, and `fetched_by` only the downloads up to the end of that UTC day.
+    Each kind of download may instead be a landing folder `<folder>/<name>/` of raw files. Where a path doesn't say
+    otherwise, a file belongs to `series_id` or `station_id`, a weather reply is a forecast, and a forecast was issued
+    on the day it was fetched. Those two ids also stand in for a missing list of series. `fetched_before` keeps only the
+    downloads before that UTC time.
     """
 
     spark: SparkSession
     folder: str
-    file_years: range | None = None
-    fetched_by: dt.date | None = None
+    fetched_before: dt.datetime | None = None
+    series_id: int | None = None
+    station_id: int | None = None
 
     @cached_property
     def zones(self) -> DataFrame:
-        return self._table("grid_zones", schemas.GRID_ZONES)
+        return self.table("grid_zones", schemas.GRID_ZONES)
 
     @cached_property
     def stations(self) -> DataFrame:
-        return self._table("weather_stations", schemas.WEATHER_STATIONS)
+        return self.table("weather_stations", schemas.WEATHER_STATIONS)
 
     @cached_property
     def series(self) -> DataFrame:
-        return self._table("demand_series", schemas.DEMAND_SERIES)
+        if self.series_id is not None and not self.has_table("demand_series"):
+            return local_table(self.spark, [(self.series_id, None, self.station_id, None)], schemas.DEMAND_SERIES)
+        return self.table("demand_series", schemas.DEMAND_SERIES)
 
     @cached_property
     def demand(self) -> DataFrame:
-        return self._table("demand_history", schemas.DEMAND_HISTORY)
+        return self.table("demand_history", schemas.DEMAND_HISTORY)
 
     @cached_property
     def weather(self) -> DataFrame:
-        return self._table("weather_history", schemas.WEATHER_HISTORY)
+        return self.table("weather_history", schemas.WEATHER_HISTORY)
 
     @cached_property
     def demand_forecasts(self) -> DataFrame:
-        return self._table("demand_forecasts", schemas.DEMAND_FORECASTS)
+        return self.table("demand_forecasts", schemas.DEMAND_FORECASTS)
 
     @cached_property
     def demand_files(self) -> DataFrame:
-        files = self._downloads("demand_files", schemas.DEMAND_FILES)
-        return files.where(F.col("report_year").isin(*self.file_years)) if self.file_years else files
+        return self._downloads("demand_files", schemas.DEMAND_FILES)
 
     @cached_property
     def weather_files(self) -> DataFrame:
-        files = self._downloads("weather_files", schemas.WEATHER_FILES)
-        return files.where(in_years(F.col("report_month"), self.file_years)) if self.file_years else files
+        return self._downloads("weather_files", schemas.WEATHER_FILES)
 
     @cached_property
     def forecast_documents(self) -> DataFrame:
@@ -81,13 +85,33 @@ class Inputs:
     def is_landing_folder(self, name: str) -> bool:
         return not self.has_table(name) and Folder(self.spark, self.folder).exists(name)
 
-    def _table(self, name: str, schema: str) -> DataFrame:
+    def table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def fingerprints(self, *names: str) -> dict[str, object]:
+        """For each of the named inputs, a small record that changes whenever one of its files does."""
+
+        def fingerprint(name: str) -> dict[str, object] | None:
+            location = f"{self.folder}/{name}"
+            if self.is_landing_folder(name):
+                return fingerprint_files(self.spark, location, with_hidden=True)
+            return fingerprint_files(self.spark, f"{location}.parquet") if self.has_table(name) else None
+
+        return dict(zip(names, in_parallel(self.spark, fingerprint, names)))
+
     def _downloads(self, name: str, schema: str) -> DataFrame:
         if self.is_landing_folder(name):
-            rows = read_landed_files(self.spark, f"{self.folder}/{name}", schema, years=self.file_years)
+            rows = self._with_defaults(read_landed_files(self.spark, f"{self.folder}/{name}", schema))
         else:
-            table = self._table(name, schema)
+            table = self.table(name, schema)
             rows = spread(table, key=table.columns[0])
-        return rows.where(F.to_date("fetched_at") <= self.fetched_by) if self.fetched_by else rows
+        return rows.where(F.col("fetched_at") < wall_time(self.fetched_before)) if self.fetched_before else rows
+
+    def _with_defaults(self, files: DataFrame) -> DataFrame:
+        defaults = {
+            "series_id": F.lit(self.series_id),
+            "station_id": F.lit(self.station_id),
+            "kind": F.lit("forecast"),
+            "issue_date": F.to_date("fetched_at"),
+        }
+        return files.withColumns({name: F.coalesce(name, defaults[name]) for name in files.columns if name in defaults})

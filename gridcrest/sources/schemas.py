@@ -47,3 +47,7 @@ FORECAST_DOCUMENTS = (
 WEATHER_RESPONSES = (
     "response_id bigint, station_id bigint, kind string, fetched_at timestamp_ntz, body string"
 )
+
+# Flat folders: whose files lie where, and optionally the id and fetch time of the file at each path.
+REGIONS = "series_id bigint, station_id bigint, demand_folder string, weather_folder string"
+DOWNLOAD_LOG = "source string, path string, file_id bigint, fetched_at timestamp_ntz"
