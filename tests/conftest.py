@@ -43,6 +43,12 @@ def medium_dir() -> str:
     return given_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables with enough archived forecasts of real peaks to measure skill on."""
+    return given_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(small_dir, tmp_path_factory) -> str:
     """The small tables together with made-up rows full of ties, nulls, repeats and damage."""

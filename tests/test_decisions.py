@@ -19,7 +19,7 @@ from gridcrest.operators.features import DAILY_FEATURES
 from gridcrest.plans.decisions_sql import ALERT_THRESHOLDS_SQL, ISOTONIC_CHANCES_SQL
 from gridcrest.session import in_parallel, session_settings
 from gridcrest.sources.tables import Table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, roc_area, run_sql
 
 SMALL = BoostingSettings(trees=3, depth=3)
 
@@ -65,6 +65,12 @@ def test_the_jobs_thresholds_agree_with_its_written_cases(spark, messy_dir, tmp_
     assert_same_rows(found, run_sql(ALERT_THRESHOLDS_SQL, messy_dir, cases=cases))
 
 
+def test_full_size_models_rank_the_real_peaks_in_archived_forecasts_well(spark, large_dir, tmp_path):
+    plans.peak_alert_thresholds(spark, large_dir, str(tmp_path))
+    cases = Table(spark, str(tmp_path / "alert_cases")).read().toPandas()
+    assert roc_area(cases.label, cases.p1) >= 0.65
+
+
 def expected_leaf(lines: list[str], bins: np.ndarray, weights: np.ndarray, known: dict[int, int]) -> float:
     """Consume one subtree of MLlib's text, averaging over the training rows wherever a feature isn't `known`."""
     line = lines.pop(0)
