@@ -53,10 +53,11 @@ class Scratch:
 
 
 def broadcast_if_light(stored: DataFrame) -> DataFrame:
-    """Broadcast a stored table of flat columns if it weighs at most `MAX_BROADCAST_BYTES`, else shuffle it."""
+    """Broadcast a stored table if it weighs at most `MAX_BROADCAST_BYTES`, else shuffle it."""
     varying = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    varying += [F.to_json(name) for name, kind in stored.dtypes if kind.startswith(("array", "map", "struct"))]
     fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(stored.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
+    row_bytes = sum((F.zeroifnull(F.octet_length(value)) for value in varying), fixed)
     weight = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if weight <= MAX_BROADCAST_BYTES else stored.hint("merge")
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcrest.functions.parsing import evaluated_once
 from gridcrest.llm.execution import Scratch, broadcast_if_light
 from gridcrest.llm.words import bind, lower_ascii, words
 from gridcrest.session import checkpoint
@@ -19,8 +21,8 @@ VARIABLE_PARTS = (
 )
 MERGED = "*"
 
-# Matching takes two joins per level. Its rows are checkpointed after this many levels, so that plans stay small.
-LEVELS_PER_PLAN = 8
+_NODE = ["host", "template"]
+_PLACE = [*_NODE, "place"]
 
 # Words that mark gambling, drug and adult spam.
 SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "lottery", "pills", "porn", "viagra")
@@ -43,10 +45,13 @@ class UrlRule:
 class PathTemplateTree:
     """Per host, a tree of path templates such as `/*/tag/{n}`, each with the share of its pages that are bad.
 
-    `levels` holds the nodes of each depth: `host`, `template` and the smoothed `purity`. The roots come first.
+    A chain of only children is one edge, so the work follows the forks on a path and not its length. `levels` holds the
+    edges by the number of forks above them: the `host` and `template` at which each starts, that `node`'s counts and
+    prior, and the `steps` down to the next fork.
     """
 
     levels: Sequence[DataFrame]
+    prior_weight: float
 
     @classmethod
     def fit(
@@ -56,63 +61,78 @@ class PathTemplateTree:
         min_z: float = 3.0,
         prior_weight: float = 5.0,
     ) -> PathTemplateTree:
-        """Grow the trees of all hosts, one depth at a time, from rows of `url` and boolean `bad`.
+        """Grow the trees of all hosts, from fork to fork and to any depth, from rows of `url` and boolean `bad`.
 
         A branch keeps its segment if it has `min_support` labelled URLs and its share of bad ones lies `min_z`
         standard errors from that of its siblings. All other siblings merge into `*`, and so do their subtrees.
         A node's purity is drawn towards that of its siblings, and a host's towards that of all hosts, with the
-        weight of `prior_weight` URLs. The trees grow as long as any node with `min_support` URLs has a child;
-        below smaller nodes no branch can keep its segment.
+        weight of `prior_weight` URLs.
 
         Rows without a label or a host teach nothing. Each distinct URL counts once, with its mean label.
         """
         urls = labelled.groupBy("url").agg(F.avg(F.col("bad").cast("int")).alias("n_bad")).dropna()
         shapes = urls.select(_host().alias("host"), _segments().alias("segments"), "n_bad")
         shapes = shapes.where(F.col("host") != "").withColumns({"n": F.lit(1), "template": F.lit("")})
-        counts = F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
+        stands_out = (F.col("n") >= min_support) & _differs_from_siblings(min_z)
 
-        def smoothed(n_bad: Column, n: Column, prior: Column) -> Column:
-            return (n_bad + prior_weight * prior) / (n + prior_weight)
-
-        def with_purity(nodes: DataFrame, prior: Column) -> DataFrame:
-            return nodes.withColumns({"prior": prior, "purity": smoothed(F.col("n_bad"), F.col("n"), prior)})
-
-        of_siblings = smoothed(F.expr("parent.n_bad - n_bad"), F.expr("parent.n - n"), F.col("parent.prior"))
         with Scratch(labelled.sparkSession, "path-templates") as scratch:
-            shapes = scratch.store(shapes.groupBy("host", "template", "segments").agg(*counts))
-            overall, deepest = shapes.agg(F.sum("n_bad") / F.sum("n"), F.max(F.size("segments"))).first()
-            roots = shapes.groupBy("host", "template").agg(*counts)
-            levels = [scratch.store(with_purity(roots, F.lit(overall or 0.0)))]
-            for depth in range(deepest or 0):
-                parents = levels[-1].select("host", "template", F.struct("n", "n_bad", "prior").alias("parent"))
-                shapes = shapes.where(F.size("segments") > depth)
-                branches = shapes.groupBy("host", "template", F.col("segments")[depth].alias("segment")).agg(*counts)
-                stands_out = (F.col("n") >= min_support) & _differs_from_siblings(min_z)
-                child = _child(F.when(stands_out, F.col("segment")).otherwise(MERGED))
-                nodes = (
-                    branches.join(parents, ["host", "template"])
-                    .groupBy("host", child.alias("template"))
-                    .agg(*counts, F.any_value("parent").alias("parent"))
+            shapes = scratch.store(shapes.groupBy(*_NODE, "segments").agg(*_counts()))
+            overall = F.lit(shapes.agg(F.sum("n_bad") / F.sum("n")).first()[0] or 0.0).alias("prior")
+            nodes, levels = scratch.store(shapes.groupBy(_NODE).agg(F.struct(*_counts(), overall).alias("node"))), []
+            while True:
+                branches = _branches(shapes, nodes, stands_out, scratch)
+                levels.append(checkpoint(_edges(nodes, branches)))
+                ends = levels[-1].select(
+                    *_NODE,
+                    F.size("steps").alias("place"),
+                    F.concat_ws("/", "template", "steps.child").alias("fork"),
+                    _walk(F.col("node"), F.col("steps"), prior_weight).alias("parent"),
                 )
-                nodes = scratch.store(with_purity(nodes, of_siblings))
-                if nodes.where(F.col("parent.n") >= min_support).isEmpty():
-                    break
-                levels.append(nodes.drop("parent"))
-                shapes = scratch.store(_descend(shapes, levels[-1], depth).select(shapes.columns))
-            return cls([checkpoint(nodes.select("host", "template", "purity")) for nodes in levels])
+                forks = scratch.store(branches.join(ends, _PLACE).withColumn("next", F.concat_ws("/", "fork", "child")))
+                if forks.isEmpty():
+                    return cls(levels, prior_weight)
+                child = _walk(F.any_value("parent"), F.array(F.struct(*_counts())), prior_weight).alias("node")
+                nodes = scratch.store(forks.groupBy("host", F.col("next").alias("template")).agg(child))
+                at_fork = shapes.join(ends.select(_PLACE), _NODE).withColumn("segment", F.get("segments", "place"))
+                beyond = {"template": F.col("next"), "segments": _segments_after(F.col("place") + 1)}
+                passed = at_fork.join(forks.select(*_NODE, "segment", "next"), [*_NODE, "segment"])
+                shapes = scratch.store(passed.withColumns(beyond).select(shapes.columns))
 
     def match(self, pages: DataFrame) -> DataFrame:
         """Per row: `page_id`, `host`, `path`, and the `template` and `purity` of the deepest node that fits its `url`.
 
-        The last two are null for a host without labelled pages.
+        The last two are null for a host without labelled pages. Only the rows that reach a fork go on to its join.
         """
         rows = pages.select("page_id", _host().alias("host"), _path().alias("path"), _segments().alias("segments"))
-        rows = rows.join(broadcast_if_light(self.levels[0]), "host", "left")
-        for depth, nodes in enumerate(self.levels[1:]):
-            if depth and depth % LEVELS_PER_PLAN == 0:
-                rows = checkpoint(rows)
-            rows = _descend(rows, nodes, depth).withColumn("purity", F.coalesce("reached", "purity")).drop("reached")
-        return rows.select("page_id", "host", "path", "template", "purity")
+        rows = rows.withColumns({"template": F.lit(None).cast("string"), "purity": F.lit(None).cast("double")})
+        roots = _as_lookup(self.levels[0]).drop("template")
+        rows, finished = self._follow(rows.join(roots, "host", "left")), []
+        for edges in self.levels[1:]:
+            rows, goes_on = checkpoint(rows), F.size("segments") > 0
+            finished.append(rows.where(~goes_on))
+            rows = self._follow(_take_fork(rows.where(goes_on), _as_lookup(edges)))
+        return reduce(DataFrame.union, finished, rows).drop("segments")
+
+    def _follow(self, rows: DataFrame) -> DataFrame:
+        """Go down each row's `edge` as far as its `segments` fit. Only a row that passes all of it keeps the rest."""
+        # However long the edge is, a row handles no more of it than its own path needs.
+        needed = evaluated_once(F.slice("edge.steps", 1, F.size("segments"))).alias("steps")
+        start = F.col("edge.template").alias("start")
+        rows = rows.select("page_id", "host", "path", "template", "purity", "segments", start, "edge.node", needed)
+        fits = F.zip_with("steps", "segments", lambda step, segment: step["child"].isin(segment, MERGED))
+        misfit = F.array_position(fits, False).cast("int")
+        steps = F.when(misfit > 0, F.slice("steps", 1, misfit - 1)).otherwise(F.col("steps"))
+        node = _walk(F.col("node"), steps, self.prior_weight)
+        purity = bind(node, lambda end: _smoothed(end["n_bad"], end["n"], end["prior"], self.prior_weight))
+        template = F.when(F.isnotnull("start"), F.concat_ws("/", "start", steps["child"]))
+        return rows.select(
+            "page_id",
+            "host",
+            "path",
+            F.coalesce(template, "template").alias("template"),
+            F.coalesce(purity, "purity").alias("purity"),
+            F.when(misfit == 0, _segments_after(F.size("steps"))).otherwise(F.array()).alias("segments"),
+        )
 
 
 def filter_urls(
@@ -170,8 +190,26 @@ def _segments() -> Column:
     return F.array_remove(F.split(shape, "/"), "")
 
 
-def _child(segment: Column) -> Column:
-    return F.concat("template", F.lit("/"), segment)
+def _segments_after(n_passed: Column) -> Column:
+    return F.slice("segments", n_passed + 1, F.size("segments"))
+
+
+def _counts() -> list[Column]:
+    return [F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")]
+
+
+def _smoothed(n_bad: Column, n: Column, prior: Column, prior_weight: float) -> Column:
+    return (n_bad + prior_weight * prior) / (n + prior_weight)
+
+
+def _walk(node: Column, steps: Column, prior_weight: float) -> Column:
+    """The counts and the prior of the node that lies some `steps` below another."""
+
+    def descend(parent: Column, step: Column) -> Column:
+        prior = _smoothed(parent["n_bad"] - step["n_bad"], parent["n"] - step["n"], parent["prior"], prior_weight)
+        return F.struct(step["n"].alias("n"), step["n_bad"].alias("n_bad"), prior.alias("prior"))
+
+    return F.aggregate(steps, node.cast("struct<n: long, n_bad: double, prior: double>"), descend)
 
 
 def _differs_from_siblings(min_z: float) -> Column:
@@ -183,18 +221,36 @@ def _differs_from_siblings(min_z: float) -> Column:
     return (n_rest == 0) | (excess * excess > min_z**2 * variance)
 
 
-def _descend(rows: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    """Move each row's `template` to the child for its next segment, else to the merged child, and add its purity.
+def _branches(shapes: DataFrame, nodes: DataFrame, stands_out: Column, scratch: Scratch) -> DataFrame:
+    """For every `place` below each node, each `segment` there with its counts and the `child` that it goes to.
 
-    The purity is `reached`. A row that finds no child stays where it is and loses its remaining `segments`.
+    The parent at a place is taken to be all URLs that reach the place before it, which is true up to the first fork.
     """
-    nodes = broadcast_if_light(nodes.select("host", "template", "purity"))
-    segment = F.get("segments", depth)
-    steps = {"own": _child(segment), "merged": _child(F.when(segment.isNotNull(), MERGED))}
-    joined = rows.withColumns(steps)
-    for step in steps:
-        joined = joined.join(nodes.toDF("host", step, f"{step}_purity"), ["host", step], "left")
-    reached = F.coalesce(*(f"{step}_purity" for step in steps))
-    children = [F.when(F.isnotnull(f"{step}_purity"), F.col(step)) for step in steps]
-    moved = {"template": F.coalesce(*children, "template"), "segments": F.when(reached.isNotNull(), F.col("segments"))}
-    return joined.withColumns(moved).select(*rows.columns, reached.alias("reached"))
+    cells = shapes.select(*_NODE, "n", "n_bad", F.posexplode("segments").alias("place", "segment"))
+    branches = scratch.store(cells.groupBy(*_PLACE, "segment").agg(*_counts()))
+    above = branches.withColumn("place", F.col("place") + 1).groupBy(_PLACE).agg(*_counts())
+    parents = above.union(nodes.select(*_NODE, F.lit(0), "node.n", "node.n_bad"))
+    judged = branches.join(parents.select(*_PLACE, F.struct("n", "n_bad").alias("parent")), _PLACE)
+    child = F.when(stands_out, F.col("segment")).otherwise(MERGED)
+    return scratch.store(judged.withColumn("child", child).drop("parent"))
+
+
+def _edges(nodes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Add to each node its `steps`: the one `child` and the counts of each place above its first fork."""
+    places = branches.groupBy(_PLACE).agg(F.min("child").alias("child"), F.max("child").alias("last"), *_counts())
+    has_forked = F.bool_or(F.col("child") != F.col("last")).over(Window.partitionBy(_NODE).orderBy("place"))
+    steps = F.sort_array(F.collect_list(F.when(~F.col("has_forked"), F.struct("place", "child", "n", "n_bad"))))
+    chains = places.withColumn("has_forked", has_forked).groupBy(_NODE).agg(steps.alias("steps"))
+    return nodes.join(chains, _NODE, "left").withColumn("steps", F.coalesce("steps", F.array()))
+
+
+def _as_lookup(edges: DataFrame) -> DataFrame:
+    return broadcast_if_light(edges.select(*_NODE, F.struct("template", "node", "steps").alias("edge")))
+
+
+def _take_fork(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Use up each row's next segment for the `edge` of that segment, else for the merged one, if there is either."""
+    for way, child in {"own": F.col("segments")[0], "merged": F.lit(MERGED)}.items():
+        rows = rows.withColumn(way, F.concat_ws("/", "template", child))
+        rows = rows.join(edges.toDF("host", way, f"{way}_edge"), ["host", way], "left")
+    return rows.withColumns({"edge": F.coalesce("own_edge", "merged_edge"), "segments": _segments_after(F.lit(1))})

@@ -1,5 +1,6 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -94,6 +95,58 @@ def test_urls_that_differ_only_deep_in_their_paths_get_their_own_verdicts(spark)
     }
 
 
+def plain_tree(urls: list[tuple[list[str], int]], prior: float) -> tuple[float, dict]:
+    """The purity and the children of a node with the given remaining segments and labels, one level at a time."""
+    n, n_bad = len(urls), sum(bad for _, bad in urls)
+    branches, children = defaultdict(list), defaultdict(list)
+    for segments, bad in urls:
+        if segments:
+            branches[segments[0]].append((segments[1:], bad))
+    for segment, below in branches.items():
+        excess = sum(bad for _, bad in below) - len(below) * n_bad / n
+        variance = n_bad / n * (1 - n_bad / n) * len(below) * (n - len(below)) / n
+        children[segment if len(below) >= 5 and (len(below) == n or excess**2 > 9 * variance) else "*"] += below
+    return (n_bad + 5 * prior) / (n + 5), {
+        child: plain_tree(below, (n_bad - sum(bad for _, bad in below) + 5 * prior) / (n - len(below) + 5))
+        for child, below in children.items()
+    }
+
+
+def test_templates_purities_and_verdicts_equal_a_plain_tree(spark):
+    draw = random.Random(4)
+    paths = {(draw.choice("ab"), *draw.choices("wxyz", k=draw.randrange(8))) for _ in range(4000)}
+    paths |= {("c", *"stem"[: draw.randrange(2, 5)], *draw.choices("xy", k=draw.randrange(6))) for _ in range(300)}
+    labels = {path: draw.random() < 0.1 + 0.4 * (path[2:3] + path[4:6]).count("x") for path in sorted(paths)}
+    prior = sum(labels.values()) / len(labels)
+    hosts = {host: plain_tree([(p[1:], bad) for p, bad in labels.items() if p[0] == host], prior) for host in "abc"}
+    probes = [*labels, *((draw.choice("abc"), *draw.choices("stxyq", k=draw.randrange(9))) for _ in range(500))]
+
+    tree = PathTemplateTree.fit(corpus(spark, [("://" + "/".join(p), bad) for p, bad in labels.items()], LABELLED))
+    pages = corpus(spark, enumerate("://" + "/".join(path) for path in probes), PAGES)
+    judged = by_id(filter_urls(pages, tree), "page_id")
+    assert len(tree.levels) > 2 and len(judged) == len(probes)
+    for number, (host, *segments) in enumerate(probes):
+        (purity, children), template = hosts[host], ""
+        while segments and (child := segments[0] if segments[0] in children else "*") in children:
+            (purity, children), template, segments = children[child], f"{template}/{child}", segments[1:]
+        row = judged[number]
+        assert (row.template, row.purity) == (template, pytest.approx(purity))
+        assert row.verdict == ("block" if purity > 0.6 else "allow")
+
+
+def test_paths_of_thousands_of_segments_need_no_more_jobs_than_short_ones(spark):
+    jobs = {}
+    for depth in (10, 5000):
+        urls = [f"http://trap.test{'/a' * (depth - number)}" for number in range(5)]
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        tree = PathTemplateTree.fit(corpus(spark, [(url, True) for url in urls], LABELLED))
+        [row] = filter_urls(corpus(spark, [(1, urls[-1])], PAGES), tree).collect()
+        jobs[depth] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (row.template, row.verdict) == (row.path, "block")
+    assert jobs[5000] <= jobs[10] + 3
+
+
 def test_content_labels_look_at_visible_text_only(spark):
     text = prose(1, 80)
     pages = [
