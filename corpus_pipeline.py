@@ -8,6 +8,7 @@ empty, nulls elsewhere pass through, texts are read whole, and no documents give
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each writes Parquet under its name, which the next one reads.
 
-    A result gets that name only once it is complete. Given the same `output_dir`, a run resumes after the last one.
+    A result gets that name only once it is complete. Given the same `output_dir`, a run resumes after the last one,
+    but refuses to if the documents or the benchmark are no longer the same.
     """
     folder = Folder(spark, job_folder(spark, "corpus_pipeline", output_dir))
+    if output_dir:
+        _claim(folder, {name: read_table(spark, sf_dir, name) for name in ("documents", "benchmark")})
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not folder.exists(name):
@@ -73,3 +77,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             folder.move(draft, name)
         rows = spark.read.parquet(f"{folder.path}/{name}")
     return rows
+
+
+def _claim(folder: Folder, inputs: dict[str, DataFrame]) -> None:
+    """Note the number and a digest of the rows of all `inputs` in a new folder, or hold them against that note."""
+    summaries = {name: rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first() for name, rows in inputs.items()}
+    if not folder.exists("inputs.json"):
+        folder.create_text("inputs.json", json.dumps(summaries))
+    if folder.read_text("inputs.json") != json.dumps(summaries):
+        raise ValueError(f"{folder.path} holds the results of other documents or another benchmark.")

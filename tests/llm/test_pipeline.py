@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from gridcrest.llm.execution import Scratch, running_totals
 from gridcrest.session import session_settings, shared_folder
-from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, by_id, prose, text_table, write_folder
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, by_id, corpus, prose, text_table, texts_by_id, write_folder
 from tests.test_lost_executors import lose_executor_data
 
 FIELDS = {"text": pa.string(), "doc_id": pa.int64(), "lang": pa.string(), "n_chars": pa.int64()}
@@ -56,6 +56,17 @@ def test_no_documents_give_no_rows_and_finished_stages_are_not_redone(spark, tmp
     files = sorted(tmp_path.rglob("*"))
     run(spark, tmp_path, [])
     assert sorted(tmp_path.rglob("*")) == files
+    with pytest.raises(ValueError, match="other documents"):
+        run(spark, tmp_path, [(1, "new")])
+
+
+@pytest.mark.parametrize("stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES[1:-1]])
+def test_each_later_stage_passes_odd_rows_that_the_first_would_have_removed(spark, tmp_path, stage):
+    folder = write_folder(tmp_path, benchmark=text_table([(1, QUESTION)], "item_id"))
+    docs = corpus(spark, ODD_ROWS)
+    kept = stage(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == texts_by_id(ODD_ROWS)
 
 
 def test_running_totals_cross_ranges_and_scratch_tables_go_even_after_an_error(spark):
