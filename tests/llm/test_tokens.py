@@ -132,6 +132,22 @@ def test_sequences_hold_every_id_once_and_follow_their_classes(spark, tokenizer,
     assert n_merged <= 3 * 12
 
 
+def test_sequences_equal_those_of_a_plain_harmonic_packer(spark, tokenizer, rows):
+    expected, open_bins = [], defaultdict(list)
+    for doc_id, ids in library_ids(tokenizer, rows, end_id=0).items():
+        for start in range(0, len(ids), 1024):
+            length = min(len(ids) - start, 1024)
+            size_class = next(k for k in range(1, 1025) if length * (k + 1) > 1024)
+            open_bins[size_class].append((doc_id, start, length))
+            if len(open_bins[size_class]) == size_class:
+                expected.append(open_bins.pop(size_class))
+    packed = HarmonicPacker(default_tokenizer_file(), max_slack=1024).pack(corpus(spark, rows)).orderBy("sequence_id")
+    sequences = [[tuple(piece)[:3] for piece in row.pieces] for row in packed.collect()]
+    assert sequences[: len(expected)] == expected
+    # What is still open at the end shares sequences, but no open bin is torn apart.
+    assert all(any(set(rest) <= set(merged) for merged in sequences[len(expected) :]) for rest in open_bins.values())
+
+
 def test_the_packing_query_wastes_little(spark, tokenizer, medium_dir):
     expected = library_ids(tokenizer, given_rows(medium_dir, "documents", "doc_id", "text"), end_id=0)
     pieces = queries.packed_pieces(spark, medium_dir).collect()
