@@ -1,6 +1,7 @@
+import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,49 @@ def fit(spark, trainer, examples, partitions=3):
     return trainer.fit(docs, docs)
 
 
+def plain_features(text: str) -> dict[object, float]:
+    """The features of a short lower-case text, by name instead of by bucket."""
+    words = text.split()
+    pairs = {(distance, *pair): 0.25 for distance in (1, 2, 3) for pair in zip(words, words[distance:])}
+    return dict.fromkeys([None, *words, *(word[:6] for word in words)], 1.0) | pairs
+
+
+def plain_score(weights: dict, features: dict) -> float:
+    return 1 / (1 + 19 * math.exp(-sum(weights.get(name, 0) * value for name, value in features.items())))
+
+
+def plain_ftrl(examples, epochs: int) -> dict[object, float]:
+    """The weights of one sequential learner that forgets the coordinates without a weight after each epoch."""
+
+    def weight(z: float, n: float) -> float:
+        return 0.0 if abs(z) <= 3 else (math.copysign(3, z) - z) / ((1 + math.sqrt(n)) / 2)
+
+    state = {}
+    for _ in range(epochs):
+        state = defaultdict(lambda: (0.0, 0.0), state)
+        for _, text, toxic in examples:
+            features = plain_features(text)
+            weights = {name: weight(*state[name]) for name in features}
+            error = (1 + toxic) * (plain_score(weights, features) - toxic)
+            for name, value in features.items():
+                (z, n), gradient = state[name], error * value
+                pull = (math.sqrt(n + gradient**2) - math.sqrt(n)) / 2
+                state[name] = z + gradient - pull * weights[name], n + gradient**2
+        state = {name: pair for name, pair in state.items() if weight(*pair)}
+    return {name: weight(*pair) for name, pair in state.items()}
+
+
+def test_one_shard_is_a_plain_sequential_learner_and_more_shards_stay_close_to_it(spark, examples):
+    in_order = [examples[row.id] for row in spark.range(2700).orderBy(F.xxhash64("id")).collect()]
+    weights, probes = plain_ftrl(in_order, epochs=4), corpus(spark, [row[:2] for row in examples[2700:]])
+    expected = np.array([plain_score(weights, plain_features(text)) for _, text, _ in examples[2700:]])
+    for n_shards, tolerance in {1: 1e-6, 4: 0.02, 15: 0.08}.items():
+        model = fit(spark, ToxicityTrainer(shard_examples=2700 // n_shards), examples[:2700])
+        scores = np.array([row.score for row in model.score(probes).orderBy("doc_id").collect()])
+        assert np.abs(scores - expected).mean() <= tolerance
+        assert list(scores >= 0.5) == list(expected >= 0.5)
+
+
 def test_shards_learn_words_and_skip_grams_sparsely_whatever_the_partitioning(spark, examples):
     trainer = ToxicityTrainer(shard_examples=1000)
     model, again = fit(spark, trainer, examples[:2700]), fit(spark, trainer, examples[2699::-1], partitions=7)
