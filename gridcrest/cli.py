@@ -35,7 +35,8 @@ _JOB_OPTIONS = {
     "use_history_tables": (_yes_or_no, "whether to start from the history tables: yes or no"),
     "series_id": (int, "the series of the landed files whose path names none"),
     "station_id": (int, "the station of the landed files whose path names none"),
-    "demand_header": (str, "the header name of the column with the area's own demand"),
+    "demand_header": (str, "match columns by header name, with this one for the area's own demand"),
+    "calibration_dir": (str, "the folder `calibration` of calibrate_peak_chances, to add each day's real chance"),
     "catalog_table": (str, "the name under which Spark's catalog shows the latest outlook"),
     "target_percents": (_whole_numbers, "the shares of the real peaks to catch, such as 60,80,100"),
 }

@@ -7,7 +7,9 @@ given. A rerun replaces them in one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridcrest.operators.calibration import Calibration
 from gridcrest.operators.classifier import (
     OUTLOOK_SETTINGS,
     BoostingSettings,
@@ -76,13 +78,18 @@ def daily_peak_outlook(
     area: str = WHOLE_AREA,
     peaks: int = TOP_DAYS,
     catalog_table: str | None = None,
+    calibration_dir: str | None = None,
 ) -> DataFrame:
     """Each series' chance of a top-five peak on each coming day, from the newest published forecasts.
 
-    One classifier learns from the history of all series. Writes `daily_outlook`.
+    One classifier learns from the history of all series. Writes `daily_outlook`. With the mapping that
+    `calibrate_peak_chances` has saved, each day also gets its real `chance`.
     """
+    calibration = Calibration.load(spark, calibration_dir) if calibration_dir else None
     model = train_daily(daily_training_set(spark, data_dir, peaks), settings)
     outlook = score_coming_days(model, daily_scoring_set(spark, data_dir, area))
+    if calibration:
+        outlook = outlook.withColumn("chance", calibration.chance(F.col("p1")))
     return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook", catalog_table)
 
 

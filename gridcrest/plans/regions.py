@@ -56,7 +56,7 @@ class RegionFolders:
 
 def run_regions(
     folders: RegionFolders,
-    forecasts: Inputs,
+    data: Inputs,
     output_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     settings: BoostingSettings = OUTLOOK_SETTINGS,
@@ -66,20 +66,20 @@ def run_regions(
 ) -> DataFrame:
     """Load each region's lines of the last three calendar years, train its own classifier, and publish its outlook.
 
-    `forecasts` has the forecast downloads and the station list. Writes both sources' lines and file accounts, and
+    `data` has the forecast downloads and the station list. Writes both sources' lines and file accounts, and
     `region_outlook`, whose rows also say how many of the region's files and lines went where.
     """
     regions = folders.regions.select("series_id", "station_id").distinct()
 
     def load(source: HistorySource) -> LoadedFiles:
-        return load_files(source, folders.files(source), recent_years(as_of), output_dir)
+        return load_files(source.by_header(data.demand_header), folders.files(source), recent_years(as_of), output_dir)
 
     demand, weather = in_parallel(regions.sparkSession, load, [DEMAND, WEATHER])
     hours = collapse_demand(demand_readings(demand.lines), "fetched_at")
     readings = collapse_weather(weather_versions(weather.lines, "fetched_at", is_new=True))
     scored = score_each_series(
         daily_training_rows(hours, readings, regions, peaks=peaks),
-        daily_scoring_rows(*parsed_forecasts(forecasts, area), regions, forecasts.stations),
+        daily_scoring_rows(*parsed_forecasts(data, area), regions, data.stations),
         settings,
     )
     counts = _file_counts(regions, demand.account, weather.account)
@@ -97,14 +97,16 @@ def flat_folder_run(
     peaks: int = TOP_DAYS,
     series_id: int | None = None,
     station_id: int | None = None,
+    demand_header: str | None = None,
     catalog_table: str | None = None,
 ) -> DataFrame:
     """Run each region on its own, from flat folders of downloads to a published outlook, accounting for every file.
 
     With a `series_id` there is one region, whose files lie directly in `demand_files` and `weather_files`. Otherwise
     the table `regions` names each one's folders within those two. A table `download_log` is used if there is one.
+    With a `demand_header`, columns are matched by header name instead of by position.
     """
-    data = Inputs(spark, data_dir, series_id=series_id, station_id=station_id)
+    data = Inputs(spark, data_dir, series_id=series_id, station_id=station_id, demand_header=demand_header)
     if series_id is None:
         regions = data.table("regions", REGIONS)
     else:

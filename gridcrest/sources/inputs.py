@@ -24,7 +24,8 @@ class Inputs:
     Each kind of download may instead be a landing folder `<folder>/<name>/` of raw files. Where a path doesn't say
     otherwise, a file belongs to `series_id` or `station_id`, a weather reply is a forecast, and a forecast was issued
     on the day it was fetched. Those two ids also stand in for a missing list of series. `fetched_before` keeps only the
-    downloads before that UTC time.
+    downloads before that UTC time. History files are read by position, or by header names if `demand_header` gives
+    the name of the area's own demand.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class Inputs:
     fetched_before: dt.datetime | None = None
     series_id: int | None = None
     station_id: int | None = None
+    demand_header: str | None = None
 
     @cached_property
     def zones(self) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcrest.session import broadcast_if_small, checkpoint, job_folder
-from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
+from gridcrest.sources.accounting import DEMAND, HistorySource
 from gridcrest.sources.landing import read_landed_files, stream_landed_files
-from gridcrest.sources.schemas import DEMAND_FILES
 from gridcrest.sources.tables import ScreenedTable, Table
 from gridcrest.streaming.feeds import MicroBatchJob
 
-_FILES = f"{DEMAND_FILES}, path string"
 _FILE = ["file_id", "path", "fetched_at"]
 _ENTRY = "file_id bigint, path string, fetched_at timestamp_ntz, good_lines bigint, bad_lines bigint"
 
@@ -21,14 +19,15 @@ _ENTRY = "file_id bigint, path string, fetched_at timestamp_ntz, good_lines bigi
 class _Intake:
     """The lines of some files and a ledger of those files, both appended under one batch number."""
 
-    def __init__(self, spark: SparkSession, folder: str, series_id: int | None):
-        self.lines = ScreenedTable(spark, f"{folder}/demand_lines", DEMAND_LINES)
+    def __init__(self, spark: SparkSession, folder: str, source: HistorySource, owner_id: int | None):
+        self.lines = ScreenedTable(spark, f"{folder}/{source.name}_lines", source.line_schema)
         self.ledger = Table(spark, f"{folder}/ledger", _ENTRY)
-        self._series_id = series_id
+        self._source, self._owner_id = source, owner_id
 
     def add(self, files: DataFrame, batch: int) -> None:
-        lines = parse_demand_files(files.withColumn("series_id", F.coalesce("series_id", F.lit(self._series_id))))
-        reason = F.coalesce("reason", F.when(F.isnull("series_id"), "unknown_series"))
+        owner = self._source.owner
+        lines = self._source.parse(files.withColumn(owner, F.coalesce(owner, F.lit(self._owner_id))))
+        reason = F.coalesce("reason", F.when(F.isnull(owner), self._source.unknown_owner))
         self.lines.append(lines.withColumn("reason", reason), batch)
         counts = F.count_if(F.isnull("reason")).alias("good_lines"), F.count("reason").alias("bad_lines")
         written = self.lines.read(batch=batch).groupBy("file_id").agg(*counts)
@@ -36,23 +35,30 @@ class _Intake:
 
 
 class WatchedFolder(MicroBatchJob):
-    """Loads each demand file that lands in `landing` once, whatever its name and age.
+    """Loads each history file that lands in `landing` once, whatever its name and age.
 
     Spark's stream takes most. It never sees hidden names and empty files, nor new content under a path that it knows.
     `reconcile` finds those and sweeps them up. Hidden names are also how copying tools mark unfinished files, so a file
-    is swept only when a second reconciliation finds it unchanged. Files whose path names no series belong to
-    `series_id`; without that, their lines are quarantined.
+    is swept only when a second reconciliation finds it unchanged. Files whose path names no series or station belong
+    to `owner_id`; without that, their lines are quarantined.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, series_id: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        source: HistorySource = DEMAND,
+        owner_id: int | None = None,
+    ):
         super().__init__(spark, folder)
-        self._landing = landing
-        self._streamed = _Intake(spark, f"{folder}/streamed", series_id)
-        self._swept = _Intake(spark, f"{folder}/swept", series_id)
+        self._landing, self._schema = landing, f"{source.file_schema}, path string"
+        self._streamed = _Intake(spark, f"{folder}/streamed", source, owner_id)
+        self._swept = _Intake(spark, f"{folder}/swept", source, owner_id)
         self._report = self.table("reconciliation", f"{_ENTRY}, status string, is_present boolean")
 
     def stream(self) -> DataFrame:
-        return stream_landed_files(self.spark, self._landing, _FILES)
+        return stream_landed_files(self.spark, self._landing, self._schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._streamed.add(batch, batch_id)
@@ -68,7 +74,7 @@ class WatchedFolder(MicroBatchJob):
         waiting, and whether it `is_present` still.
         """
         # Listing first means that whatever the stream then leaves, it will never take.
-        files = read_landed_files(self.spark, self._landing, _FILES)
+        files = read_landed_files(self.spark, self._landing, self._schema)
         present = checkpoint(files.select(_FILE))
         if running:
             running.processAllAvailable()
@@ -95,4 +101,4 @@ def reconcile_demand_files(
     Run it again with the same `output_dir` to carry on; files that the stream can't see are loaded the second time.
     """
     folder = job_folder(spark, "reconcile_demand_files", output_dir)
-    return WatchedFolder(spark, f"{data_dir}/demand_files", f"{folder}/watched_demand", series_id).reconcile()
+    return WatchedFolder(spark, f"{data_dir}/demand_files", f"{folder}/watched_demand", DEMAND, series_id).reconcile()

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -113,10 +114,12 @@ def test_contributions_equal_the_shapley_values_from_all_subsets(spark):
         assert row.feature != "unused" or row.contribution == 0
 
 
-def test_the_jobs_calibrate_and_explain_the_scores_of_the_outlook_and_the_backtest(spark, messy_dir):
-    jobs = [plans.calibrate_peak_chances, plans.explain_peak_outlook, plans.daily_peak_outlook]
-    jobs.append(plans.forward_year_backtest)
+def test_the_jobs_calibrate_and_explain_the_scores_of_the_outlook_and_the_backtest(spark, messy_dir, tmp_path):
+    Calibration([0.0, 1.0], [0.0, 0.5]).save(spark, str(tmp_path))
+    with_saved_mapping = partial(plans.daily_peak_outlook, calibration_dir=str(tmp_path))
+    jobs = [plans.calibrate_peak_chances, plans.explain_peak_outlook, with_saved_mapping, plans.forward_year_backtest]
     chances, explained, outlook, past = in_parallel(spark, lambda job: job(spark, messy_dir, settings=SMALL), jobs)
+    assert outlook.where("chance = p1 / 2").count() == outlook.count()
     day = ["series_id", "delivery_date"]
     assert_same_rows(*(rows.select(*day, "label", "p1").toArrow() for rows in (chances.where("kind = 'past'"), past)))
     assert_same_rows(*(rows.select(*day, "p1").toArrow() for rows in (chances.where("label IS NULL"), outlook)))

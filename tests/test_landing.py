@@ -12,7 +12,7 @@ import pytest
 
 from gridcrest import plans
 from gridcrest.operators.classifier import BoostingSettings
-from gridcrest.sources.accounting import DEMAND, FileAccount, UnbalancedAccountError, load_files
+from gridcrest.sources.accounting import DEMAND, WEATHER, FileAccount, UnbalancedAccountError, load_files
 from gridcrest.sources.file_scan import scan_files
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import ScreenedTable, Table
@@ -114,7 +114,7 @@ def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once(spark, tmp_p
     landing = tmp_path / "landing"
 
     def reconcile():
-        watched = WatchedFolder(spark, str(landing), str(tmp_path / "job"), series_id=17)
+        watched = WatchedFolder(spark, str(landing), str(tmp_path / "job"), owner_id=17)
         report = sorted((row.path, row.status, row.is_present) for row in watched.reconcile().collect())
         return report, sorted(row.demand for row in watched.result().where("series_id = 17").collect())
 
@@ -131,6 +131,19 @@ def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once(spark, tmp_p
     assert reconcile()[1] == [1, 2, 3, 4, 5]
 
 
+def test_a_running_watch_of_weather_files_is_reconciled_and_quarantines_lines_without_a_station(spark, tmp_path):
+    body = weather_body([weather_line("2025-03-01 17:00", "5")])
+    watched = WatchedFolder(spark, land(tmp_path / "in", {"station_id=5/a": body}), str(tmp_path / "job"), WEATHER)
+    query = watched.start(watched.stream())
+    try:
+        land(tmp_path / "new", {"b": body})
+        (tmp_path / "new").rename(tmp_path / "in" / "new")
+        report = statuses(watched.reconcile(query), "path", "status", "good_lines", "bad_lines")
+    finally:
+        query.stop()
+    assert report == {"/station_id=5/a": ("streamed", 1, 0), "/new/b": ("streamed", 0, 1)}
+
+
 def test_a_feed_takes_a_delivery_whose_files_are_a_year_old(spark, tmp_path):
     feed, seen = Feed(spark, str(tmp_path / "feed"), "id bigint"), []
     for number, age in enumerate([0, A_YEAR]):
@@ -157,7 +170,7 @@ def test_one_region_runs_from_flat_folders_alone(spark, tmp_path):
     data_dir = land(tmp_path / "in", files, age=A_YEAR)
     pq.write_table(pa.table({"station_id": [5]}), f"{data_dir}/weather_stations.parquet")
     options = {"settings": BoostingSettings(trees=5), "series_id": 17, "station_id": 5, "catalog_table": "north"}
-    plans.flat_folder_run(spark, data_dir, str(tmp_path / "out"), **options)
+    plans.flat_folder_run(spark, data_dir, str(tmp_path / "out"), demand_header="Area Demand", **options)
 
     outlook = {row.delivery_date: row for row in spark.table("north").collect()}
     assert {tuple(row)[2:10] for row in outlook.values()} == {(2, 1, 1, 120, 2, 5, 115, True)} and len(outlook) == 6
