@@ -17,7 +17,7 @@ from gridcrest.operators.peaks import TOP_DAYS
 from gridcrest.operators.profiles import SERIES_DAY
 from gridcrest.plans.backtests import outlook_forecast_backtest
 from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
-from gridcrest.plans.outlook import train_daily
+from gridcrest.plans.outlook import train_daily, while_training
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.forecast_xml import WHOLE_AREA
 from gridcrest.sources.tables import Table
@@ -61,8 +61,9 @@ def explain_peak_outlook(
     peaks: int = TOP_DAYS,
 ) -> DataFrame:
     """Why each coming day is or isn't called a peak: how much each of its 111 features raised or lowered the score."""
-    model = train_daily(daily_training_set(spark, data_dir, peaks), settings)
-    return explain(model, flatten_daily_features(checkpoint(daily_scoring_set(spark, data_dir, area))), SERIES_DAY)
+    train = partial(train_daily, daily_training_set(spark, data_dir, peaks), settings)
+    model, coming = while_training(train, daily_scoring_set(spark, data_dir, area))
+    return explain(model, flatten_daily_features(coming), SERIES_DAY)
 
 
 def peak_alert_thresholds(

@@ -6,6 +6,10 @@ given. A rerun replaces them in one step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +42,7 @@ from gridcrest.plans.feature_sets import (
     daily_training_set_legacy,
 )
 from gridcrest.plans.forecasting import next_day
-from gridcrest.session import checkpoint, job_folder
+from gridcrest.session import checkpoint, in_parallel, job_folder, shared_folder
 from gridcrest.sources.forecast_xml import WHOLE_AREA
 from gridcrest.sources.inputs import Inputs
 from gridcrest.stores.publication import publish
@@ -51,6 +55,12 @@ def train_daily(training: DataFrame, settings: BoostingSettings = OUTLOOK_SETTIN
     return fit_classifier(flatten_daily_features(checkpoint(training)), DAILY_FEATURES, settings)
 
 
+def while_training(train: Callable[[], PeakClassifier], rows: DataFrame) -> tuple[PeakClassifier, DataFrame]:
+    """The trained model and the stored `rows` to score. Boosting leaves cores idle, on which those are computed."""
+    shared_folder(rows.sparkSession)
+    return tuple(in_parallel(rows.sparkSession, call, [train, partial(checkpoint, rows)]))
+
+
 def score_coming_days(model: PeakClassifier, scoring: DataFrame) -> DataFrame:
     """Score a daily scoring set and number each series' days as `step`."""
     scored = model.score(flatten_daily_features(scoring)).select(*SERIES_DAY, "demand_max", "temp_max", *PREDICTION)
@@ -86,8 +96,8 @@ def daily_peak_outlook(
     `calibrate_peak_chances` has saved, each day also gets its real `chance`.
     """
     calibration = Calibration.load(spark, calibration_dir) if calibration_dir else None
-    model = train_daily(daily_training_set(spark, data_dir, peaks), settings)
-    outlook = score_coming_days(model, daily_scoring_set(spark, data_dir, area))
+    train = partial(train_daily, daily_training_set(spark, data_dir, peaks), settings)
+    outlook = score_coming_days(*while_training(train, daily_scoring_set(spark, data_dir, area)))
     if calibration:
         outlook = outlook.withColumn("chance", calibration.chance(F.col("p1")))
     return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook', output_dir)}/daily_outlook", catalog_table)
@@ -137,8 +147,8 @@ def hourly_peak_outlook(
     """
     data = Inputs(spark, data_dir)
     days = checkpoint(measure_days(data.demand, data.weather, data.series, peaks))
-    model = fit_classifier(hourly_training_rows(days), HOURLY_FEATURES, settings)
-    outlook = score_coming_hours(model, next_day(fit_seasonal(days, HOURLY_MEASURES)))
+    train = partial(fit_classifier, hourly_training_rows(days), HOURLY_FEATURES, settings)
+    outlook = score_coming_hours(*while_training(train, next_day(fit_seasonal(days, HOURLY_MEASURES))))
     return publish(outlook, f"{job_folder(spark, 'hourly_peak_outlook', output_dir)}/hourly_outlook", catalog_table)
 
 
