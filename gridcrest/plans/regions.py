@@ -16,7 +16,7 @@ from gridcrest.operators.profiles import SERIES_DAY, demand_readings
 from gridcrest.operators.versions import collapse_demand, collapse_weather, weather_versions
 from gridcrest.plans.feature_sets import parsed_forecasts
 from gridcrest.plans.outlook import score_each_series
-from gridcrest.session import in_parallel, job_folder, local_table
+from gridcrest.session import broadcast_if_small, in_parallel, job_folder, local_table
 from gridcrest.sources.accounting import DEMAND, STATUSES, WEATHER, HistorySource, LoadedFiles, load_files
 from gridcrest.sources.forecast_xml import WHOLE_AREA
 from gridcrest.sources.inputs import Inputs
@@ -42,16 +42,22 @@ class RegionFolders:
         """All files under a root, of unknown year. Those in no region's folder have no owner."""
         root = getattr(self, f"{source.name}_root")
         files = read_landed_files(self.regions.sparkSession, root, f"{source.file_schema}, path string")
-        files = files.select("file_id", "fetched_at", "body", F.substr("path", F.lit(2)).alias("file_name"))
-        if self.download_log is not None:
-            log = self.download_log.where(F.col("source") == source.name).groupBy(F.col("path").alias("file_name"))
-            files = files.join(log.agg(F.max(F.struct("fetched_at", "file_id")).alias("logged")), "file_name", "left")
-            files = files.withColumns({name: F.coalesce(f"logged.{name}", name) for name in ("file_id", "fetched_at")})
+        files = files.withColumn("file_name", F.substr("path", F.lit(2)))
+        listing = self._as_logged(files.select("file_name", "file_id", "fetched_at"), source)
         folder = F.btrim(f"{source.name}_folder", F.lit("/")).alias("folder")
         owners = self.regions.select(folder, source.owner).dropna().distinct()
-        located = files.withColumn("folder", F.regexp_extract("file_name", "(?s)(.*)/", 1))
+        located = listing.withColumn("folder", F.regexp_extract("file_name", "(?s)(.*)/", 1))
+        owned = broadcast_if_small(located.join(owners, "folder", "left").drop("folder"))
         undated = {"report_year": F.lit(None).cast("int"), "report_month": F.lit(None).cast("date")}
-        return located.join(owners, "folder", "left").withColumns(undated).drop("folder", "logged")
+        # The bodies join last, so they are shuffled once at most, and by no key that many files share.
+        return files.select("file_name", "body").join(owned, "file_name").withColumns(undated)
+
+    def _as_logged(self, listing: DataFrame, source: HistorySource) -> DataFrame:
+        if self.download_log is None:
+            return listing
+        log = self.download_log.where(F.col("source") == source.name).groupBy(F.col("path").alias("file_name"))
+        joined = listing.join(log.agg(F.max(F.struct("fetched_at", "file_id")).alias("latest")), "file_name", "left")
+        return joined.select("file_name", *(F.coalesce(f"latest.{c}", c).alias(c) for c in ("file_id", "fetched_at")))
 
 
 def run_regions(

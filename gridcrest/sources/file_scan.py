@@ -11,7 +11,9 @@ import fnmatch
 import hashlib
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ ANY_FILE_AGE = {"maxFileAge": "365000d"}
 # Files are read as bytes, since the text reader would try to decompress them by their extension.
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+# A view's links travel with every task that lists or reads one of its files.
+_FILES_PER_VIEW = 256
 
 # The only files that aren't downloads: Hadoop's checksums, and what `write_files` hasn't finished.
 _HOUSEKEEPING = r"\..*\.crc|\.[0-9a-f]{32}\.draft"
@@ -102,16 +106,20 @@ class _ScannedFolder(Folder):
         entries = [self._files.getFileStatus(self._child(path)) for path in paths]
         facts = [(str(n), paths[n], entry.getModificationTime(), entry.getLen()) for n, entry in enumerate(entries)]
         files = local_table(self._spark, facts, "alias string, path string, millis bigint, length bigint")
-        targets = {alias: entries[int(alias)].getPath().toUri().toString() for alias, *_, length in facts if length}
+        targets = [(alias, entries[int(alias)].getPath().toUri().toString()) for alias, *_, length in facts if length]
         if targets:
-            view = "files" + hashlib.sha256(repr(targets).encode()).hexdigest()[:32]
-            links = {f"fs.viewfs.mounttable.{view}.link./{alias}": target for alias, target in targets.items()}
-            fetched = self._spark.read.load([f"viewfs://{view}/{alias}" for alias in targets], "binaryFile", **links)
-            contents = fetched.select(F.col("_metadata.file_name").alias("alias"), "content")
+            contents = reduce(DataFrame.union, map(self._fetch_through_view, batched(targets, _FILES_PER_VIEW)))
             files = files.join(contents.hint("merge"), "alias", "left")
         content = F.coalesce("content", F.lit(b"")) if targets else F.lit(b"")
         return files.select("path", F.timestamp_millis("millis"), "length", content)
 
+    def _fetch_through_view(self, targets: Sequence[tuple[str, str]]) -> DataFrame:
+        """The `content` at each target's URI, with its `alias`."""
+        view = "files" + hashlib.sha256(repr(targets).encode()).hexdigest()[:32]
+        links = {f"fs.viewfs.mounttable.{view}.link./{alias}": uri for alias, uri in targets}
+        fetched = self._spark.read.load([f"viewfs://{view}/{alias}" for alias, _ in targets], "binaryFile", **links)
+        return fetched.select(F.col("_metadata.file_name").alias("alias"), "content")
+
     def _within(self, uri: Column) -> Column:
         """The part of a file's URI after this folder, decoded. A plus is no space in a path."""
         path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))

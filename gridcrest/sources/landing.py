@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcrest.functions.clock import utc_wall_time
+from gridcrest.functions.clock import utc_wall_time, wall_time
 from gridcrest.sources.file_scan import scan_files, stream_files
 from gridcrest.sources.folders import Folder
 
+MAX_NAMED_FILES = 20_000
+
 _FILE_COLUMNS = ("file_name", "fetched_at", "body")
 
 
@@ -46,6 +48,20 @@ def stream_landed_files(spark: SparkSession, folder: str, schema: str, glob: str
     return _as_downloads(stream_files(spark, folder, glob), schema)
 
 
+def pick_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `files` that agree with a row of `wanted`, a stored table with at least `file_id` and `fetched_at`.
+
+    A join alone would fetch every body. So up to `MAX_NAMED_FILES` ids also become a filter, which reaches the listing;
+    for more, the earliest fetch time does.
+    """
+    ids = [str(file_id) for (file_id,) in wanted.select("file_id").limit(MAX_NAMED_FILES + 1).collect()]
+    if len(ids) <= MAX_NAMED_FILES:
+        may_be_wanted = F.expr(f"file_id IN ({', '.join(ids) or 'NULL'})")
+    else:
+        may_be_wanted = F.col("fetched_at") >= wall_time(wanted.agg(F.min("fetched_at")).first()[0])
+    return files.where(may_be_wanted).join(wanted, wanted.columns, "left_semi")
+
+
 def land_files(downloads: DataFrame, folder: str) -> None:
     """Unpack stored downloads into a landing folder, each under its `landing_path`."""
     write_files(downloads.select(landing_path(downloads).alias("path"), "body"), folder)

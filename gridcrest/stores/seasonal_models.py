@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours, wall_time
 from gridcrest.operators.features import measure_days
+from gridcrest.operators.joins import join_salted
 from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY, dated_hours
 from gridcrest.operators.seasonal import (
     MODEL_FIELDS,
@@ -108,8 +109,8 @@ class SeasonalModelStore:
         # The reading at midnight belongs to the day that it ends.
         reading_day = F.to_date(add_hours("ts", F.lit(-1)))
         readings = weather.where(~had_weather).select("station_id", reading_day.alias("delivery_date")).distinct()
-        changed = dated_hours(demand.where(~had_demand)).select(*SERIES_DAY)
-        changed = changed.union(stations.join(readings.dropna(), "station_id").select(*SERIES_DAY))
+        at_stations = join_salted(stations, readings.dropna(), ["station_id"], salt_from="series_id")
+        changed = dated_hours(demand.where(~had_demand)).select(*SERIES_DAY).union(at_stations.select(*SERIES_DAY))
         earlier_stations = self._stations.read()
         moved = broadcast_if_small(stations.subtract(earlier_stations).union(earlier_stations.subtract(stations)))
         if not moved.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcrest.session import broadcast_if_small, checkpoint, job_folder
 from gridcrest.sources.accounting import DEMAND, HistorySource
-from gridcrest.sources.landing import read_landed_files, stream_landed_files
+from gridcrest.sources.landing import pick_files, read_landed_files, stream_landed_files
 from gridcrest.sources.tables import ScreenedTable, Table
 from gridcrest.streaming.feeds import MicroBatchJob
 
@@ -84,7 +84,7 @@ class WatchedFolder(MicroBatchJob):
         left = present.join(self._taken(), _FILE, "left_anti")
         settled = broadcast_if_small(left.join(self._report.read(), _FILE, "left_semi"))
         if not settled.isEmpty():
-            self._swept.add(files.join(settled, _FILE, "left_semi"), self._swept.ledger.version() + 1)
+            self._swept.add(pick_files(files, settled), self._swept.ledger.version() + 1)
         report = present.withColumn("is_present", F.lit(True)).join(self._taken(), _FILE, "full")
         return self._report.overwrite(report.fillna({"status": "waiting", "is_present": False})).read()
 

@@ -12,9 +12,11 @@ import pytest
 
 from gridcrest import plans
 from gridcrest.operators.classifier import BoostingSettings
+from gridcrest.session import checkpoint
 from gridcrest.sources.accounting import DEMAND, WEATHER, FileAccount, UnbalancedAccountError, load_files
 from gridcrest.sources.file_scan import scan_files
 from gridcrest.sources.inputs import Inputs
+from gridcrest.sources.landing import pick_files, read_landed_files
 from gridcrest.sources.tables import ScreenedTable, Table
 from gridcrest.streaming.feeds import Feed
 from gridcrest.streaming.watched_folder import WatchedFolder
@@ -110,6 +112,21 @@ def test_files_of_other_years_are_booked_without_being_opened(spark, tmp_path):
         account.close(tallies.union(tallies), str(tmp_path / "account"))
 
 
+@pytest.mark.parametrize("max_named_files", [0, 5])
+def test_picking_a_new_file_opens_no_other(spark, tmp_path, monkeypatch, max_named_files):
+    monkeypatch.setattr("gridcrest.sources.landing.MAX_NAMED_FILES", max_named_files)
+    land(tmp_path, {"old": "1"}, age=A_YEAR)
+    files = read_landed_files(spark, land(tmp_path, {"new": "2"}), DEMAND.file_schema)
+    wanted = checkpoint(files.where("file_name = 'new'").select("file_id", "fetched_at"))
+    (tmp_path / "old").unlink()
+    assert [row.body for row in pick_files(files, wanted).collect()] == ["2"]
+
+
+def test_no_files_give_empty_tables_and_accounts(spark, make_tables):
+    for job in (plans.account_history_files, plans.load_files_by_header, plans.load_demand_files):
+        assert job(spark, make_tables()).isEmpty()
+
+
 def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once(spark, tmp_path):
     landing = tmp_path / "landing"
 
