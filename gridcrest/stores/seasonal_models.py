@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours, wall_time
 from gridcrest.operators.features import measure_days
 from gridcrest.operators.joins import join_salted
-from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY, dated_hours
+from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY, SERIES_HOUR, dated_hours
 from gridcrest.operators.seasonal import (
     MODEL_FIELDS,
     PARTIAL_SUMS,
@@ -29,23 +29,19 @@ from gridcrest.stores.provenance import Stage
 _MODEL_KEY = ["series_id", "metric"]
 
 
-@dataclass(frozen=True)
-class _Extent:
-    """How many rows a history table has, and when the latest were loaded."""
+class _GrowingTable:
+    """A history table, split at the `extent` that it had at the last update, if that is known.
 
-    n_rows: int
-    loaded_until: str
-
-    @classmethod
-    def of(cls, history: DataFrame) -> _Extent:
-        n_rows, latest = history.agg(F.count("*"), F.max("loaded_at")).first()
-        return cls(n_rows, (latest or dt.datetime.min).isoformat())
-
-    def holds_row(self) -> Column:
-        return F.col("loaded_at") <= wall_time(dt.datetime.fromisoformat(self.loaded_until))
+    One pass over the `keys` and load times finds the `new` rows. The rows are counted from the files' footers.
+    """
 
-    def is_start_of(self, history: DataFrame) -> bool:
-        return history.where(self.holds_row()).count() == self.n_rows
+    def __init__(self, rows: DataFrame, keys: Sequence[str], extent: dict | None):
+        n_known, loaded_until = (extent["rows"], extent["loaded_until"]) if extent else (None, str(dt.datetime.min))
+        self.rows, self.was_known = rows, F.col("loaded_at") <= wall_time(dt.datetime.fromisoformat(loaded_until))
+        self.new = checkpoint(rows.where(~self.was_known).select(*keys, "loaded_at")) if extent else rows
+        n_new, latest = self.new.agg(F.count("*"), F.max("loaded_at")).first()
+        self.extent = {"rows": rows.count(), "loaded_until": str(latest or loaded_until)}
+        self.has_only_grown = self.extent["rows"] - n_new == n_known
 
 
 class SeasonalModelStore:
@@ -71,20 +67,19 @@ class SeasonalModelStore:
         The whole history is compared instead if the store is new, if the last update stopped halfway, or if the tables
         have gained or lost rows with earlier load times.
         """
-        tables, stations = {"demand": demand, "weather": weather}, self._stations.conform(series)
-        extents = {name: asdict(_Extent.of(table)) for name, table in tables.items()}
-        recorded = self._stage.record().get("made_from")
+        recorded, stations = self._stage.record().get("made_from", {}), self._stations.conform(series)
+        hours = _GrowingTable(demand, SERIES_HOUR, recorded.get("demand"))
+        readings = _GrowingTable(weather, ["station_id", "ts"], recorded.get("weather"))
 
         def work() -> None:
-            known = {name: _Extent(**recorded[name]) for name in tables} if recorded else {}
-            if known and all(known[name].is_start_of(table) for name, table in tables.items()):
-                self._take_in(demand, weather, stations, known["demand"].holds_row(), known["weather"].holds_row())
+            if hours.has_only_grown and readings.has_only_grown:
+                self._take_in(hours, readings, stations)
             else:
                 self.refresh(measure_days(demand, weather, stations))
             self._stations.overwrite(stations)
 
         digest = stations.agg(F.bit_xor(F.xxhash64("series_id", "station_id"))).first()[0]
-        self._stage.ensure({**extents, "stations": digest}, work)
+        self._stage.ensure({"demand": hours.extent, "weather": readings.extent, "stations": digest}, work)
 
     def revise(self, before: DataFrame, after: DataFrame) -> None:
         """Swap some `measure_days`, as they were `before` and are `after` a change. No other day is needed."""
@@ -103,25 +98,23 @@ class SeasonalModelStore:
     def read(self) -> DataFrame:
         return self._models.read().drop("fingerprint")
 
-    def _take_in(
-        self, demand: DataFrame, weather: DataFrame, stations: DataFrame, had_demand: Column, had_weather: Column
-    ) -> None:
+    def _take_in(self, demand: _GrowingTable, weather: _GrowingTable, stations: DataFrame) -> None:
         # The reading at midnight belongs to the day that it ends.
         reading_day = F.to_date(add_hours("ts", F.lit(-1)))
-        readings = weather.where(~had_weather).select("station_id", reading_day.alias("delivery_date")).distinct()
-        at_stations = join_salted(stations, readings.dropna(), ["station_id"], salt_from="series_id")
-        changed = dated_hours(demand.where(~had_demand)).select(*SERIES_DAY).union(at_stations.select(*SERIES_DAY))
+        station_days = weather.new.select("station_id", reading_day.alias("delivery_date")).dropna().distinct()
+        at_stations = join_salted(stations, station_days, ["station_id"], salt_from="series_id")
+        changed = dated_hours(demand.new).select(*SERIES_DAY).union(at_stations.select(*SERIES_DAY))
         earlier_stations = self._stations.read()
         moved = broadcast_if_small(stations.subtract(earlier_stations).union(earlier_stations.subtract(stations)))
         if not moved.isEmpty():
-            changed = changed.union(dated_hours(demand).join(moved, "series_id", "left_semi").select(*SERIES_DAY))
+            changed = changed.union(dated_hours(demand.rows).join(moved, "series_id", "left_semi").select(*SERIES_DAY))
 
         touched = Touched.by(changed, SERIES_DAY)
         if touched.days:
             first = wall_time(dt.datetime.combine(min(touched.days), dt.time()))
-            hours = checkpoint(touched.select(demand.where(F.col("delivery_date").isin(touched.days))))
-            readings = weather.where((F.col("ts") > first) & reading_day.isin(touched.days))
-            before = measure_days(hours.where(had_demand), readings.where(had_weather), earlier_stations)
+            hours = checkpoint(touched.select(demand.rows.where(F.col("delivery_date").isin(touched.days))))
+            readings = weather.rows.where((F.col("ts") > first) & reading_day.isin(touched.days))
+            before = measure_days(hours.where(demand.was_known), readings.where(weather.was_known), earlier_stations)
             self.revise(before, measure_days(hours, readings, stations))
 
     def _solve(self) -> None:
