@@ -80,7 +80,8 @@ class _ScannedFolder(Folder):
             return self.shaped(shown)
         names = {path: posixpath.basename(path) for path in self._passed_over(shown)}
         wanted = [path for path, name in names.items() if fnmatch.fnmatchcase(name, glob)]
-        downloads = [path for path in wanted if not re.fullmatch(_HOUSEKEEPING, names[path])]
+        # Copying tools hide a file only until it is complete, so it may have been renamed by now.
+        downloads = [path for path in wanted if not re.fullmatch(_HOUSEKEEPING, names[path]) and self.exists(path)]
         return self.shaped(shown).union(self._under_plain_names(downloads)) if downloads else self.shaped(shown)
 
     def _passed_over(self, shown: DataFrame) -> list[str]:
@@ -117,7 +118,8 @@ class _ScannedFolder(Folder):
         """The `content` at each target's URI, with its `alias`."""
         view = "files" + hashlib.sha256(repr(targets).encode()).hexdigest()[:32]
         links = {f"fs.viewfs.mounttable.{view}.link./{alias}": uri for alias, uri in targets}
-        fetched = self._spark.read.load([f"viewfs://{view}/{alias}" for alias, _ in targets], "binaryFile", **links)
+        reader = self._spark.read.options(ignoreMissingFiles=True, **links)
+        fetched = reader.load([f"viewfs://{view}/{alias}" for alias, _ in targets], "binaryFile")
         return fetched.select(F.col("_metadata.file_name").alias("alias"), "content")
 
     def _within(self, uri: Column) -> Column:

@@ -35,7 +35,7 @@ def read_landed_files(
     """Every file under `folder` whose name matches `glob`, as one row of a download `schema`.
 
     Files under a folder of other report `years` are left out. A field `path` gets the path within `folder`. Filters on
-    any column but `body` are applied to the listing, so the files that they reject are never opened.
+    any column but `body` are applied to the listing, so Spark opens none of the visible files that they reject.
     """
     files = scan_files(spark, folder, glob)
     if years:

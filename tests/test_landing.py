@@ -69,6 +69,12 @@ def test_sparks_reader_fetches_files_of_every_name(spark, tmp_path, capsys, thro
     )
 
 
+def test_a_hidden_file_that_is_renamed_during_a_load_fails_nothing(spark, tmp_path):
+    scan = scan_files(spark, land(tmp_path, {"a._COPYING_": "half", "_b": "whole"}))
+    (tmp_path / "a._COPYING_").rename(tmp_path / "a")
+    assert {row.path: row.content.decode() for row in scan.collect()} == {"/a._COPYING_": "", "/_b": "whole"}
+
+
 def test_every_file_seen_is_loaded_outside_or_quarantined(spark, tmp_path):
     files = {
         "series_id=1/report_year=2025/plain": demand_body(["2019-01-01,1,0,1", "oops"]),
