@@ -3,6 +3,7 @@
 import pytest
 
 from gridcrest import plans
+from gridcrest.operators import binning
 from gridcrest.plans.baselines_sql import ROC_CURVE_SQL
 from gridcrest.plans.peaks_sql import SERIES_PEAK_SHARES_SQL
 from tests.comparison import assert_matches
@@ -16,6 +17,18 @@ def lose_executor_data(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def test_bin_cuts_come_out_the_same_if_executors_are_lost_before_each_pass(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("array(1 + id / 1e6) AS values", "int(id % 2) AS label").checkpoint()
+    undisturbed = binning.find_edges(rows, (10_000, 10_000), bins=8)
+
+    def count_ranges(*arguments, count=binning.count_ranges):
+        lose_executor_data(spark)
+        return count(*arguments)
+
+    monkeypatch.setattr(binning, "count_ranges", count_ranges)
+    assert binning.find_edges(rows, (10_000, 10_000), bins=8) == undisturbed
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [(plans.roc_curve, ROC_CURVE_SQL), (plans.series_peak_shares, SERIES_PEAK_SHARES_SQL)],
