@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.llm.corpus import merge_spans, unique_documents, unique_texts
-from gridcrest.llm.execution import Scratch, running_totals
+from gridcrest.llm.execution import Scratch
+from gridcrest.llm.lcp_intervals import longest_earlier_copies
 from gridcrest.llm.suffix_array import suffix_array
 from gridcrest.llm.words import bind
 from gridcrest.session import checkpoint
@@ -36,7 +37,12 @@ class LineDeduplicator:
     min_chars: int = 50
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Per document: the remaining `text`, `n_removed_lines`, `n_removed_chars` and the `removed` line spans."""
+        """Per document: the remaining `text`, `n_removed_lines`, `n_removed_chars`, the `removed` spans and `runs`.
+
+        The `runs` are the maximal ones: with one more line at either end they would start nowhere earlier. Each has its
+        `start`, `n_lines`, and its first occurrence at `first_doc_id` and `first_start`. Runs can overlap, and the
+        spans are their union. Lines are numbered from 0; blank lines at the top of a text count as one line.
+        """
         texts = unique_texts(docs)
         edited = texts.join(self._removals(texts), "doc_id", "left")
         return edited.withColumn("remaining", _without_lines(F.col("text"), F.col("spans"))).select(
@@ -45,6 +51,7 @@ class LineDeduplicator:
             F.zeroifnull("covered").alias("n_removed_lines"),
             F.zeroifnull(F.length("text") - F.length("remaining")).cast("long").alias("n_removed_chars"),
             F.coalesce("spans", F.array()).alias("removed"),
+            F.coalesce("runs", F.array()).alias("runs"),
         )
 
     def clean(self, docs: DataFrame) -> DataFrame:
@@ -56,12 +63,17 @@ class LineDeduplicator:
         return edited.withColumn("row", row).where(F.isnull("spans") | F.col("row.text").rlike(r"\S")).select("row.*")
 
     def _removals(self, texts: DataFrame) -> DataFrame:
-        """The maximal spans of lines to delete from each document that has any."""
+        """The maximal `runs` to delete from each document that has any, with their `spans` and the lines `covered`."""
         with Scratch(texts.sparkSession, "line-dedup") as scratch:
             lines = scratch.store(self._repeated_lines(texts, scratch))
             suffixes = suffix_array(lines.select("doc_id", "slot", "symbol"), scratch)
-            suffixes = suffixes.join(lines.select("doc_id", "slot", "needed"), ["doc_id", "slot"])
-            return checkpoint(merge_spans(self._later_copies(suffixes, scratch))).hint("merge")
+            copies = longest_earlier_copies(suffixes, scratch)
+            if self.min_lines > 1:
+                copies = copies.join(lines, ["doc_id", "slot"]).where("depth >= needed")
+            runs = scratch.store(_maximal_runs(copies))
+            listed = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+            spans = merge_spans(runs.select("doc_id", "run.start", "end"))
+            return checkpoint(spans.join(listed.hint("merge"), "doc_id")).hint("merge")
 
     def _repeated_lines(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Lines that occur more than once, with their id (`symbol`) and the lines `needed` for a run from there.
@@ -81,27 +93,18 @@ class LineDeduplicator:
         ]
         return lines.join(ids, "digest").select("doc_id", "slot", "symbol", sum(too_few, F.lit(1)).alias("needed"))
 
-    def _later_copies(self, suffixes: DataFrame, scratch: Scratch) -> DataFrame:
-        """The spans (`doc_id`, `start`, `end`) of all but the first member of each interval that is long enough.
 
-        An interval of depth d is a stretch of the suffix array whose neighbours share at least d lines; its members
-        all share its smallest common prefix. Depths beyond `min_lines` would add nothing, because each line of a
-        longer run lies in a run of `min_lines`.
-        """
-        depths = {f"depth_{depth}": depth for depth in range(1, self.min_lines + 1)}
-        borders = {name: (F.col("lcp") < depth).cast("int") for name, depth in depths.items()}
-        numbered = scratch.store(running_totals(suffixes, ["index"], scratch, **borders))
-        intervals = [F.struct(F.lit(depths[name]).alias("depth"), F.col(name).alias("number")) for name in depths]
-        members = numbered.select("*", F.inline(F.array(*intervals))).where("depth BETWEEN needed AND length")
-        position = F.struct("doc_id", "slot")
-        runs = members.groupBy("number", "depth").agg(
-            F.min(position).alias("first"),
-            F.min(F.when(F.col("lcp") >= F.col("depth"), F.col("lcp"))).alias("n_lines"),
-        )
-        copies = members.join(scratch.store(runs.where(F.isnotnull("n_lines"))), ["number", "depth"])
-        return copies.where(position != F.col("first")).select(
-            "doc_id", F.col("slot").alias("start"), (F.col("slot") + F.col("n_lines")).alias("end")
-        )
+def _maximal_runs(copies: DataFrame) -> DataFrame:
+    """The `run` and its `end` for those `longest_earlier_copies` that aren't the tail of the one above them."""
+    end_above = F.lag("end", default=0).over(Window.partitionBy("doc_id").orderBy("slot"))
+    run = F.struct(
+        F.col("slot").alias("start"),
+        F.col("depth").alias("n_lines"),
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.slot").alias("first_start"),
+    )
+    ends = copies.withColumn("end", F.col("slot") + F.col("depth")).withColumn("end_above", end_above)
+    return ends.where(F.col("end") > F.col("end_above")).select("doc_id", run.alias("run"), "end")
 
 
 def _without_lines(text: Column, spans: Column) -> Column:

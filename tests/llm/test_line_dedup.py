@@ -1,11 +1,11 @@
 import random
-from itertools import takewhile
+from itertools import combinations, takewhile
 
 import pytest
 
 import corpus_pipeline
-from gridcrest.llm import queries
-from gridcrest.llm.execution import Scratch
+from gridcrest.llm import lcp_intervals, queries
+from gridcrest.llm.execution import Scratch, running_totals
 from gridcrest.llm.line_dedup import LineDeduplicator
 from gridcrest.llm.suffix_array import suffix_array
 from gridcrest.session import local_table, session_settings
@@ -29,6 +29,23 @@ def brute_force(texts, min_lines, min_chars, longest=40):
     return remaining
 
 
+def plain_runs(texts):
+    """Each text's (start, n_lines, first doc_id, first start) of its maximal runs that start earlier."""
+    firsts, maximal = {}, {}
+    for doc_id, text in texts.items():
+        lines, copies = nonblank_lines(text), {}
+        for start, end in combinations(range(len(lines) + 1), 2):
+            first = firsts.setdefault(tuple(lines[start:end]), (doc_id, start))
+            if first != (doc_id, start):
+                copies[start, end] = first
+        maximal[doc_id] = [
+            (start, end - start, *first)
+            for (start, end), first in copies.items()
+            if (start - 1, end) not in copies and (start, end + 1) not in copies
+        ]
+    return maximal
+
+
 def nonblank_lines(text):
     return [line.strip(" \t\r") for line in (text or "").split("\n") if line.strip(" \t\r")]
 
@@ -75,6 +92,41 @@ def test_remaining_lines_equal_brute_force(spark, small_dir, min_lines, min_char
     assert report[2000].text == "same"
 
 
+def test_maximal_runs_and_their_first_occurrences_equal_brute_force(spark):
+    draw = random.Random(11)
+    nested = ["ab", "abcd", "abcdef", "abc", "xabcdey", "cdefxab", "z" * 20]
+    passage = [f"line {number}" for number in range(25)]
+    excerpts = [passage[draw.randrange(4) : draw.randint(5, 25)] for _ in range(40)]
+    shuffled = [draw.choices("pqr", k=draw.randint(1, 25)) for _ in range(60)]
+    texts = dict(enumerate(map("\n".join, nested + excerpts + shuffled))) | {500: None, 501: ""}
+    with session_settings(spark, MANY_RANGES):
+        report = by_id(LineDeduplicator().report(corpus(spark, texts.items())))
+    runs = {doc_id: list(map(tuple, row.runs)) for doc_id, row in report.items()}
+    assert runs == plain_runs(texts)
+    assert (runs[3], runs[5], runs[6]) == ([(0, 3, 1, 0)], [(0, 4, 2, 2), (4, 3, 4, 0)], [(1, 19, 6, 0)])
+
+
+def test_intervals_nested_hundreds_deep_take_one_pass_per_bit(spark, monkeypatch):
+    def counting_totals(rows, *arguments, **amounts):
+        sizes.append(rows.count())
+        return running_totals(rows, *arguments, **amounts)
+
+    sizes, size = [], 257
+    monkeypatch.setattr(lcp_intervals, "running_totals", counting_totals)
+    # The suffix array of one line, repeated.
+    rows = [(1, size - index, index, index - 1) for index in range(1, size + 1)]
+    with Scratch(spark, "test") as scratch:
+        suffixes = local_table(spark, rows, "doc_id long, slot int, index long, lcp int")
+        copies = lcp_intervals.longest_earlier_copies(suffixes, scratch).collect()
+    assert sorted(map(tuple, copies)) == [(1, slot, size - slot, (1, 0)) for slot in range(1, size)]
+    # One pass finds the 256 depths, eight halve them, and the last settles them.
+    assert len(sizes) == 1 + 8 + 1 and max(sizes) <= 2 * size
+
+
+def test_an_empty_corpus_has_an_empty_report(spark):
+    assert LineDeduplicator().report(corpus(spark, [])).collect() == []
+
+
 def test_cleaning_keeps_the_columns_and_drops_emptied_documents(spark):
     passage = prose(20, 24)
     rows = [(1, passage), (2, f"intro\n\n{passage}\n\noutro\n"), (3, f"\n{passage}"), (4, None), (5, "")]
