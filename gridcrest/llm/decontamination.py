@@ -21,6 +21,7 @@ class Decontaminator:
     A window is `window` consecutive words of an item; a shorter item is one window, and one without words has
     none. A document word inside any occurrence of a window is hit, and a document with at least `min_percent`
     of its words hit is contaminated. A `slop` also finds windows whose words have moved by that many places.
+    A `near_slop` reports such looser occurrences beside the hits, from the same search, without judging by them.
 
     A null or empty document has no words and is clean, as is every document if the benchmark is empty. Benchmark
     rows that share an id are one item; a row without an id hits words but isn't listed. For null and repeated
@@ -30,6 +31,7 @@ class Decontaminator:
     window: int = 13
     min_percent: int = 5
     slop: int = 0
+    near_slop: int | None = None
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """`report_from_index` on an index that is built for this call alone."""
@@ -37,41 +39,33 @@ class Decontaminator:
             return self.report_from_index(PositionalIndex.build(docs, scratch.new_path()), benchmark)
 
     def report_from_index(self, index: PositionalIndex, benchmark: DataFrame) -> DataFrame:
-        """Per document: `n_words`, `n_hit`, the word `spans` hit, the sorted `item_ids` found and `contaminated`."""
+        """Per document: `n_words`, `n_hit`, the word `spans` hit, the sorted `item_ids` found and `contaminated`.
+
+        With a `near_slop`, `n_near`, `near_spans` and `near_item_ids` follow. They include the hits.
+        """
         with Scratch(benchmark.sparkSession, "decontamination") as scratch:
             windows = scratch.store(self._windows(benchmark))
             # A window that many items share is searched for once.
             phrases = windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
             phrases = scratch.store(phrases)
-            matches = index.search(phrases, self.slop)
+            matches = index.matches(phrases, max(self.slop, self.near_slop or 0))
 
             lengths = broadcast_if_light(phrases.select("phrase_id", F.size("terms").alias("length")))
             documents = scratch.store(index.lengths())
-            spans = matches.join(lengths, "phrase_id").join(documents, "doc_id")
-            hits = merge_spans(
-                spans.select(
-                    "doc_id",
-                    F.greatest("start", F.lit(0)).cast("long").alias("start"),
-                    F.least(F.col("start") + F.col("length"), "n_words").alias("end"),
-                )
-            )
+            within_text = {
+                "start": F.greatest("start", F.lit(0)).cast("long"),
+                "end": F.least(F.col("start") + F.col("length"), "n_words"),
+            }
+            spans = matches.join(lengths, "phrase_id").join(documents, "doc_id").withColumns(within_text)
             owners = scratch.lookup(windows.join(phrases, "terms").select("phrase_id", "item_id"))
-            found = matches.select("phrase_id", "doc_id").distinct().join(owners, "phrase_id")
-            items = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-
-            n_hit = F.zeroifnull("covered")
-            return checkpoint(
-                documents.join(hits, "doc_id", "left")
-                .join(items, "doc_id", "left")
-                .select(
-                    "doc_id",
-                    "n_words",
-                    n_hit.alias("n_hit"),
-                    F.coalesce("spans", F.array()).alias("spans"),
-                    F.coalesce("item_ids", F.array()).alias("item_ids"),
-                    ((n_hit > 0) & (100 * n_hit >= self.min_percent * F.col("n_words"))).alias("contaminated"),
-                )
-            )
+
+            hits, n_hit = spans.where(F.col("distance") <= self.slop), F.col("n_hit")
+            report = _with_coverage(documents, hits, owners, ("n_hit", "spans", "item_ids"))
+            contaminated = (n_hit > 0) & (100 * n_hit >= self.min_percent * F.col("n_words"))
+            report = report.withColumn("contaminated", contaminated)
+            if self.near_slop is not None:
+                report = _with_coverage(report, spans, owners, ("n_near", "near_spans", "near_item_ids"))
+            return checkpoint(report)
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents, with all their columns, that aren't contaminated."""
@@ -87,3 +81,13 @@ class Decontaminator:
             .select("item_id", F.slice("words", F.col("first"), self.window).alias("terms"))
             .distinct()
         )
+
+
+def _with_coverage(documents: DataFrame, spans: DataFrame, owners: DataFrame, names: tuple[str, str, str]) -> DataFrame:
+    """Add, under `names`, how many words the `spans` of phrases cover, their union, and the items that own them."""
+    found = spans.select("phrase_id", "doc_id").distinct().join(owners, "phrase_id")
+    items = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    merged = merge_spans(spans).withColumnRenamed("spans", "merged")
+    added = (F.zeroifnull("covered"), F.coalesce("merged", F.array()), F.coalesce("items", F.array()))
+    joined = documents.join(merged, "doc_id", "left").join(items, "doc_id", "left")
+    return joined.select(*documents.columns, *(column.alias(name) for column, name in zip(added, names)))

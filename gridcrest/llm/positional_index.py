@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcrest.llm.corpus import unique_texts
@@ -11,31 +11,36 @@ from gridcrest.llm.words import words
 from gridcrest.session import checkpoint
 
 POSTINGS = "term string, doc_id long, position int"
-MATCH = ["phrase_id", "doc_id", "start"]
+TERM_COUNTS = "term string, count long"
+
+# A phrase's rarest term, its second rarest, and how many places the second stands after the first.
+RAREST_PAIR = ["term", "partner", "gap"]
 
 # No word is empty, so this term marks the position after a document's last word.
 END_OF_TEXT = ""
 
 
 class PositionalIndex:
-    """Postings (`term`, `doc_id`, `position`) of every word of a corpus, stored as Parquet.
+    """Postings (`term`, `doc_id`, `position`) of every word of a corpus and each term's `count`, stored as Parquet.
 
     The index is sharded by document, as search engines do it: a file holds the posting lists of one input
-    split, term by term. Building it therefore needs no shuffle, and a frequent term makes no task larger.
+    split, term by term. No posting is shuffled to build it, and a frequent term makes no task larger.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = spark.read.schema(POSTINGS).parquet(path)
+        self.postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
+        self.term_counts = spark.read.schema(TERM_COUNTS).parquet(f"{path}/terms")
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index `docs` in the new folder `path`. A null or empty text is a document without words."""
-        terms = F.array_append(words("text"), END_OF_TEXT)
+        spark, terms = docs.sparkSession, F.array_append(words("text"), END_OF_TEXT)
         postings = unique_texts(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
         # Ordering by one integer lets Spark use its radix sort.
         lists = postings.sortWithinPartitions(F.hash("term"))
-        lists.write.option("parquet.dictionary.page.size", 16 << 20).parquet(path)
-        return cls(docs.sparkSession, path)
+        lists.write.option("parquet.dictionary.page.size", 16 << 20).parquet(f"{path}/postings")
+        spark.read.schema(POSTINGS).parquet(f"{path}/postings").groupBy("term").count().write.parquet(f"{path}/terms")
+        return cls(spark, path)
 
     def lengths(self) -> DataFrame:
         """Every document's `n_words`."""
@@ -43,45 +48,106 @@ class PositionalIndex:
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Find every (`phrase_id`, `doc_id`, `start`) of `phrases`, which have a unique `phrase_id` and `terms`.
+        """The (`phrase_id`, `doc_id`, `start`) of all `matches`."""
+        return self.matches(phrases, slop).drop("distance")
+
+    def matches(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Every (`phrase_id`, `doc_id`, `start`, `distance`) of `phrases`, which have a unique `phrase_id` and `terms`.
 
-        Each posting of a phrase's rarest term, less that term's offset, proposes a start. The list of the second
-        rarest term then removes most proposals, and the long lists of common terms are consulted last.
+        A phrase's rarest term (the first of equally rare ones) fixes its start. Each other term may stand up to `slop`
+        words from its place, in any order, and one word may serve a term that the phrase repeats. `distance` is the
+        furthest that a term had to move, so exact matches have 0. A phrase without terms matches nothing.
 
-        With a `slop`, each other term may stand up to that many words from its place, in any order, and one word
-        may serve a term that the phrase repeats. A phrase without terms matches nothing.
+        The lists of the two rarest terms are intersected once for all phrases that share these terms and their gap.
+        The longer lists are fetched only around the postings that remain, and are tried from rare to common. Until a
+        match is certain, no stored or shuffled row pairs a posting with a phrase, however many phrases share a term.
+        Rows are as wide as the longest phrase, so cut long passages into windows.
         """
         with Scratch(phrases.sparkSession, "phrase-search") as scratch:
-            terms = scratch.store(self._rank_by_rarity(phrases, scratch))
-            short_lists = scratch.store(_lists_of(terms.where("rarity <= 2"), self.postings, scratch))
-            proposals = short_lists.join(broadcast_if_light(terms.where("rarity = 1")), "term").select(
-                "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start")
-            )
-            candidates = _intersect(scratch.store(proposals), terms.where("rarity = 2"), short_lists, slop, scratch)
-            matches = _intersect(scratch.store(candidates), terms.where("rarity > 2"), self.postings, slop, scratch)
-            return checkpoint(matches)
-
-    def _rank_by_rarity(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
-        terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        frequencies = scratch.store(_lists_of(terms, self.postings, scratch).groupBy("term").count())
-        rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        return terms.join(frequencies, "term", "left").select(
-            "phrase_id", "offset", "term", F.row_number().over(rarest_first).alias("rarity")
-        )
-
-
-def _lists_of(terms: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
-    return postings.join(scratch.lookup(terms.select("term").distinct()), "term", "left_semi")
-
-
-def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
-    """Keep the candidates for which each of their phrase's `terms` has a posting in its place."""
-    expected = candidates.join(broadcast_if_light(terms), "phrase_id").select(
-        *MATCH, "term", (F.col("start") + F.col("offset")).alias("position")
+            terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
+            vocabulary = scratch.lookup(terms.select("term").distinct())
+            counts = scratch.store(self.term_counts.join(vocabulary, "term", "left_semi"))
+            ranked = scratch.store(_rarest_first(terms, counts))
+            reach = (ranked.agg(F.max(F.size("terms"))).first()[0] or 1) - 1 + slop
+
+            sites = scratch.store(_intersect_rarest(self.postings, ranked, slop, reach, scratch))
+            long_lists = prune(self.postings, sites, "doc_id").join(vocabulary, "term", "left_semi")
+            candidates = _with_surroundings(sites, long_lists, reach).select("*", F.inline("partners"))
+            return checkpoint(_verify(candidates.join(broadcast_if_light(ranked), RAREST_PAIR), slop))
+
+
+def _rarest_first(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per phrase whose terms all occur: its `terms` and their `offsets` by rarity, and its `RAREST_PAIR`."""
+    entry = F.struct(F.zeroifnull("count").alias("count"), "offset", "term")
+    by_rarity = F.sort_array(F.collect_list(entry)).alias("entries")
+    phrases = terms.join(counts, "term", "left").groupBy("phrase_id").agg(by_rarity)
+    rarest = F.get("entries", 0)
+    partner = F.coalesce(F.get("entries", 1), rarest)
+    return phrases.where(rarest["count"] > 0).select(
+        "phrase_id",
+        F.col("entries.term").alias("terms"),
+        F.col("entries.offset").alias("offsets"),
+        rarest["term"].alias("term"),
+        partner["term"].alias("partner"),
+        (partner["offset"] - rarest["offset"]).alias("gap"),
+    )
+
+
+def _intersect_rarest(postings: DataFrame, ranked: DataFrame, slop: int, reach: int, scratch: Scratch) -> DataFrame:
+    """The postings of rarest terms that have `partners` (`partner`, `gap`) in place, one row each.
+
+    A posting meets only those within `reach` of it, which bounds both its work and its partners.
+    """
+    tolerated = F.explode(F.sequence(F.col("gap") - slop, F.col("gap") + slop)).alias("seen_gap")
+    pairs = scratch.lookup(ranked.select(RAREST_PAIR).distinct().select("*", tolerated))
+    rare_terms = scratch.lookup(ranked.select(F.explode(F.array("term", "partner")).alias("term")).distinct())
+    nearby = Window.partitionBy("doc_id").orderBy("position").rangeBetween(-reach, reach)
+    neighbour = F.struct(F.col("term").alias("partner"), F.col("position").alias("partner_position"))
+    return (
+        postings.join(rare_terms, "term", "left_semi")
+        .withColumn("neighbours", F.collect_list(neighbour).over(nearby))
+        .select("doc_id", "position", "term", F.inline("neighbours"))
+        .withColumn("seen_gap", F.col("partner_position") - F.col("position"))
+        .join(pairs, ["term", "partner", "seen_gap"])
+        .groupBy("doc_id", "position", "term")
+        .agg(F.collect_set(F.struct("partner", "gap")).alias("partners"))
+    )
+
+
+def _with_surroundings(sites: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+    """Add the `surroundings` of each site: the terms at the positions from `origin` on, null where `postings` has none.
+
+    The sites in one stretch of a document share their surroundings, which extend it by `reach` on both sides.
+    """
+    width = 2 * reach + 1
+
+    def stretch(position: Column) -> Column:
+        return F.struct("doc_id", (position - F.pmod(position, F.lit(width)) - reach).alias("origin"))
+
+    position = F.col("position")
+    sites = sites.withColumn("stretch", stretch(position))
+    reached = F.explode(F.array_distinct(F.array(stretch(position - reach), stretch(position + reach))))
+    places = F.sequence(F.col("stretch.origin"), F.col("stretch.origin") + width + 2 * reach - 1)
+    stretches = (
+        prune(postings.withColumn("stretch", reached), sites, "stretch")
+        .groupBy("stretch")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "term"))).alias("term_at"))
+        .select("stretch", F.transform(places, lambda place: F.try_element_at("term_at", place)).alias("surroundings"))
+    )
+    return sites.join(stretches.hint("merge"), "stretch").withColumn("origin", F.col("stretch.origin")).drop("stretch")
+
+
+def _verify(candidates: DataFrame, slop: int) -> DataFrame:
+    """The matches among `candidates`, which pair a site and its surroundings with a phrase."""
+    start = F.col("position") - F.get("offsets", 0)
+
+    def moved(rarity: Column) -> Column:
+        """How far the term of that rank stands from its place; null if it is beyond the slop."""
+        term, place = F.get("terms", rarity), start + F.get("offsets", rarity) - F.col("origin")
+        shifts = sorted(range(-slop, slop + 1), key=abs)
+        return F.coalesce(*(F.when(F.get("surroundings", place + shift) == term, abs(shift)) for shift in shifts))
+
+    rarities = F.sequence(F.lit(0), F.size("terms") - 1)
+    return candidates.where(F.forall(rarities, lambda rarity: moved(rarity).isNotNull())).select(
+        "phrase_id", "doc_id", start.alias("start"), F.array_max(F.transform(rarities, moved)).alias("distance")
     )
-    postings = _lists_of(terms, prune(postings, candidates, "doc_id"), scratch)
-    if slop:
-        reach = F.sequence(F.col("position") - slop, F.col("position") + slop)
-        postings = postings.withColumn("position", F.explode(reach))
-    refuted = expected.join(postings.hint("merge"), ["doc_id", "position", "term"], "left_anti")
-    return candidates.join(refuted.select(*MATCH).hint("merge"), MATCH, "left_anti")

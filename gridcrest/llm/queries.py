@@ -38,8 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
-    report = Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """How many words of each document lie in 13-word windows of the benchmark, and of which items.
+
+    `n_near` and `n_near_items` also count the windows whose words have moved by up to two places.
+    """
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = Decontaminator(near_slop=2).report(docs, benchmark)
     return report.select(
         "doc_id",
         "n_words",
@@ -47,6 +51,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
 
 
@@ -65,7 +71,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without later copies of repeated line runs, and what was removed."""
+    """Each document's text without later copies of repeated line runs, and where each removed run stood first."""
     return LineDeduplicator().report(read_table(spark, data_dir, "documents"))
 
 

@@ -24,10 +24,34 @@ WITH texts AS (
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
     FROM passages JOIN windows USING (size, phrase), unnest(range(first, first + size)) AS t(place)
     GROUP BY doc_id
+), postings AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS term, generate_subscripts(words, 1) AS place
+    FROM worded WHERE doc_id IS NOT NULL
+), phrase_terms AS (
+    SELECT phrase, size, unnest(string_split(phrase, ' ')) AS term, unnest(range(size)) AS step
+    FROM (SELECT DISTINCT phrase, size FROM windows)
+), rarest AS (
+    SELECT phrase, term, step
+    FROM phrase_terms LEFT JOIN (SELECT term, count(*) AS uses FROM postings GROUP BY term) USING (term)
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY uses NULLS FIRST, step) = 1
+), tolerated AS (
+    SELECT doc_id, phrase, size, first, step, term, first + step + shift AS place
+    FROM (SELECT doc_id, phrase, place - step AS first FROM rarest JOIN postings USING (term))
+    JOIN phrase_terms USING (phrase), generate_series(-2, 2) AS t(shift)
+), near_matches AS (
+    SELECT doc_id, n_words, phrase, size, first
+    FROM tolerated JOIN postings USING (doc_id, term, place)
+    GROUP BY ALL HAVING count(DISTINCT step) = any_value(size)
+), near AS (
+    SELECT doc_id, count(DISTINCT place) AS n_near, count(DISTINCT item_id) AS n_near_items
+    FROM near_matches JOIN windows USING (size, phrase), unnest(range(first, first + size)) AS t(place)
+    WHERE place BETWEEN 1 AND n_words
+    GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
-FROM worded LEFT JOIN hits USING (doc_id)
+    sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated,
+    coalesce(n_near, 0) AS n_near, coalesce(n_near_items, 0) AS n_near_items
+FROM worded LEFT JOIN hits USING (doc_id) LEFT JOIN near USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
 

@@ -1,14 +1,27 @@
+import hashlib
 import random
+from collections import Counter
 
 import pytest
 
 from gridcrest.llm import queries
 from gridcrest.llm.decontamination import Decontaminator
+from gridcrest.llm.execution import Scratch
 from gridcrest.llm.positional_index import PositionalIndex
 from gridcrest.llm.queries_sql import BENCHMARK_CONTAMINATION_SQL
 from gridcrest.session import local_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, corpus, plain_words, prose, texts_by_id
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    by_id,
+    corpus,
+    plain_words,
+    prose,
+    text_table,
+    texts_by_id,
+    write_folder,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -26,6 +39,28 @@ def brute_force(text, items, size):
     return len(words), hit, sorted(str(item_id) for item_id in found - {None})
 
 
+def plain_matches(texts, phrases, slop):
+    """Every (phrase number, doc_id, start, distance), found by laying each phrase over each use of its rarest term."""
+    documents = {doc_id: plain_words(text) for doc_id, text in texts.items()}
+    counts = Counter(word for words in documents.values() for word in words)
+    for doc_id, words in documents.items():
+        places = {}
+        for place, word in enumerate(words):
+            places.setdefault(word, []).append(place)
+        for number, terms in enumerate(phrases):
+            if not terms or not places.keys() >= set(terms):
+                continue
+            rarest = min(terms, key=counts.get)
+            for start in (place - terms.index(rarest) for place in places[rarest]):
+                moves = [min(abs(place - own) for place in places[term]) for own, term in enumerate(terms, start)]
+                if max(moves) <= slop:
+                    yield number, doc_id, start, max(moves)
+
+
+def phrase_table(spark, phrases):
+    return local_table(spark, list(enumerate(phrases)), "phrase_id long, terms array<string>")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**24, 0])
 def test_hits_equal_brute_force(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("gridcrest.llm.execution.MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -60,6 +95,56 @@ def test_proximity_search_tolerates_moved_words(spark, tmp_path):
     assert sorted(map(tuple, matches.collect())) == [(7, 1, 1), (7, 2, 2), (7, 3, 1)]
 
 
+def test_proximity_matches_and_their_distances_equal_brute_force(spark, tmp_path):
+    draw = random.Random(8)
+    rows = [(number, " ".join(draw.choices("abcde", [9, 7, 5, 3, 1], k=draw.randint(1, 90)))) for number in range(30)]
+    phrases = [draw.choices("abcde", k=draw.randint(1, 9)) for _ in range(60)] + [[], ["a", "unknown"], ["e", "e"]]
+    index = PositionalIndex.build(corpus(spark, rows), str(tmp_path / "index"))
+    expected = sorted(plain_matches(dict(rows), phrases, 2))
+    assert {distance for *_, distance in expected} == {0, 1, 2}
+    assert sorted(map(tuple, index.matches(phrase_table(spark, phrases), slop=2).collect())) == expected
+
+
+def test_phrases_of_digits_store_no_more_rows_than_there_are_postings(spark, tmp_path, monkeypatch):
+    def store_and_count(scratch, rows, store=Scratch.store):
+        stored = store(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    draw, sizes = random.Random(9), []
+    documents = [draw.choices("0123456789", k=200) for _ in range(50)]
+    phrases = [digits[start : start + 13] for digits in documents for start in range(20)]
+    index = PositionalIndex.build(corpus(spark, enumerate(map(" ".join, documents))), str(tmp_path / "index"))
+    monkeypatch.setattr(Scratch, "store", store_and_count)
+    matches = index.search(phrase_table(spark, phrases)).collect()
+    assert sorted(map(tuple, matches)) == [(number, *divmod(number, 20)) for number in range(1000)]
+    assert max(sizes) <= 50 * 200
+
+
+def test_the_query_tells_edited_passages_from_exact_ones(spark, tmp_path):
+    question, other = plain_words(prose(13, 20)), plain_words(prose(14, 13))
+    items = [(9, " ".join(question)), (10, " ".join(other))]
+    edits = [
+        question + other,
+        [*question[:10], "well", *question[10:]],
+        [*question[:9], question[10], question[9], *question[11:], *other],
+        [*question[:10], "far", "too", "many", *question[10:]],
+    ]
+    rows = [*enumerate(map(" ".join, edits)), *ODD_ROWS]
+    folder = write_folder(tmp_path, documents=text_table(rows), benchmark=text_table(items, "item_id"))
+    phrases, owners = [question[first : first + 13] for first in range(8)] + [other], [9] * 8 + [10]
+    matches = list(plain_matches(texts_by_id(rows), phrases, 2))
+
+    result = by_id(queries.benchmark_contamination(spark, folder))
+    for doc_id, text in texts_by_id(rows).items():
+        row, (n_words, hit, found) = result[doc_id], brute_force(text, items, 13)
+        own = [(owners[number], start) for number, holder, start, _ in matches if holder == doc_id]
+        near = {place for _, start in own for place in range(start, start + 13) if 0 <= place < n_words}
+        assert (row.n_hit, row.items_sha256) == (len(hit), hashlib.sha256(",".join(found).encode()).hexdigest())
+        assert (row.n_near, row.n_near_items) == (len(near), len({item for item, _ in own}))
+    assert [(result[n].n_items, result[n].n_near_items) for n in range(4)] == [(2, 2), (0, 1), (1, 2), (0, 0)]
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     report = Decontaminator().report(corpus(spark, [(1, "some text")]), corpus(spark, [], ITEMS))
     assert [tuple(row) for row in report.collect()] == [(1, 2, 0, [], [], False)]
