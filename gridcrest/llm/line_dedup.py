@@ -44,7 +44,7 @@ class LineDeduplicator:
         spans are their union. Lines are numbered from 0; blank lines at the top of a text count as one line.
         """
         texts = unique_texts(docs)
-        edited = texts.join(self._removals(texts), "doc_id", "left")
+        edited = texts.join(self._removals(texts, whole_runs=True), "doc_id", "left")
         return edited.withColumn("remaining", _without_lines(F.col("text"), F.col("spans"))).select(
             "doc_id",
             F.col("remaining").alias("text"),
@@ -58,15 +58,21 @@ class LineDeduplicator:
         """The documents with all their columns and the remaining `text`, less those that lose every line."""
         docs = unique_documents(docs)
         rows = docs.select("doc_id", F.struct("*").alias("row"))
-        edited = rows.join(self._removals(docs.select("doc_id", "text")), "doc_id", "left")
+        edited = rows.join(self._removals(docs.select("doc_id", "text"), whole_runs=False), "doc_id", "left")
         row = F.col("row").withField("text", _without_lines(F.col("row.text"), F.col("spans")))
         return edited.withColumn("row", row).where(F.isnull("spans") | F.col("row.text").rlike(r"\S")).select("row.*")
 
-    def _removals(self, texts: DataFrame) -> DataFrame:
-        """The maximal `runs` to delete from each document that has any, with their `spans` and the lines `covered`."""
+    def _removals(self, texts: DataFrame, whole_runs: bool) -> DataFrame:
+        """The `runs` to delete from each document that has any, with their `spans` and the lines `covered`.
+
+        Without `whole_runs`, a long run comes as its overlapping parts of `min_lines`. They cover the same lines, and
+        spare the passes over deeper intervals.
+        """
         with Scratch(texts.sparkSession, "line-dedup") as scratch:
             lines = scratch.store(self._repeated_lines(texts, scratch))
             suffixes = suffix_array(lines.select("doc_id", "slot", "symbol"), scratch)
+            if not whole_runs:
+                suffixes = suffixes.withColumn("lcp", F.least("lcp", F.lit(self.min_lines)))
             copies = longest_earlier_copies(suffixes, scratch)
             if self.min_lines > 1:
                 copies = copies.join(lines, ["doc_id", "slot"]).where("depth >= needed")

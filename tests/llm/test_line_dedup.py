@@ -90,6 +90,9 @@ def test_remaining_lines_equal_brute_force(spark, small_dir, min_lines, min_char
         assert row.n_removed_lines == len(nonblank_lines(texts[doc_id])) - len(nonblank_lines(row.text))
         assert row.n_removed_lines or row.text == texts[doc_id]
     assert report[2000].text == "same"
+    cleaned = by_id(LineDeduplicator(min_lines, min_chars).clean(corpus(spark, rows)))
+    kept = {doc_id: row.text for doc_id, row in report.items() if remaining[doc_id] or not row.n_removed_lines}
+    assert {doc_id: row.text for doc_id, row in cleaned.items()} == kept
 
 
 def test_maximal_runs_and_their_first_occurrences_equal_brute_force(spark):
