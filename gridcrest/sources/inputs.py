@@ -90,6 +90,12 @@ class Inputs:
     def table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def revised_downloads(self, name: str, schema: str) -> DataFrame:
+        """The named downloads, each with a `revision` that changes when its body does. That opens no landed file."""
+        if self.is_landing_folder(name):
+            return self._downloads(name, f"{schema}, revision bigint")
+        return self._downloads(name, schema).withColumn("revision", F.xxhash64("body"))
+
     def fingerprints(self, *names: str) -> dict[str, object]:
         """For each of the named inputs, a small record that changes whenever one of its files does."""
 

@@ -3,6 +3,7 @@
 What a download is about is written into its path as `column=value`, for example
 `report_year=2025/series_id=17/fetched_at=2025-07-15T09_00_00/demand.csv`. Without a `fetched_at`, the file's
 modification time stands in, which copying may change. Without an id, one is derived from that time and the path.
+A file whose path states its time thus stays the same download when it is rewritten; only its `revision` changes.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ def read_landed_files(
 ) -> DataFrame:
     """Every file under `folder` whose name matches `glob`, as one row of a download `schema`.
 
-    Files under a folder of other report `years` are left out. A field `path` gets the path within `folder`. Filters on
-    any column but `body` are applied to the listing, so Spark opens none of the visible files that they reject.
+    Files under a folder of other report `years` are left out. A field `path` gets the path within `folder`, and a field
+    `revision` a digest of the file's length and modification time. Filters on any column but `body` are applied to the
+    listing, so Spark opens none of the visible files that they reject.
     """
     files = scan_files(spark, folder, glob)
     if years:
@@ -105,6 +107,7 @@ def _as_downloads(files: DataFrame, schema: str) -> DataFrame:
     columns = {field.name: stated[field.name].try_cast(field.dataType) for field in fields}
     columns["fetched_at"] = F.coalesce(columns["fetched_at"], utc_wall_time(F.col("modified")))
     columns[fields[0].name] = F.coalesce(columns[fields[0].name], F.xxhash64(path, columns["fetched_at"]))
+    columns["revision"] = F.xxhash64("modified", "length")
     columns |= {"path": path, "file_name": F.substring_index(path, "/", -1), "body": F.col("content").cast("string")}
     return files.select(*(columns[name].alias(name) for name in fields.names))
 

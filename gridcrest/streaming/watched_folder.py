@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,26 +12,32 @@ from gridcrest.sources.landing import pick_files, read_landed_files, stream_land
 from gridcrest.sources.tables import ScreenedTable, Table
 from gridcrest.streaming.feeds import MicroBatchJob
 
-_FILE = ["file_id", "path", "fetched_at"]
-_ENTRY = "file_id bigint, path string, fetched_at timestamp_ntz, good_lines bigint, bad_lines bigint"
+_DOWNLOAD = ["file_id", "path", "fetched_at"]
+_FILE = [*_DOWNLOAD, "revision"]
+_ENTRY = "file_id bigint, path string, fetched_at timestamp_ntz, revision bigint, good_lines bigint, bad_lines bigint"
+# One reading of a file. The stream's comes before all sweeps of the same path, which are numbered from 1.
+_READING = ["path", "sweep_no"]
+_STREAMED = 0
+_MAX_BROADCAST_PATHS = 50_000
 
 
 class _Intake:
     """The lines of some files and a ledger of those files, both appended under one batch number."""
 
     def __init__(self, spark: SparkSession, folder: str, source: HistorySource, owner_id: int | None):
-        self.lines = ScreenedTable(spark, f"{folder}/{source.name}_lines", source.line_schema)
-        self.ledger = Table(spark, f"{folder}/ledger", _ENTRY)
+        line_schema = f"{source.line_schema}, path string, sweep_no int"
+        self.lines = ScreenedTable(spark, f"{folder}/{source.name}_lines", line_schema)
+        self.ledger = Table(spark, f"{folder}/ledger", f"{_ENTRY}, sweep_no int")
         self._source, self._owner_id = source, owner_id
 
-    def add(self, files: DataFrame, batch: int) -> None:
-        owner = self._source.owner
+    def add(self, files: DataFrame, batch: int, sweep_no: int) -> None:
+        owner, files = self._source.owner, files.withColumn("sweep_no", F.lit(sweep_no))
         lines = self._source.parse(files.withColumn(owner, F.coalesce(owner, F.lit(self._owner_id))))
         reason = F.coalesce("reason", F.when(F.isnull(owner), self._source.unknown_owner))
         self.lines.append(lines.withColumn("reason", reason), batch)
         counts = F.count_if(F.isnull("reason")).alias("good_lines"), F.count("reason").alias("bad_lines")
-        written = self.lines.read(batch=batch).groupBy("file_id").agg(*counts)
-        self.ledger.append(files.join(written, "file_id", "left").fillna(0, ["good_lines", "bad_lines"]), batch)
+        written = self.lines.read(batch=batch).groupBy("path").agg(*counts)
+        self.ledger.append(files.join(written, "path", "left").fillna(0, ["good_lines", "bad_lines"]), batch)
 
 
 class WatchedFolder(MicroBatchJob):
@@ -41,6 +47,9 @@ class WatchedFolder(MicroBatchJob):
     `reconcile` finds those and sweeps them up. Hidden names are also how copying tools mark unfinished files, so a file
     is swept only when a second reconciliation finds it unchanged. Files whose path names no series or station belong
     to `owner_id`; without that, their lines are quarantined.
+
+    New content under a path that states its `fetched_at` is the same download, as when it was taken half written, and
+    replaces the earlier lines. Under any other path it is a later download, whose lines are added.
     """
 
     def __init__(
@@ -52,7 +61,7 @@ class WatchedFolder(MicroBatchJob):
         owner_id: int | None = None,
     ):
         super().__init__(spark, folder)
-        self._landing, self._schema = landing, f"{source.file_schema}, path string"
+        self._landing, self._schema = landing, f"{source.file_schema}, path string, revision bigint"
         self._streamed = _Intake(spark, f"{folder}/streamed", source, owner_id)
         self._swept = _Intake(spark, f"{folder}/swept", source, owner_id)
         self._report = self.table("reconciliation", f"{_ENTRY}, status string, is_present boolean")
@@ -61,17 +70,19 @@ class WatchedFolder(MicroBatchJob):
         return stream_landed_files(self.spark, self._landing, self._schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._streamed.add(batch, batch_id)
+        self._streamed.add(batch, batch_id, _STREAMED)
 
     def result(self) -> DataFrame:
-        """All good lines."""
-        return self._streamed.lines.accepted().union(self._swept.lines.accepted())
+        """The good lines of the latest reading of every download."""
+        lines = self._streamed.lines.accepted().union(self._swept.lines.accepted())
+        replaced = self._taken().where(F.col("status") == "replaced").select(_READING)
+        return lines.join(broadcast_if_small(replaced, _MAX_BROADCAST_PATHS), _READING, "left_anti").drop(*_READING)
 
     def reconcile(self, running: StreamingQuery | None = None) -> DataFrame:
         """Let the stream catch up, or wait for it if it is `running`, and account for every file.
 
         Writes and returns one row per file that is there or was ever taken, with the `status` streamed, swept or
-        waiting, and whether it `is_present` still.
+        waiting, and whether it `is_present` still. Earlier readings of a download are listed as replaced.
         """
         # Listing first means that whatever the stream then leaves, it will never take.
         files = read_landed_files(self.spark, self._landing, self._schema)
@@ -81,16 +92,23 @@ class WatchedFolder(MicroBatchJob):
         else:
             self.catch_up(self.stream())
 
-        left = present.join(self._taken(), _FILE, "left_anti")
-        settled = broadcast_if_small(left.join(self._report.read(), _FILE, "left_semi"))
+        is_replaced, waiting = F.col("status") == "replaced", self._report.read().where(F.col("status") == "waiting")
+        left = present.join(self._taken().where(~is_replaced), _FILE, "left_anti")
+        settled = broadcast_if_small(left.join(waiting, _FILE, "left_semi"), _MAX_BROADCAST_PATHS)
         if not settled.isEmpty():
-            self._swept.add(pick_files(files, settled), self._swept.ledger.version() + 1)
-        report = present.withColumn("is_present", F.lit(True)).join(self._taken(), _FILE, "full")
+            sweep_no = self._swept.ledger.version() + 1
+            self._swept.add(pick_files(files, settled), sweep_no, sweep_no)
+
+        taken = self._taken()
+        report = present.withColumn("is_present", F.lit(True)).join(taken.where(~is_replaced), _FILE, "full")
+        report = report.unionByName(taken.where(is_replaced), allowMissingColumns=True)
         return self._report.overwrite(report.fillna({"status": "waiting", "is_present": False})).read()
 
     def _taken(self) -> DataFrame:
-        streamed, swept = self._streamed.ledger.read(), self._swept.ledger.read()
-        return streamed.withColumn("status", F.lit("streamed")).union(swept.withColumn("status", F.lit("swept")))
+        sweep_no = F.col("sweep_no")
+        is_replaced = sweep_no < F.max(sweep_no).over(Window.partitionBy(_DOWNLOAD))
+        status = F.when(is_replaced, "replaced").when(sweep_no == _STREAMED, "streamed").otherwise("swept")
+        return self._streamed.ledger.read().union(self._swept.ledger.read()).withColumn("status", status)
 
 
 def reconcile_demand_files(

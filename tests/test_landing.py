@@ -154,6 +154,24 @@ def test_a_watched_folder_loads_old_hidden_and_rewritten_files_once(spark, tmp_p
     assert reconcile()[1] == [1, 2, 3, 4, 5]
 
 
+def test_a_download_that_was_taken_unfinished_is_replaced_by_the_finished_one(spark, tmp_path):
+    landing, whole = tmp_path / "landing", demand_body(["2025-01-01,1,0,371", "2025-01-01,2,0,372"])
+    downloads = landing / "fetched_at=2025-07-15T09_00_00"
+
+    def reconcile():
+        watched = WatchedFolder(spark, str(landing), str(tmp_path / "job"), owner_id=17)
+        report = sorted((Path(row.path).name, row.status, row.is_present) for row in watched.reconcile().collect())
+        return report, sorted(row.demand for row in watched.result().collect())
+
+    land(downloads, {"a": whole[: whole.index("371") + 1], "b": "", "c": one_line(5)}, age=60)
+    assert reconcile()[1] == [3, 5]
+    land(downloads, {"a": whole, "b": one_line(4)})
+    assert reconcile()[1] == [3, 5]
+    report, demands = reconcile()
+    assert demands == [4, 5, 371, 372]
+    assert report == [("a", "replaced", False), ("a", "swept", True), ("b", "swept", True), ("c", "streamed", True)]
+
+
 def test_a_running_watch_of_weather_files_is_reconciled_and_quarantines_lines_without_a_station(spark, tmp_path):
     body = weather_body([weather_line("2025-03-01 17:00", "5")])
     watched = WatchedFolder(spark, land(tmp_path / "in", {"station_id=5/a": body}), str(tmp_path / "job"), WEATHER)
