@@ -175,11 +175,12 @@ def weather_clock_check(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
         return known.groupBy("station_id", ts).agg(F.avg("temperature").alias(name))
 
     shifts = F.sequence(F.lit(-MAX_UTC_OFFSET_HOURS), F.lit(MAX_UTC_OFFSET_HOURS))
+    # Spark sizes the shifted samples by their compressed replies, and would broadcast them however many they are.
     return (
         mean_temperature(recent_service_history(data, as_of), "ts_utc", "service")
         .withColumn("shift_hours", F.explode(shifts))
         .withColumn("ts", add_hours("ts_utc", "shift_hours"))
-        .join(mean_temperature(data.weather, "ts", "own"), ["station_id", "ts"])
+        .join(mean_temperature(data.weather, "ts", "own").hint("merge"), ["station_id", "ts"])
         .groupBy("station_id", "shift_hours")
         .agg(F.count("*").alias("n_pairs"), F.avg(F.abs(F.col("service") - F.col("own"))).alias("mae"))
         .join(data.stations.select("station_id", "utc_offset_hours"), "station_id", "left")

@@ -118,3 +118,8 @@ def test_a_station_that_serves_most_series_is_spread_with_default_skew_limits(sp
         hours = plans.forecast_horizon_hours(spark, data_dir)
         per_task = [row["count"] for row in hours.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 19_902 * 360 and max(per_task) < sum(per_task) / 3
+
+
+def test_shifted_service_samples_are_not_broadcast_however_small_their_replies_look(spark, small_dir, capsys):
+    plan = plan_of(plans.weather_clock_check(spark, small_dir), capsys)
+    assert re.findall(r"(\w+Join) \[station_id#\w+, ts#", plan) == ["SortMergeJoin"]
