@@ -11,7 +11,6 @@ and those of a training split follow by subtraction, so the same passes serve an
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,16 +101,26 @@ def count_ranges(examples: DataFrame, open_ranges: OpenRanges | None = None) ->
 
 def bin_numbers(values: Column, edges: Edges) -> Column:
     """The bin of each of `values`, found by binary search; nulls alone get `MISSING_BIN`."""
-    table = F.from_json(F.lit(json.dumps(edges)), "array<array<double>>")
-    steps = F.lit([1 << power for power in reversed(range(max(1, *map(len, edges)).bit_length()))])
 
-    def number(value: Column, slot: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(value > F.get(table[slot], passed + step - 1), passed + step).otherwise(passed)
+    def number(rows: pa.Array) -> pa.Array:
+        bins = bin_matrix([pc.list_element(rows, slot) for slot in range(len(edges))], edges)
+        return pa.FixedSizeListArray.from_arrays(bins.ravel(), len(edges)).cast(pa.list_(pa.int32()))
 
-        return F.when(value.isNull(), MISSING_BIN).otherwise(F.aggregate(steps, F.lit(0), advance) + MISSING_BIN + 1)
+    return F.arrow_udf(number, "array<int>")(values)
 
-    return F.transform(values, number)
+
+def bin_matrix(columns: Sequence[pa.Array], edges: Edges) -> np.ndarray:
+    """The `bin_numbers` of a batch that has a column per slot, with a line per row, in the smallest type that fits."""
+    bins = np.empty((len(columns[0]), len(edges)), np.min_scalar_type(highest_bin(edges)))
+    for slot, values in enumerate(columns):
+        numbers = np.searchsorted(edges[slot], values.to_numpy(zero_copy_only=False)) + MISSING_BIN + 1
+        numbers[values.is_null().to_numpy(zero_copy_only=False)] = MISSING_BIN
+        bins[:, slot] = numbers
+    return bins
+
+
+def highest_bin(edges: Edges) -> int:
+    return MISSING_BIN + 1 + max(map(len, edges))
 
 
 def _flip(bits: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The peak classifier: class-weighted gradient-boosted trees from MLlib, pooled over all series."""
+"""The peak classifier: class-weighted gradient-boosted trees, pooled over all series."""
 
 from __future__ import annotations
 
@@ -9,28 +9,26 @@ from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcrest.functions.parsing import evaluated_once
 from gridcrest.operators.binning import Edges, Split, bin_numbers, find_edges, find_split_edges, thin_out
+from gridcrest.operators.boosting import MAX_TASKS_COLLECTED, binned_blocks, boost, to_model
 from gridcrest.session import in_parallel, local_table, shared_folder
 from gridcrest.sources.folders import Folder, VersionLog
 
 DECISION_THRESHOLD = 0.5
 
 # Boosting runs one Spark job per tree level. Tasks should be large enough to be worth scheduling, and
-# small enough for their rows to stay cached. A cell is one feature of one row.
+# small enough for their rows to stay cached. A cell is one feature of one row, and takes a byte.
 _MIN_CELLS_PER_TASK = 1_000_000
-_MAX_CELLS_PER_TASK = 20_000_000
-_TASKS_BEFORE_GROWING = 8
-_CACHED_CELLS_PER_CORE = 80_000_000
-_ROW_OVERHEAD_CELLS = 20
-
-# MLlib looks for split candidates in the square of this many rows, so it sees every bin that the features use.
-_SPLIT_CANDIDATES = 46_000
+_GOOD_CELLS_PER_TASK = 32_000_000
+_MAX_CELLS_PER_TASK = 128_000_000
+_CACHED_CELLS_PER_CORE = 200_000_000
+_ROW_OVERHEAD_CELLS = 8
 
 
 class SingleClassError(ValueError):
@@ -202,11 +200,12 @@ def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> l
     for training in trainings:
         training.counts.require_both("Training data")
     spark = trainings[0].rows.sparkSession
-    # With a checkpoint folder, MLlib cuts its lineage every few trees and so recovers from lost executors.
+    # Long fits cut their lineage in the checkpoint folder, which has to be set before they run side by side.
     shared_folder(spark)
     largest = max(_cells(training, features) for training in trainings)
-    at_once = min(len(trainings), max(spark.sparkContext.defaultParallelism * _CACHED_CELLS_PER_CORE // largest, 1))
-    return in_parallel(spark, lambda training: _fit(training, features), trainings, at_once)
+    cores = spark.sparkContext.defaultParallelism
+    at_once = min(len(trainings), max(cores * _CACHED_CELLS_PER_CORE // largest, 1))
+    return in_parallel(spark, lambda training: _fit(training, features, math.ceil(cores / at_once)), trainings, at_once)
 
 
 class ModelStore:
@@ -256,7 +255,7 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"array({values})")
 
 
-def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
+def _fit(training: Training, features: Sequence[str], cores: int) -> PeakClassifier:
     counts, settings = training.counts, training.settings
     positive_weight = training.positive_weight or counts.positive_weight
     rows = training.rows.select(feature_array(training.rows, features).alias("values"), "label")
@@ -265,24 +264,11 @@ def _fit(training: Training, features: Sequence[str]) -> PeakClassifier:
     if settings.max_rows:
         shares = [min(settings.max_rows / 2 / size, 1.0) for size in class_sizes]
         rows, positive_weight = thin_out(rows, shares), positive_weight * shares[0] / shares[1]
-    learner = GBTClassifier(
-        lossType="logistic",
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        maxBins=_SPLIT_CANDIDATES,
-        seed=settings.seed,
-    )
-    # Rounding follows the order of the rows, and MLlib zips cached rows with their running predictions. Placing
-    # rows by content makes fits repeatable, and keeps that zip aligned when a lost partition is recomputed.
-    examples = (
-        rows.select(bin_numbers(F.col("values"), edges).cast("array<smallint>").alias("bins"), "label")
-        .repartition(_task_count(_cells(training, features)), "bins", "label")
-        .sortWithinPartitions(F.xxhash64("bins", "label"))
-        .withColumns({"features": array_to_vector(F.col("bins")), "weight": class_weight(positive_weight)})
-    )
-    return PeakClassifier(learner.fit(examples), tuple(features), edges, settings, positive_weight)
+    blocks = binned_blocks(rows, edges, _task_count(_cells(training, features), cores))
+    trees = boost(blocks, edges, class_sizes, positive_weight, settings.trees, settings.depth, settings.learning_rate)
+    params = {"maxIter": settings.trees, "maxDepth": settings.depth, "stepSize": float(settings.learning_rate)}
+    model = to_model(rows.sparkSession, trees, len(features), seed=settings.seed, **params)
+    return PeakClassifier(model, tuple(features), edges, settings, positive_weight)
 
 
 def _cells(training: Training, features: Sequence[str]) -> int:
@@ -290,6 +276,8 @@ def _cells(training: Training, features: Sequence[str]) -> int:
     return rows * (len(features) + _ROW_OVERHEAD_CELLS)
 
 
-def _task_count(cells: int) -> int:
-    worth_scheduling = min(_TASKS_BEFORE_GROWING, math.ceil(cells / _MIN_CELLS_PER_TASK))
-    return max(worth_scheduling, math.ceil(cells / _MAX_CELLS_PER_TASK))
+def _task_count(cells: int, cores: int) -> int:
+    """Enough tasks to keep all `cores` busy to the end of a pass, unless they wouldn't be worth scheduling."""
+    without_shuffle = min(MAX_TASKS_COLLECTED, math.ceil(cells / _MIN_CELLS_PER_TASK))
+    worth_scheduling = max(without_shuffle, math.ceil(cells / _GOOD_CELLS_PER_TASK))
+    return min(worth_scheduling, cores * math.ceil(cells / _MAX_CELLS_PER_TASK / cores))
