@@ -180,6 +180,25 @@ def test_the_join_window_is_72_hours_also_across_a_clock_change(spark, make_tabl
     assert [row.temperature for row in streaming.stream_demand_weather_join(spark, data_dir).collect()] == [72, 72]
 
 
+def test_waiting_rows_are_held_in_buckets_and_keep_nan_apart_from_null(spark, tmp_path):
+    series = spark.createDataFrame([(2**60 + 1, 0)], "series_id bigint, station_id bigint")
+    loads = spark.range(2400).selectExpr("id", "TIMESTAMP_NTZ '2025-01-02 00:00:00.000001' AS loaded_at")
+    hours = loads.selectExpr(
+        f"{2**60} + id % 2 AS series_id", "DATE '2025-01-01' AS delivery_date", "1 AS hour_ending", "loaded_at"
+    ).selectExpr("*", "double('nan') AS demand")
+    reading = loads.where("id = 0").selectExpr("TIMESTAMP_NTZ '2025-01-01 01:00' AS ts", "loaded_at")
+    reading = reading.selectExpr("*", "0L AS station_id", "double('nan') AS temperature", "double(NULL) AS humidity")
+    demand, weather = Feed(spark, f"{tmp_path}/d", hours.schema), Feed(spark, f"{tmp_path}/w", reading.schema)
+    demand.deliver(hours)
+    weather.deliver(reading)
+    join = DemandWeatherJoin(series, str(tmp_path))
+    query = join.start(demand.stream(), weather.stream(), availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 2
+    unchanged = "isnan(demand) AND isnan(temperature) AND humidity IS NULL AND weather_loaded_at = demand_loaded_at"
+    assert join.result().count() == join.result().where(f"series_id = {2**60 + 1} AND {unchanged}").count() == 1200
+
+
 def test_live_scoring_uses_the_weather_known_at_each_download(spark, messy_dir):
     outlook = streaming.stream_peak_outlook(spark, messy_dir, SMALL)
     assert_matches(outlook, results_sql.LIVE_OUTLOOK_INPUTS_SQL, messy_dir)
