@@ -11,7 +11,14 @@ from gridcrest.functions.clock import calendar_features, hour_ending
 from gridcrest.functions.hour_arrays import CLOCK_HOURS, HOURS_ENDING, hours_or_blank, hours_statistics
 from gridcrest.operators.forecasts import current_documents, current_responses, hourly_weather
 from gridcrest.operators.joins import join_salted, join_station_days, with_station
-from gridcrest.operators.peaks import TOP_DAYS, label_top_days, peak_band_label, with_band_centre
+from gridcrest.operators.peaks import (
+    TOP_DAYS,
+    label_top_days,
+    midnight_band_label,
+    peak_band_label,
+    with_band_centre,
+    with_midnight_labels,
+)
 from gridcrest.operators.profiles import (
     DEMAND_MEASURES,
     FORECAST_WEATHER,
@@ -144,21 +151,31 @@ def with_all_features(per_feature: DataFrame, counts: list[str]) -> DataFrame:
     return features.join(per_feature, "feature_no", "left").drop("feature_no").fillna(0, counts)
 
 
-def measure_days(demand: DataFrame, weather: DataFrame, series: DataFrame, peaks: int = TOP_DAYS) -> DataFrame:
+def measure_days(
+    demand: DataFrame, weather: DataFrame, series: DataFrame, peaks: int = TOP_DAYS, midnight_labels: bool = False
+) -> DataFrame:
     """One row per series and delivery date with hour arrays of both demands and the weather at the hours' ends.
 
-    Top days are found here, as `band_centre`, while the rows are still narrow and partitioned by series.
+    Top days are found here, as `band_centre`, while the rows are still narrow and partitioned by series. With
+    `midnight_labels`, so are the hours that legacy labels mark, as `midnight_mask`.
     """
     days = with_band_centre(with_station(demand_days(demand, DEMAND_MEASURES), series), peaks)
+    bands = ["band_centre"]
+    if midnight_labels:
+        days, bands = with_midnight_labels(days, demand), [*bands, "midnight_mask"]
     joined = join_station_days(days, weather_by_hour_ending(weather))
     arrays = [hours_or_blank(f"{name}_hours").alias(f"{name}_hours") for name in HOURLY_MEASURES]
-    return joined.select(*SERIES_DAY, "hour_mask", "band_centre", *arrays)
+    return joined.select(*SERIES_DAY, "hour_mask", *bands, *arrays)
 
 
 def hourly_training_rows(days: DataFrame) -> DataFrame:
-    """One row of hourly features per reported hour of `measure_days`, labelled 1 in a top day's peak band."""
+    """One row of hourly features per reported hour of `measure_days`, labelled 1 in a top day's peak band.
+
+    Days that were made with `midnight_labels` give those labels instead.
+    """
+    label = midnight_band_label() if "midnight_mask" in days.columns else peak_band_label()
     hours = reported_hours(days, HOURLY_MEASURES).withColumns(calendar_features("ts"))
-    return hours.select("series_id", "ts", *HOURLY_FEATURES, peak_band_label().alias("label"))
+    return hours.select("series_id", "ts", *HOURLY_FEATURES, label.alias("label"))
 
 
 def hourly_scoring_rows(forecast: DataFrame, midnight_hour: int = 24) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import hour_end
+from gridcrest.functions.clock import add_hours, hour_end
+from gridcrest.functions.hour_arrays import hour_mask
 from gridcrest.operators.profiles import SERIES_DAY, calendar_days, demand_days, demand_readings
 
 TOP_DAYS = 5
@@ -79,10 +80,27 @@ def midnight_band_hours(demand: DataFrame, k: int = TOP_DAYS) -> DataFrame:
     )
 
 
-def with_midnight_labels(hours: DataFrame, demand: DataFrame) -> DataFrame:
-    """Replace the `label` of `hours` by the legacy one."""
-    marked = midnight_band_hours(demand).withColumn("label", F.lit(1))
-    return hours.drop("label").join(marked, ["series_id", "ts"], "left").fillna(0, ["label"])
+def with_midnight_labels(days: DataFrame, demand: DataFrame) -> DataFrame:
+    """Add `midnight_mask` to day profiles: a bit for each hour ending that legacy labels mark, null if none is.
+
+    The few marked days of a series are joined as one row, so its days can stay where they are.
+    """
+    start = add_hours("ts", F.lit(-1))
+    marked = (
+        midnight_band_hours(demand)
+        .withColumns({"delivery_date": F.to_date(start), "slot": F.hour(start)})
+        .groupBy(*SERIES_DAY)
+        .agg(hour_mask("slot").alias("mask"))
+        .groupBy("series_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("delivery_date", "mask"))).alias("masks"))
+    )
+    mask = F.try_element_at("masks", F.col("delivery_date"))
+    return days.join(marked, "series_id", "left").withColumn("midnight_mask", mask).drop("masks")
+
+
+def midnight_band_label() -> Column:
+    """1 where its day's `midnight_mask` marks `hour_ending`, else 0."""
+    return F.when(F.bit_get("midnight_mask", F.col("hour_ending") - 1) == 1, 1).otherwise(0)
 
 
 def with_running_threshold(days: DataFrame, k: int = TOP_DAYS) -> DataFrame:

@@ -19,7 +19,6 @@ from gridcrest.operators.peaks import (
     midnight_band_hours,
     peak_band_label,
     with_band_centre,
-    with_midnight_labels,
 )
 from gridcrest.operators.profiles import SERIES_DAY, demand_days, reported_hours
 from gridcrest.operators.roc import assign_folds
@@ -61,7 +60,8 @@ def hourly_training_set(spark: SparkSession, data_dir: str, peaks: int = TOP_DAY
 
 def hourly_training_set_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly training set with legacy labels: 00:00 and 21:00 to 23:00 of each top calendar day."""
-    return with_midnight_labels(hourly_training_set(spark, data_dir), Inputs(spark, data_dir).demand)
+    data = Inputs(spark, data_dir)
+    return hourly_training_rows(measure_days(data.demand, data.weather, data.series, midnight_labels=True))
 
 
 def peak_band_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,3 +20,8 @@ def test_hours_get_their_folds_without_being_shuffled(spark, small_dir, capsys,
     monkeypatch.setattr(plans.validation, "CrossValidation", lambda rows, *_: rows)
     keys = shuffle_keys(spark, capsys, lambda: plans.validation._hourly_validation(spark, small_dir, None))
     assert keys[0] == ["series_id"] and not any("label" in key for key in keys)
+
+
+def test_legacy_labels_are_joined_to_days(spark, small_dir, capsys):
+    keys = shuffle_keys(spark, capsys, lambda: plans.hourly_training_set_legacy(spark, small_dir))
+    assert keys and not any("ts" in key for key in keys)
