@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcrest.functions.clock import day_start_hour, from_epoch_hour
 from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hour_mask
 from gridcrest.operators.profiles import SERIES_DAY, SERIES_HOUR, demand_readings
-from gridcrest.session import broadcast_if_small, checkpoint
+from gridcrest.session import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 
 SPARSE_THRESHOLD = 0.8
 
@@ -39,16 +39,21 @@ def screen_demand(demand: DataFrame, series: DataFrame) -> DataFrame:
     """Give every row but one clean row per hour a `reason`. `demand` needs a stable, unique `row_id`.
 
     The clean row is the latest version. It is found by a partial aggregate rather than a window, and only
-    hours with several rows are joined back, so countless copies of one hour never meet in one task.
+    hours with several rows are joined back, so countless copies of one hour never meet in one task. Only days
+    with more rows than hours are searched, and rows are joined by day, which keeps their shuffles small.
     """
     version = F.struct("loaded_at", "demand", "market_demand", "row_id")
+    has_repeats = (F.count("*") > F.bit_count(hour_mask("hour_ending"))).alias("has_repeats")
+    days = demand_readings(demand).groupBy(*SERIES_DAY).agg(has_repeats).where("has_repeats").drop("has_repeats")
     contested = (
         demand_readings(demand)
+        .join(broadcast_if_small(days), list(SERIES_DAY), "left_semi")
         .groupBy(*SERIES_HOUR)
         .agg(F.max(version).alias("winner"), F.count("*").alias("n_versions"))
         .where(F.col("n_versions") > 1)
     )
-    winners = broadcast_if_small(contested.drop("n_versions"))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_ending", "winner"))).alias("winners")
+    winners = broadcast_if_small(contested.groupBy(*SERIES_DAY).agg(by_hour), MAX_BROADCAST_ROWS // HOURS_PER_DAY)
     listed = series.select("series_id", F.lit(True).alias("is_listed"))
     same_values = F.expr("demand = winner.demand AND market_demand <=> winner.market_demand")
     reason = (
@@ -60,7 +65,8 @@ def screen_demand(demand: DataFrame, series: DataFrame) -> DataFrame:
     )
     return (
         demand.join(listed, "series_id", "left")
-        .join(winners, list(SERIES_HOUR), "left")
+        .join(winners, list(SERIES_DAY), "left")
+        .withColumn("winner", F.try_element_at("winners", F.col("hour_ending")))
         .select(*demand.columns, reason.alias("reason"))
         .drop("row_id")
     )

@@ -25,3 +25,11 @@ def test_hours_get_their_folds_without_being_shuffled(spark, small_dir, capsys,
 def test_legacy_labels_are_joined_to_days(spark, small_dir, capsys):
     keys = shuffle_keys(spark, capsys, lambda: plans.hourly_training_set_legacy(spark, small_dir))
     assert keys and not any("ts" in key for key in keys)
+
+
+def test_rows_meet_their_latest_versions_by_day(spark, messy_dir, capsys, monkeypatch):
+    monkeypatch.setattr("gridcrest.operators.quality.broadcast_if_small", lambda rows, *_: rows.hint("merge"))
+    demand, series = (spark.read.parquet(f"{messy_dir}/demand_{name}.parquet") for name in ("history", "series"))
+    demand = demand.selectExpr("*", "_metadata.row_index AS row_id")
+    keys = shuffle_keys(spark, capsys, lambda: plans.quality.screen_demand(demand, series))
+    assert keys and not any("hour_ending" in key for key in keys)
