@@ -74,3 +74,17 @@ def test_ten_folds_share_one_binning_and_score_as_if_each_had_its_own(spark, mon
     for fold, model in zip(folds, models):
         alone = model.score(rows.where(f"fold = {fold}")).selectExpr("id", "p1 AS score")
         assert_same_rows(scores.where(f"fold = {fold}").select("id", "score").toArrow(), alone.toArrow(), 0)
+
+
+def test_bins_equal_those_of_a_binary_search_which_few_values_need(monkeypatch):
+    ordinary, cuts = np.random.default_rng(0).normal(size=5000), np.linspace(-2, 2, 63)
+    edges = [cuts, cuts * 1e-320, cuts * 8e307, 1 + np.arange(9) * 2.0**-52, [-np.inf, 0, np.inf], [0.5], []]
+    near_cuts = [np.nextafter(cuts, -9), np.nextafter(cuts, 9), *edges]
+    values = np.concatenate([ordinary, [np.nan, -0.0, -1.7e308, 1.7e308], *near_cuts])
+    expected = np.column_stack([np.searchsorted(slot, values) for slot in edges]) + binning.MISSING_BIN + 1
+    assert (binning.bin_matrix(pa.array([[value] * len(edges) for value in values]), edges) == expected).all()
+
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *given: searched.extend(given[1]) or search(*given))
+    binning.bin_matrix(pa.array([[value] for value in ordinary]), [cuts])
+    assert len(searched) < len(ordinary) / 10
