@@ -49,3 +49,30 @@ def test_only_nulls_are_missing_and_bins_may_outnumber_a_byte(spark):
     rows = spark.range(1).selectExpr("array(NULL, double('nan'), -1D, 0D, 0.5D) AS values")
     bins = rows.select(bin_numbers(F.col("values"), [list(range(300))] * 5)).first()[0]
     assert bins == [MISSING_BIN, 302, 2, 2, 3]
+
+
+def test_a_level_counts_the_child_with_fewer_rows_however_much_they_weigh(spark, monkeypatch):
+    rows = spark.range(1000, numPartitions=1).selectExpr("int(id < 10) AS label", "array(double(id < 50)) AS values")
+    counted = []
+
+    def histograms(*arguments, count=boosting._histograms):
+        sums = count(*arguments)
+        counted.append(sums[:, 0].sum())
+        return sums
+
+    monkeypatch.setattr(boosting, "_histograms", histograms)
+    boosting.boost(boosting.binned_blocks(rows, [[0.5]], 1), [[0.5]], (990, 10), 99.0, 1, 2, 0.3)
+    assert counted == [990 + 10 * 99, 40 + 10 * 99]
+
+
+def test_features_counted_in_pairs_have_the_sums_that_each_has_alone():
+    rng = np.random.default_rng(0)
+    bins, amounts = rng.integers(66, size=(5, 9000), dtype=np.uint8), rng.integers(-99, 99, 9000).astype(float)
+    for addends in (amounts, None):
+        assert (boosting._sum_by_bin(bins, addends, 66) == [np.bincount(line, addends, 66) for line in bins]).all()
+
+
+def test_the_trees_are_the_same_in_blocks_of_any_size(examples, monkeypatch):
+    in_whole_blocks = grow(examples, tasks=1, trees=2)
+    monkeypatch.setattr(boosting, "BLOCK_BYTES", 100)
+    assert grow(examples, tasks=1, trees=2) == in_whole_blocks
