@@ -88,3 +88,11 @@ def test_bins_equal_those_of_a_binary_search_which_few_values_need(monkeypatch):
     monkeypatch.setattr(np, "searchsorted", lambda *given: searched.extend(given[1]) or search(*given))
     binning.bin_matrix(pa.array([[value] for value in ordinary]), [cuts])
     assert len(searched) < len(ordinary) / 10
+
+
+def test_folds_are_stored_so_that_a_pass_reads_only_its_own_columns(spark, capsys):
+    rows = spark.range(40).selectExpr("id AS x", "int(id % 2) AS label", "int(id div 4) AS fold")
+    stored = CrossValidation(rows, ["x"], BoostingSettings()).rows
+    assert_same_rows(stored.toArrow(), rows.toArrow())
+    stored.select("label").explain()
+    assert "ReadSchema: struct<label:int>" in capsys.readouterr().out
