@@ -123,3 +123,15 @@ def test_a_station_that_serves_most_series_is_spread_with_default_skew_limits(sp
 def test_shifted_service_samples_are_not_broadcast_however_small_their_replies_look(spark, small_dir, capsys):
     plan = plan_of(plans.weather_clock_check(spark, small_dir), capsys)
     assert re.findall(r"(\w+Join) \[station_id#\w+, ts#", plan) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("job", [plans.hourly_peak_outlook_legacy])
+def test_legacy_outlooks_prepare_their_rows_while_they_train(spark, small_dir, monkeypatch, job):
+    def stop(train, rows):
+        raise InterruptedError
+
+    monkeypatch.setattr(plans.outlook, "while_training", stop)
+    monkeypatch.setattr(plans.outlook, "fit_classifier", lambda *_: pytest.fail("Training ran on its own."))
+    monkeypatch.setattr(plans.outlook, "checkpoint", lambda rows: rows)
+    with pytest.raises(InterruptedError):
+        job(spark, small_dir)
