@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -151,6 +151,11 @@ class Training:
     positive_weight: float | None = None
     edges: Edges | None = None
 
+    def is_start_of(self, other: Training) -> bool:
+        """Whether `other` grows the same trees and then more."""
+        extended = replace(self, settings=replace(self.settings, trees=other.settings.trees))
+        return self.rows is other.rows and 0 < self.settings.trees < other.settings.trees and extended == other
+
 
 @dataclass(frozen=True)
 class GroupedRows:
@@ -193,7 +198,8 @@ def fit_classifier(
 def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> list[PeakClassifier]:
     """Fit several models, as many at a time as the executors can keep the rows of in memory.
 
-    That is all that the cluster decides: each model depends on its rows and settings alone.
+    That is all that the cluster decides: each model depends on its rows and settings alone. A model that differs from
+    another only by having fewer trees is made of that one's first trees.
     """
     if not trainings:
         return []
@@ -202,10 +208,21 @@ def fit_classifiers(trainings: Sequence[Training], features: Sequence[str]) -> l
     spark = trainings[0].rows.sparkSession
     # Long fits cut their lineage in the checkpoint folder, which has to be set before they run side by side.
     shared_folder(spark)
+    by_size = sorted(range(len(trainings)), key=lambda number: -trainings[number].settings.trees)
+    shared_fits: dict[int, list[int]] = {}
+    for number in by_size:
+        longest = next((other for other in shared_fits if trainings[number].is_start_of(trainings[other])), number)
+        shared_fits.setdefault(longest, []).append(number)
     largest = max(_cells(training, features) for training in trainings)
     cores = spark.sparkContext.defaultParallelism
-    at_once = min(len(trainings), max(cores * _CACHED_CELLS_PER_CORE // largest, 1))
-    return in_parallel(spark, lambda training: _fit(training, features, math.ceil(cores / at_once)), trainings, at_once)
+    at_once = min(len(shared_fits), max(cores * _CACHED_CELLS_PER_CORE // largest, 1))
+
+    def fit(longest: int) -> dict[int, PeakClassifier]:
+        sizes = [trainings[number].settings.trees for number in shared_fits[longest]]
+        return dict(zip(shared_fits[longest], _fit(trainings[longest], features, math.ceil(cores / at_once), sizes)))
+
+    models = ChainMap(*in_parallel(spark, fit, list(shared_fits), at_once))
+    return [models[number] for number in range(len(trainings))]
 
 
 class ModelStore:
@@ -255,7 +272,8 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"array({values})")
 
 
-def _fit(training: Training, features: Sequence[str], cores: int) -> PeakClassifier:
+def _fit(training: Training, features: Sequence[str], cores: int, sizes: Sequence[int]) -> list[PeakClassifier]:
+    """For each of `sizes`, the model of so many of the first trees."""
     counts, settings = training.counts, training.settings
     positive_weight = training.positive_weight or counts.positive_weight
     rows = training.rows.select(feature_array(training.rows, features).alias("values"), "label")
@@ -266,9 +284,12 @@ def _fit(training: Training, features: Sequence[str], cores: int) -> PeakClassif
         rows, positive_weight = thin_out(rows, shares), positive_weight * shares[0] / shares[1]
     blocks = binned_blocks(rows, edges, _task_count(_cells(training, features), cores))
     trees = boost(blocks, edges, class_sizes, positive_weight, settings.trees, settings.depth, settings.learning_rate)
-    params = {"maxIter": settings.trees, "maxDepth": settings.depth, "stepSize": float(settings.learning_rate)}
-    model = to_model(rows.sparkSession, trees, len(features), seed=settings.seed, **params)
-    return PeakClassifier(model, tuple(features), edges, settings, positive_weight)
+    params = {"seed": settings.seed, "maxDepth": settings.depth, "stepSize": float(settings.learning_rate)}
+    models = (to_model(rows.sparkSession, trees[:size], len(features), maxIter=size, **params) for size in sizes)
+    return [
+        PeakClassifier(model, tuple(features), edges, replace(settings, trees=size), positive_weight)
+        for model, size in zip(models, sizes)
+    ]
 
 
 def _cells(training: Training, features: Sequence[str]) -> int:

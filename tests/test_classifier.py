@@ -7,6 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from gridcrest.operators.binning import find_edges
+from gridcrest.operators.boosting import boost
 from gridcrest.operators.classifier import (
     BoostingSettings,
     FeatureMismatchError,
@@ -155,3 +156,14 @@ def test_each_series_gets_its_own_model_or_none(spark):
     ]
     alone = score_per_series(training.where("series_id = 1").repartition(3), coming.where("series_id = 1"), ["heat"])
     assert alone.orderBy("delivery_date").collect() == rows[2:4]
+
+
+def test_models_that_differ_only_in_their_number_of_trees_share_one_fit(model, planted, monkeypatch):
+    fits = []
+    monkeypatch.setattr("gridcrest.operators.classifier.boost", lambda *given: fits.append(given[4:]) or boost(*given))
+    grid = [SMALL, BoostingSettings(trees=1, depth=2, learning_rate=0.1), BoostingSettings(trees=4, depth=2)]
+    counts = count_classes(planted)
+    models = fit_classifiers([Training(planted, counts, settings) for settings in grid], FEATURES)
+    assert sorted(fits) == [(1, 2, 0.1), (4, 2, 0.3)]
+    assert [(fitted.settings, fitted.trees.getNumTrees) for fitted in models] == list(zip(grid, (3, 1, 4)))
+    assert_same_rows(models[0].score(planted).toArrow(), model.score(planted).toArrow(), 0)
