@@ -1,9 +1,47 @@
 """Hourly rows cross the network as days, or at least day by day, which keeps shuffles small."""
 
+import datetime as dt
 import re
+from contextlib import suppress
+from pathlib import Path
+
+import pytest
 
 from gridcrest import plans
 from gridcrest.session import session_settings
+from gridcrest.streaming.feeds import StagedFeed
+
+HOURS = 48_000
+
+
+@pytest.fixture(scope="module")
+def hours(spark):
+    """A hundred days of twenty series."""
+    return spark.range(HOURS, numPartitions=2).selectExpr(
+        "id div 2400 AS series_id",
+        "1L AS zone_id",
+        "date_add('2025-01-01', int(id div 24 % 100)) AS delivery_date",
+        "int(id % 24 + 1) AS hour_ending",
+        "double(pmod(hash(id), 50)) AS market_demand",
+        "double(pmod(hash(id, 1), 50)) AS demand",
+        "to_timestamp_ntz(date_add(delivery_date, 1)) AS loaded_at",
+    )
+
+
+def shuffled_bytes(spark, work) -> int:
+    """The size of the shuffle files that `work()` leaves, when nothing is small enough to be broadcast."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work()
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
 
 
 def shuffle_keys(spark, capsys, build) -> list[list[str]]:
@@ -33,3 +71,7 @@ def test_rows_meet_their_latest_versions_by_day(spark, messy_dir, capsys, monkey
     demand = demand.selectExpr("*", "_metadata.row_index AS row_id")
     keys = shuffle_keys(spark, capsys, lambda: plans.quality.screen_demand(demand, series))
     assert keys and not any("hour_ending" in key for key in keys)
+
+
+def test_a_replay_of_few_periods_is_staged_without_a_shuffle(spark, hours, tmp_path):
+    assert shuffled_bytes(spark, lambda: StagedFeed(hours, "loaded_at", [dt.datetime(2025, 2, 1)], str(tmp_path))) == 0
