@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from gridcrest import plans
+from gridcrest.operators.bundles import bundle, gather_months, unbundle
 from gridcrest.session import session_settings
+from gridcrest.stores.history import DemandStore
 from gridcrest.streaming.feeds import StagedFeed
+from tests.comparison import assert_same_rows
 
 HOURS = 48_000
 
@@ -75,3 +78,22 @@ def test_rows_meet_their_latest_versions_by_day(spark, messy_dir, capsys, monkey
 
 def test_a_replay_of_few_periods_is_staged_without_a_shuffle(spark, hours, tmp_path):
     assert shuffled_bytes(spark, lambda: StagedFeed(hours, "loaded_at", [dt.datetime(2025, 2, 1)], str(tmp_path))) == 0
+
+
+def test_bundles_give_back_every_row_with_its_nulls_and_copies(spark):
+    rows = spark.range(25_000, numPartitions=2).selectExpr(
+        "nullif(id % 3, 1) AS key", "if(id < 11000, id % 9, NULL) AS number", "nullif(string(id % 4), '2') AS text"
+    )
+    assert_same_rows(unbundle(bundle(rows, ["key"]), ["number", "text"]).toArrow(), rows.toArrow())
+
+
+def test_a_flood_of_copies_shrinks_before_it_is_gathered(spark, hours):
+    flood = spark.range(HOURS, numPartitions=2).crossJoin(hours.limit(1).hint("broadcast")).drop("id")
+    assert gather_months(flood).count() == 2
+
+
+def test_the_demand_store_shuffles_an_hour_once_and_in_few_bytes(spark, hours, tmp_path):
+    store = DemandStore(spark, str(tmp_path))
+    assert shuffled_bytes(spark, lambda: store.seed(hours)) < 10 * HOURS
+    assert_same_rows(store.read().drop("updated_at", "change").toArrow(), hours.drop("zone_id", "loaded_at").toArrow())
+    assert len(store.read().inputFiles()) <= spark.sparkContext.defaultParallelism + 3
