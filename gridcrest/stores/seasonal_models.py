@@ -21,8 +21,8 @@ from gridcrest.operators.seasonal import (
     stack_measures,
     sum_days,
 )
-from gridcrest.session import broadcast_if_small, checkpoint
-from gridcrest.sources.tables import Table
+from gridcrest.session import broadcast_if_small, checkpoint, tasks_for
+from gridcrest.sources.tables import GatheredTable, Table
 from gridcrest.stores.incremental import Touched
 from gridcrest.stores.provenance import Stage
 
@@ -52,7 +52,7 @@ class SeasonalModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sums = Table(spark, f"{path}/sums", PARTIAL_SUMS, F.col("year"))
+        self.sums = GatheredTable(spark, f"{path}/sums", PARTIAL_SUMS, F.col("year"))
         fields = f"series_id bigint, {MODEL_FIELDS}, fingerprint bigint, fit_no int"
         self._models = Table(spark, f"{path}/models", fields)
         self._stations = Table(spark, f"{path}/stations", "series_id bigint, station_id bigint")
@@ -64,8 +64,8 @@ class SeasonalModelStore:
     def update(self, demand: DataFrame, weather: DataFrame, series: DataFrame) -> None:
         """Take in the history rows loaded since the last update, reading the values of the days they touch alone.
 
-        The whole history is compared instead if the store is new, if the last update stopped halfway, or if the tables
-        have gained or lost rows with earlier load times.
+        A new store sums the whole history. That is compared with the sums if the last update stopped halfway, or if the
+        tables have gained or lost rows with earlier load times.
         """
         recorded, stations = self._stage.record().get("made_from", {}), self._stations.conform(series)
         hours = _GrowingTable(demand, SERIES_HOUR, recorded.get("demand"))
@@ -74,8 +74,10 @@ class SeasonalModelStore:
         def work() -> None:
             if hours.has_only_grown and readings.has_only_grown:
                 self._take_in(hours, readings, stations)
-            else:
+            elif self.sums.version():
                 self.refresh(measure_days(demand, weather, stations))
+            else:
+                self._fill(measure_days(demand, weather, stations), hours.extent["rows"])
             self._stations.overwrite(stations)
 
         digest = stations.agg(F.bit_xor(F.xxhash64("series_id", "station_id"))).first()[0]
@@ -98,6 +100,12 @@ class SeasonalModelStore:
     def read(self) -> DataFrame:
         return self._models.read().drop("fingerprint")
 
+    def _fill(self, days: DataFrame, n_hours: int) -> None:
+        """With no sums to compare them to, the days are needed only once and aren't stored."""
+        by_series = days.repartition(tasks_for(days.sparkSession, n_hours), "series_id")
+        self.sums.overwrite(sum_days(stack_measures(by_series, HOURLY_MEASURES)))
+        self._solve()
+
     def _take_in(self, demand: _GrowingTable, weather: _GrowingTable, stations: DataFrame) -> None:
         # The reading at midnight belongs to the day that it ends.
         reading_day = F.to_date(add_hours("ts", F.lit(-1)))
