@@ -19,7 +19,7 @@ from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.landing import land_files, stream_landed_files
 from gridcrest.sources.schemas import DEMAND_FILES, DEMAND_HISTORY
 from gridcrest.sources.tables import ScreenedTable
-from gridcrest.stores.incremental import IncrementalTable, RevisedTable, Touched
+from gridcrest.stores.incremental import GatheredIncrementalTable, IncrementalTable, RevisedTable, Touched
 from gridcrest.streaming.feeds import Arrivals, MicroBatchJob, replay
 
 # A day's rows are due the next morning; those loaded this long after its start are late.
@@ -59,7 +59,7 @@ class CurrentDemand(MicroBatchJob):
             "loaded_at timestamp_ntz, first_loaded_at timestamp_ntz"
         )
         collapse = partial(collapse_demand, time="loaded_at", lowest=["first_loaded_at"])
-        self._hours = IncrementalTable(spark, f"{folder}/current_demand", schema, collapse)
+        self._hours = GatheredIncrementalTable(spark, f"{folder}/current_demand", schema, collapse)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._hours.add(demand_readings(batch).withColumn("first_loaded_at", F.col("loaded_at")), batch_id)

@@ -11,6 +11,7 @@ from gridcrest import plans
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
+from gridcrest.streaming.demand import CurrentDemand
 from gridcrest.streaming.feeds import StagedFeed
 from tests.comparison import assert_same_rows
 
@@ -97,3 +98,7 @@ def test_the_demand_store_shuffles_an_hour_once_and_in_few_bytes(spark, hours, t
     assert shuffled_bytes(spark, lambda: store.seed(hours)) < 10 * HOURS
     assert_same_rows(store.read().drop("updated_at", "change").toArrow(), hours.drop("zone_id", "loaded_at").toArrow())
     assert len(store.read().inputFiles()) <= spark.sparkContext.defaultParallelism + 3
+
+
+def test_a_batch_of_current_demand_is_shuffled_once_and_in_few_bytes(spark, hours, tmp_path):
+    assert shuffled_bytes(spark, lambda: CurrentDemand(spark, str(tmp_path)).process(hours, 0)) < 10 * HOURS
