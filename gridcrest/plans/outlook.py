@@ -110,8 +110,8 @@ def daily_peak_outlook_legacy(
 
     Writes `daily_outlook_legacy`.
     """
-    model = train_daily(daily_training_set_legacy(spark, data_dir), settings)
-    outlook = score_coming_days(model, daily_scoring_set_legacy(spark, data_dir))
+    train = partial(train_daily, daily_training_set_legacy(spark, data_dir), settings)
+    outlook = score_coming_days(*while_training(train, daily_scoring_set_legacy(spark, data_dir)))
     return publish(outlook, f"{job_folder(spark, 'daily_peak_outlook_legacy', output_dir)}/daily_outlook_legacy")
 
 

@@ -125,7 +125,7 @@ def test_shifted_service_samples_are_not_broadcast_however_small_their_replies_l
     assert re.findall(r"(\w+Join) \[station_id#\w+, ts#", plan) == ["SortMergeJoin"]
 
 
-@pytest.mark.parametrize("job", [plans.hourly_peak_outlook_legacy])
+@pytest.mark.parametrize("job", [plans.hourly_peak_outlook_legacy, plans.daily_peak_outlook_legacy])
 def test_legacy_outlooks_prepare_their_rows_while_they_train(spark, small_dir, monkeypatch, job):
     def stop(train, rows):
         raise InterruptedError
