@@ -11,7 +11,13 @@ from gridcrest.functions.clock import add_hours, wall_time
 from gridcrest.functions.hour_arrays import hour_mask
 from gridcrest.operators.peaks import top_days, with_day_peak
 from gridcrest.operators.profiles import SERIES_DAY, demand_readings
-from gridcrest.operators.versions import collapse_day_versions, collapse_demand, current_days, day_versions
+from gridcrest.operators.versions import (
+    collapse_copies,
+    collapse_day_versions,
+    collapse_demand,
+    current_days,
+    day_versions,
+)
 from gridcrest.operators.zones import ZONE_SERIES, zone_hours
 from gridcrest.session import checkpoint, job_folder
 from gridcrest.sources.demand_csv import DEMAND_LINES, parse_demand_files
@@ -77,21 +83,22 @@ class DailyDemand(MicroBatchJob):
             "series_id bigint, delivery_date date, n_readings bigint, n_late bigint, "
             "demand_max double, demand_mean double, demand_min double"
         )
-        self._readings = IncrementalTable(spark, f"{folder}/readings", DEMAND_HISTORY, lambda rows: rows.distinct())
+        self._readings = GatheredIncrementalTable(spark, f"{folder}/readings", DEMAND_HISTORY, collapse_copies)
         self._days = RevisedTable(spark, f"{folder}/daily_demand", schema, SERIES_DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings = demand_readings(batch)
         self._readings.add(readings, batch_id)
         deadline = add_hours(F.col("delivery_date").cast("timestamp_ntz"), F.lit(LATE_AFTER_HOURS))
-        days = self._readings.read(Touched.by(readings, SERIES_DAY)).groupBy(*SERIES_DAY).agg(
+        touched = Touched.by(readings, SERIES_DAY)
+        days = self._readings.read(touched.coarse_if_large("series_id")).groupBy(*SERIES_DAY).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("loaded_at") >= deadline).alias("n_late"),
             F.max("demand").alias("demand_max"),
             F.avg("demand").alias("demand_mean"),
             F.min("demand").alias("demand_min"),
         )
-        self._days.add(days, batch_id)
+        self._days.add(touched.select(days), batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -11,7 +11,7 @@ from gridcrest import plans
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
-from gridcrest.streaming.demand import CurrentDemand
+from gridcrest.streaming.demand import CurrentDemand, DailyDemand
 from gridcrest.streaming.feeds import StagedFeed
 from tests.comparison import assert_same_rows
 
@@ -102,3 +102,12 @@ def test_the_demand_store_shuffles_an_hour_once_and_in_few_bytes(spark, hours, t
 
 def test_a_batch_of_current_demand_is_shuffled_once_and_in_few_bytes(spark, hours, tmp_path):
     assert shuffled_bytes(spark, lambda: CurrentDemand(spark, str(tmp_path)).process(hours, 0)) < 10 * HOURS
+
+
+def test_a_large_batch_of_daily_demand_moves_few_bytes_and_writes_only_its_days(spark, hours, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridcrest.stores.incremental.MAX_BROADCAST_ROWS", 10)
+    job, is_early = DailyDemand(spark, str(tmp_path)), "(series_id + day(delivery_date)) % 2 = 0 OR hour_ending = 1"
+    batches = enumerate([hours.where(is_early), hours.where(f"NOT ({is_early})")])
+    assert shuffled_bytes(spark, lambda: [job.process(batch, number) for number, batch in batches]) < 25 * HOURS
+    assert job.result().groupBy("n_readings").count().collect() == [(24, HOURS / 24)]
+    assert spark.read.parquet(f"{tmp_path}/daily_demand/data", recursiveFileLookup=True).count() == 1.5 * HOURS / 24
