@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import utc_instant
-from gridcrest.session import checkpoint
+from gridcrest.functions.clock import add_hours, hour_end, hour_ending, on_full_hour, utc_instant
+from gridcrest.functions.hour_arrays import HOURS_ENDING, hour_mask
+from gridcrest.operators.bundles import bundle, unbundle
+from gridcrest.operators.profiles import SERIES_DAY
+from gridcrest.session import checkpoint, tasks_for
 
 ROWS_PER_SALT = 1000
 
@@ -58,10 +61,32 @@ def join_salted(
 
 
 def join_readings(hours: DataFrame, weather: DataFrame, series: DataFrame) -> DataFrame:
-    """Pair each row of `hours` with every reading of its series' station at its `ts`, or with nulls."""
-    readings = weather.drop("loaded_at").withColumn("matched", F.lit(True))
-    joined = with_station(hours, series).join(readings, ["station_id", "ts"], "left")
-    return joined.withColumn("matched", F.isnotnull("matched"))
+    """Pair each of the `dated_hours` with every reading of its series' station at the hour's end, `ts`, or with nulls.
+
+    Both sides are joined as bundles of a day, with all their columns, so they should have no others than are needed.
+    A hot station is spread over the tasks by its days.
+    """
+    key, day = ["station_id", "delivery_date"], F.to_date(add_hours("ts", F.lit(-1)))
+    about = {"delivery_date": day, "reading_hour": hour_ending("ts"), "matched": F.lit(True)}
+    readings = weather.where(on_full_hour("ts")).withColumns(about).drop("ts", "loaded_at")
+    # A day may come in several bundles, of which none can tell that an hour has no reading. So each gap gets a row.
+    gaps = (
+        readings.groupBy(key)
+        .agg(hour_mask("reading_hour").alias("hour_mask"))
+        .withColumn("reading_hour", F.explode(F.lit(list(HOURS_ENDING))))
+        .where(F.bit_get("hour_mask", "reading_hour") == 0)
+        .drop("hour_mask")
+    )
+    tasks = tasks_for(hours.sparkSession, hours.count() + weather.count())
+    left = with_station(bundle(hours, SERIES_DAY), series).repartition(tasks, *key)
+    right = bundle(readings.unionByName(gaps, allowMissingColumns=True), key).repartition(tasks, *key)
+    joined = unbundle(left.join(right.hint("merge"), key, "left"), hours.drop(*SERIES_DAY).columns)
+    pairs = unbundle(joined, ["reading_hour", *readings.drop(*key, "reading_hour").columns])
+    return (
+        pairs.where(F.isnull("reading_hour") | (F.col("reading_hour") == F.col("hour_ending")))
+        .withColumns({"ts": hour_end(), "matched": F.isnotnull("matched")})
+        .drop("reading_hour")
+    )
 
 
 def join_as_of(rows: DataFrame, events: DataFrame, key: str, ts: str, value: str) -> DataFrame:

@@ -75,7 +75,7 @@ def sparse_column_filter(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     columns = [*DEMAND_MEASURES, *STATION_COLUMNS]
     keys = ["series_id", "station_id", "ts", "hour_ending"]
-    joined = demand_with_readings(Inputs(spark, data_dir)).select(*keys, *columns)
+    joined = demand_with_readings(Inputs(spark, data_dir), STATION_COLUMNS).select(*keys, *columns)
     dense, profile = drop_sparse_columns(joined, columns)
     Table(spark, f"{job_folder(spark, 'sparse_column_filter', output_dir)}/dense_hours").overwrite(dense)
     return profile

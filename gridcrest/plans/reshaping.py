@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcrest.functions.clock import epoch_hour, from_epoch_hour, hour_end, on_full_hour
+from gridcrest.functions.clock import epoch_hour, from_epoch_hour, on_full_hour
 from gridcrest.functions.hour_arrays import HOURS_ENDING, hour_columns, hours_mean, hours_statistics, known_hours
 from gridcrest.operators.features import measure_days, profile_columns
 from gridcrest.operators.joins import join_readings, join_station_days, with_station
@@ -13,6 +15,7 @@ from gridcrest.operators.profiles import (
     DEMAND_MEASURES,
     FORECAST_WEATHER,
     HOURLY_MEASURES,
+    SERIES_HOUR,
     WEATHER_MEASURES,
     calendar_days,
     dated_hours,
@@ -49,14 +52,15 @@ def weather_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("station_id", "reading_date", *profile_columns(*FORECAST_WEATHER))
 
 
-def demand_with_readings(data: Inputs) -> DataFrame:
-    """Every dated demand row beside each reading taken at its station at the end of its hour."""
-    return join_readings(dated_hours(data.demand).withColumn("ts", hour_end()), data.weather, data.series)
+def demand_with_readings(data: Inputs, columns: Sequence[str]) -> DataFrame:
+    """Every dated demand row beside the `columns` of each reading taken at its station at the end of its hour."""
+    hours = dated_hours(data.demand).select(*SERIES_HOUR, *DEMAND_MEASURES)
+    return join_readings(hours, data.weather.select("station_id", "ts", *columns), data.series)
 
 
 def join_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every demand row the weather at the end of its hour. Nothing is averaged, so repeats multiply."""
-    return demand_with_readings(Inputs(spark, data_dir)).select(
+    return demand_with_readings(Inputs(spark, data_dir), [*WEATHER_MEASURES, "conditions"]).select(
         "series_id", "ts", "hour_ending", *DEMAND_MEASURES, "station_id", "matched", *WEATHER_MEASURES, "conditions"
     )
 

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from gridcrest import plans
+from gridcrest.functions.clock import hour_end
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
+from gridcrest.operators.joins import join_readings
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand
@@ -111,3 +113,18 @@ def test_a_large_batch_of_daily_demand_moves_few_bytes_and_writes_only_its_days(
     assert shuffled_bytes(spark, lambda: [job.process(batch, number) for number, batch in batches]) < 25 * HOURS
     assert job.result().groupBy("n_readings").count().collect() == [(24, HOURS / 24)]
     assert spark.read.parquet(f"{tmp_path}/daily_demand/data", recursiveFileLookup=True).count() == 1.5 * HOURS / 24
+
+
+def test_hours_meet_their_readings_in_few_bytes_also_where_a_day_is_split_or_has_gaps(spark, hours):
+    series = spark.range(19).selectExpr("id AS series_id", "nullif(id % 4, 3) AS station_id")
+    # Readings fall at random on half hours, so some hours have several and others none.
+    weather = spark.range(6000, numPartitions=3).selectExpr(
+        "id % 2 AS station_id",
+        "timestampadd(MINUTE, 30 * pmod(hash(id), 4000), TIMESTAMP_NTZ '2025-01-01') AS ts",
+        "nullif(id % 30, 7) AS temperature",
+    )
+    located, found = hours.join(series, "series_id", "left").withColumn("ts", hour_end()), []
+    expected = located.join(weather.selectExpr("*", "true AS matched"), ["station_id", "ts"], "left").fillna(False)
+    by_day = shuffled_bytes(spark, lambda: found.append(join_readings(hours, weather, series).toArrow()))
+    by_hour = shuffled_bytes(spark, lambda: assert_same_rows(found[0].select(expected.columns), expected.toArrow()))
+    assert by_day < 0.8 * by_hour
