@@ -11,6 +11,7 @@ from gridcrest import plans
 from gridcrest.functions.clock import hour_end
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
 from gridcrest.operators.joins import join_readings
+from gridcrest.operators.profiles import demand_days
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand
@@ -128,3 +129,9 @@ def test_hours_meet_their_readings_in_few_bytes_also_where_a_day_is_split_or_has
     by_day = shuffled_bytes(spark, lambda: found.append(join_readings(hours, weather, series).toArrow()))
     by_hour = shuffled_bytes(spark, lambda: assert_same_rows(found[0].select(expected.columns), expected.toArrow()))
     assert by_day < 0.8 * by_hour
+
+
+def test_the_tasks_of_a_backtest_grow_in_number_and_not_in_size(spark, hours, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("gridcrest.session.HOURS_PER_TASK", HOURS // tasks)
+    assert plans.forecasting.with_origins(demand_days(hours), HOURS).rdd.getNumPartitions() >= tasks
