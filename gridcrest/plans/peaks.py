@@ -19,7 +19,7 @@ from gridcrest.operators.peaks import (
 )
 from gridcrest.operators.profiles import SERIES_DAY, daily_heat, demand_days, demand_readings
 from gridcrest.operators.zones import zone_peaks, zone_series_days
-from gridcrest.session import checkpoint, job_folder
+from gridcrest.session import checkpoint, job_folder, tasks_for
 from gridcrest.sources.inputs import Inputs
 from gridcrest.sources.tables import Table
 
@@ -104,7 +104,12 @@ def load_shape_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
 
     A shape is the day's 24 hours divided by its peak. Writes the centres and their sizes to `shape_centres`.
     """
-    days = label_top_days(with_day_peak(demand_days(demand_readings(Inputs(spark, data_dir).demand))))
+    demand = Inputs(spark, data_dir).demand
+    days, tasks = with_day_peak(demand_days(demand_readings(demand))), tasks_for(spark, demand.count())
+    # Every pass of the clustering reads the partitions of the labels' shuffle, so a long history needs more of them.
+    if tasks > spark.sparkContext.defaultParallelism:
+        days = days.repartition(tasks, "series_id")
+    days = label_top_days(days)
     shapes = days.where((known_hours("demand_hours") == HOURS_PER_DAY) & (F.col("peak_demand") > 0)).select(
         *SERIES_DAY,
         (F.col("label") == 1).alias("is_top_day"),

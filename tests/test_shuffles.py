@@ -135,3 +135,17 @@ def test_the_tasks_of_a_backtest_grow_in_number_and_not_in_size(spark, hours, mo
     tasks = 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr("gridcrest.session.HOURS_PER_TASK", HOURS // tasks)
     assert plans.forecasting.with_origins(demand_days(hours), HOURS).rdd.getNumPartitions() >= tasks
+
+
+def test_the_tasks_of_clustering_grow_in_number_and_not_in_size(spark, small_dir, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+
+    def stop(shapes):
+        assert shapes.rdd.getNumPartitions() >= tasks
+        raise InterruptedError
+
+    n_hours = spark.read.parquet(f"{small_dir}/demand_history.parquet").count()
+    monkeypatch.setattr("gridcrest.session.HOURS_PER_TASK", n_hours // tasks)
+    monkeypatch.setattr(plans.peaks, "cluster_shapes", stop)
+    with pytest.raises(InterruptedError):
+        plans.load_shape_clusters(spark, small_dir)
