@@ -149,3 +149,11 @@ def test_the_tasks_of_clustering_grow_in_number_and_not_in_size(spark, small_dir
     monkeypatch.setattr(plans.peaks, "cluster_shapes", stop)
     with pytest.raises(InterruptedError):
         plans.load_shape_clusters(spark, small_dir)
+
+
+def test_the_tasks_that_sort_hours_into_folds_grow_in_number_and_not_in_size(spark, small_dir, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    n_hours = spark.read.parquet(f"{small_dir}/demand_history.parquet").count()
+    monkeypatch.setattr("gridcrest.session.HOURS_PER_TASK", n_hours // tasks)
+    monkeypatch.setattr(plans.validation, "CrossValidation", lambda rows, *_: rows)
+    assert plans.validation._hourly_validation(spark, small_dir, None).rdd.getNumPartitions() >= tasks
