@@ -31,7 +31,9 @@ from gridcrest.session import job_folder, local_table
 
 # A block is copied several times on its way to each pass, which is cheap while it fits the processor's cache.
 BLOCK_ROWS = 1 << 16
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 2_000_000
+# At the other levels, the JVM would decompress and deserialise every block anew for each pass.
+_CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 # The cached margins take in this many trees at a time; until then every pass adds them anew.
 _TREES_PER_UPDATE = 5
@@ -120,11 +122,11 @@ def boost(
     weights = 1.0, max(round(positive_weight / unit), 1) * unit
     shape = len(edges), highest_bin(edges) + 1
     grown, absorbed, first_root = [], 0, None
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [blocks.persist(_CACHE_LEVEL)]
     try:
         while len(grown) < trees:
             if len(grown) - absorbed == _TREES_PER_UPDATE:
-                blocks = blocks.map(partial(_advance, grown[absorbed:])).persist(StorageLevel.MEMORY_AND_DISK)
+                blocks = blocks.map(partial(_advance, grown[absorbed:])).persist(_CACHE_LEVEL)
                 cached.append(blocks)
                 absorbed = len(grown)
                 if absorbed % _TREES_PER_CHECKPOINT == 0:
@@ -306,7 +308,8 @@ def _pieces(edges: Edges, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def _blocks(edges: Edges, pieces: Iterable[Row]) -> Iterator[_Block]:
     cell, held = np.min_scalar_type(highest_bin(edges)), (bytearray(), bytearray())
     row_size = len(edges) * cell.itemsize
-    block_size = min(BLOCK_ROWS, math.ceil(BLOCK_BYTES / row_size)) * row_size
+    # With its margins, a block stays just under a power of two, to which the JVM would round a large array up.
+    block_size = min(BLOCK_ROWS, math.ceil(BLOCK_BYTES / (row_size + 8))) * row_size
 
     def block(label: int) -> _Block:
         rows = np.frombuffer(held[label][:block_size], cell).reshape(-1, len(edges))

@@ -76,3 +76,16 @@ def test_the_trees_are_the_same_in_blocks_of_any_size(examples, monkeypatch):
     in_whole_blocks = grow(examples, tasks=1, trees=2)
     monkeypatch.setattr(boosting, "BLOCK_BYTES", 100)
     assert grow(examples, tasks=1, trees=2) == in_whole_blocks
+
+
+def test_no_pass_has_to_decompress_the_cached_blocks(examples, monkeypatch):
+    levels = []
+
+    def histograms(blocks, *arguments, count=boosting._histograms):
+        levels.append(blocks.getStorageLevel())
+        return count(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", histograms)
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 1)
+    grow(examples, tasks=1, trees=2)
+    assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
