@@ -1,5 +1,7 @@
 """Boosting from histograms gives MLlib's trees, from far less cached data and on any partitioning."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -89,3 +91,11 @@ def test_no_pass_has_to_decompress_the_cached_blocks(examples, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 1)
     grow(examples, tasks=1, trees=2)
     assert levels and all(level.deserialized and level.useMemory and level.useDisk for level in levels)
+
+
+def test_a_worker_that_counts_no_longer_searches_its_libraries_for_garbage(examples):
+    def count(blocks):
+        list(boosting._count_blocks(boosting._Targets((1.0, 1.0), 1.0, [], True), (3, 23), [], [0], blocks))
+        yield any(searched is vars(np) for searched in gc.get_objects())
+
+    assert boosting.binned_blocks(examples, EDGES, tasks=2).mapPartitions(count).collect() == [False, False]
