@@ -1,7 +1,7 @@
 """Joins that stay balanced when one station serves a large share of all series.
 
-The series list and the weather both grow with the data, so nothing here is broadcast by hint; Spark
-does so by itself only where it finds a side under its size limit.
+The series list and the weather both grow with the data, so nothing here is broadcast by hint unless it has been
+counted; Spark does so by itself only where it finds a side under its size limit.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from gridcrest.functions.clock import add_hours, hour_end, hour_ending, on_full_
 from gridcrest.functions.hour_arrays import HOURS_ENDING, hour_mask
 from gridcrest.operators.bundles import bundle, unbundle
 from gridcrest.operators.profiles import SERIES_DAY
-from gridcrest.session import checkpoint, tasks_for
+from gridcrest.session import broadcast_if_small, checkpoint, tasks_for
 
 ROWS_PER_SALT = 1000
 
@@ -78,7 +78,8 @@ def join_readings(hours: DataFrame, weather: DataFrame, series: DataFrame) -> Da
         .drop("hour_mask")
     )
     tasks = tasks_for(hours.sparkSession, hours.count() + weather.count())
-    left = with_station(bundle(hours, SERIES_DAY), series).repartition(tasks, *key)
+    stations = broadcast_if_small(series.select("series_id", "station_id"))
+    left = with_station(bundle(hours, SERIES_DAY), stations).repartition(tasks, *key)
     right = bundle(readings.unionByName(gaps, allowMissingColumns=True), key).repartition(tasks, *key)
     joined = unbundle(left.join(right.hint("merge"), key, "left"), hours.drop(*SERIES_DAY).columns)
     pairs = unbundle(joined, ["reading_hour", *readings.drop(*key, "reading_hour").columns])

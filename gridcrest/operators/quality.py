@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import day_start_hour, from_epoch_hour
@@ -25,12 +25,20 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def presence(name: str) -> Column:
+    """The column with true in place of every value: it has the same nulls, and takes next to nothing in a shuffle."""
+    return F.when(F.isnotnull(name), True).alias(name)
+
+
 def drop_sparse_columns(
-    rows: DataFrame, columns: Sequence[str], threshold: float = SPARSE_THRESHOLD
+    rows: DataFrame, columns: Sequence[str], threshold: float = SPARSE_THRESHOLD, outline: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Drop those of `columns` whose null fraction reaches `threshold`; also return the profile, with `kept`."""
+    """Drop those of `columns` whose null fraction reaches `threshold`; also return the profile, with `kept`.
+
+    An `outline` has the same rows with the `presence` of each column. If it is given, the nulls are counted there.
+    """
     kept = F.coalesce(F.col("null_fraction") < threshold, F.lit(False))
-    profile = checkpoint(null_profile(rows, columns).withColumn("kept", kept))
+    profile = checkpoint(null_profile(rows if outline is None else outline, columns).withColumn("kept", kept))
     sparse = [column.column_name for column in profile.collect() if not column.kept]
     return rows.drop(*sparse), profile
 

@@ -12,7 +12,13 @@ from gridcrest.functions.hour_arrays import HOURS_PER_DAY, hour_mask
 from gridcrest.operators.features import stack_daily_features, with_all_features
 from gridcrest.operators.forecasts import DOCUMENT_RECENCY
 from gridcrest.operators.profiles import DEMAND_MEASURES, SERIES_DAY, demand_readings
-from gridcrest.operators.quality import download_coverage, drop_sparse_columns, missing_hour_runs, screen_demand
+from gridcrest.operators.quality import (
+    download_coverage,
+    drop_sparse_columns,
+    missing_hour_runs,
+    presence,
+    screen_demand,
+)
 from gridcrest.operators.timeseries import newest
 from gridcrest.plans.feature_sets import daily_scoring_set, daily_training_set
 from gridcrest.plans.ingest import recent_service_history
@@ -75,8 +81,9 @@ def sparse_column_filter(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     columns = [*DEMAND_MEASURES, *STATION_COLUMNS]
     keys = ["series_id", "station_id", "ts", "hour_ending"]
-    joined = demand_with_readings(Inputs(spark, data_dir), STATION_COLUMNS).select(*keys, *columns)
-    dense, profile = drop_sparse_columns(joined, columns)
+    data = Inputs(spark, data_dir)
+    joined = demand_with_readings(data, STATION_COLUMNS).select(*keys, *columns)
+    dense, profile = drop_sparse_columns(joined, columns, outline=demand_with_readings(data, STATION_COLUMNS, presence))
     Table(spark, f"{job_folder(spark, 'sparse_column_filter', output_dir)}/dense_hours").overwrite(dense)
     return profile
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,13 @@ def weather_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("station_id", "reading_date", *profile_columns(*FORECAST_WEATHER))
 
 
-def demand_with_readings(data: Inputs, columns: Sequence[str]) -> DataFrame:
-    """Every dated demand row beside the `columns` of each reading taken at its station at the end of its hour."""
-    hours = dated_hours(data.demand).select(*SERIES_HOUR, *DEMAND_MEASURES)
-    return join_readings(hours, data.weather.select("station_id", "ts", *columns), data.series)
+def demand_with_readings(data: Inputs, columns: Sequence[str], value: Callable[[str], Column] = F.col) -> DataFrame:
+    """Every dated demand row beside the `columns` of each reading taken at its station at the end of its hour.
+
+    Those and the demand's measures go into the join as the `value` of their names.
+    """
+    hours = dated_hours(data.demand).select(*SERIES_HOUR, *map(value, DEMAND_MEASURES))
+    return join_readings(hours, data.weather.select("station_id", "ts", *map(value, columns)), data.series)
 
 
 def join_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 from contextlib import suppress
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +12,7 @@ from gridcrest import plans
 from gridcrest.functions.clock import hour_end
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
 from gridcrest.operators.joins import join_readings
-from gridcrest.operators.profiles import demand_days
+from gridcrest.operators.profiles import DEMAND_MEASURES, WEATHER_MEASURES, demand_days
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand
@@ -157,3 +158,29 @@ def test_the_tasks_that_sort_hours_into_folds_grow_in_number_and_not_in_size(spa
     monkeypatch.setattr("gridcrest.session.HOURS_PER_TASK", n_hours // tasks)
     monkeypatch.setattr(plans.validation, "CrossValidation", lambda rows, *_: rows)
     assert plans.validation._hourly_validation(spark, small_dir, None).rdd.getNumPartitions() >= tasks
+
+
+@pytest.fixture(scope="module")
+def history(spark, hours):
+    """The hours and the readings of four stations, in made-up values that don't compress, and their `n_bytes`."""
+    weather = spark.range(HOURS // 5, numPartitions=2).selectExpr(
+        "id div 2400 AS station_id",
+        "timestampadd(HOUR, id % 2400, TIMESTAMP_NTZ '2025-01-01') AS ts",
+        *(f"sin(hash(id, '{name}')) AS {name}" for name in WEATHER_MEASURES),
+        "ts AS loaded_at",
+    )
+    noise = (f"sin(hash(series_id, delivery_date, hour_ending, '{name}')) AS {name}" for name in DEMAND_MEASURES)
+    demand = hours.drop(*DEMAND_MEASURES).selectExpr("*", *noise)
+    series = spark.range(20).selectExpr("id AS series_id", "id % 4 AS station_id")
+    return SimpleNamespace(demand=demand, weather=weather, series=series, n_bytes=8 * (2 * HOURS + 4 * HOURS // 5))
+
+
+def test_the_sparse_column_filter_shuffles_each_value_once(spark, history, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans.quality, "Inputs", lambda *_: history)
+    monkeypatch.setattr(plans.quality, "STATION_COLUMNS", WEATHER_MEASURES)
+    profile, folder = [], str(tmp_path)
+    moved = shuffled_bytes(spark, lambda: profile.extend(plans.sparse_column_filter(spark, "", folder).collect()))
+    # The last hour of each series has no reading.
+    expected = dict.fromkeys(DEMAND_MEASURES, (HOURS, 0)) | dict.fromkeys(WEATHER_MEASURES, (HOURS, 20))
+    assert {row.column_name: (row.n_rows, row.n_null) for row in profile} == expected
+    assert moved < 1.6 * history.n_bytes
