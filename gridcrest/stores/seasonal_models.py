@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcrest.functions.clock import add_hours, wall_time
 from gridcrest.operators.features import measure_days
-from gridcrest.operators.joins import join_salted
+from gridcrest.operators.joins import gather_by_station, join_salted
 from gridcrest.operators.profiles import HOURLY_MEASURES, SERIES_DAY, SERIES_HOUR, dated_hours
 from gridcrest.operators.seasonal import (
     MODEL_FIELDS,
@@ -77,7 +77,7 @@ class SeasonalModelStore:
             elif self.sums.version():
                 self.refresh(measure_days(demand, weather, stations))
             else:
-                self._fill(measure_days(demand, weather, stations), hours.extent["rows"])
+                self._fill(demand, weather, stations, hours.extent["rows"] + readings.extent["rows"])
             self._stations.overwrite(stations)
 
         digest = stations.agg(F.bit_xor(F.xxhash64("series_id", "station_id"))).first()[0]
@@ -100,10 +100,12 @@ class SeasonalModelStore:
     def read(self) -> DataFrame:
         return self._models.read().drop("fingerprint")
 
-    def _fill(self, days: DataFrame, n_hours: int) -> None:
-        """With no sums to compare them to, the days are needed only once and aren't stored."""
-        by_series = days.repartition(tasks_for(days.sparkSession, n_hours), "series_id")
-        self.sums.overwrite(sum_days(stack_measures(by_series, HOURLY_MEASURES)))
+    def _fill(self, demand: DataFrame, weather: DataFrame, stations: DataFrame, n_hours: int) -> None:
+        """With no sums to compare them to, the days aren't stored. They are summed in the tasks that fold them."""
+        tasks, within = tasks_for(demand.sparkSession, n_hours), ["task"]
+        gathered = gather_by_station(demand, weather, stations, tasks)
+        days = measure_days(*gathered, broadcast_if_small(stations), within=within)
+        self.sums.overwrite(sum_days(stack_measures(days, HOURLY_MEASURES, within), within))
         self._solve()
 
     def _take_in(self, demand: _GrowingTable, weather: _GrowingTable, stations: DataFrame) -> None:

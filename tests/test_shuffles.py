@@ -11,10 +11,13 @@ import pytest
 from gridcrest import plans
 from gridcrest.functions.clock import hour_end
 from gridcrest.operators.bundles import bundle, gather_months, unbundle
-from gridcrest.operators.joins import join_readings
+from gridcrest.operators.features import measure_days
+from gridcrest.operators.joins import gather_by_station, join_readings
 from gridcrest.operators.profiles import DEMAND_MEASURES, WEATHER_MEASURES, demand_days
+from gridcrest.operators.seasonal_sums import WAVE_SEASONS
 from gridcrest.session import session_settings
 from gridcrest.stores.history import DemandStore
+from gridcrest.stores.seasonal_models import SeasonalModelStore
 from gridcrest.streaming.demand import CurrentDemand, DailyDemand
 from gridcrest.streaming.feeds import StagedFeed
 from tests.comparison import assert_same_rows
@@ -184,3 +187,24 @@ def test_the_sparse_column_filter_shuffles_each_value_once(spark, history, tmp_p
     expected = dict.fromkeys(DEMAND_MEASURES, (HOURS, 0)) | dict.fromkeys(WEATHER_MEASURES, (HOURS, 20))
     assert {row.column_name: (row.n_rows, row.n_null) for row in profile} == expected
     assert moved < 1.6 * history.n_bytes
+
+
+def test_a_new_model_store_shuffles_each_value_once_and_keeps_one_product_per_wave(spark, history, tmp_path):
+    store = SeasonalModelStore(spark, str(tmp_path))
+    moved = shuffled_bytes(spark, lambda: store.update(history.demand, history.weather, history.series))
+    assert moved < 2 * history.n_bytes
+    assert store.sums.read().selectExpr("size(masks)", "size(products)").collect() == [(100, len(WAVE_SEASONS))] * 120
+
+
+def test_gathering_spreads_a_hot_station_and_changes_no_day(spark, history, monkeypatch):
+    monkeypatch.setattr("gridcrest.operators.joins.SERIES_PER_COPY", 2)
+    # Series 0 is listed with two stations, 1 twice with the same, 18 with none and 19 not at all.
+    station = "CASE id WHEN 18 THEN NULL WHEN 19 THEN 2L ELSE 1L END AS station_id"
+    series = spark.range(21).selectExpr("id % 19 AS series_id", station)
+    # The first reading, at midnight, then belongs to the last day of a year.
+    demand = history.demand.withColumn("delivery_date", history.demand.delivery_date - 3)
+    gathered = measure_days(*gather_by_station(demand, history.weather, series, 5), series, within=["task"])
+    plain = measure_days(demand, history.weather, series)
+    days, expected = (rows.drop("band_centre").toArrow() for rows in (gathered, plain))
+    assert sorted(map(str, days.drop_columns("task").to_pylist())) == sorted(map(str, expected.to_pylist()))
+    assert max(days.group_by("task").aggregate([([], "count_all")])["count_all"].to_pylist()) < 0.7 * len(days)
