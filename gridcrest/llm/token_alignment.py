@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from gridcrest.llm.batches import binary_array, bounded_ranges, expand, flat_bytes, offsets_of, text_slices
 from gridcrest.llm.corpus import unique_texts
 from gridcrest.llm.execution import Scratch
-from gridcrest.llm.tokenization import ENCODE_BYTES
 from gridcrest.llm.vocabularies import Vocabulary
 from gridcrest.session import checkpoint
 
@@ -183,5 +182,7 @@ def _align(shipped: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     held = shipped.value
     if "aligner" not in held:
         held["aligner"] = _SliceAligner(held["models"])
-    for batch in text_slices(batches, ENCODE_BYTES):
+    for batch in text_slices(batches):
         yield from held["aligner"].align(batch)
+    # The worker lives on beside the stages that follow, which need the memory for the JVM.
+    pa.default_memory_pool().release_unused()

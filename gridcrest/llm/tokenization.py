@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,31 @@ class SharedEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+class IdMemo:
+    """The ids of the pieces of text met so far, in flat arrays of about `max_bytes`, or else `MAX_MEMO_BYTES`."""
+
+    def __init__(self, max_bytes: int | None = None):
+        self._max_bytes = max_bytes
+        self._pieces = self._ids = pa.array([], pa.large_binary())
+
+    def ids_of(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of the `distinct` pieces. Only those that aren't remembered go to `encode`."""
+        if self._pieces.nbytes + self._ids.nbytes > (self._max_bytes or MAX_MEMO_BYTES):
+            # Frequent pieces were met first.
+            kept = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+        wanted_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        entries = np.full(len(distinct), -1)
+        entries[wanted_as[known]] = known
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        pieces = distinct.take(new)
+        ids = pa.concat_arrays([self._ids, encode(pieces)])
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), ids
+        return ids.take(entries)
+
+
 class TextEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
@@ -52,7 +78,7 @@ class TextEncoder:
     are kept in a memo of bounded size. Tokenizers of any other kind get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int | None = None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -62,7 +88,7 @@ class TextEncoder:
         # Each character of a byte-level token stands for one byte.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._memo = IdMemo(memo_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them. Null is empty."""
@@ -73,25 +99,9 @@ class TextEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        ids, offsets = flat_bytes(self._memo.ids_of(pieces.dictionary, self._encode_pieces).take(pieces.indices))
         return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._pieces.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
-            # Frequent pieces were met first.
-            kept = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
-        wanted_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        entries = np.full(len(distinct), -1)
-        entries[wanted_as[known]] = known
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._pieces) + np.arange(len(new))
-        pieces = distinct.take(new)
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces)])
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), ids
-        return ids.take(entries)
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each text costs the library about as much as a word, so pieces that start with a space are sent together."""
         data, bounds = flat_bytes(pieces)

@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from gridcrest.llm.batches import binary_array, flat_bytes
-from gridcrest.llm.tokenization import TOKEN_ID, TextEncoder
+from gridcrest.llm.tokenization import TOKEN_ID, IdMemo, TextEncoder
 
 # The bytes that a byte-level vocabulary writes as themselves. The others get the code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-MAX_MEMO_WORDS = 400_000
+# A Python worker holds several vocabularies, and each memo twice while it grows.
+MEMO_BYTES = 12 << 20
 
 
 class Vocabulary(ABC):
@@ -51,21 +52,21 @@ class ByteLevelVocabulary(Vocabulary):
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         shifted, ids = dict(enumerate(others, 256)), definition["model"]["vocab"]
         super().__init__([entry.translate(shifted).encode("latin-1") for entry in sorted(ids, key=ids.get)])
-        self._encoder = TextEncoder(json.dumps(definition))
+        self._encoder = TextEncoder(json.dumps(definition), MEMO_BYTES)
 
     def encode(self, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._encoder.encode(spaced)
 
 
 class PieceVocabulary(Vocabulary):
-    """If no piece reaches from a word into the space after it, the library is asked only about words not met lately."""
+    """If no piece reaches from a word into the space after it, the library is asked only about unknown words."""
 
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
         spellings = [self._spelling(number) for number in range(self._model.get_piece_size())]
         super().__init__(spellings)
         self._may_cut = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
-        self._memo: dict[str, bytes] = {}
+        self._memo = IdMemo(MEMO_BYTES)
 
     def encode(self, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(spaced)
@@ -75,18 +76,14 @@ class PieceVocabulary(Vocabulary):
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        ids, offsets = flat_bytes(self._memo.ids_of(words.dictionary, self._encode_words).take(words.indices))
         return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        if len(self._memo) > MAX_MEMO_WORDS:
-            self._memo = {word: self._memo[word] for word in words if word in self._memo}
-        new = [word for word in words if word not in self._memo]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         # The library puts the leading space back.
-        for word, ids in zip(new, self._model.encode([word[1:] for word in new], num_threads=1)):
-            self._memo[word] = array("I", ids).tobytes()
-        return pa.array(list(map(self._memo.get, words)), pa.large_binary())
+        bare = [word[1:] for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False)]
+        encoded = self._model.encode(bare, num_threads=1)
+        return pa.array([array("I", ids).tobytes() for ids in encoded], pa.large_binary())
 
     def _spelling(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)

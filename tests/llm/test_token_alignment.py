@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, product
@@ -131,3 +132,17 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     for vocabulary, whole in zip(vocabularies(), expected):
         ids, offsets = vocabulary.encode(pa.array(spaced, pa.string()))
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == whole
+
+
+@pytest.mark.parametrize("side", [0, 1])
+def test_a_vocabulary_keeps_to_its_memory_and_its_ids_however_many_words_it_meets(side, monkeypatch):
+    texts = [pa.array(["".join(f" {n}" for n in range(first, first + 1000))]) for first in range(0, 30_000, 500)]
+    expected = [vocabularies()[side].encode(text)[0].tolist() for text in texts]
+    monkeypatch.setattr("gridcrest.llm.vocabularies.MEMO_BYTES", 50_000, raising=False)
+    vocabulary = Vocabulary.load(Path(files()[side]).read_bytes())
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    same = [vocabulary.encode(text)[0].tolist() == ids for text, ids in zip(texts, expected)]
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert all(same) and held < 300_000
