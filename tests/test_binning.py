@@ -96,3 +96,14 @@ def test_folds_are_stored_so_that_a_pass_reads_only_its_own_columns(spark, capsy
     assert_same_rows(stored.toArrow(), rows.toArrow())
     stored.select("label").explain()
     assert "ReadSchema: struct<label:int>" in capsys.readouterr().out
+
+
+def test_a_repeated_value_is_placed_in_its_range_once_per_group_and_label(monkeypatch):
+    placed, place = [], binning._coarse_ranges
+    monkeypatch.setattr(binning, "_coarse_ranges", lambda keys: placed.append(len(keys)) or place(keys))
+    rows = [{"values": [1 + n % 3 / 1000], "label": int(n % 10 == 0), "group": n % 7 // 6} for n in range(2100)]
+    counts = pa.Table.from_batches(binning._count_batches(None, [], iter([pa.RecordBatch.from_pylist(rows)])))
+    sums = counts.group_by("group").aggregate([("n_rows", "sum"), ("positives", "sum")]).sort_by("group")
+    assert sums.to_pydict() == {"group": [0, 1], "n_rows_sum": [1800, 300], "positives_sum": [180, 30]}
+    assert [set(counts[end].to_numpy().view(float)) for end in ("low", "high")] == [{1.0}, {1.002}]
+    assert placed == [3 * 2 * 2]

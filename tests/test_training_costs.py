@@ -1,9 +1,10 @@
 """What keeps the jobs that train fast: hour arrays stay whole, and independent steps run side by side."""
 
+import numpy as np
 import pytest
 
 from gridcrest import plans
-from gridcrest.operators import classifier
+from gridcrest.operators import classifier, seasonal_sums
 from gridcrest.operators.classifier import BoostingSettings, FeatureMismatchError, feature_array
 from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, flatten_daily_features
 
@@ -52,3 +53,17 @@ def test_the_yearly_backtest_learns_from_whole_hour_arrays(spark, medium_dir, la
     with until_binning:
         plans.forward_year_backtest(spark, medium_dir, STUMP)
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_hourly_features_are_made_without_a_timestamp_for_each_hour(spark, small_dir, capsys):
+    plans.hourly_training_set(spark, small_dir).select(*HOURLY_FEATURES, "label").explain()
+    per_hour, _ = capsys.readouterr().out.split("Generate explode", 1)
+    assert "weekday" in per_hour and "timestamp" not in per_hour
+
+
+def test_the_waves_of_an_hour_are_put_together_once(monkeypatch):
+    hours, seasons = np.array([-5, 0, 7, 245_455, 480_000, 480_001, 9_000_000]), seasonal_sums.SEASONS
+    expected = np.hstack([seasonal_sums.one_period(name)[hours % period] for name, (period, _) in seasons.items()])
+    assert (seasonal_sums.waves(hours) == expected).all()
+    monkeypatch.setattr(seasonal_sums, "one_period", lambda _: pytest.fail("The waves were put together again."))
+    assert (seasonal_sums.waves(hours[::-1]) == expected[::-1]).all()
