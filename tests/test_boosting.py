@@ -99,3 +99,19 @@ def test_a_worker_that_counts_no_longer_searches_its_libraries_for_garbage(examp
         yield any(searched is vars(np) for searched in gc.get_objects())
 
     assert boosting.binned_blocks(examples, EDGES, tasks=2).mapPartitions(count).collect() == [False, False]
+
+
+def test_the_few_rows_that_each_block_has_of_a_leaf_are_counted_together(monkeypatch):
+    rng, swept, sweep = np.random.default_rng(0), [], boosting._sum_by_bin
+    bins, margins = rng.integers(20, size=(5, 40_000), dtype=np.uint8), rng.normal(size=40_000)
+    blocks = [boosting._Block(1, *parts) for parts in zip(np.hsplit(bins, 40), np.split(margins, 40))]
+    nodes = [boosting._Node(2, 0, 2, (1, 2), 0, 1.5), boosting._Node(1, 0, 1), boosting._Node(1, 0, 1)]
+    targets = boosting._Targets((1.0, 3.0), 2.0**-30, [], False)
+    monkeypatch.setattr(boosting, "_settle_worker", lambda: None)
+    monkeypatch.setattr(boosting, "_sum_by_bin", lambda *given: swept.append(len(given[1])) or sweep(*given))
+    [(_, (negatives, positives, totals))] = boosting._count_blocks(targets, (5, 20), nodes, [1], blocks)
+    is_left, amounts = bins[0] < 2, targets.in_units(boosting._Block(1, bins, margins))
+    assert not negatives.any()
+    assert (positives == [np.bincount(line, is_left, 20) for line in bins]).all()
+    assert (totals == [np.bincount(line, is_left * amounts, 20) for line in bins]).all()
+    assert sum(swept) == is_left.sum() and len(swept) <= 5

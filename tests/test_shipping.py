@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 from pyspark import cloudpickle
 
-from gridcrest.operators import seasonal_sums
+from gridcrest.operators import boosting, seasonal_sums
 
 
 def run_without_the_package(task) -> None:
@@ -20,3 +20,9 @@ def test_waves_reach_a_worker_without_their_table():
     task()
     run_without_the_package(task)
     assert len(cloudpickle.dumps(task)) < 2_000_000
+
+
+def test_counting_reaches_a_worker():
+    targets = boosting._Targets((1.0, 1.0), 1.0, [], True)
+    block = boosting._Block(0, np.zeros((1, 9), np.uint8), np.zeros(9))
+    run_without_the_package(partial(boosting._count_blocks, targets, (1, 3), [], [0], [block]))
