@@ -1,5 +1,7 @@
 """What keeps the jobs that train fast: hour arrays stay whole, and independent steps run side by side."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from gridcrest import plans
 from gridcrest.operators import classifier, seasonal_sums
 from gridcrest.operators.classifier import BoostingSettings, FeatureMismatchError, feature_array
 from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, flatten_daily_features
+from gridcrest.plans.download_runs import HourlyRun
 
 STUMP = BoostingSettings(trees=1, depth=1)
 
@@ -36,6 +39,17 @@ def until_binning(monkeypatch):
     return pytest.raises(InterruptedError)
 
 
+def meeting_of_two():
+    """A stand-in for two steps. It ends their job if they run at the same time, and breaks if one waits in vain."""
+    barrier = threading.Barrier(2, timeout=60)
+
+    def meet(*_):
+        barrier.wait()
+        raise InterruptedError
+
+    return meet
+
+
 def test_hour_arrays_give_the_features_that_their_separate_hours_do(spark, messy_dir):
     days = plans.daily_training_set(spark, messy_dir).localCheckpoint()
     whole, separate = (
@@ -67,3 +81,24 @@ def test_the_waves_of_an_hour_are_put_together_once(monkeypatch):
     assert (seasonal_sums.waves(hours) == expected).all()
     monkeypatch.setattr(seasonal_sums, "one_period", lambda _: pytest.fail("The waves were put together again."))
     assert (seasonal_sums.waves(hours[::-1]) == expected[::-1]).all()
+
+
+def test_the_hourly_run_forecasts_while_it_trains(spark, small_dir, monkeypatch):
+    meet = meeting_of_two()
+
+    class MeetingRun(HourlyRun):
+        def _update_history(self):
+            return {}
+
+        def fold_hours(self):
+            self.table("measure_days").overwrite(spark.range(1))
+
+        def train_hourly(self):
+            meet()
+
+        def forecast_hours(self):
+            meet()
+
+    monkeypatch.setattr(plans.download_runs, "HourlyRun", MeetingRun)
+    with pytest.raises(InterruptedError):
+        plans.hourly_run_from_downloads(spark, small_dir)
