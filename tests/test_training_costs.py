@@ -9,7 +9,8 @@ from gridcrest import plans
 from gridcrest.operators import classifier, seasonal_sums
 from gridcrest.operators.classifier import BoostingSettings, FeatureMismatchError, feature_array
 from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, flatten_daily_features
-from gridcrest.plans.download_runs import HourlyRun
+from gridcrest.plans.download_runs import HourlyRun, MorningRun, RunScope
+from gridcrest.sources.inputs import Inputs
 
 STUMP = BoostingSettings(trees=1, depth=1)
 
@@ -102,3 +103,11 @@ def test_the_hourly_run_forecasts_while_it_trains(spark, small_dir, monkeypatch)
     monkeypatch.setattr(plans.download_runs, "HourlyRun", MeetingRun)
     with pytest.raises(InterruptedError):
         plans.hourly_run_from_downloads(spark, small_dir)
+
+
+def test_the_morning_run_learns_from_whole_hour_arrays(spark, small_dir, tmp_path, layouts, until_binning):
+    run = MorningRun(Inputs(spark, small_dir), str(tmp_path), RunScope())
+    run.table("training_set").overwrite(plans.daily_training_set(spark, small_dir))
+    with until_binning:
+        run.train()
+    assert layouts == {DAILY_COLUMNS}
