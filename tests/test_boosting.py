@@ -1,6 +1,7 @@
 """Boosting from histograms gives MLlib's trees, from far less cached data and on any partitioning."""
 
 import gc
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -115,3 +116,14 @@ def test_the_few_rows_that_each_block_has_of_a_leaf_are_counted_together(monkeyp
     assert (positives == [np.bincount(line, is_left, 20) for line in bins]).all()
     assert (totals == [np.bincount(line, is_left * amounts, 20) for line in bins]).all()
     assert sum(swept) == is_left.sum() and len(swept) <= 5
+
+
+def test_targets_are_worked_out_in_one_array_and_leave_the_margins_alone():
+    margins = np.random.default_rng(0).normal(size=50_000)
+    block = boosting._Block(0, np.zeros((1, len(margins)), np.uint8), margins.copy())
+    tracemalloc.start()
+    found = boosting._Targets((1.0, 3.0), 2.0**-30, [], False).in_units(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (found == np.rint(-4 * 2.0**30 / (1 + np.exp(-2 * margins)))).all()
+    assert (block.margins == margins).all() and peak < 1.5 * margins.nbytes
