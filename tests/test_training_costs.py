@@ -8,7 +8,7 @@ import pytest
 from gridcrest import plans
 from gridcrest.operators import classifier, seasonal_sums
 from gridcrest.operators.classifier import BoostingSettings, FeatureMismatchError, feature_array
-from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, flatten_daily_features
+from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, HOURLY_FEATURES, flatten_daily_features
 from gridcrest.plans.download_runs import HourlyRun, MorningRun, RunScope
 from gridcrest.sources.inputs import Inputs
 
@@ -111,3 +111,9 @@ def test_the_morning_run_learns_from_whole_hour_arrays(spark, small_dir, tmp_pat
     with until_binning:
         run.train()
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_validation_from_files_learns_from_whole_hour_arrays(spark, small_dir, layouts, until_binning):
+    with until_binning:
+        plans.validation_from_downloads(spark, small_dir)
+    assert layouts == {DAILY_COLUMNS, HOURLY_FEATURES}
