@@ -117,3 +117,8 @@ def test_validation_from_files_learns_from_whole_hour_arrays(spark, small_dir, l
     with until_binning:
         plans.validation_from_downloads(spark, small_dir)
     assert layouts == {DAILY_COLUMNS, HOURLY_FEATURES}
+
+
+def test_alert_thresholds_come_from_whole_hour_arrays(spark, medium_dir, layouts):
+    assert not plans.peak_alert_thresholds(spark, medium_dir, settings=STUMP).isEmpty()
+    assert layouts == {DAILY_COLUMNS}
