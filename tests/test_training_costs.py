@@ -5,7 +5,7 @@ import threading
 import numpy as np
 import pytest
 
-from gridcrest import plans
+from gridcrest import plans, streaming
 from gridcrest.operators import classifier, seasonal_sums
 from gridcrest.operators.classifier import BoostingSettings, FeatureMismatchError, feature_array
 from gridcrest.operators.features import DAILY_COLUMNS, DAILY_FEATURES, HOURLY_FEATURES, flatten_daily_features
@@ -122,3 +122,8 @@ def test_validation_from_files_learns_from_whole_hour_arrays(spark, small_dir, l
 def test_alert_thresholds_come_from_whole_hour_arrays(spark, medium_dir, layouts):
     assert not plans.peak_alert_thresholds(spark, medium_dir, settings=STUMP).isEmpty()
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_the_live_outlook_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
+    assert not streaming.stream_peak_outlook(spark, small_dir, settings=STUMP).isEmpty()
+    assert layouts == {DAILY_COLUMNS}
