@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridcrest.operators.calibration import Calibration, alert_thresholds
 from gridcrest.operators.classifier import OUTLOOK_SETTINGS, BoostingSettings, count_classes
 from gridcrest.operators.explanation import explain
-from gridcrest.operators.features import DAILY_FEATURES, flatten_daily_features
+from gridcrest.operators.features import DAILY_FEATURES
 from gridcrest.operators.holdout import score_by_earlier_years
 from gridcrest.operators.peaks import TOP_DAYS
 from gridcrest.operators.profiles import SERIES_DAY
@@ -41,8 +41,8 @@ def calibrate_peak_chances(
     Gives the `past` days, each scored by a model of the years before it, and the `coming` ones. The mapping is saved
     to `calibration`, from where `Calibration.load` takes it for later runs.
     """
-    history = flatten_daily_features(checkpoint(daily_training_set(spark, data_dir, peaks)))
-    coming = flatten_daily_features(checkpoint(daily_scoring_set(spark, data_dir, area)))
+    history = checkpoint(daily_training_set(spark, data_dir, peaks))
+    coming = checkpoint(daily_scoring_set(spark, data_dir, area))
     count_classes(history).require_both("Training data")
     past = history.withColumns({"kind": F.lit("past"), "test_year": F.year("delivery_date")})
     # As a year after all others, the coming days get the model of the whole history, and share the others' binning.
@@ -64,7 +64,7 @@ def explain_peak_outlook(
     """Why each coming day is or isn't called a peak: how much each of its 111 features raised or lowered the score."""
     train = partial(train_daily, daily_training_set(spark, data_dir, peaks), settings)
     model, coming = while_training(train, daily_scoring_set(spark, data_dir, area))
-    return explain(model, flatten_daily_features(coming), SERIES_DAY)
+    return explain(model, coming, SERIES_DAY)
 
 
 def peak_alert_thresholds(

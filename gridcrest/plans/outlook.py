@@ -63,7 +63,7 @@ def while_training(train: Callable[[], PeakClassifier], rows: DataFrame) -> tupl
 
 def score_coming_days(model: PeakClassifier, scoring: DataFrame) -> DataFrame:
     """Score a daily scoring set and number each series' days as `step`."""
-    scored = model.score(flatten_daily_features(scoring)).select(*SERIES_DAY, "demand_max", "temp_max", *PREDICTION)
+    scored = model.score(scoring).select(*SERIES_DAY, "demand_max", "temp_max", *PREDICTION)
     steps = number_steps(scored, "series_id", "delivery_date")
     return steps.select(*SERIES_DAY, "step", "demand_max", "temp_max", *PREDICTION)
 

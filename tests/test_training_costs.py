@@ -127,3 +127,8 @@ def test_alert_thresholds_come_from_whole_hour_arrays(spark, medium_dir, layouts
 def test_the_live_outlook_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
     assert not streaming.stream_peak_outlook(spark, small_dir, settings=STUMP).isEmpty()
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_the_daily_outlook_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
+    assert not plans.daily_peak_outlook(spark, small_dir, settings=STUMP).isEmpty()
+    assert layouts == {DAILY_COLUMNS}
