@@ -132,3 +132,11 @@ def test_the_live_outlook_learns_from_and_scores_whole_hour_arrays(spark, small_
 def test_the_daily_outlook_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
     assert not plans.daily_peak_outlook(spark, small_dir, settings=STUMP).isEmpty()
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_the_replay_prepares_its_archive_and_its_history_side_by_side(spark, small_dir, monkeypatch):
+    meet = meeting_of_two()
+    monkeypatch.setattr(plans.backtests, "parse_weather_responses", meet)
+    monkeypatch.setattr(plans.backtests, "daily_training_set", meet)
+    with pytest.raises(InterruptedError):
+        plans.outlook_forecast_backtest(spark, small_dir)
