@@ -140,3 +140,8 @@ def test_the_replay_prepares_its_archive_and_its_history_side_by_side(spark, sma
     monkeypatch.setattr(plans.backtests, "daily_training_set", meet)
     with pytest.raises(InterruptedError):
         plans.outlook_forecast_backtest(spark, small_dir)
+
+
+def test_the_saved_classifier_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
+    assert not plans.fit_daily_classifier(spark, small_dir, settings=STUMP).isEmpty()
+    assert layouts == {DAILY_COLUMNS}
