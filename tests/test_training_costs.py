@@ -145,3 +145,9 @@ def test_the_replay_prepares_its_archive_and_its_history_side_by_side(spark, sma
 def test_the_saved_classifier_learns_from_and_scores_whole_hour_arrays(spark, small_dir, layouts):
     assert not plans.fit_daily_classifier(spark, small_dir, settings=STUMP).isEmpty()
     assert layouts == {DAILY_COLUMNS}
+
+
+def test_features_are_ranked_from_folds_of_whole_hour_arrays(spark, small_dir, layouts, until_binning):
+    with until_binning:
+        plans.feature_importance(spark, small_dir)
+    assert layouts == {DAILY_COLUMNS}
